@@ -17,14 +17,10 @@ def total_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(target).getLength()
 
 
-def last_name(spark: SparkSession, folder: str, pattern: str) -> str | None:
-    """The alphabetically last name in `folder` that matches a glob pattern."""
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a folder; none if there is no such folder."""
     system, target = _resolve(spark, folder)
-    if not system.exists(target):
-        return None
-    entries = system.listStatus(target, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern))
-    spark._jvm.java.util.Arrays.sort(entries)
-    return entries[len(entries) - 1].getPath().getName() if len(entries) else None
+    return [entry.getPath().getName() for entry in system.listStatus(target)] if system.exists(target) else []
 
 
 def read_text(spark: SparkSession, path: str) -> str:

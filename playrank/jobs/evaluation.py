@@ -17,7 +17,7 @@ from playrank.operators.settings import AlsSettings
 from playrank.operators.training import TrainingSet, train_model
 from playrank.plans.staging import materialize, together
 from playrank.sources.dataset import Dataset
-from playrank.sources.models import load_model, load_recommender, save_model
+from playrank.sources.models import SavedModel, load_recommender, save_model
 from playrank.sources.store import Store
 
 # The settings that tuning compares.
@@ -102,7 +102,8 @@ def saved_model_error(spark: SparkSession, data_dir: str, *, model_dir: str | No
     data = Dataset(spark, data_dir)
     error = F.col("score") - F.col("rating")
     return (
-        load_model(data, model_dir)
+        SavedModel(data, model_dir)
+        .load()
         .score(usable_ratings(data.ratings()), "left")
         .groupBy("artist_id")
         .agg(

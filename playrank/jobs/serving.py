@@ -13,7 +13,7 @@ from playrank.operators.tracks import resolve_tracks
 from playrank.plans.joins import lookup
 from playrank.plans.staging import materialize, together
 from playrank.sources.dataset import Dataset
-from playrank.sources.models import load_model, load_recommender
+from playrank.sources.models import SavedModel, load_recommender
 from playrank.sources.store import Store
 
 
@@ -121,7 +121,7 @@ def cold_start_lists(
     """Give visitors whom the saved model does not know the most rated artists that they have not met."""
     data = Dataset(spark, data_dir)
     ratings, reactions = usable_ratings(data.ratings()), data.table("reactions")
-    known = load_model(data, model_dir, sound_only=False).users
+    known = SavedModel(data, model_dir).rows("user")
     visitors = reactions.select("user_id").dropna().distinct().join(known, "user_id", "left_anti")
     supported = artist_stats(ratings).where(is_supported(min_ratings)).select("artist_id", "n_ratings")
     popular = data.artists().join(supported, "artist_id")

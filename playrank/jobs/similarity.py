@@ -8,7 +8,7 @@ from playrank.operators.neighbours import near_users, nearest_artists
 from playrank.operators.ratings import RATING, artist_stats, usable_ratings
 from playrank.plans.joins import lookup
 from playrank.sources.dataset import Dataset
-from playrank.sources.models import load_model, load_recommender
+from playrank.sources.models import SavedModel, load_recommender
 from playrank.sources.store import Store
 
 
@@ -28,7 +28,8 @@ def approx_similar_users(
     spark: SparkSession, data_dir: str, *, model_dir: str | None = None, count: int = NEIGHBOURS, recall: float = 0.92
 ) -> DataFrame:
     """Find listeners of similar taste for every user; about the share `recall` are among the true nearest."""
-    return near_users(load_model(Dataset(spark, data_dir), model_dir), recall, count)
+    saved = SavedModel(Dataset(spark, data_dir), model_dir)
+    return near_users(saved.vectors("user"), saved.rank, recall, count)
 
 
 def learn_artist_genres(
@@ -39,7 +40,8 @@ def learn_artist_genres(
     Writes `tagged_ratings`: the ratings with their artist's genre, which is null if the artist has no vector.
     """
     data = Dataset(spark, data_dir)
-    ratings, genres = usable_ratings(data.ratings()), learn_genres(load_model(data, model_dir), count)
+    saved = SavedModel(data, model_dir)
+    ratings, genres = usable_ratings(data.ratings()), learn_genres(saved.vectors("artist"), saved.rank, count)
     tagged = lookup(ratings, genres.select("artist_id", "genre"), "artist_id", "left")
     Store(spark, out_dir).publish({"tagged_ratings": tagged.select(*RATING, "genre")})
     return genres.join(artist_stats(ratings).drop("avg_rating"), "artist_id", "left").fillna(0, "n_ratings")

@@ -29,7 +29,7 @@ from playrank.operators.training import fold_in_users, refit_model, single_preci
 from playrank.plans.joins import lookup
 from playrank.plans.staging import materialize
 from playrank.sources.dataset import Dataset
-from playrank.sources.models import load_model, save_model, stored_model
+from playrank.sources.models import SavedModel, save_model, stored_model
 from playrank.sources.records import fail_on_any
 from playrank.sources.store import Store
 
@@ -208,9 +208,9 @@ def refit_from_saved_model(
     Saves the result as a new model version, and returns it with one row per vector entry.
     """
     data = Dataset(spark, data_dir)
-    ratings, saved = usable_ratings(data.ratings()), load_model(data, model_dir)
+    ratings, saved = usable_ratings(data.ratings()), SavedModel(data, model_dir)
     settings = AlsSettings(rank=saved.rank, iterations=passes, regularisation=regularisation)
-    model = refit_model(ratings, saved, settings)
+    model = refit_model(ratings, saved.vectors("artist"), settings)
     save_model(Store(spark, out_dir), model, ratings, settings)
     return model.both_sides().select("side", "id", F.posexplode("features").alias("factor", "weight"))
 
@@ -228,12 +228,13 @@ def fold_in_new_users(
     Writes the model with their vectors added and all others unchanged, and returns one row per new entry.
     """
     data = Dataset(spark, data_dir)
-    saved = load_model(data, model_dir, sound_only=False)
+    saved = SavedModel(data, model_dir)
     feedback = accepted_reactions(data.table("reactions"), data.artists())
-    by_newcomers = lookup(feedback, saved.users.select("user_id"), "user_id", "left_anti")
+    by_newcomers = lookup(feedback, saved.rows("user").select("user_id"), "user_id", "left_anti")
     settings = AlsSettings(rank=saved.rank, regularisation=regularisation)
-    newcomers = materialize(fold_in_users(by_newcomers, saved.without_broken_vectors(), settings))
+    newcomers = materialize(fold_in_users(by_newcomers, saved.vectors("artist"), settings))
 
-    everyone = saved.users.unionByName(single_precision(newcomers).drop("n_used"))
-    Store(spark, out_dir).publish({"user_factors": everyone, "artist_factors": saved.artists}, settings=asdict(settings))
+    everyone = saved.rows("user").unionByName(single_precision(newcomers).drop("n_used"))
+    tables = {"user_factors": everyone, "artist_factors": saved.rows("artist")}
+    Store(spark, out_dir).publish(tables, settings=asdict(settings))
     return newcomers.select("user_id", F.posexplode("features").alias("factor", "weight"), "n_used")

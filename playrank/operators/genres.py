@@ -6,19 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playrank.functions.vectors import mean_vector, squared_distance
-from playrank.operators.model import FactorModel
 from playrank.plans.staging import stage
 
 # The genre of every rating until real ones are learned.
 PLACEHOLDER_GENRE = 1
 
 
-def learn_genres(model: FactorModel, count: int = 10, seed: int = 5) -> DataFrame:
+def learn_genres(artist_vectors: DataFrame, rank: int, count: int = 10, seed: int = 5) -> DataFrame:
     """`artist_id, genre, distance`: k-means groups numbered from 1, and each artist's distance from its group's mean.
 
     There are `count` non-empty groups, or one per vector if there are fewer different vectors.
     """
-    points = model.artists.select("artist_id", F.col("features").cast("array<double>"))
+    points = artist_vectors.select("artist_id", F.col("features").cast("array<double>"))
     if points.isEmpty():
         return points.select("artist_id", F.lit(1).alias("genre"), F.lit(0.0).alias("distance"))
     fitted = KMeans(k=count, seed=seed).fit(points.select(array_to_vector("features").alias("features")))
@@ -38,8 +37,8 @@ def learn_genres(model: FactorModel, count: int = 10, seed: int = 5) -> DataFram
             break
         centres = in_use
 
-    one_row_per_genre = assigned.rows.groupBy("genre").agg(mean_vector("features", model.rank).alias("mean"))
-    distance = F.sqrt(squared_distance("features", "mean", model.rank))
+    one_row_per_genre = assigned.rows.groupBy("genre").agg(mean_vector("features", rank).alias("mean"))
+    distance = F.sqrt(squared_distance("features", "mean", rank))
     return assigned.rows.join(F.broadcast(one_row_per_genre), "genre").select(
         "artist_id", "genre", distance.alias("distance")
     )

@@ -1,14 +1,14 @@
 """A factor model, and the recommender that puts it together with the ratings and the catalog."""
 
 from collections.abc import Iterable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playrank.defaults import LIST_LENGTH, MIN_RATINGS, RANK
-from playrank.functions.vectors import dot, is_vector
+from playrank.functions.vectors import dot
 from playrank.operators.ratings import PAIR, artist_stats, is_supported, sole_raters
 from playrank.operators.search import Ranking, best_matches
 from playrank.plans.joins import lookup
@@ -28,11 +28,6 @@ class FactorModel:
     artists: DataFrame
     rank: int = RANK
 
-    def without_broken_vectors(self) -> "FactorModel":
-        """The model without the rows whose vector is not `rank` finite numbers."""
-        sound = is_vector("features", self.rank)
-        return replace(self, users=self.users.where(sound), artists=self.artists.where(sound))
-
     def score(self, pairs: DataFrame, how: str = "inner") -> DataFrame:
         """Add each pair's `score`. Pairs that the model does not know go, or get null if `how` is 'left'."""
         tastes = self.users.select("user_id", F.col("features").alias("_taste"))

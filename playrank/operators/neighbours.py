@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from playrank.defaults import LIST_LENGTH, NEIGHBOURS
 from playrank.functions.vectors import direction
-from playrank.operators.model import FactorModel, Recommender
+from playrank.operators.model import Recommender
 from playrank.operators.ratings import PAIR
 from playrank.operators.search import Ranking, best_matches
 from playrank.operators.shortlists import near_best_matches
@@ -29,9 +29,9 @@ def nearest_artists(recommender: Recommender, count: int = NEIGHBOURS) -> DataFr
     return named.toDF("artist_id", "rank", "other_id", "other_name", "similarity")
 
 
-def near_users(model: FactorModel, recall: float, count: int = NEIGHBOURS) -> DataFrame:
+def near_users(user_vectors: DataFrame, rank: int, recall: float, count: int = NEIGHBOURS) -> DataFrame:
     """Each user's approximately nearest others by cosine."""
-    directions = _directions(model.users, "user_id", model.rank)
+    directions = _directions(user_vectors, "user_id", rank)
     # Ties go to the lower id, so of any number of users with the same taste only the first few can be chosen.
     choosable = top_per_group(directions, ["vector"], ["item_id"], count + 1).drop("rank")
     matches = near_best_matches(directions.toDF("query_id", "vector"), choosable, Ranking(count, skip_self=True), recall)

@@ -26,12 +26,14 @@ class Dictionaries:
 
     @classmethod
     def of(cls, log: DataFrame) -> "Dictionaries":
-        last_name = F.max_by("artist_name", F.when(F.col("artist_name") != "", F.col("seq")))
+        # An aggregate that holds a string sorts its input, so the log is first reduced to its spellings.
+        spellings = log.groupBy("artist_key", "artist_name").agg(F.min("seq").alias("seq"), F.max("seq").alias("last"))
+        last_name = F.max_by("artist_name", F.when(F.col("artist_name") != "", F.col("last")))
         return cls(
             *together(
                 log.sparkSession,
                 lambda: build_id_dictionary(log, "user", F.max("plays").alias("baseline")),
-                lambda: build_id_dictionary(log, "artist", last_name.alias("artist_name")),
+                lambda: build_id_dictionary(spellings, "artist", last_name.alias("artist_name")),
             )
         )
 

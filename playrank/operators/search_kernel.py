@@ -1,6 +1,7 @@
 """The part of a top-k search that runs inside one task: a batch of queries against one shard of items."""
 
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -14,12 +15,21 @@ MATCHES = pa.schema(
 
 # Scores exist for one tile of queries and items at a time.
 _TILE_QUERIES = 256
-_FIRST_TILE_ITEMS, _TILE_ITEMS = 512, 4096
+_TILE_ITEMS = 1024
 
 # A bound on how far a matrix product may stray from the left-to-right sum, relative to the vectors' lengths.
 _PRODUCT_ERROR = 1e-13
 
 Shard = dict[str, np.ndarray]
+# Rows of a batch of queries, and for each a place in the shard.
+Pairs = tuple[np.ndarray, np.ndarray]
+
+
+class _Winners(NamedTuple):
+    row: np.ndarray
+    place: np.ndarray
+    score: np.ndarray
+    rank: np.ndarray
 
 
 def prepare_shard(items: pa.Table) -> Shard:
@@ -48,14 +58,14 @@ def search_shard(
             for start in range(0, same_k.num_rows, _TILE_QUERIES):
                 queries = same_k.slice(start, _TILE_QUERIES)
                 banned = _banned_places(queries, shard, skip_self)
-                row, place, score, rank = _scan(to_matrix(queries["vector"]), banned, shard, int(k), decimals)
-                query_ids = queries["query_id"].to_numpy()
-                columns = [query_ids[row], np.full(len(row), k), rank + 1, shard["ids"][place], score]
+                best = _scan(to_matrix(queries["vector"]), banned, shard, int(k), decimals)
+                query_ids, item_ids = queries["query_id"].take(best.row), shard["ids"][best.place]
+                columns = [query_ids, np.full(len(item_ids), k), best.rank, item_ids, best.score]
                 yield pa.record_batch(columns, schema=MATCHES)
 
 
-def _banned_places(queries: pa.RecordBatch, shard: Shard, skip_self: bool) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs that must not match, as rows of `queries` and places in the shard."""
+def _banned_places(queries: pa.RecordBatch, shard: Shard, skip_self: bool) -> Pairs:
+    """The pairs that must not match."""
     lists = queries["excluded"]
     rows = np.repeat(np.arange(len(lists)), lists.value_lengths().fill_null(0).to_numpy())
     ids = lists.flatten().to_numpy()
@@ -66,59 +76,68 @@ def _banned_places(queries: pa.RecordBatch, shard: Shard, skip_self: bool) -> tu
     return rows[present], places[present]
 
 
-def _scan(queries: np.ndarray, banned: tuple[np.ndarray, np.ndarray], shard: Shard, k: int, decimals: int | None):
-    """Row, place, score and rank from 0 of each query's best items.
+def _scan(queries: np.ndarray, banned: Pairs, shard: Shard, k: int, decimals: int | None) -> _Winners:
+    """Each query's best items.
 
-    `floor` is a query's k-th best score so far. Since no score exceeds the product of the two lengths, a query
-    is finished once the items have become too short to reach its floor (Teflioudi et al., "LEMP", 2015). The
-    matrix product only picks the contenders; they are scored again in a fixed order so that ties are real.
+    `floor` is a score that k items are known to reach. Since no score exceeds the product of the two lengths,
+    a query is finished once the items have become too short for its floor (Teflioudi et al., "LEMP", 2015).
     """
-    ids, vectors = shard["ids"], shard["vectors"]
     banned_rows, banned_places = banned
     lengths = np.sqrt(row_dots(queries, queries))
     slack = lengths * shard["lengths"][0] * _PRODUCT_ERROR + (0 if decimals is None else 2 * 10.0**-decimals)
     depth = k + np.bincount(banned_rows, minlength=len(queries))
 
     # A zero query ties with everything, so its contenders are simply the lowest ids.
-    row, place = _lowest_ids(np.flatnonzero(lengths == 0), depth, banned, shard)
-    score = np.zeros(len(row))
+    contenders = [_lowest_ids(np.flatnonzero(lengths == 0), depth, banned, shard)]
     floor = np.where(lengths == 0, np.inf, -np.inf)
 
-    start, width = 0, max(_FIRST_TILE_ITEMS, min(k, _TILE_ITEMS))
-    while True:
-        order = np.lexsort((ids[place], -(score if decimals is None else score.round(decimals)), row))
-        rank = np.arange(len(row)) - np.searchsorted(row[order], row[order])
-        best = order[rank < k]
-        row, place, score, rank = row[best], place[best], score[best], rank[rank < k]
-        full = row[rank == k - 1]
-        floor[full] = np.maximum(floor[full], score[rank == k - 1])
-
-        if start >= len(ids) or not (hopeful := lengths * shard["lengths"][start] + slack >= floor).any():
-            return row, place, score, rank
-        tile = slice(start, start + width)
+    for start in range(0, len(shard["ids"]), _TILE_ITEMS):
+        tile = slice(start, start + _TILE_ITEMS)
+        hopeful = lengths * shard["lengths"][start] + slack >= floor
+        if not hopeful.any():
+            break
         # Of many equal vectors only the first few can make a list.
         wanted = hopeful & (shard["earlier_twins"][tile].min() < depth)
         active = np.flatnonzero(wanted)
-        estimates = queries[active] @ vectors[tile].T
+        estimates = queries[active] @ shard["vectors"][tile].T
         here = wanted[banned_rows] & (banned_places >= tile.start) & (banned_places < tile.stop)
         estimates[np.searchsorted(active, banned_rows[here]), banned_places[here] - start] = -np.inf
 
-        cut = floor[active]
-        if estimates.shape[1] > k and (unfilled := np.isneginf(cut)).any():
-            cut[unfilled] = np.partition(estimates[unfilled], -k, axis=1)[:, -k]
-        cut = np.maximum(cut - slack[active], np.finfo(float).min)
-        new_row, new_place = np.divmod(np.flatnonzero(estimates >= cut[:, None]), estimates.shape[1])
-        new_row, new_place = active[new_row], new_place + start
-        row, place = np.r_[row, new_row], np.r_[place, new_place]
-        score = np.r_[score, row_dots(queries[new_row], vectors[new_place])]
-        start, width = tile.stop, min(2 * width, _TILE_ITEMS)
+        if estimates.shape[1] >= k and (unfilled := np.isneginf(floor[active])).any():
+            floor[active[unfilled]] = np.partition(estimates[unfilled], -k, axis=1)[:, -k]
+        cut = np.maximum(floor - slack, np.finfo(float).min)[active, None]
+        row, place = np.divmod(np.flatnonzero(estimates >= cut), estimates.shape[1])
+        contenders.append((active[row], start + place))
+
+        if sum(len(rows) for rows, _ in contenders) > 3 * k * len(queries):
+            best = _winners(queries, contenders, shard, k, decimals)
+            contenders, last = [(best.row, best.place)], best.rank == k
+            floor[best.row[last]] = np.maximum(floor[best.row[last]], best.score[last])
+    return _winners(queries, contenders, shard, k, decimals)
+
 
+def _winners(queries: np.ndarray, contenders: list[Pairs], shard: Shard, k: int, decimals: int | None) -> _Winners:
+    """The matrix product only picks contenders. They are scored again in a fixed order, so that ties are real."""
+    row, place = map(np.concatenate, zip(*contenders))
+    score = row_dots(queries[row], shard["vectors"][place])
+    rounded = score if decimals is None else score.round(decimals)
+    order = np.lexsort((shard["ids"][place], -rounded, row.astype(np.int16)))
+    counts = np.bincount(row)
+    rank = _count_up_to(counts) + 1
+    best = order[rank <= k]
+    return _Winners(row[best], place[best], score[best], rank[rank <= k])
 
-def _lowest_ids(rows: np.ndarray, depth: np.ndarray, banned: tuple[np.ndarray, np.ndarray], shard: Shard):
+
+def _lowest_ids(rows: np.ndarray, depth: np.ndarray, banned: Pairs, shard: Shard) -> Pairs:
     """Pair each of `rows` with those of its `depth` lowest ids that are not banned."""
     size = len(shard["ids"])
     counts = np.minimum(depth[rows], size)
-    row = np.repeat(rows, counts)
-    place = shard["by_id"][np.arange(len(row)) - np.repeat(counts.cumsum() - counts, counts)]
-    allowed = ~np.isin(row * size + place, banned[0] * size + banned[1]) if len(row) else slice(None)
+    row, place = np.repeat(rows, counts), shard["by_id"][_count_up_to(counts)]
+    theirs = np.isin(banned[0], rows)
+    allowed = ~np.isin(row * size + place, banned[0][theirs] * size + banned[1][theirs])
     return row[allowed], place[allowed]
+
+
+def _count_up_to(counts: np.ndarray) -> np.ndarray:
+    """`[2, 3]` gives `[0, 1, 0, 1, 2]`."""
+    return np.arange(counts.sum()) - np.repeat(counts.cumsum() - counts, counts)

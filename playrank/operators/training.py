@@ -101,20 +101,20 @@ def train_model(ratings: DataFrame, settings: AlsSettings = AlsSettings()) -> Fa
     return TrainingSet.of(ratings).fit(settings)
 
 
-def refit_model(ratings: DataFrame, saved: FactorModel, settings: AlsSettings) -> FactorModel:
-    """Go on training from a model's artist vectors, in double precision. Artists without one start from zeros."""
-    start = ratings.select("artist_id").distinct().join(saved.artists, "artist_id", "left")
-    start = start.withColumn("features", F.coalesce("features", F.array_repeat(F.lit(0.0), saved.rank)))
+def refit_model(ratings: DataFrame, artist_vectors: DataFrame, settings: AlsSettings) -> FactorModel:
+    """Go on training from saved artist vectors, in double precision. Artists without one start from zeros."""
+    start = ratings.select("artist_id").distinct().join(artist_vectors, "artist_id", "left")
+    start = start.withColumn("features", F.coalesce("features", F.array_repeat(F.lit(0.0), settings.rank)))
     artists, users = alternate(ratings, start, settings.iterations, settings)
-    return FactorModel(users, artists, saved.rank)
+    return FactorModel(users, artists, settings.rank)
 
 
-def fold_in_users(ratings: DataFrame, model: FactorModel, settings: AlsSettings) -> DataFrame:
-    """`user_id, features, n_used`: vectors for the users of `ratings`, with the model's artists held fixed."""
-    usable = lookup(ratings, model.artists.select("artist_id"), "artist_id", "left_semi")
+def fold_in_users(ratings: DataFrame, artist_vectors: DataFrame, settings: AlsSettings) -> DataFrame:
+    """`user_id, features, n_used`: vectors for the users of `ratings`, with the artists' held fixed."""
+    usable = lookup(ratings, artist_vectors.select("artist_id"), "artist_id", "left_semi")
     observed = materialize(observations(usable, settings))
     counts = observed.groupBy("user_id").agg(F.sum("n").alias("n_used"))
-    return solve_side(observed, model.artists, settings).join(counts, "user_id")
+    return solve_side(observed, artist_vectors, settings).join(counts, "user_id")
 
 
 def single_precision(factors: DataFrame) -> DataFrame:

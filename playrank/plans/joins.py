@@ -14,9 +14,11 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "i
 
     Adaptive execution broadcasts the table if its measured size allows, and otherwise splits the hot
     partitions of `rows`. It can only split them when both sides come straight from a shuffle, which is not so
-    for a table just grouped by the same key. The rebalance gives that table a shuffle of its own.
+    for a table just grouped by the same key. Recomputing the key, as the greatest of itself, hides that
+    grouping from the planner and costs nothing when the table is broadcast.
     """
-    return rows.join(table.hint("rebalance"), on, how)
+    keys = [on] if isinstance(on, str) else on
+    return rows.join(table.withColumns({key: F.greatest(key, key) for key in keys}), keys, how)
 
 
 def within_ranges(stored: DataFrame, column: str, wanted: DataFrame, low: str = "", high: str = "") -> DataFrame:

@@ -83,9 +83,11 @@ class Slices:
         """The number of the slice that holds `value`, found by binary search."""
         ends = _long_array(self.ends)
         steps = F.lit([2**bit for bit in reversed(range(len(self.ends).bit_length() or 1))])
-        return F.aggregate(
+        found = F.aggregate(
             steps, F.lit(0), lambda at, step: F.when(F.get(ends, at + step - 1) < value, at + step).otherwise(at)
         )
+        # Saying that it is never null keeps a join on the slice from searching again in a null filter.
+        return F.coalesce(found, F.lit(0))
 
     def is_end(self, value: Column, index: Column) -> Column:
         """Whether `value`, which lies in slice `index`, is the last value before the next slice."""

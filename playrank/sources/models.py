@@ -6,6 +6,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from playrank.defaults import MIN_RATINGS, RANK
+from playrank.functions.vectors import is_vector
 from playrank.operators.model import FactorModel, Recommender
 from playrank.operators.ratings import artist_stats, usable_ratings
 from playrank.operators.settings import AlsSettings
@@ -36,18 +37,30 @@ def stored_model(store: Store) -> FactorModel:
     return FactorModel(store.read("user_factors"), store.read("artist_factors"), _rank(store))
 
 
-def load_model(data: Dataset, model_dir: str | None = None, sound_only: bool = True) -> FactorModel:
-    """The model in `model_dir`, or else among the dataset's own tables, by default without its broken vectors."""
-    source = Dataset(data.spark, model_dir) if model_dir else data
-    model = FactorModel(source.table("user_factors"), source.table("artist_factors"), _rank(source.published))
-    return model.without_broken_vectors() if sound_only else model
+class SavedModel:
+    """The model in `model_dir`, or else the one among a dataset's own tables. Only what is asked for is read."""
+
+    def __init__(self, data: Dataset, model_dir: str | None = None):
+        self._source = Dataset(data.spark, model_dir) if model_dir else data
+        self.rank = _rank(self._source.published)
+
+    def rows(self, side: str) -> DataFrame:
+        """The factor table of the 'user' or 'artist' side, as saved."""
+        return self._source.table(f"{side}_factors")
+
+    def vectors(self, side: str) -> DataFrame:
+        """The rows of a side whose vector is `rank` finite numbers. The others count as missing."""
+        return self.rows(side).where(is_vector("features", self.rank))
+
+    def load(self) -> FactorModel:
+        """The vectors of both sides."""
+        return FactorModel(self.vectors("user"), self.vectors("artist"), self.rank)
 
 
 def load_recommender(data: Dataset, model_dir: str | None = None, min_ratings: int = MIN_RATINGS) -> Recommender:
     """A saved model together with the dataset's current ratings and catalog."""
-    return Recommender(
-        load_model(data, model_dir), usable_ratings(data.ratings()), data.artists(), min_ratings=min_ratings
-    )
+    model = SavedModel(data, model_dir).load()
+    return Recommender(model, usable_ratings(data.ratings()), data.artists(), min_ratings=min_ratings)
 
 
 def _rank(store: Store) -> int:

@@ -19,7 +19,6 @@ from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from playrank import files
 from playrank.plans.joins import within_ranges
@@ -44,6 +43,10 @@ class GrowingTable:
     order: str
     merge: Callable[[DataFrame], DataFrame] | None = None
 
+    @property
+    def columns(self) -> list[str]:
+        return [field.split()[0] for field in self.schema.split(", ")]
+
 
 class Store:
     """The tables in an output folder as of one version, by default the newest. One run writes at a time.
@@ -55,8 +58,8 @@ class Store:
         self.spark = spark
         self.folder = str(folder or scratch_path(spark)).rstrip("/")
         if version is None:
-            newest = files.last_name(spark, f"{self.folder}/_versions", "*.json")
-            version = int(newest.removesuffix(".json")) if newest else 0
+            names = files.list_names(spark, f"{self.folder}/_versions")
+            version = max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
         self.version = version
         manifest = json.loads(files.read_text(spark, self._manifest_path(version))) if version else {}
         self.notes: dict[str, Any] = manifest.get("notes", {})
@@ -129,8 +132,7 @@ class Store:
 
     def add(self, table: GrowingTable, rows: DataFrame) -> DataFrame:
         """Within a commit, append rows to a log or upsert one row per key. Returns them as written."""
-        columns = StructType.fromDDL(table.schema).names
-        added = self._write(table.name, rows.select(columns).sortWithinPartitions(table.order))
+        added = self._write(table.name, rows.select(table.columns).sortWithinPartitions(table.order))
         parts = self._parts(table.name) + ([added] if added["rows"] else [])
         self._tables[table.name] = {"schema": table.schema, "parts": parts}
         if len(parts) > MAX_PARTS:
@@ -138,12 +140,12 @@ class Store:
         return self._merged(table, [f"{self.folder}/{added['path']}"])
 
     def add_new(self, log: GrowingTable, rows: DataFrame, keys: list[str]) -> DataFrame:
-        """Within a commit, append each key that the log lacks once, and return just those rows.
+        """Within a commit, append the rows whose key the log lacks, copies once, and return them.
 
         This is what makes repeated runs, replayed batches and redelivered rows harmless, however late they
         come. `keys` includes the log's order column, so only the stretches of the log near `rows` are read.
         """
-        new = rows.dropDuplicates(keys)
+        new = rows.select(log.columns).distinct()
         if self.row_count(log.name):
             new = new.join(within_ranges(self.read(log), log.order, rows).select(keys), keys, "left_anti")
         return self.add(log, new)
