@@ -11,6 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 import playrank.jobs
+from playrank.session import session_builder
 from playrank.sources.store import Store
 
 
@@ -48,7 +49,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one job in the session that `spark-submit` or the Spark configuration describes."""
     given = vars(build_parser().parse_args(argv))
     job = given["job"]
-    spark = SparkSession.builder.appName(f"playrank {job.__name__}").getOrCreate()
+    spark = session_builder(f"playrank {job.__name__}").getOrCreate()
     result = job(spark, given["data_dir"], **{option.name: _value(spark, option, given) for option in _options(job)})
     if given["result"]:
         result.write.parquet(given["result"])

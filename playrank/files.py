@@ -11,6 +11,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(target)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file, and not a folder, at `path`."""
+    system, target = _resolve(spark, path)
+    return system.isFile(target)
+
+
 def total_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of all files below a folder."""
     system, target = _resolve(spark, path)
@@ -46,13 +52,18 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(f"{path} was written by another run")
 
 
-def make_temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Make a new folder below `parent` that is removed when the application ends."""
-    path = f"{parent.rstrip('/')}/playrank-{uuid.uuid4().hex}"
-    system, target = _resolve(spark, path)
-    system.mkdirs(target)
-    system.deleteOnExit(target)
-    return path
+class TemporaryFolder:
+    """A newly made folder below `parent`. It is removed on request, or else when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent.rstrip('/')}/playrank-{uuid.uuid4().hex}"
+        self._system, self._target = _resolve(spark, self.path)
+        self._system.mkdirs(self._target)
+        self._system.deleteOnExit(self._target)
+
+    def remove(self) -> None:
+        self._system.delete(self._target, True)
+        self._system.cancelDeleteOnExit(self._target)
 
 
 def _resolve(spark: SparkSession, path: str):

@@ -3,8 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_INTEGER = r"\A *+[+-]?[0-9]++ *+\z"
-_DECIMAL = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
+# How numbers are written: ASCII digits only, and no special values or type suffixes, which a cast would accept.
+INTEGER = r"[+-]?[0-9]++"
+DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 
 
 def is_finite(number: Column) -> Column:
@@ -12,15 +13,19 @@ def is_finite(number: Column) -> Column:
     return F.abs(number) < float("inf")
 
 
+def finite_or_null(number: Column) -> Column:
+    """The number, or null for NaN and the infinities."""
+    return F.when(is_finite(number), number)
+
+
 def parse_long(text: Column) -> Column:
     """An optionally signed run of ASCII digits as a 64-bit integer, else null. Outer spaces are allowed."""
-    return F.when(text.rlike(_INTEGER), text.try_cast("long"))
+    return F.when(text.rlike(rf"\A *+{INTEGER} *+\z"), text.try_cast("long"))
 
 
 def parse_finite(text: Column) -> Column:
     """A decimal number, exponent allowed, as a finite double, else null. Outer spaces are allowed."""
-    number = text.try_cast("double")
-    return F.when(text.rlike(_DECIMAL) & is_finite(number), number)
+    return finite_or_null(F.when(text.rlike(rf"\A *+{DECIMAL} *+\z"), text.try_cast("double")))
 
 
 def round_hundredths(number: Column) -> Column:

@@ -1,17 +1,18 @@
 """How good a model is. Jobs with headline figures write them as the one-row table `report`."""
 
 from dataclasses import replace
-from functools import partial
+from functools import partial, reduce
 from itertools import product
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playrank.defaults import LIST_LENGTH, MIN_RATINGS
-from playrank.operators.evaluation import like_auc, rmse, split_holdout
-from playrank.operators.model import FactorModel
-from playrank.operators.ratings import PAIR, usable_ratings
+from playrank.defaults import LIKE_RATING, LIST_LENGTH, MIN_RATINGS
+from playrank.operators.evaluation import like_auc, list_hits, rmse, split_holdout
+from playrank.operators.model import FactorModel, Recommender
+from playrank.operators.pages import most_rated_unmet
+from playrank.operators.ratings import PAIR, sole_raters, usable_ratings
 from playrank.operators.reactions import accepted_reactions
 from playrank.operators.settings import AlsSettings
 from playrank.operators.training import TrainingSet, train_model
@@ -54,6 +55,49 @@ def evaluate_holdout(
     return scored
 
 
+def evaluate_holdout_lists(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    liked_from: float = LIKE_RATING,
+    length: int = LIST_LENGTH,
+    min_ratings: int = MIN_RATINGS,
+    settings: AlsSettings = AlsSettings(),
+) -> DataFrame:
+    """Measure how many held-out favourites the model's lists find, beside lists of just the most rated artists.
+
+    A small prediction error does not by itself make good lists. A favourite is a candidate that the user rated
+    `liked_from` or higher. For each `method`, `recall` and `reciprocal_rank` are means over the users with one.
+    """
+    data = Dataset(spark, data_dir)
+    training, held_out = split_holdout(usable_ratings(data.ratings()))
+    recommender = Recommender(train_model(training, settings), training, data.artists(), min_ratings=min_ratings)
+    # Pairs are held out whole, so no favourite is among its user's training rows.
+    favourites = materialize(
+        held_out.where(F.col("rating") >= liked_from)
+        .select(PAIR)
+        .distinct()
+        .join(recommender.eligible, "artist_id", "left_semi")
+        .join(recommender.model.users, "user_id", "left_semi")
+    )
+    users, rated = favourites.select("user_id").distinct(), materialize(recommender.rated_by(favourites))
+    lists = {
+        "model": recommender.top_artists(length, users, rated),
+        "most_rated": most_rated_unmet(users, recommender.eligible.drop("features"), [rated], length),
+    }
+    summaries = (
+        list_hits(favourites, ranked)
+        .groupBy(F.lit(method).alias("method"))
+        .agg(
+            F.count("*").alias("n_users"),
+            F.avg("recall").alias("recall"),
+            F.avg(F.coalesce(1 / F.col("first_hit_rank"), F.lit(0))).alias("reciprocal_rank"),
+        )
+        for method, ranked in lists.items()
+    )
+    return reduce(DataFrame.unionByName, summaries)
+
+
 def tune_model_settings(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, settings: AlsSettings = AlsSettings()
 ) -> DataFrame:
@@ -62,7 +106,7 @@ def tune_model_settings(
     Among equally good models the one with the lower rank wins, then the more regularised one.
     """
     training, held_out = split_holdout(usable_ratings(Dataset(spark, data_dir).ratings()))
-    prepared = TrainingSet.of(training)
+    prepared = TrainingSet.of(training, settings.blocks)
 
     def attempt(rank: int, label: str) -> _Attempt:
         tried = replace(settings, rank=rank, regularisation=TUNING_REGULARISATIONS[label])
@@ -73,10 +117,9 @@ def tune_model_settings(
     attempts = together(spark, *(partial(attempt, *choice) for choice in product(TUNING_RANKS, TUNING_REGULARISATIONS)))
     best = min(attempts, key=lambda a: (a.rmse or 0, a.settings.rank, -a.settings.regularisation))
     save_model(Store(spark, out_dir), best.model, training, best.settings, rmse=best.rmse)
-    return spark.createDataFrame(
-        [(a.settings.rank, a.label, prepared.n_rows, a.n_test, a.rmse, a is best) for a in attempts],
-        "model_rank int, regularisation string, n_train long, n_test long, rmse double, best boolean",
-    )
+    outcomes = [(a.settings.rank, a.label, prepared.n_rows, a.n_test, a.rmse, a is best) for a in attempts]
+    schema = "model_rank int, regularisation string, n_train long, n_test long, rmse double, best boolean"
+    return spark.createDataFrame(outcomes, schema)
 
 
 def predict_reaction_likes(
@@ -126,16 +169,34 @@ def saved_list_hits(
     """Judge the saved model's lists against the candidates that each user went on to like in the player."""
     data = Dataset(spark, data_dir)
     recommender = load_recommender(data, model_dir, min_ratings)
-    likes = accepted_reactions(data.table("reactions").where("liked"), recommender.catalog).select(PAIR).distinct()
-    liked = materialize(recommender.candidates_among(likes.join(recommender.model.users, "user_id", "left_semi")))
+    verdicts = accepted_reactions(data.table("reactions").where("liked"), recommender.catalog)
+    likes = materialize(verdicts.select(PAIR).distinct().join(recommender.model.users, "user_id", "left_semi"))
+    rated = materialize(recommender.rated_by(likes))
+    return list_hits(recommender.candidates_among(likes, rated), recommender.top_artists(length, likes, rated))
+
+
+def audit_repeated_recommendations(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model_dir: str | None = None,
+    length: int = LIST_LENGTH,
+    min_ratings: int = MIN_RATINGS,
+) -> DataFrame:
+    """Show how much of each user's list goes to artists they have already rated, when a model node makes the list.
+
+    Nodes choose among all artists that others rated, the user's own included.
+    """
+    recommender = load_recommender(Dataset(spark, data_dir), model_dir, min_ratings)
+    rated = recommender.ratings.select(PAIR).distinct().withColumn("repeated", F.lit(True))
     return (
-        liked.join(recommender.top_artists(length, users=liked), PAIR, "left")
+        recommender.top_artists(length, excluded=sole_raters(recommender.ratings))
+        .join(rated, PAIR, "left")
         .groupBy("user_id")
         .agg(
-            F.count("*").alias("n_liked"),
-            F.count("rank").alias("n_hits"),
-            (F.count("rank") / F.count("*")).alias("recall"),
-            F.min("rank").alias("first_hit_rank"),
+            F.count("*").alias("n_listed"),
+            F.count("repeated").alias("n_repeated"),
+            F.min(F.when(F.col("repeated").isNull(), F.col("rank"))).alias("first_new_rank"),
         )
     )
 

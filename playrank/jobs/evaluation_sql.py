@@ -18,6 +18,20 @@ SELECT user_id, count(*) AS n_liked, count(*) FILTER (rank <= 21) AS n_hits, n_h
 FROM candidates SEMI JOIN (SELECT * FROM accepted WHERE liked) USING (user_id, artist_id) GROUP BY user_id
 """
 
+REPEATED_RECOMMENDATIONS = f"""
+WITH {USED_RATINGS}, {SAVED_MODEL},
+listed AS (
+    SELECT user_id, own IS NOT NULL AS repeated,
+           row_number() OVER (PARTITION BY user_id ORDER BY {SCORE} DESC, artist_id)::INT AS rank
+    FROM (SELECT * FROM tastes, eligible)
+    LEFT JOIN (SELECT user_id, artist_id, count(*) AS own FROM used GROUP BY ALL) USING (user_id, artist_id)
+    WHERE coalesce(own, 0) < n_ratings QUALIFY rank <= 21
+)
+SELECT user_id, count(*) AS n_listed, count(*) FILTER (repeated) AS n_repeated,
+       min(rank) FILTER (NOT repeated) AS first_new_rank
+FROM listed GROUP BY user_id
+"""
+
 EXPOSURE = f"""
 WITH {USED_RATINGS}, {SAVED_MODEL}, {RANKED_CANDIDATES}
 SELECT artist_id, n_ratings, count(rank) AS n_lists, count(*) FILTER (rank = 1) AS n_first, avg(rank) AS mean_rank

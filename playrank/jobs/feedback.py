@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from playrank.defaults import MIN_RATINGS
 from playrank.operators.feedback_logs import (
+    echo_posts,
     format_logs,
     invalid_lines,
     latest_posts,
@@ -17,6 +18,7 @@ from playrank.operators.feedback_logs import (
 )
 from playrank.operators.ratings import RATING, stats_after_append, upsert_ratings, usable_ratings
 from playrank.operators.reactions import accepted_reactions, current_feedback, resolve_reactions
+from playrank.plans.staging import materialize
 from playrank.sources.dataset import Dataset
 from playrank.sources.feedback_tables import CURRENT_FEEDBACK, FEEDBACK_LOG, log_reactions, store_reactions
 from playrank.sources.store import Store
@@ -65,13 +67,11 @@ def parse_feedback_posts(spark: SparkSession, data_dir: str, out_dir: str | None
 
     Writes each post's rows as JSON in `echoes`, and the invalid lines with their place in `quarantine`.
     """
-    posts = parse_whole_posts(Dataset(spark, data_dir).table("feedback_posts", spread=True))
-    lines = posts.select("post_id", "user_id", "post_clean", F.inline("lines"))
-    invalid = lines.where(~F.col("post_clean") & (F.col("artist_id").isNull() | F.col("rating").isNull()))
-    Store(spark, out_dir).publish(
-        {"echoes": posts.select("post_id", "echo"), "quarantine": invalid.select("post_id", "line_no", "line")}
-    )
-    return valid_lines(lines).select("post_id", "line_no", *RATING, "post_clean")
+    posts = materialize(parse_whole_posts(Dataset(spark, data_dir).table("feedback_posts", spread=True)))
+    invalid = posts.select("post_id", F.inline("invalid"))
+    Store(spark, out_dir).publish({"echoes": echo_posts(posts), "quarantine": invalid})
+    lines = posts.select("post_id", "user_id", (F.size("invalid") == 0).alias("post_clean"), F.inline("valid"))
+    return lines.select("post_id", "line_no", *RATING, "post_clean")
 
 
 def read_feedback_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playrank.functions.text import hash_email
-from playrank.operators.plays import audit_listeners, listening_histories
+from playrank.operators.plays import audit_listeners, has_both_keys, listening_histories
 from playrank.sources.dataset import Dataset
 
 
@@ -17,7 +17,8 @@ def link_emails_to_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the listening history behind each address in `emails.txt`. Only the hashed keys are returned."""
     data = Dataset(spark, data_dir)
     addresses = data.lines("emails.txt").where(F.col("line") != "")
-    return listening_histories(addresses.select(hash_email(F.col("line")).alias("user_key")).distinct(), data.play_log())
+    user_keys = addresses.select(hash_email(F.col("line")).alias("user_key")).distinct()
+    return listening_histories(user_keys, data.play_log())
 
 
 def approx_artist_listeners(spark: SparkSession, data_dir: str, *, sketch_bits: int = 13) -> DataFrame:
@@ -26,7 +27,7 @@ def approx_artist_listeners(spark: SparkSession, data_dir: str, *, sketch_bits:
     A theta sketch is exact up to `2 ** sketch_bits` listeners and by default off by about 1% beyond. It depends
     only on the set of listeners, so neither repeats nor row order move the estimate.
     """
-    keyed = Dataset(spark, data_dir).play_log().where((F.col("user_key") != "") & (F.col("artist_key") != ""))
+    keyed = Dataset(spark, data_dir).play_log().where(has_both_keys())
     listeners = F.theta_sketch_estimate(F.theta_sketch_agg(F.xxhash64("user_key"), sketch_bits))
     return keyed.groupBy("artist_key").agg(F.count("*").alias("n_rows"), listeners.alias("n_listeners"))
 

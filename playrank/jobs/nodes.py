@@ -33,20 +33,20 @@ def merge_node_lists(
 
     Unreadable bodies and entries go to `quarantine`.
     """
-    parsed = parse_replies(Dataset(spark, data_dir).table("node_replies", spread=True))
+    parsed = materialize(parse_replies(Dataset(spark, data_dir).table("node_replies")))
     Store(spark, out_dir).publish({"quarantine": unsound_entries(parsed)})
     return merge_lists(sound_entries(parsed), length)
 
 
 def merge_node_lists_distinct(spark: SparkSession, data_dir: str, *, length: int = LIST_LENGTH) -> DataFrame:
     """Merge the nodes' top lists into one of different artists, each with its best score."""
-    parsed = parse_replies(Dataset(spark, data_dir).table("node_replies", spread=True))
+    parsed = parse_replies(Dataset(spark, data_dir).table("node_replies"))
     return merge_distinct(sound_entries(parsed), length)
 
 
 def node_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the lists of each two model nodes, to spot a node that drifts from the rest."""
-    return compare_nodes(sound_entries(parse_replies(Dataset(spark, data_dir).table("node_replies", spread=True))))
+    return compare_nodes(sound_entries(parse_replies(Dataset(spark, data_dir).table("node_replies"))))
 
 
 def recommend_across_nodes(

@@ -7,9 +7,9 @@ from playrank.functions.csv_text import format_record
 from playrank.functions.text import hash_email
 from playrank.operators.genres import PLACEHOLDER_GENRE
 from playrank.operators.ids import build_id_dictionary, encode_ids, next_ids
-from playrank.operators.plays import Dictionaries, scale_by_run_head
+from playrank.operators.plays import Dictionaries, has_both_keys, scale_by_run_head
 from playrank.operators.ratings import RATING, unusable_ratings, usable_ratings
-from playrank.plans.staging import materialize, together
+from playrank.plans.staging import together
 from playrank.sources.dataset import Dataset
 from playrank.sources.records import (
     CLEAN,
@@ -26,13 +26,18 @@ from playrank.sources.store import GrowingTable, Store
 ID_DICTIONARY = GrowingTable("id_dictionary", "side string, source_key string, id long, is_new boolean", "id")
 
 
-def prepare_dataset(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def prepare_dataset(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, drop_empty_keys: bool = False
+) -> DataFrame:
     """Turn the raw play log into the ratings file and the artist catalog that the recommender loads.
 
-    Users and artists are numbered as they first appear, and a user's highest play count becomes their 10.
+    Users and artists are numbered as they first appear, and a user's highest play count becomes their 10. All
+    rows without a user key, or an artist key, share one id unless `drop_empty_keys` leaves them out.
     Writes `ratings.csv` and `artists.csv`, so `out_dir` can be the `data_dir` of the training jobs.
     """
     log = Dataset(spark, data_dir).play_log()
+    if drop_empty_keys:
+        log = log.where(has_both_keys())
     dictionaries = Dictionaries.of(log)
     rated = dictionaries.rate(log)
     Store(spark, out_dir).publish({"ratings.csv": rated.select(RATING), "artists.csv": dictionaries.catalog()})

@@ -7,7 +7,7 @@ from playrank.operators.model import PREDICTION
 from playrank.operators.neighbours import near_top_artists, top_audiences
 from playrank.operators.node_lists import REQUEST, format_replies
 from playrank.operators.pages import most_rated_unmet
-from playrank.operators.ratings import artist_stats, is_supported, usable_ratings
+from playrank.operators.ratings import supported_artists, usable_ratings
 from playrank.operators.reactions import is_react
 from playrank.operators.tracks import resolve_tracks
 from playrank.plans.joins import lookup
@@ -90,12 +90,11 @@ def playable_recommendations(
     """
     data = Dataset(spark, data_dir)
     recommender = load_recommender(data, model_dir, min_ratings)
-    lists, tracks = together(
-        spark, lambda: recommender.top_artists(page_size), lambda: resolve_tracks(data.table("lookup_replies", True))
-    )
-    playable = lookup(recommender.eligible.select("artist_id", "artist_name"), tracks, "artist_name", "left")
-    pages = lookup(lists, playable, "artist_id", "left").select("user_id", "rank", "artist_id", "artist_name", "track_id")
-    return Store(spark, out_dir).publish({"pages": pages}).read("pages")
+    replies = data.table("lookup_replies", spread=True)
+    lists, tracks = together(spark, lambda: recommender.top_artists(page_size), lambda: resolve_tracks(replies))
+    pages = lookup(lists, lookup(recommender.eligible, tracks, "artist_name", "left"), "artist_id", "left")
+    columns = ["user_id", "rank", "artist_id", "artist_name", "track_id"]
+    return Store(spark, out_dir).publish({"pages": pages.select(columns)}).read("pages")
 
 
 def artist_top_audience(
@@ -123,6 +122,6 @@ def cold_start_lists(
     ratings, reactions = usable_ratings(data.ratings()), data.table("reactions")
     known = SavedModel(data, model_dir).rows("user")
     visitors = reactions.select("user_id").dropna().distinct().join(known, "user_id", "left_anti")
-    supported = artist_stats(ratings).where(is_supported(min_ratings)).select("artist_id", "n_ratings")
-    popular = data.artists().join(supported, "artist_id")
-    return most_rated_unmet(visitors, popular, ratings, reactions.where(is_react()), length)
+    popular = data.artists().join(supported_artists(ratings, min_ratings), "artist_id")
+    encounters = [ratings.drop("rating"), reactions.where(is_react()).select("user_id", "artist_name")]
+    return most_rated_unmet(visitors, popular, encounters, length)

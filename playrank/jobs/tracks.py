@@ -1,9 +1,11 @@
 """Making use of the stored answers of the music service."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from playrank.defaults import PLAYER_URL
-from playrank.operators.tracks import flatten_lookups, parse_lookups, resolve_tracks
+from playrank.defaults import MIN_RATINGS, PLAYER_URL
+from playrank.operators.ratings import supported_artists, usable_ratings
+from playrank.operators.tracks import flatten_lookups, next_lookups, parse_lookups, resolve_tracks
 from playrank.sources.dataset import Dataset
 from playrank.sources.store import Store
 
@@ -21,3 +23,17 @@ def flatten_lookup_replies(spark: SparkSession, data_dir: str, out_dir: str | No
 def resolve_artist_tracks(spark: SparkSession, data_dir: str, *, url_prefix: str = PLAYER_URL) -> DataFrame:
     """Find a playable track, and its address in the embedded player, for each artist name that was searched."""
     return resolve_tracks(Dataset(spark, data_dir).table("lookup_replies", spread=True), url_prefix)
+
+
+def lookups_to_fetch(spark: SparkSession, data_dir: str, *, min_ratings: int = MIN_RATINGS) -> DataFrame:
+    """List the calls to the music service that are due next, so that every recommendable artist gets a track.
+
+    Each call comes once, with the number of artists waiting for it and their ratings, to fetch the most heard first.
+    """
+    data = Dataset(spark, data_dir)
+    artists = data.artists().join(supported_artists(usable_ratings(data.ratings()), min_ratings), "artist_id")
+    return (
+        next_lookups(artists, data.table("lookup_replies", spread=True))
+        .groupBy("endpoint", "lookup_key")
+        .agg(F.count("*").alias("n_artists"), F.sum("n_ratings").alias("n_ratings"))
+    )

@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 
 from playrank.defaults import LIST_LENGTH, MIN_RATINGS
 from playrank.operators.feedback_logs import invalid_lines, posted_lines, valid_lines
-from playrank.operators.model import PREDICTION, Recommender
+from playrank.operators.model import PREDICTION, FactorModel, Recommender
 from playrank.operators.plays import Dictionaries, play_confidences
 from playrank.operators.ratings import (
     PAIR,
     RATING,
     append_ratings,
     counts_per_side,
+    sole_raters,
     unusable_ratings,
     upsert_ratings,
     usable_ratings,
@@ -46,11 +47,11 @@ def build_recommender(
 
     Unusable ratings go to `quarantine`; with `strict` they fail the job instead.
     """
-    data = Dataset(spark, data_dir)
+    data, store = Dataset(spark, data_dir), Store(spark, out_dir)
     ratings, unusable = usable_ratings(data.ratings()), unusable_ratings(data.ratings())
     if strict:
         fail_on_any(unusable, "some ratings lack an id or a finite value")
-    model = save_model(Store(spark, out_dir), train_model(ratings, settings), ratings, settings, {"quarantine": unusable})
+    model = save_model(store, train_model(ratings, settings), ratings, settings, {"quarantine": unusable})
     names = data.artists().select(F.lit("artist").alias("side"), F.col("artist_id").alias("id"), "artist_name")
     return (
         model.both_sides()
@@ -66,12 +67,14 @@ def recommend_top_artists(
     out_dir: str | None = None,
     *,
     users: DataFrame | None = None,
+    include_rated: bool = False,
     length: int = LIST_LENGTH,
     min_ratings: int = MIN_RATINGS,
     settings: AlsSettings = AlsSettings(),
 ) -> DataFrame:
     """Train the model and give every user, or each `user_id` in `users`, their best artists not yet rated.
 
+    With `include_rated`, a user's own artists compete too, provided that someone else rated them as well.
     Publishes the model together with its `lists`.
     """
     data, store = Dataset(spark, data_dir), Store(spark, out_dir)
@@ -79,8 +82,8 @@ def recommend_top_artists(
     with store.commit():
         model = save_model(store, train_model(ratings, settings), ratings, settings)
         recommender = Recommender(model, ratings, data.artists(), store.read("artist_stats"), min_ratings)
-        lists = recommender.describe(recommender.top_artists(length, users))
-        store.overwrite("lists", lists.select("user_id", "rank", *PREDICTION))
+        lists = recommender.top_artists(length, users, sole_raters(ratings) if include_rated else None)
+        store.overwrite("lists", recommender.describe(lists).select("user_id", "rank", *PREDICTION))
     return store.read("lists")
 
 
@@ -229,12 +232,38 @@ def fold_in_new_users(
     """
     data = Dataset(spark, data_dir)
     saved = SavedModel(data, model_dir)
-    feedback = accepted_reactions(data.table("reactions"), data.artists())
-    by_newcomers = lookup(feedback, saved.rows("user").select("user_id"), "user_id", "left_anti")
     settings = AlsSettings(rank=saved.rank, regularisation=regularisation)
-    newcomers = materialize(fold_in_users(by_newcomers, saved.vectors("artist"), settings))
+    newcomers = materialize(fold_in_users(_feedback_of_newcomers(data, saved), saved.vectors("artist"), settings))
 
     everyone = saved.rows("user").unionByName(single_precision(newcomers).drop("n_used"))
     tables = {"user_factors": everyone, "artist_factors": saved.rows("artist")}
     Store(spark, out_dir).publish(tables, settings=asdict(settings))
     return newcomers.select("user_id", F.posexplode("features").alias("factor", "weight"), "n_used")
+
+
+def recommend_for_newcomers(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model_dir: str | None = None,
+    length: int = LIST_LENGTH,
+    min_ratings: int = MIN_RATINGS,
+    regularisation: float = AlsSettings.regularisation,
+) -> DataFrame:
+    """Give newcomers a personal list as soon as they have reacted, without waiting for the next training.
+
+    Their vectors are folded into the saved model. Artists that they have rated or judged are left out.
+    """
+    data = Dataset(spark, data_dir)
+    saved, ratings = SavedModel(data, model_dir), usable_ratings(data.ratings())
+    feedback, artists = materialize(_feedback_of_newcomers(data, saved)), saved.vectors("artist")
+    tastes = fold_in_users(feedback, artists, AlsSettings(rank=saved.rank, regularisation=regularisation))
+    model = FactorModel(tastes, artists, saved.rank)
+    recommender = Recommender(model, ratings, data.artists(), min_ratings=min_ratings)
+    met = recommender.rated_by(feedback).unionByName(feedback.select(PAIR))
+    return recommender.describe(recommender.top_artists(length, excluded=met)).select("user_id", "rank", *PREDICTION)
+
+
+def _feedback_of_newcomers(data: Dataset, saved: SavedModel) -> DataFrame:
+    feedback = accepted_reactions(data.table("reactions"), data.artists())
+    return feedback.join(saved.rows("user"), "user_id", "left_anti").select(RATING)

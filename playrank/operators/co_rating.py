@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playrank.defaults import MIN_RATINGS, NEIGHBOURS
-from playrank.operators.ratings import PAIR, artist_stats, is_supported
+from playrank.operators.ratings import PAIR, supported_artists
 from playrank.plans.joins import lookup
 from playrank.plans.ordering import top_per_group
-from playrank.plans.staging import stage
+from playrank.plans.staging import materialize, stage
 from playrank.session import shuffle_partitions, task_slots
 
 # About the most ids that one task holds, and the most artists in one user's list.
@@ -31,8 +31,8 @@ _USEFUL_BANDS = 8
 def top_co_rated(ratings: DataFrame, count: int = NEIGHBOURS, min_ratings: int = MIN_RATINGS) -> DataFrame:
     """`artist_id, rank, other_id, n_shared, jaccard` among the artists with enough ratings."""
     spark = ratings.sparkSession
-    supported = artist_stats(ratings).where(is_supported(min_ratings)).select("artist_id")
-    links = stage(lookup(ratings, supported, "artist_id", "left_semi").select(PAIR).distinct())
+    supported = materialize(supported_artists(ratings, min_ratings))
+    links = stage(ratings.select(PAIR).distinct().join(supported, "artist_id", "left_semi"))
     # An artist's load is the number of ids in its listeners' lists, which is what counting for it must read.
     artists = stage(
         lookup(links.rows, links.rows.groupBy("user_id").agg(F.count("*").alias("degree")), "user_id")

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playrank.operators.ratings import PAIR
 from playrank.plans.ordering import number_rows
 
 
@@ -18,6 +19,20 @@ def rmse(error: Column) -> Column:
     return F.sqrt(F.avg(error * error))
 
 
+def list_hits(liked: DataFrame, lists: DataFrame) -> DataFrame:
+    """Per user, how many of the distinct `liked` pairs are on their list, and the best rank among those."""
+    return (
+        liked.join(lists, PAIR, "left")
+        .groupBy("user_id")
+        .agg(
+            F.count("*").alias("n_liked"),
+            F.count("rank").alias("n_hits"),
+            (F.count("rank") / F.count("*")).alias("recall"),
+            F.min("rank").alias("first_hit_rank"),
+        )
+    )
+
+
 def like_auc(scored: DataFrame) -> float | None:
     """The chance that a random like outscores a random dislike, ties counting half; None without both.
 

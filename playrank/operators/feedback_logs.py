@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playrank.functions.json_text import mixed_array
-from playrank.functions.numbers import parse_finite, parse_long
+from playrank.functions.numbers import DECIMAL, INTEGER, finite_or_null
 from playrank.functions.text import strip
 from playrank.plans.ordering import number_rows
 from playrank.plans.staging import with_computed
@@ -12,6 +12,8 @@ from playrank.plans.staging import with_computed
 # A user's log file is named by these two parts around the user id.
 FILE_PREFIX, FILE_SUFFIX = "user_", "_new_ratings.file"
 
+_LINE = rf"\A\s*+{INTEGER}\s*+,\s*+{DECIMAL}\s*+(?:,|\z)"
+
 
 def latest_posts(posts: DataFrame, key: str = "user_id") -> DataFrame:
     """Per user or file, `post_id` and `body` of the last non-empty post, since each post resends the whole log.
@@ -31,7 +33,7 @@ def split_bodies(posts: DataFrame) -> DataFrame:
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add `artist_id` and `rating` from each `line`; what cannot be read is null."""
-    return with_computed(lines, **_fields(F.col("line")))
+    return with_computed(lines, _fields=_fields(F.col("line"))).select(*lines.columns, "_fields.*")
 
 
 def valid_lines(parsed: DataFrame) -> DataFrame:
@@ -53,27 +55,34 @@ def posted_lines(posts: DataFrame) -> DataFrame:
 def parse_whole_posts(posts: DataFrame) -> DataFrame:
     """Parse each post's stripped body in place, so that facts about the whole post need no shuffle.
 
-    `lines` is an array of `line_no, line, artist_id, rating`; `post_clean` tells whether all are valid; and
-    `echo` is the valid ones as a JSON array of `[user_id, artist_id, rating]`.
+    `valid` is an array of `line_no, artist_id, rating` and `invalid` one of `line_no, line`.
     """
 
     def parse(line: Column, place: Column) -> Column:
-        fields = (value.alias(name) for name, value in _fields(line).items())
-        return F.struct((place + 1).alias("line_no"), line.alias("line"), *fields)
+        return F.struct((place + 1).alias("line_no"), line.alias("line"), _fields(line).alias("fields"))
+
+    def is_valid(parsed: Column) -> Column:
+        return parsed.fields.artist_id.isNotNull() & parsed.fields.rating.isNotNull()
 
-    def is_valid(line: Column) -> Column:
-        return line.artist_id.isNotNull() & line.rating.isNotNull()
+    def typed(parsed: Column) -> Column:
+        fields = (parsed.fields[name].alias(name) for name in ("artist_id", "rating"))
+        return F.struct(parsed.line_no.alias("line_no"), *fields)
 
     stripped = posts.select("post_id", "user_id", strip(F.col("body")).alias("body")).where(F.col("body") != "")
-    parsed = with_computed(stripped, lines=F.transform(F.split("body", "\n"), parse))
-    triples = F.transform(
-        F.filter("lines", is_valid), lambda line: mixed_array(F.col("user_id"), line.artist_id, line.rating)
-    )
-    return parsed.select(
-        "post_id", "user_id", "lines", F.forall("lines", is_valid).alias("post_clean"), F.to_json(triples).alias("echo")
+    return with_computed(stripped, lines=F.transform(F.split("body", "\n"), parse)).select(
+        "post_id",
+        "user_id",
+        F.transform(F.filter("lines", is_valid), typed).alias("valid"),
+        F.transform(F.filter("lines", lambda x: ~is_valid(x)), lambda x: x.dropFields("fields")).alias("invalid"),
     )
 
 
+def echo_posts(parsed: DataFrame) -> DataFrame:
+    """Each parsed post's valid lines as `echo`, a JSON array of `[user_id, artist_id, rating]` in line order."""
+    triples = F.transform("valid", lambda line: mixed_array(F.col("user_id"), line.artist_id, line.rating))
+    return parsed.select("post_id", F.to_json(triples).alias("echo"))
+
+
 def user_of_file(file_name: Column) -> Column:
     """The user whose log a file is, or null if the name is not that of a log."""
     pattern = rf"\A\Q{FILE_PREFIX}\E([0-9]+)\Q{FILE_SUFFIX}\E\z"
@@ -92,6 +101,8 @@ def format_logs(feedback: DataFrame) -> DataFrame:
     )
 
 
-def _fields(line: Column) -> dict[str, Column]:
-    artist, rating = (strip(F.split_part(line, F.lit(","), F.lit(place))) for place in (1, 2))
-    return {"artist_id": parse_long(artist), "rating": parse_finite(rating)}
+def _fields(line: Column) -> Column:
+    """A line's `artist_id` and `rating`. A failing cast is slow, so only lines of the right shape are cast."""
+    artist = F.substring_index(line, ",", 1).try_cast("long")
+    rating = F.substring_index(F.substring_index(line, ",", 2), ",", -1).try_cast("double")
+    return F.when(line.rlike(_LINE), F.struct(artist.alias("artist_id"), finite_or_null(rating).alias("rating")))

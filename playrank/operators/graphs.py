@@ -21,11 +21,11 @@ def component_roots(edges: DataFrame) -> DataFrame:
     result has the same columns; the lowest nodes themselves only occur as `low`.
     """
     high, low, lowest = F.col("high"), F.col("low"), F.col("lowest")
-    edges = materialize(edges)
-    while True:
+    step = stage(edges.distinct(), moved=F.count("*") > 0)
+    while step.measures["moved"]:
         # Large star: an edge's lower end is replaced by that end's own lowest neighbour.
-        below = edges.groupBy("high").agg(F.min(low).alias("lowest")).withColumnRenamed("high", "low")
-        lowered = lookup(edges, below, "low", "left").select(
+        below = step.rows.groupBy("high").agg(F.min(low).alias("lowest")).withColumnRenamed("high", "low")
+        lowered = lookup(step.rows, below, "low", "left").select(
             high, F.coalesce(lowest, low).alias("low"), lowest.isNotNull().alias("moved")
         )
         # Small star: a node keeps its lowest neighbour and hands the others over to it.
@@ -34,10 +34,9 @@ def component_roots(edges: DataFrame) -> DataFrame:
             lowest.alias("low"),
             (F.col("moved") | (low != lowest)).alias("moved"),
         )
-        step = stage(gathered.groupBy("high", "low").agg(F.max("moved").alias("moved")), moved=F.max("moved"))
-        edges = step.rows.drop("moved")
-        if not step.measures["moved"]:
-            return edges
+        distinct = gathered.groupBy("high", "low").agg(F.max("moved").alias("moved"))
+        step = step.replace_with(distinct, moved=F.max("moved"))
+    return step.rows.select("high", "low")
 
 
 def identity_groups(log: DataFrame) -> DataFrame:
@@ -70,7 +69,8 @@ def ratings_core(ratings: DataFrame, min_per_artist: int = MIN_RATINGS, min_per_
     counts = counts_per_side(pairs, F.col("n")).select(
         "side", "id", F.col("n_ratings").alias("n_before"), F.col("n_ratings").alias("n_core")
     )
-    while (step := stage(counts, n_short=F.count_if(short))).measures["n_short"]:
+    step = stage(counts, n_short=F.count_if(short))
+    while step.measures["n_short"]:
         leaving = step.rows.where(short)
         losses = _rows_lost(pairs, leaving, "user", "artist").unionByName(_rows_lost(pairs, leaving, "artist", "user"))
         counts = (
@@ -80,6 +80,7 @@ def ratings_core(ratings: DataFrame, min_per_artist: int = MIN_RATINGS, min_per_
             .agg(F.max("n_before").alias("n_before"), F.sum("n_core").alias("n_core"))
             .where(F.col("n_before").isNotNull())
         )
+        step = step.replace_with(counts, n_short=F.count_if(short))
     return step.rows
 
 

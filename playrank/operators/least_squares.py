@@ -1,21 +1,29 @@
 """Exact least-squares steps of a factor model, in double precision.
 
 Spark ML's ALS cannot start from given vectors and gathers all ratings of a key in one task. Here a vector is
-solved from sums over its rows, which Spark adds up in parts, so a key may hold any share of the ratings.
+solved from sums over its rows, which every task adds up for its own part, so a key may hold any share of the
+ratings. The sums are taken in NumPy: as SQL aggregates, 66 of them at rank 10, they compile to very slow code.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playrank.functions.vectors import from_matrix, to_matrix
 from playrank.operators.ratings import PAIR
 from playrank.operators.settings import AlsSettings
-from playrank.plans.joins import lookup
-from playrank.plans.staging import materialize
+from playrank.plans.staging import Staged, materialize, stage, together
 from playrank.session import shuffle_partitions
 
+# A side is broadcast while its vectors hold at most this many numbers, and joined by a shuffle beyond.
+BROADCAST_NUMBERS = 10_000_000
+
+# Sorted owner ids, and a matrix with one column for each.
+Terms = Iterator[tuple[np.ndarray, np.ndarray]]
+
 
 def observations(ratings: DataFrame, settings: AlsSettings) -> DataFrame:
     """One row per pair with its part in the normal equations: row count `n`, `weight` and `target`."""
@@ -27,30 +35,41 @@ def observations(ratings: DataFrame, settings: AlsSettings) -> DataFrame:
     )
 
 
-def solve_side(observed: DataFrame, fixed: DataFrame, settings: AlsSettings) -> DataFrame:
-    """The best vectors of one side, given the other side's in `fixed`. Pairs without a fixed vector are ignored.
+def solve_side(observed: DataFrame, fixed: Staged, settings: AlsSettings) -> DataFrame:
+    """The best `features` of one side given the other side's in `fixed`, and the number of rows used, `n_used`.
 
     Each vector minimises its squared errors plus the regularisation times its row count times its own squared
-    length (Zhou et al., 2008).
+    length (Zhou et al., 2008). Pairs without a fixed vector are ignored.
     """
-    other, owner = PAIR if "user_id" in fixed.columns else reversed(PAIR)
+    other, owner = PAIR if "user_id" in fixed.rows.columns else reversed(PAIR)
     rank, regularisation = settings.rank, settings.regularisation
-    upper = np.triu_indices(rank)
-    entries = fixed.selectExpr(other, *(f"double(features[{i}]) AS x{i}" for i in range(rank)))
-    products = [f"x{i} * x{j}" for i, j in zip(*upper)]
-    unobserved = np.array(entries.select(_sums(products)).first()[0], dtype=float) if settings.implicit else 0.0
+    upper_rows, upper_columns = np.triu_indices(rank)
+    unobserved = _gram_matrix(fixed.rows, rank) if settings.implicit else 0.0
+
+    def row_terms(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        x = np.ascontiguousarray(to_matrix(batch["features"]).T)
+        weighted = x * batch["weight"].to_numpy()
+        products = (weighted[i] * x[i:] for i in range(rank))
+        return batch[owner].to_numpy(), np.vstack([*products, x * batch["target"].to_numpy(), batch["n"].to_numpy()])
 
-    @F.arrow_udf("array<double>")
-    def solve(totals: pa.Array) -> pa.Array:
-        gram, moments, n = np.split(to_matrix(totals), [len(products), -1], axis=1)
-        system = np.empty((len(gram), rank, rank))
-        system[:, upper[0], upper[1]] = system[:, upper[1], upper[0]] = gram + unobserved
-        system += regularisation * n[:, :, None] * np.eye(rank)
-        return from_matrix(np.linalg.solve(system, moments[:, :, None])[:, :, 0])
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for owners, sums in _sum_per_owner(map(row_terms, batches)):
+            yield pa.record_batch({owner: owners, "sums": from_matrix(sums.T)})
 
-    terms = [*(f"weight * {product}" for product in products), *(f"target * x{i}" for i in range(rank)), "n"]
-    totals = lookup(observed, entries, other).groupBy(owner).agg(_sums(terms).alias("totals"))
-    return totals.select(owner, solve("totals").alias("features"))
+    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for owners, sums in _sum_per_owner((batch[owner].to_numpy(), to_matrix(batch["sums"]).T) for batch in batches):
+            products, moments, n = np.split(sums.T, [len(upper_rows), -1], axis=1)
+            system = np.empty((len(owners), rank, rank))
+            system[:, upper_rows, upper_columns] = system[:, upper_columns, upper_rows] = products
+            system += unobserved + regularisation * n[:, :, None] * np.eye(rank)
+            vectors = np.linalg.solve(system, moments[:, :, None])[:, :, 0]
+            yield pa.record_batch({owner: owners, "features": from_matrix(vectors), "n_used": n[:, 0].astype(np.int64)})
+
+    vectors = fixed.rows.select(other, "features")
+    rows = observed.join(F.broadcast(vectors) if fixed.count * rank <= BROADCAST_NUMBERS else vectors, other)
+    parts = rows.drop(other).sortWithinPartitions(owner).mapInArrow(add_up, f"{owner} long, sums array<double>")
+    gathered = parts.repartition(owner).sortWithinPartitions(owner)
+    return gathered.mapInArrow(solve, f"{owner} long, features array<double>, n_used long")
 
 
 def alternate(ratings: DataFrame, start: DataFrame, passes: int, settings: AlsSettings) -> tuple[DataFrame, DataFrame]:
@@ -60,14 +79,36 @@ def alternate(ratings: DataFrame, start: DataFrame, passes: int, settings: AlsSe
     """
     if passes < 1:
         raise ValueError("at least one pass is needed")
+    spark = ratings.sparkSession
     # Stored by user, most users' sums are complete within one task. A hot user spans several ranges.
-    by_user = ratings.repartitionByRange(shuffle_partitions(ratings.sparkSession), *PAIR)
-    observed = materialize(observations(by_user, settings).sortWithinPartitions(PAIR))
-    for _ in range(passes):
-        opposite = materialize(solve_side(observed, start, settings))
-        start = materialize(solve_side(observed, opposite, settings))
-    return start, opposite
+    by_user = observations(ratings, settings).repartitionByRange(shuffle_partitions(spark), *PAIR)
+    observed, own = together(spark, lambda: materialize(by_user.sortWithinPartitions(PAIR)), lambda: stage(start))
+    opposite = stage(solve_side(observed, own, settings))
+    own = own.replace_with(solve_side(observed, opposite, settings))
+    for _ in range(passes - 1):
+        opposite = opposite.replace_with(solve_side(observed, own, settings))
+        own = own.replace_with(solve_side(observed, opposite, settings))
+    return own.rows.drop("n_used"), opposite.rows.drop("n_used")
+
+
+def _sum_per_owner(chunks: Terms) -> Terms:
+    """Add up each owner's columns. A chunk's last owner may go on in the next, so it is held back."""
+    held = None
+    for owners, terms in chunks:
+        starts = np.flatnonzero(np.r_[True, owners[1:] != owners[:-1]])
+        owners, sums = owners[starts], np.add.reduceat(terms, starts, axis=1)
+        if held and held[0] == owners[0]:
+            sums[:, :1] += held[1]
+        elif held:
+            yield held
+        yield owners[:-1], sums[:, :-1]
+        held = owners[-1:], sums[:, -1:]
+    if held:
+        yield held
 
 
-def _sums(terms: list[str]) -> Column:
-    return F.expr(f"array({', '.join(f'sum({term})' for term in terms)})")
+def _gram_matrix(vectors: DataFrame, rank: int) -> np.ndarray:
+    """The sum of the outer products of all vectors, as `rank` rows of sums."""
+    entries = vectors.select("features", F.posexplode(F.col("features").cast("array<double>")))
+    sums = entries.groupBy("pos").agg(*(F.sum(F.col("col") * F.col("features")[j]) for j in range(rank)))
+    return np.array(sorted(sums.collect()))[:, 1:]

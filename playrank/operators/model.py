@@ -81,13 +81,16 @@ class Recommender:
     def predict_for(self, user_id: int, artist_ids: Iterable[int]) -> DataFrame:
         """`predict_requests` for one user and a plain list of ids, as request 0."""
         schema = "request_id long, user_id long, artist_ids array<long>"
-        return self.predict_requests(self.ratings.sparkSession.createDataFrame([(0, user_id, list(artist_ids))], schema))
+        request = self.ratings.sparkSession.createDataFrame([(0, user_id, list(artist_ids))], schema)
+        return self.predict_requests(request)
 
-    def candidates_among(self, pairs: DataFrame) -> DataFrame:
-        """Those of the distinct `pairs` whose artist is eligible and not yet rated by the user."""
-        eligible = lookup(pairs, self.eligible.select("artist_id"), "artist_id", "left_semi")
-        rated = lookup(self.ratings, pairs.select(PAIR), PAIR, "left_semi").select(PAIR).distinct()
-        return eligible.join(rated, PAIR, "left_anti")
+    def rated_by(self, users: DataFrame) -> DataFrame:
+        """The distinct pairs rated by the `user_id` values of a table."""
+        return self.ratings.join(_user_ids(users), "user_id", "left_semi").select(PAIR).distinct()
+
+    def candidates_among(self, pairs: DataFrame, rated: DataFrame) -> DataFrame:
+        """Those of the `pairs` that name an eligible artist and are not among the distinct pairs in `rated`."""
+        return pairs.join(self.eligible, "artist_id", "left_semi").join(rated, PAIR, "left_anti")
 
     def top_artists(
         self, length: int = LIST_LENGTH, users: DataFrame | None = None, excluded: DataFrame | None = None
@@ -96,11 +99,11 @@ class Recommender:
 
         The pairs in `excluded` are left out; by default these are the pairs already rated.
         """
-        tastes, excluded = self.model.users, excluded or self.ratings
+        tastes, rated = self.model.users, self.ratings
         if users is not None:
-            wanted = users.select("user_id").distinct()
-            tastes, excluded = (lookup(rows, wanted, "user_id", "left_semi") for rows in (tastes, excluded))
-        return self._search(tastes, length, excluded).drop("k")
+            wanted = _user_ids(users)
+            tastes, rated = (rows.join(wanted, "user_id", "left_semi") for rows in (tastes, rated))
+        return self._search(tastes, length, excluded or rated).drop("k")
 
     def top_peer_artists(self, requests: DataFrame) -> DataFrame:
         """Give each request its user's `top_n` artists among all that anyone else rated, own ratings or not."""
@@ -120,3 +123,8 @@ class Recommender:
             excluded.select(PAIR).toDF("query_id", "item_id"),
         )
         return matches.withColumnsRenamed({"query_id": "user_id", "item_id": "artist_id"})
+
+
+def _user_ids(users: DataFrame) -> DataFrame:
+    """Staged, so that the planner sees when the ids are few and then filters the ratings without a shuffle."""
+    return materialize(users.select("user_id").distinct())

@@ -34,7 +34,8 @@ def near_users(user_vectors: DataFrame, rank: int, recall: float, count: int = N
     directions = _directions(user_vectors, "user_id", rank)
     # Ties go to the lower id, so of any number of users with the same taste only the first few can be chosen.
     choosable = top_per_group(directions, ["vector"], ["item_id"], count + 1).drop("rank")
-    matches = near_best_matches(directions.toDF("query_id", "vector"), choosable, Ranking(count, skip_self=True), recall)
+    ranking = Ranking(count, skip_self=True)
+    matches = near_best_matches(directions.toDF("query_id", "vector"), choosable, ranking, recall)
     return matches.select(_MATCH).toDF("user_id", "rank", "other_id", "similarity")
 
 

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playrank.defaults import LIST_LENGTH
-from playrank.functions.json_text import array_at, integer_at, mixed_array, number_at, parse_document, string_at
+from playrank.functions.json_text import array_at, as_integer, as_number, as_string, mixed_array, parse_document
 from playrank.plans.ordering import top_per_group
-from playrank.plans.staging import with_computed
+from playrank.plans.staging import materialize, with_computed
+from playrank.session import shuffle_partitions
 
 REQUEST = ["request_id", "user_id"]
 ENTRY = ["artist_name", "score", "n_ratings"]
@@ -18,7 +19,8 @@ def parse_replies(replies: DataFrame) -> DataFrame:
     Copies of a reply count once. `problem` is null for a sound entry. Otherwise it says whether the entry or
     the whole body is unreadable, and `text` holds it.
     """
-    once = replies.dropDuplicates(["request_id", "node"])
+    # Grouping by request now spreads the parsing over all tasks and spares the entries a shuffle later.
+    once = replies.distinct().repartition(shuffle_partitions(replies.sparkSession), "request_id")
     bodies = with_computed(once, entries=array_at(parse_document(F.col("body"))))
     entries = bodies.where(F.col("entries").isNull() | (F.size("entries") > 0)).select(
         *REQUEST,
@@ -26,17 +28,16 @@ def parse_replies(replies: DataFrame) -> DataFrame:
         F.when(F.col("entries").isNull(), F.col("body")).alias("bad_body"),
         F.posexplode_outer("entries").alias("place", "entry"),
     )
-    entry = F.col("entry")
+    fields = F.col("fields")
     typed = with_computed(
-        entries,
-        artist_name=string_at(entry, "$[0]"),
-        score=number_at(entry, "$[1]"),
-        n_ratings=integer_at(entry, "$[2]"),
-        too_long=F.try_variant_get(entry, "$[3]", "variant").isNotNull(),
+        with_computed(entries, fields=array_at(F.col("entry"))),
+        artist_name=as_string(F.get(fields, 0)),
+        score=as_number(F.get(fields, 1)),
+        n_ratings=as_integer(F.get(fields, 2)),
     )
-    sound = F.col("artist_name").isNotNull() & F.col("score").isNotNull() & F.col("n_ratings").isNotNull()
-    problem = F.when(F.col("place").isNull(), "unreadable_body").when(~sound | F.col("too_long"), "bad_entry")
-    text = F.when(problem.isNotNull(), F.coalesce("bad_body", F.to_json(entry)))
+    incomplete = F.col("artist_name").isNull() | F.col("score").isNull() | F.col("n_ratings").isNull()
+    problem = F.when(F.col("place").isNull(), "unreadable_body").when(incomplete | (F.size(fields) > 3), "bad_entry")
+    text = F.when(problem.isNotNull(), F.coalesce("bad_body", F.to_json("entry")))
     return typed.select(*REQUEST, "node", "place", *ENTRY, problem.alias("problem"), text.alias("text"))
 
 
@@ -72,7 +73,7 @@ def compare_nodes(entries: DataFrame) -> DataFrame:
 
     Entries are first reduced to one row per reply, so a request joins as many rows as there are nodes.
     """
-    lists = entries.groupBy("request_id", "node").agg(F.collect_set("artist_name").alias("names"))
+    lists = materialize(entries.groupBy("request_id", "node").agg(F.collect_set("artist_name").alias("names")))
     a, b = (lists.toDF("request_id", f"node_{side}", f"names_{side}") for side in "ab")
     shared = F.size(F.array_intersect("names_a", "names_b"))
     return (

@@ -34,19 +34,24 @@ def pages_as_of(
     each judged artist rejoins the contest. So that a very active account is shared among tasks, that is done
     first over whole slices of time and then within each slice.
     """
-    openings = materialize(openings.select("seq", "user_id"))
-    judged = materialize(
-        lookup(verdicts, openings.select("user_id").distinct(), "user_id", "left_semi")
-        .groupBy(PAIR)
-        .agg(F.min("seq").alias("seq"))
+    spark = openings.sparkSession
+    openings, judged, _ = together(
+        spark,
+        lambda: materialize(openings.select("seq", "user_id")),
+        lambda: materialize(verdicts.groupBy(PAIR).agg(F.min("seq").alias("seq"))),
+        lambda: recommender.eligible,
     )
-    met = recommender.ratings.select(PAIR).unionByName(judged.select(PAIR))
-    never_judged = recommender.top_artists(page_size, openings, excluded=met).select(*PAIR, "score")
-    later_judged, slices = together(
-        openings.sparkSession,
-        lambda: materialize(recommender.model.score(recommender.candidates_among(judged))),
+    judged = lookup(judged, openings.select("user_id").distinct(), "user_id", "left_semi")
+    rated, slices = together(
+        spark,
+        lambda: materialize(recommender.rated_by(openings)),
         lambda: Slices.of(openings.select("seq").union(judged.select("seq")), "seq"),
     )
+    never_judged, later_judged = together(
+        spark,
+        lambda: recommender.top_artists(page_size, openings, rated.unionByName(judged.select(PAIR))).drop("rank"),
+        lambda: materialize(recommender.model.score(recommender.candidates_among(judged, rated))),
+    )
     later_judged, openings = (rows.withColumn("slice", slices.index(F.col("seq"))) for rows in (later_judged, openings))
 
     best_per_slice = top_per_group(later_judged, ["user_id", "slice"], [F.desc("score"), "artist_id"], page_size)
@@ -96,10 +101,11 @@ def _best_remaining(artists: DataFrame, moments: DataFrame, group: list[str], ti
 
 
 def most_rated_unmet(
-    visitors: DataFrame, popular: DataFrame, rated: DataFrame, named: DataFrame, length: int = LIST_LENGTH
+    visitors: DataFrame, popular: DataFrame, encounters: list[DataFrame], length: int = LIST_LENGTH
 ) -> DataFrame:
-    """For each visitor, the most rated of the `popular` artists that they neither `rated` nor `named`.
+    """For each visitor, the most rated of the `popular` artists that they have not met.
 
+    Each table of `encounters` has `user_id` and either the `artist_id` or the `artist_name` that was met.
     Nearly every list is complete near the top of the chart. So the chart is searched in growing stretches,
     each only for the visitors whose list is still short, and what they met further down is never looked at.
     """
@@ -113,11 +119,11 @@ def most_rated_unmet(
     while True:
         high = min(low + width, chart_size)
         stretch = chart.where(F.col("place").between(low + 1, high))
-        by_id, by_name = (
-            lookup(pairs, pending, "user_id", "left_semi").select("user_id", key).distinct().join(stretch, key)
-            for pairs, key in ((rated, "artist_id"), (named, "artist_name"))
+        in_stretch = (
+            pairs.join(pending, "user_id", "left_semi").distinct().join(stretch, pairs.drop("user_id").columns)
+            for pairs in encounters
         )
-        met = by_id.unionByName(by_name).groupBy("user_id").agg(F.collect_set("place").alias("met"))
+        met = reduce(DataFrame.unionByName, in_stretch).groupBy("user_id").agg(F.collect_set("place").alias("met"))
 
         met_places = F.coalesce("met", F.array())
         reach = F.least(F.lit(high), low + length + F.size(met_places)).cast("long")

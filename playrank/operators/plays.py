@@ -49,13 +49,18 @@ class Dictionaries:
         return self.artists.select("artist_id", "artist_name").dropna()
 
 
+def has_both_keys() -> Column:
+    """Whether a row's user key and artist key are both neither null nor empty."""
+    return (F.col("user_key") != "") & (F.col("artist_key") != "")
+
+
 def play_confidences(log: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The users, the artists and the implicit ratings of the rows that have both keys and positive plays.
 
     Ids follow the order of the keys. A pair's rating is the logarithm of its summed plays, so that a few
     enormous counts do not drown out the rest.
     """
-    played = log.where((F.col("plays") > 0) & (F.col("user_key") != "") & (F.col("artist_key") != ""))
+    played = log.where((F.col("plays") > 0) & has_both_keys())
     confidence = F.log1p(F.sum(F.col("plays").cast("double")))
     users, artists = together(
         log.sparkSession,
@@ -120,22 +125,23 @@ def audit_listeners(log: DataFrame) -> DataFrame:
 
 def listening_histories(user_keys: DataFrame, log: DataFrame) -> DataFrame:
     """Summarise the plays of each `user_key` in a table of distinct keys; a key without plays stays."""
-    top_row = F.when(F.col("plays").isNotNull(), F.struct("plays", _earliest_first("seq"), "artist_name"))
-    per_artist = (
-        lookup(log, user_keys, "user_key", "left_semi")
-        .groupBy("user_key", non_empty(F.col("artist_key")).alias("artist_key"))
-        .agg(F.count("*").alias("n"), F.max(top_row).alias("top"))
-    )
-    histories = per_artist.groupBy("user_key").agg(
-        F.sum("n").alias("n_rows"), F.count("artist_key").alias("n_artists"), F.max("top").alias("top")
+    user_keys = materialize(user_keys)
+    histories = materialize(
+        log.join(user_keys, "user_key", "left_semi")
+        .groupBy("user_key")
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.count_distinct(non_empty(F.col("artist_key"))).alias("n_artists"),
+            F.max("plays").alias("max_plays"),
+        )
     )
-    return user_keys.join(histories, "user_key", "left").select(
-        "user_key",
-        F.coalesce("n_rows", F.lit(0)).alias("n_rows"),
-        F.coalesce("n_artists", F.lit(0)).alias("n_artists"),
-        F.col("top.plays").alias("max_plays"),
-        F.col("top.artist_name").alias("top_artist_name"),
+    favourites = (
+        log.join(histories.select("user_key", F.col("max_plays").alias("plays")), ["user_key", "plays"], "left_semi")
+        .groupBy("user_key")
+        .agg(F.min_by("artist_name", "seq").alias("top_artist_name"))
     )
+    described = user_keys.join(histories, "user_key", "left").join(favourites, "user_key", "left")
+    return described.fillna(0, ["n_rows", "n_artists"])
 
 
 def recover_artist_keys(log: DataFrame) -> DataFrame:
@@ -146,15 +152,10 @@ def recover_artist_keys(log: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n"), F.min("seq").alias("seq"))
     )
     usual_keys = evidence.groupBy("artist_name").agg(
-        F.max_by("artist_key", F.struct("n", _earliest_first("seq"))).alias("recovered_key"),
+        F.min_by("artist_key", F.struct(-F.col("n"), "seq")).alias("recovered_key"),
         F.count("*").alias("n_keys"),
     )
     keyless = log.where(F.col("artist_key").isNull() | (F.col("artist_key") == ""))
     return lookup(keyless, usual_keys, "artist_name", "left").select(
         "seq", "artist_name", "recovered_key", F.coalesce("n_keys", F.lit(0)).alias("n_keys")
     )
-
-
-def _earliest_first(seq: str) -> Column:
-    """A tie-break under `max`. Unlike negation, the complement cannot overflow."""
-    return F.bitwise_not(seq).alias("earliness")

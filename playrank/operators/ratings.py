@@ -8,7 +8,7 @@ from playrank.functions.numbers import is_finite
 from playrank.operators.ids import SIDES
 from playrank.plans.joins import lookup
 from playrank.plans.ordering import number_rows
-from playrank.plans.staging import stage
+from playrank.plans.staging import materialize, stage
 
 PAIR = ["user_id", "artist_id"]
 RATING = [*PAIR, "rating"]
@@ -34,6 +34,11 @@ def is_supported(min_ratings: int = MIN_RATINGS) -> Column:
     return F.col("n_ratings") >= min_ratings
 
 
+def supported_artists(ratings: DataFrame, min_ratings: int = MIN_RATINGS) -> DataFrame:
+    """`artist_id, n_ratings` of the artists with enough ratings to be recommended."""
+    return artist_stats(ratings).where(is_supported(min_ratings)).drop("avg_rating")
+
+
 def counts_per_side(ratings: DataFrame, weight: Column | None = None) -> DataFrame:
     """`side, id, n_ratings` for all users and artists in one pass, a row counting `weight` times if given."""
     both = F.array(*(F.struct(F.lit(side).alias("side"), F.col(f"{side}_id").alias("id")) for side in SIDES))
@@ -97,6 +102,7 @@ def stats_after_append(ratings: DataFrame, added: DataFrame, min_ratings: int =
 
 def upsert_ratings(ratings: DataFrame, current: DataFrame) -> DataFrame:
     """Let each pair's one row in `current` replace all its old rows; `origin` tells what happened."""
+    current = materialize(current.select(RATING))
     kept = lookup(ratings, current.select(PAIR), PAIR, "left_anti").withColumn("origin", F.lit("kept"))
     replaced = lookup(ratings, current.select(PAIR), PAIR, "left_semi").select(PAIR).distinct()
     merged = current.join(replaced.withColumn("origin", F.lit("updated")), PAIR, "left")

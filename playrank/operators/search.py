@@ -15,13 +15,14 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from playrank.operators.search_kernel import MATCHES, prepare_shard, search_shard
 from playrank.plans.joins import lookup
 from playrank.plans.staging import materialize, no_rows, stage
-from playrank.session import shuffle_partitions
+from playrank.session import shuffle_partitions, task_slots
 
 # The most items that one task holds, about 30 MB at rank 10. It also bounds a query's list of exclusions.
 SHARD_SIZE = 250_000
 
-# About the most result rows that one task produces.
+# About the most result rows that one task produces, and the fewest queries worth a copy of the items.
 BLOCK_RESULTS = 500_000
+_MIN_BLOCK_QUERIES = 2000
 
 
 @dataclass(frozen=True)
@@ -37,7 +38,9 @@ class Ranking:
     skip_self: bool = False
 
 
-def best_matches(queries: DataFrame, items: DataFrame, ranking: Ranking, excluded: DataFrame | None = None) -> DataFrame:
+def best_matches(
+    queries: DataFrame, items: DataFrame, ranking: Ranking, excluded: DataFrame | None = None
+) -> DataFrame:
     """Each query's best items. `items` is read several times, so it should be cheap to read.
 
     Items that fit one shard are broadcast and the queries stream past them. Beyond that, shards of items meet
@@ -47,6 +50,8 @@ def best_matches(queries: DataFrame, items: DataFrame, ranking: Ranking, exclude
     n_items = items.count()
     if n_items == 0:
         return no_rows(spark, from_arrow_schema(MATCHES))
+    # Without repeats, even the hottest query gathers at most one shard's ids in a task.
+    excluded = excluded and excluded.distinct()
     if n_items > SHARD_SIZE:
         in_one_cell = [rows and rows.withColumn("cell", F.lit(0)) for rows in (materialize(queries), items, excluded)]
         return best_matches_in_cells(*in_one_cell, ranking)
@@ -67,23 +72,19 @@ def best_matches_in_cells(
     """Each query's best items among those of its own `cell`, a column of all three tables with few values.
 
     A cell of any size is cut into shards of items and blocks of queries. One task searches one shard for one
-    block, and a query's winners from all shards are then ranked again.
+    block, and a query's winners from all shards are then ranked again. `excluded` must hold no repeats.
     """
     spark = queries.sparkSession
     asked = _with_k(queries, ranking)
-    results = F.sum(F.least("k", F.lit(SHARD_SIZE)))
-    blocks = asked.groupBy("cell").agg(F.ceil(results / BLOCK_RESULTS).alias("blocks"))
-    shards = items.groupBy("cell").agg(F.ceil(F.count("*") / SHARD_SIZE).alias("shards"))
-    layout = stage(blocks.join(shards, "cell"), most_shards=F.max("shards"))
+    layout = stage(_lay_out_cells(asked, items), most_shards=F.max("shards"))
     one_row_per_cell = F.broadcast(layout.rows)
 
     sharded = items.join(one_row_per_cell, "cell").withColumn("shard", F.pmod(F.xxhash64("item_id"), "shards"))
-    item_copies = sharded.select("cell", "shard", _each_below("blocks").alias("block"), "item_id", "vector")
-    query_copies = asked.join(one_row_per_cell, "cell").select(
-        "cell",
-        _each_below("shards").alias("shard"),
-        F.pmod(F.xxhash64("query_id", "k"), "blocks").alias("block"),
-        *("query_id", "k", "vector"),
+    item_copies = sharded.withColumn("block", _each_below("blocks"))
+    query_copies = (
+        asked.join(one_row_per_cell, "cell")
+        .withColumn("block", F.pmod(F.xxhash64("query_id", "k"), "blocks"))
+        .withColumn("shard", _each_below("shards"))
     )
     if excluded is not None:
         excluded = lookup(excluded, sharded.select("cell", "item_id", "shard"), ["cell", "item_id"])
@@ -96,15 +97,30 @@ def best_matches_in_cells(
             return MATCHES.empty_table()
         return pa.Table.from_batches(search_shard(block.to_batches(), prepare_shard(shard), *options), MATCHES)
 
-    # The partition count is explicit because the work of a task is far larger than its bytes suggest.
-    task = ["cell", "shard", "block"]
+    # The work of a group is far larger than its bytes suggest, so the groups are dealt out to a fixed number of tasks.
+    group, partitions = ["partition", "cell", "shard", "block"], shuffle_partitions(spark)
+    partition = ((F.col("cell") + F.col("shard") * F.col("blocks") + F.col("block")) % partitions).cast("int")
     query_groups, item_groups = (
-        rows.repartition(shuffle_partitions(spark), *task).groupBy(task) for rows in (query_copies, item_copies)
+        rows.withColumn("partition", partition)
+        .select(*group, *columns, "vector")
+        .repartitionById(partitions, "partition")
+        .groupBy(group)
+        for rows, columns in ((query_copies, ["query_id", "k", "excluded"]), (item_copies, ["item_id"]))
     )
     matches = query_groups.cogroup(item_groups).applyInArrow(search, from_arrow_schema(MATCHES))
     return matches if layout.measures["most_shards"] == 1 else _rank_again(matches, ranking)
 
 
+def _lay_out_cells(queries: DataFrame, items: DataFrame) -> DataFrame:
+    """Each cell's number of `shards`, and as few `blocks` as bound a task's results and keep the slots busy."""
+    results = F.sum(F.least("k", F.lit(SHARD_SIZE)))
+    sizes = queries.groupBy("cell").agg(F.count("*").alias("n"), results.alias("results"))
+    shards = items.groupBy("cell").agg(F.ceil(F.count("*") / SHARD_SIZE).alias("shards"))
+    for_slots = F.least(task_slots(queries.sparkSession) / F.col("shards"), F.col("n") / _MIN_BLOCK_QUERIES)
+    blocks = F.ceil(F.greatest(F.col("results") / BLOCK_RESULTS, for_slots))
+    return sizes.join(shards, "cell").select("cell", "shards", blocks.alias("blocks"))
+
+
 def _rank_again(matches: DataFrame, ranking: Ranking) -> DataFrame:
     score = F.col("score") if ranking.decimals is None else F.rint(F.col("score") * 10.0**ranking.decimals)
     rank = F.row_number().over(Window.partitionBy("query_id", "k").orderBy(score.desc(), "item_id"))
@@ -118,10 +134,10 @@ def _with_k(queries: DataFrame, ranking: Ranking) -> DataFrame:
 
 
 def _with_exclusions(queries: DataFrame, excluded: DataFrame | None, keys: list[str]) -> DataFrame:
-    """Add the `excluded` list. Repeats go first, so even the hottest query gathers at most one shard's ids."""
+    """Add the `excluded` list."""
     if excluded is None:
         return queries.withColumn("excluded", F.lit(None).cast("array<long>"))
-    lists = excluded.select(*keys, "item_id").distinct().groupBy(keys).agg(F.collect_list("item_id").alias("excluded"))
+    lists = excluded.groupBy(keys).agg(F.collect_list("item_id").alias("excluded"))
     return queries.join(lists.hint("merge"), keys, "left")
 
 

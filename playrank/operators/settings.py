@@ -7,10 +7,15 @@ from playrank.defaults import RANK
 
 @dataclass(frozen=True)
 class AlsSettings:
-    """Alternating least squares without bias terms. With `implicit`, a rating is a confidence, not a grade."""
+    """Alternating least squares without bias terms. With `implicit`, a rating is a confidence, not a grade.
+
+    The random start depends on the number of `blocks` as well as on the seed. By default that number suits the
+    data and the cluster; fix it to get the same model on clusters of different sizes.
+    """
 
     rank: int = RANK
     iterations: int = 20
     regularisation: float = 0.2
     seed: int = 5
     implicit: bool = False
+    blocks: int | None = None

@@ -55,7 +55,7 @@ def near_best_matches(
         lambda: materialize(asked.rows.withColumn("cell", own_cell("vector"))),
         lambda: materialize(offered.rows.withColumn("cell", F.explode(shortlisting_cells("vector")))),
     )
-    excluded_in_cell = excluded and lookup(excluded, placed.select("query_id", "cell"), "query_id")
+    excluded_in_cell = excluded and lookup(excluded.distinct(), placed.select("query_id", "cell"), "query_id")
     matches = stage(
         best_matches_in_cells(placed, shortlists, excluded_in_cell, ranking),
         n_full=F.count_if(F.col("rank") == ranking.k),

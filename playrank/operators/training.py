@@ -1,4 +1,4 @@
-"""Training a factor model with Spark ML's ALS, made fit for 64-bit ids and hot keys."""
+"""Training a factor model with Spark ML's ALS, made fit for 64-bit ids, hot keys and any number of ratings."""
 
 import math
 from dataclasses import dataclass
@@ -15,11 +15,11 @@ from playrank.operators.settings import AlsSettings
 from playrank.plans.joins import lookup
 from playrank.plans.ordering import number_rows
 from playrank.plans.staging import materialize, no_rows, stage
+from playrank.session import task_slots
 
-# ALS keeps a block's ratings in one task's memory. The number of blocks also seeds the random start, so it
-# follows from the row count alone and the same ratings give the same model on any cluster.
-_MAX_BLOCK_ROWS = 20_000_000
-_MIN_BLOCK_ROWS = 8_000
+# ALS keeps a block's ratings in one task's memory, and each input task keeps a buffer for every two blocks.
+_MIN_BLOCK_ROWS, _MAX_BLOCK_ROWS = 15_000, 10_000_000
+MAX_BLOCKS = 2000
 
 # A key is only split when it has at least this many rows, so that each piece still pins down its vector.
 MIN_HOT_ROWS = 100_000
@@ -32,25 +32,27 @@ class TrainingSet:
 
     ALS wants 32-bit ids and puts a key in block `id % blocks`, so users and artists get a dense `index`. A key
     with more rows than a whole block gets several consecutive ones, and its rows are dealt out among them.
+    Ratings that are too many for ALS are not `indexed`, and are fitted by joins and partial sums alone.
     """
 
     ratings: DataFrame
-    indexed: DataFrame
-    keys: DataFrame
     n_rows: int
     blocks: int
-    has_split_keys: bool
+    keys: DataFrame
+    indexed: DataFrame | None = None
+    has_split_keys: bool = False
 
     @classmethod
-    def of(cls, ratings: DataFrame) -> "TrainingSet":
+    def of(cls, ratings: DataFrame, blocks: int | None = None) -> "TrainingSet":
         counts = stage(counts_per_side(ratings), both_sides=F.sum("n_ratings"), hottest=F.max("n_ratings"))
-        if counts.count >= 2**31:
-            raise ValueError(f"ALS cannot index {counts.count} users and artists")
         n_rows = (counts.measures["both_sides"] or 0) // 2
-        blocks = max(1, math.ceil(math.sqrt(n_rows / _MIN_BLOCK_ROWS)), math.ceil(n_rows / _MAX_BLOCK_ROWS))
-        hot_rows = max(MIN_HOT_ROWS, n_rows // blocks)
-        has_split_keys = (counts.measures["hottest"] or 0) > hot_rows
+        busy_slots = min(task_slots(ratings.sparkSession), n_rows // _MIN_BLOCK_ROWS + 1)
+        blocks = blocks or max(busy_slots, math.ceil(n_rows / _MAX_BLOCK_ROWS))
+        if not n_rows or blocks > MAX_BLOCKS or counts.count > 2**30:
+            return cls(ratings, n_rows, blocks, counts.rows)
 
+        hot_rows = max(MIN_HOT_ROWS, n_rows // blocks)
+        has_split_keys = counts.measures["hottest"] > hot_rows
         n = F.col("n_ratings")
         pieces = counts.rows.withColumn(
             "pieces", F.when(n > hot_rows, F.ceil(n * _PIECES_PER_BLOCK / hot_rows)).otherwise(1)
@@ -61,25 +63,32 @@ class TrainingSet:
         for side in SIDES:
             turn = F.pmod(F.monotonically_increasing_id(), "pieces") if has_split_keys else 0
             indexed = (
-                lookup(indexed, _one_side(keys, side), f"{side}_id")
+                lookup(indexed, _one_side(keys, side, "index", "pieces"), f"{side}_id")
                 .withColumn(side, (F.col("index") + turn).cast("int"))
                 .drop(f"{side}_id", "index", "pieces")
             )
         # Dealing depends on row order, so it must happen once and not again when a task is retried.
-        return cls(ratings, materialize(indexed) if has_split_keys else indexed, keys, n_rows, blocks, has_split_keys)
+        return cls(ratings, n_rows, blocks, keys, materialize(indexed) if has_split_keys else indexed, has_split_keys)
 
     def fit(self, settings: AlsSettings = AlsSettings()) -> FactorModel:
         """Train from a random start. The last step solves the users given the artists."""
         if not self.n_rows:
             empty = (no_rows(self.ratings.sparkSession, f"{side}_id long, features array<float>") for side in SIDES)
             return FactorModel(*empty, settings.rank)
-
+        if self.indexed is None:
+            return self._fit_by_sums(self._random_users(settings), settings.iterations, settings)
+        if not self.has_split_keys:
+            return self._fit_in_blocks(settings.iterations, settings)
         # The pieces of a split key are made one again in the last iterations, which run on whole keys. With
         # implicit feedback that takes longer, as each piece took the other pieces' rows for lack of interest.
-        whole_key_passes = (3 if settings.implicit else 1) if self.has_split_keys else 0
+        last = 3 if settings.implicit else 1
+        start = self._fit_in_blocks(max(1, settings.iterations - last), settings)
+        return self._fit_by_sums(materialize(start.users), last, settings)
+
+    def _fit_in_blocks(self, iterations: int, settings: AlsSettings) -> FactorModel:
         fitted = ALS(
             rank=settings.rank,
-            maxIter=max(1, settings.iterations - whole_key_passes),
+            maxIter=iterations,
             regParam=settings.regularisation,
             seed=settings.seed,
             implicitPrefs=settings.implicit,
@@ -88,17 +97,22 @@ class TrainingSet:
             itemCol="artist",
         ).fit(self.indexed)
         users, artists = (
-            _one_side(self.keys, side).join(factors.toDF("index", "features"), "index").select(f"{side}_id", "features")
+            _one_side(self.keys, side, "index").join(factors.toDF("index", "features"), "index").drop("index")
             for side, factors in zip(SIDES, (fitted.userFactors, fitted.itemFactors))
         )
-        if whole_key_passes:
-            users, artists = map(single_precision, alternate(self.ratings, users, whole_key_passes, settings))
         return FactorModel(users, artists, settings.rank)
 
+    def _fit_by_sums(self, users: DataFrame, iterations: int, settings: AlsSettings) -> FactorModel:
+        return FactorModel(*map(single_precision, alternate(self.ratings, users, iterations, settings)), settings.rank)
+
+    def _random_users(self, settings: AlsSettings) -> DataFrame:
+        entries = (F.xxhash64("user_id", F.lit(settings.seed), F.lit(i)) / 2.0**63 for i in range(settings.rank))
+        return _one_side(self.keys, "user").withColumn("features", F.array(*entries))
+
 
 def train_model(ratings: DataFrame, settings: AlsSettings = AlsSettings()) -> FactorModel:
     """Fit a model to usable ratings. Repeated pairs count each time."""
-    return TrainingSet.of(ratings).fit(settings)
+    return TrainingSet.of(ratings, settings.blocks).fit(settings)
 
 
 def refit_model(ratings: DataFrame, artist_vectors: DataFrame, settings: AlsSettings) -> FactorModel:
@@ -111,10 +125,7 @@ def refit_model(ratings: DataFrame, artist_vectors: DataFrame, settings: AlsSett
 
 def fold_in_users(ratings: DataFrame, artist_vectors: DataFrame, settings: AlsSettings) -> DataFrame:
     """`user_id, features, n_used`: vectors for the users of `ratings`, with the artists' held fixed."""
-    usable = lookup(ratings, artist_vectors.select("artist_id"), "artist_id", "left_semi")
-    observed = materialize(observations(usable, settings))
-    counts = observed.groupBy("user_id").agg(F.sum("n").alias("n_used"))
-    return solve_side(observed, artist_vectors, settings).join(counts, "user_id")
+    return solve_side(observations(ratings, settings), stage(artist_vectors), settings)
 
 
 def single_precision(factors: DataFrame) -> DataFrame:
@@ -122,5 +133,5 @@ def single_precision(factors: DataFrame) -> DataFrame:
     return factors.withColumn("features", F.col("features").cast("array<float>"))
 
 
-def _one_side(keys: DataFrame, side: str) -> DataFrame:
-    return keys.where(F.col("side") == side).select(F.col("id").alias(f"{side}_id"), "index", "pieces")
+def _one_side(keys: DataFrame, side: str, *columns: str) -> DataFrame:
+    return keys.where(F.col("side") == side).select(F.col("id").alias(f"{side}_id"), *columns)

@@ -1,9 +1,10 @@
 """Cutting lineage with tables in shared storage, so that losing an executor never loses finished work."""
 
 import tempfile
-import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from dataclasses import dataclass
 from typing import Any, TypeVar
 
@@ -13,9 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playrank import files
+from playrank.session import is_local
 
 T = TypeVar("T")
 
+_folders_in_scope: ContextVar[list[files.TemporaryFolder]] = ContextVar("folders_in_scope")
+
 
 @dataclass(frozen=True)
 class Staged:
@@ -24,6 +28,13 @@ class Staged:
     rows: DataFrame
     count: int
     measures: dict[str, Any]
+    folder: files.TemporaryFolder
+
+    def replace_with(self, rows: DataFrame, **measures: Column) -> "Staged":
+        """Stage the next step of an iteration and remove this one."""
+        following = stage(rows, **measures)
+        self.folder.remove()
+        return following
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -34,7 +45,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="playrank-")
     if not context.getCheckpointDir():
@@ -42,9 +53,24 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
-def scratch_path(spark: SparkSession) -> str:
-    """An unused path in the shared folder. What is written there lasts until the application ends."""
-    return f"{files.make_temporary_folder(spark, shared_folder(spark))}/{uuid.uuid4().hex[:8]}"
+def scratch_folder(spark: SparkSession) -> files.TemporaryFolder:
+    """A new folder in the shared one. It lasts until the enclosing `scratch_scope`, or the application, ends."""
+    folder = files.TemporaryFolder(spark, shared_folder(spark))
+    _folders_in_scope.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the tables staged in the block when it ends, so that a stream can run for ever."""
+    made: list[files.TemporaryFolder] = []
+    outer = _folders_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _folders_in_scope.reset(outer)
+        for folder in made:
+            folder.remove()
 
 
 def stage(rows: DataFrame, **measures: Column) -> Staged:
@@ -54,12 +80,13 @@ def stage(rows: DataFrame, **measures: Column) -> Staged:
     the planner knows its true size when it chooses a join.
     """
     spark = rows.sparkSession
-    path = scratch_path(spark)
+    folder = scratch_folder(spark)
+    path = f"{folder.path}/rows"
     observation = Observation()
     aggregates = [measure.alias(name) for name, measure in measures.items()]
     rows.observe(observation, F.count("*").alias("count"), *aggregates).write.parquet(path)
     observed = dict(observation.get)
-    return Staged(spark.read.schema(rows.schema).parquet(path), observed.pop("count"), observed)
+    return Staged(spark.read.schema(rows.schema).parquet(path), observed.pop("count"), observed, folder)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -85,5 +112,5 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
 def together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions at the same time, so that one's idle slots serve the others."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

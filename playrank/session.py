@@ -5,6 +5,10 @@ from pyspark.sql import SparkSession
 SQL_DEFAULTS = {
     # Split a hot join key even when the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The rows of a hot key compress very well, so its partition is far more work than its bytes suggest.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
     # JSON that repeats a field name is still valid; the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Streaming state grows with the number of users, so it lives on disk rather than on the heap.
@@ -14,6 +18,17 @@ SQL_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# These can only be set when the session starts. They cut the fixed cost of jobs with many short steps.
+STARTUP_DEFAULTS = {
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+def session_builder(name: str) -> SparkSession.Builder:
+    """A builder with `STARTUP_DEFAULTS`. The master and resources are left to the caller or to `spark-submit`."""
+    return SparkSession.builder.appName(name).config(map=STARTUP_DEFAULTS)
+
 
 def apply_defaults(spark: SparkSession) -> SparkSession:
     """Set those of `SQL_DEFAULTS` that the session's owner has not set."""
@@ -23,6 +38,11 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in this process's own JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def task_slots(spark: SparkSession) -> int:
     """How many tasks the cluster runs at once."""
     return spark.sparkContext.defaultParallelism

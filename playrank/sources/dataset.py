@@ -1,5 +1,7 @@
 """A job's input folder."""
 
+from pathlib import PurePosixPath
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,8 @@ class Dataset:
     """Finds each input in a folder, which may also be the output folder of an earlier job.
 
     A table is `<name>.parquet`, one file or a folder of them. The play log, ratings, catalog and keyword text
-    may be given as the plain files in which they are delivered instead.
+    may be given as the plain files in which they are delivered instead. A job that needs just one such file also
+    takes its path in place of the folder, and then only its extension matters.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -30,6 +33,8 @@ class Dataset:
         """The path of a delivered or published file, or None if there is none."""
         if file_name in self.published:
             return self.published.paths(file_name)[0]
+        if files.is_file(self.spark, self.folder):
+            return self.folder if PurePosixPath(self.folder).suffix == PurePosixPath(file_name).suffix else None
         path = f"{self.folder}/{file_name}"
         return path if files.exists(self.spark, path) else None
 

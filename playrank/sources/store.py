@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from playrank import files
 from playrank.plans.joins import within_ranges
-from playrank.plans.staging import no_rows, scratch_path, together
+from playrank.plans.staging import no_rows, scratch_folder, together
 from playrank.sources.text_files import CSV_DIALECT, write_csv
 
 # A table that grows batch by batch has its newest subfolders combined once it has more than this many.
@@ -56,7 +56,7 @@ class Store:
 
     def __init__(self, spark: SparkSession, folder: str | None = None, version: int | None = None):
         self.spark = spark
-        self.folder = str(folder or scratch_path(spark)).rstrip("/")
+        self.folder = str(folder or scratch_folder(spark).path).rstrip("/")
         if version is None:
             names = files.list_names(spark, f"{self.folder}/_versions")
             version = max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)

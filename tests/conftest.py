@@ -3,23 +3,24 @@ from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 
-from playrank.operators import co_rating, pages, search
-from playrank.session import apply_defaults
+from playrank.operators import co_rating, least_squares, pages, search
+from playrank.session import apply_defaults, session_builder
 from tests.odd_rows import write_odd_dataset
 
-# With these, small tables get the plans that huge ones would: no automatic broadcasts and many partitions.
+# With these, small tables get the plans that huge ones would: no automatic broadcasts, many partitions and batches.
 LARGE_SCALE_SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
 }
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = (
-        SparkSession.builder.master("local[*]")
+        session_builder("playrank tests")
+        .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
         .config("spark.ui.enabled", "false")
@@ -46,16 +47,16 @@ def odd_dir(tmp_path_factory) -> str:
 @pytest.fixture
 def settings_for_test(spark):
     """Change session settings until the test ends."""
-    changed = []
+    before = {}
 
     def change(settings: dict[str, str]) -> None:
         for key, value in settings.items():
+            before.setdefault(key, spark.conf.get(key))
             spark.conf.set(key, value)
-            changed.append(key)
 
     yield change
-    for key in changed:
-        spark.conf.unset(key)
+    for key, value in before.items():
+        spark.conf.set(key, value)
 
 
 @pytest.fixture
@@ -66,6 +67,7 @@ def large_scale_plans(settings_for_test, monkeypatch):
     monkeypatch.setattr(search, "BLOCK_RESULTS", 400)
     monkeypatch.setattr(co_rating, "TASK_IDS", 100)
     monkeypatch.setattr(co_rating, "LIST_IDS", 16)
+    monkeypatch.setattr(least_squares, "BROADCAST_NUMBERS", 0)
     monkeypatch.setattr(pages, "FIRST_STRETCH", 4)
 
 

@@ -80,16 +80,17 @@ def in_order(rows) -> list[tuple]:
 
 
 def assert_close_rows(actual: list[tuple], expected: list[tuple], tolerance: float = 1e-12) -> None:
+    def close(a, b) -> bool:
+        both_floats = isinstance(a, float) and isinstance(b, float)
+        return math.isclose(a, b, rel_tol=tolerance, abs_tol=tolerance) if both_floats else a == b
+
     for got, wanted in zip(in_order(actual), in_order(expected)):
-        assert got == wanted or all(
-            a == b or (isinstance(a, float) and b is not None and math.isclose(a, b, rel_tol=tolerance, abs_tol=tolerance))
-            for a, b in zip(got, wanted, strict=True)
-        ), f"{got} != {wanted}"
+        assert all(close(a, b) for a, b in zip(got, wanted, strict=True)), f"{got} != {wanted}"
     assert len(actual) == len(expected)
 
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
-    assert list(zip(actual.schema.names, actual.schema.types)) == list(zip(expected.schema.names, expected.schema.types))
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert_close_rows(tuples(actual), tuples(expected))
 
 

@@ -3,6 +3,7 @@
 All of it is made up for the tests, including the addresses and the deliberately corrupted lines and bodies.
 """
 
+import hashlib
 import json
 import random
 from datetime import datetime, timedelta
@@ -98,6 +99,8 @@ def play_log(rng):
     rows += [("zeros", "key1", "shared", 0), ("zeros", "key2", "shared", -4), ("negative", "key1", None, -5)]
     rows += [("negative", None, None, -9), ("nulls", "", "", None), ("huge", "key1", None, HIGHEST)]
     rows += [("huge", "key2", None, -1), ("tiny", "key1", None, 1), ("tiny", "key2", None, LOWEST)]
+    ann, bo = (hashlib.sha1(f"{name}@example.org".encode()).hexdigest() for name in ("ann", "bo"))
+    rows += [(ann, "key1", None, 9), (ann, "key1", "name of key1", 9), (ann, "", "shared", 2), (bo, "", "shared", None)]
     chain = rng.sample(range(60), 60)
     links = [("chain", f"link{key}", f"alias {n + step}", 3) for n, key in enumerate(chain) for step in (0, 1)]
     rows += rng.sample(links, len(links))
@@ -121,7 +124,7 @@ def file_lines(rng):
         "plays.tsv": plays,
         "ratings.csv": rated + broken + ["user,artist,rating", "1,2,0.00", "1,2,0.00", "1,2,3\n"],
         "artists.csv": listed + broken + ["999," + quoted('a"b,' * 5000)],
-        "emails.txt": ["ann@example.org", "ann@example.org", "Ann@example.org", " ann@example.org", "é@example.org", "", None],
+        "emails.txt": [f"{name}@example.org" for name in ("ann", "ann", "Ann", " ann", "é", "bo")] + ["", None],
         "other.txt": ["1,2,3"],
     }
     return [(3 * n, *row) for n, row in enumerate((name, line) for name, lines in files.items() for line in lines)]
@@ -173,15 +176,16 @@ def score_requests(rng):
 
 
 def node_replies(rng):
-    odd_entries = [None, 5, "x", [], ["x"], ["x", 1.0], ["x", 1.0, 2, 3], ["x", 1.0, 2, None], [None, 1.0, 2], [5, 1.0, 2]]
+    odd_entries = [None, 5, "x", [], ["x"], ["x", 1.0], ["x", 1.0, 2, 3], ["x", 1.0, 2, None], [None, 1.0, 2]]
     odd_entries += [["x", "1.0", 2], ["x", True, 2], ["x", None, 2], ["x", 1.0, 2.0], ["x", 1.0, "2"], {"0": "x"}]
-    odd_entries += [["x", 1.0, 2**63], [["x"], 1.0, 2], ["big", 1e30, -1], ["whole", 7, HIGHEST]]
+    odd_entries += [[5, 1.0, 2], ["x", 1.0, 2**63], [["x"], 1.0, 2], ["big", 1e30, -1], ["whole", 7, HIGHEST]]
 
     def body():
         names = rng.choices([name for name in NAMES.values() if name is not None][:25], k=rng.randrange(11))
         entries = [[name, rng.choice([7.5, 7.5, 0.1, -2.25, 0.0]), rng.randrange(99)] for name in names]
         entries += rng.sample(odd_entries, 2)
-        text = json.dumps(rng.sample(entries, len(entries)), ensure_ascii=rng.random() < 0.5, indent=rng.choice([None, 1]))
+        rng.shuffle(entries)
+        text = json.dumps(entries, ensure_ascii=rng.random() < 0.5, indent=rng.choice([None, 1]))
         broken = [None, "", "[]", "null", "{}", '"text"', "<html>", text[:-1], text + "x", text + "]", f"{text},{text}"]
         return rng.choice([text] * 25 + [f" {text}\n", "[['x', 1.0, 2]]", json.dumps(text)] + broken)
 
@@ -196,7 +200,7 @@ def node_replies(rng):
 
 def lookup_replies(rng):
     def body(endpoint, ids):
-        odd_entries = [{"id": None}, {"id": 5}, {"id": {"id": "inner"}}, {"album": {"id": "inner"}}, None, "id", [], {"id": ""}]
+        odd_entries = [{"id": odd} for odd in (None, 5, "", {"id": "inner"})] + [{"album": {"id": "a"}}, None, "id", []]
         entries = [
             rng.choice([{"album": {"id": "inner"}, "id": rng.choice(ids)}] * 30 + odd_entries)
             for _ in range(rng.choice([0, 1, 1, 3]))

@@ -57,6 +57,12 @@ def test_prepared_files_read_back_unchanged_and_a_rerun_replaces_them(spark, odd
     assert tuples(prepared.artists()) == tuples(rated.select("artist_id", "artist_name").dropna().distinct())
 
 
+def test_a_single_file_of_any_name_is_prepared_without_its_keyless_rows(spark, deliver):
+    folder = deliver("march.tsv", "u\t\tno key\t90\n\ta\tA\t1\nu\ta\tA\t3\n")
+    rated = preparation.prepare_dataset(spark, f"{folder}/march.tsv", drop_empty_keys=True)
+    assert tuples(rated) == [(2, 0, 0, "A", 10.0)]
+
+
 def test_an_export_goes_through_conversion_and_encoding_in_order(spark, deliver, tmp_path, out):
     long_name = 'x, "y" \\' * 20_000
     folder = deliver("plays.tsv", f"v\tb\t {long_name}\t+4\nthree\tfields\tonly\nu\t\t#b\t\nv\ta\tA\t1.5\nv\ta\tA\t2\n")
@@ -67,7 +73,8 @@ def test_an_export_goes_through_conversion_and_encoding_in_order(spark, deliver,
 
     encoded = preparation.encode_play_ids(spark, out, str(tmp_path / "encoded"))
     assert tuples(encoded) == [(0, 0, 0, f" {long_name}", 4), (2, 1, 1, "#b", None), (4, 0, 2, "A", 2)]
-    assert tuples(Store(spark, tmp_path / "encoded").read("encoded_plays.csv").select(encoded.columns)) == tuples(encoded)
+    written = Store(spark, tmp_path / "encoded").read("encoded_plays.csv")
+    assert tuples(written.select(encoded.columns)) == tuples(encoded)
 
 
 def test_a_plain_csv_is_taken_in_line_order_and_rated_with_two_decimals(spark, deliver, out):
@@ -189,7 +196,7 @@ def test_answers_are_written_as_a_node_sends_them(spark, odd_dir, out):
 
 
 def test_unreadable_node_replies_are_quarantined(spark, tmp_path, out):
-    replies = [(1, 0, 9, '[["a", 1, 2], ["b"]]'), (1, 1, 9, "<html>"), (1, 1, 9, "<html>"), (1, 2, 9, None), (1, 3, 9, "[]")]
+    replies = [(1, 0, 9, '[["a", 1, 2], ["b"]]'), (1, 1, 9, "<html>"), (1, 2, 9, None), (1, 3, 9, "[]")] * 2
     nodes.merge_node_lists(spark, write_tables(tmp_path / "in", node_replies=replies), out)
     assert tuples(Store(spark, out).read("quarantine").select("node", "place", "problem", "text")) == [
         (0, 1, "bad_entry", '["b"]'),
@@ -210,4 +217,5 @@ def test_unusable_lookups_are_quarantined_and_the_prefix_is_a_parameter(spark, t
     tracks.flatten_lookup_replies(spark, folder, out)
     quarantine = Store(spark, out).read("quarantine")
     assert tuples(quarantine.select("reply_id", "problem")) == [(2, "no_list"), (4, "unreadable_body")]
-    assert tuples(tracks.resolve_artist_tracks(spark, folder, url_prefix="play:")) == [("a", "s", "t", "top_track", "play:t")]
+    resolved = tracks.resolve_artist_tracks(spark, folder, url_prefix="play:")
+    assert tuples(resolved) == [("a", "s", "t", "top_track", "play:t")]

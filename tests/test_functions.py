@@ -28,7 +28,7 @@ def test_ratings_are_rounded_as_printf_rounds(spark):
 
 def test_rounding_is_exact_at_every_magnitude(spark):
     rng = random.Random(1)
-    numbers = [sign * (rng.randrange(2**bits) + 0.5) / 100 for bits in range(64) for sign in (1, -1) for _ in range(200)]
+    numbers = [sign * (rng.randrange(2**bits) + 0.5) / 100 for bits in range(64) for sign in (1, -1) * 200]
     numbers += [rng.uniform(1, 2) * 2.0**exponent for exponent in range(-60, 70) for _ in range(100)] + [1e308]
     assert apply(spark, round_hundredths, numbers) == [float(f"{number:.2f}") for number in numbers]
 

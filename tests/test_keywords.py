@@ -61,7 +61,8 @@ def test_document_tokens(spark, folder):
 
 def test_keywords_of_liked_artists(spark, folder):
     leading = {artist: ranked(counts)[:10] for artist, counts in count_words(folder, "artist_id").items()}
-    latest = {(user, artist): liked for _, user, artist, liked in accepted_feedback(folder, "seq, user_id, artist_id, liked")}
+    verdicts = accepted_feedback(folder, "seq, user_id, artist_id, liked")
+    latest = {(user, artist): liked for _, user, artist, liked in verdicts}
     weights = defaultdict(list)
     for (user, artist), liked in latest.items():
         for word, n, _ in leading.get(artist, []) if liked else []:
@@ -93,7 +94,8 @@ def test_frequent_words_in_a_vocabulary_far_beyond_the_summary(spark, tmp_path):
 
 def test_rejected_names_are_matched_loosely(spark, folder):
     def loose(name):
-        return "".join(c for c in unicodedata.normalize("NFKD", name) if unicodedata.category(c) != "Mn").lower().strip(" ")
+        letters = (c for c in unicodedata.normalize("NFKD", name) if unicodedata.category(c) != "Mn")
+        return "".join(letters).lower().strip(" ")
 
     catalog, spellings = tuples(read_table(folder, "artists")), defaultdict(list)
     for artist, name in catalog:

@@ -98,7 +98,8 @@ def crowded_dir(tmp_path):
 @pytest.mark.parametrize("dataset", ["sample_dir", "odd_dir", "crowded_dir"])
 def test_approximate_neighbours_are_full_true_and_mostly_hits(spark, request, dataset):
     folder = request.getfixturevalue(dataset)
-    units = {user: v / np.linalg.norm(v) for user, v in sound_vectors(read_table(folder, "user_factors")).items() if v.any()}
+    vectors = sound_vectors(read_table(folder, "user_factors"))
+    units = {user: vector / np.linalg.norm(vector) for user, vector in vectors.items() if vector.any()}
     everyone = np.array(list(units.values()))
     found = approx_similar_users(spark, folder).toPandas().sort_values(["user_id", "rank"])
     assert set(found.user_id) == set(units)

@@ -11,8 +11,9 @@ from tests.helpers import tuples
 
 def test_a_failed_run_leaves_the_previous_version(spark, tmp_path):
     store = Store(spark, tmp_path).publish({"a": spark.range(1), "b.csv": spark.range(2)}, run="first")
+    failing = spark.range(5).where(F.assert_true(F.col("id") < 3).isNull())
     with pytest.raises(PySparkException):
-        store.publish({"a": spark.range(5), "b.csv": spark.range(5).where(F.assert_true(F.col("id") < 3).isNull())}, run="second")
+        store.publish({"a": spark.range(5), "b.csv": failing}, run="second")
     for reader in (store, Store(spark, tmp_path)):
         assert (reader.version, reader.notes) == (1, {"run": "first"})
         assert (tuples(reader.read("a")), tuples(reader.read("b.csv"))) == ([(0,)], [(0,), (1,)])

@@ -96,9 +96,9 @@ def test_hot_keys_are_split_and_the_model_is_as_good(spark, monkeypatch):
         return root_mean_square([users[u] @ artists[a] - (8 if u % 2 == a % 2 else 2) for u, a in held_out])
 
     ratings = planted_ratings()
-    whole = TrainingSet.of(spark.createDataFrame(arrow_table("ratings", ratings)))
+    whole = TrainingSet.of(spark.createDataFrame(arrow_table("ratings", ratings)), blocks=5)
     monkeypatch.setattr(training_operators, "MIN_HOT_ROWS", 1000)
-    split = TrainingSet.of(whole.ratings)
+    split = TrainingSet.of(whole.ratings, blocks=5)
     assert split.has_split_keys and not whole.has_split_keys
     for side in ("user", "artist"):
         rows_per_block = Counter(split.indexed.toArrow()[side].to_numpy() % split.blocks)
@@ -109,7 +109,7 @@ def test_hot_keys_are_split_and_the_model_is_as_good(spark, monkeypatch):
 def test_hot_keys_are_split_with_implicit_feedback_too(spark, monkeypatch):
     monkeypatch.setattr(training_operators, "MIN_HOT_ROWS", 1000)
     ratings = [(u, a, 1.0) for u, a, rating in planted_ratings() if rating == 8] * 2
-    prepared = TrainingSet.of(spark.createDataFrame(arrow_table("ratings", ratings)))
+    prepared = TrainingSet.of(spark.createDataFrame(arrow_table("ratings", ratings)), blocks=5)
     assert prepared.has_split_keys
     model = prepared.fit(AlsSettings(implicit=True, iterations=8))
     users, artists = sound_vectors(model.users), sound_vectors(model.artists)
@@ -120,6 +120,16 @@ def test_hot_keys_are_split_with_implicit_feedback_too(spark, monkeypatch):
     assert min(users[u] @ artists[a] for u, a, _ in set(ratings)) > max(users[7] @ artists[a] for a in range(0, 60, 2))
 
 
+def test_ratings_beyond_the_block_limit_are_fitted_by_sums(spark, monkeypatch):
+    monkeypatch.setattr(training_operators, "MAX_BLOCKS", 0)
+    cells = [(u, a, 8.0 if u % 2 == a % 2 else 2.0) for u in range(60) for a in range(20)]
+    ratings = [cell for cell in cells if (cell[0] + cell[1]) % 5]
+    model = training_operators.train_model(spark.createDataFrame(arrow_table("ratings", ratings)))
+    users, artists = sound_vectors(model.users), sound_vectors(model.artists)
+    assert max(abs(users[user] - best).max() for user, best in least_squares(ratings, artists).items()) < 1e-3
+    assert root_mean_square([users[u] @ artists[a] - rating for u, a, rating in cells if (u + a) % 5 == 0]) < 0.5
+
+
 def test_top_artists_are_those_of_the_saved_model(spark, sample_dir, tmp_path):
     lists = training.recommend_top_artists(spark, sample_dir, str(tmp_path))
     ratings, names = used_ratings(sample_dir), dict(tuples(read_table(sample_dir, "artists")))
@@ -136,6 +146,13 @@ def test_top_artists_for_a_table_of_users(spark, odd_dir, tmp_path, large_scale_
     assert_close_rows(tuples(lists.drop("artist_name")), expected)
 
 
+def test_rated_artists_compete_on_request_if_another_user_rated_them(spark, tmp_path):
+    ratings = [(1, 10, 5.0), (1, 11, 5.0), (2, 11, 5.0), (2, 12, 5.0)]
+    folder = write_tables(tmp_path, ratings=ratings, artists=[(10, "a"), (11, "b"), (12, "c")])
+    lists = training.recommend_top_artists(spark, folder, include_rated=True, min_ratings=1, settings=QUICK)
+    assert tuples(lists.select("user_id", "artist_id")) == [(1, 11), (1, 12), (2, 10), (2, 11)]
+
+
 def test_requested_scores(spark, sample_dir):
     ratings, names = used_ratings(sample_dir), dict(tuples(read_table(sample_dir, "artists")))
     users, counts = {r[0] for r in ratings}, Counter(r[1] for r in ratings)
@@ -223,7 +240,8 @@ def test_play_log_to_recommendations_redoes_what_a_change_affects(spark, tmp_pat
 
 
 def test_recommendations_from_play_counts(spark, sample_dir):
-    played = {(u, a) for _, u, a, _, plays in tuples(read_table(sample_dir, "play_log")) if u and a and (plays or 0) > 0}
+    log = tuples(read_table(sample_dir, "play_log"))
+    played = {(user, artist) for _, user, artist, _, plays in log if user and artist and (plays or 0) > 0}
     listeners = {artist: n for artist, n in Counter(artist for _, artist in played).items() if n >= 25}
     lists = training.recommend_from_play_counts(spark, sample_dir).toPandas().sort_values("rank")
     assert set(lists.user_key) == {user for user, _ in played}
@@ -257,7 +275,7 @@ def test_nodes_learn_their_share_and_all_feedback(spark, odd_dir, tmp_path):
     )
 
 
-def test_refit_matches_five_passes_in_numpy(spark, odd_dir, tmp_path):
+def test_refit_matches_five_passes_in_numpy(spark, odd_dir, tmp_path, large_scale_plans):
     ratings = used_ratings(odd_dir)
     artists = defaultdict(lambda: np.zeros(10), sound_vectors(read_table(odd_dir, "artist_factors")))
     for _ in range(5):
@@ -273,9 +291,27 @@ def test_refit_matches_five_passes_in_numpy(spark, odd_dir, tmp_path):
     assert np.allclose(sound_vectors(Store(spark, tmp_path).read("user_factors"))[7], users[7])
 
 
+def newcomer_feedback(folder):
+    known = dict(tuples(read_table(folder, "user_factors")))
+    artists = sound_vectors(read_table(folder, "artist_factors"))
+    return known, artists, [row for row in accepted_feedback(folder) if row[0] not in known and row[1] in artists]
+
+
+def test_newcomers_get_lists_from_their_folded_in_vectors(spark, odd_dir):
+    _, artists, used = newcomer_feedback(odd_dir)
+    ratings, names = used_ratings(odd_dir), dict(tuples(read_table(odd_dir, "artists")))
+    counts, met = Counter(row[1] for row in ratings), {row[:2] for row in ratings + used}
+    expected = []
+    for user, taste in least_squares(used, artists).items():
+        candidates = [a for a in artists if a in names and counts[a] >= 25 and (user, a) not in met]
+        best = sorted((-float(sum(taste * artists[a])), a) for a in candidates)[:21]
+        expected += [(user, rank, a, names[a], -score, counts[a]) for rank, (score, a) in enumerate(best, 1)]
+    assert expected
+    assert_close_rows(tuples(training.recommend_for_newcomers(spark, odd_dir)), expected, 1e-9)
+
+
 def test_newcomers_are_folded_in_and_the_others_unchanged(spark, odd_dir, tmp_path):
-    known, artists = dict(tuples(read_table(odd_dir, "user_factors"))), sound_vectors(read_table(odd_dir, "artist_factors"))
-    used = [row for row in accepted_feedback(odd_dir) if row[0] not in known and row[1] in artists]
+    known, artists, used = newcomer_feedback(odd_dir)
     counts = Counter(row[0] for row in used)
     expected = [
         (user, factor, weight, counts[user])
@@ -306,11 +342,34 @@ def test_holdout_evaluation(spark, request, dataset, tmp_path):
 
     scorable, mean = [row for row in rows if row[4]], np.mean([row[2] for row in train])
     error, error_of_mean = (root_mean_square([(guess or r[5]) - r[3] for r in scorable]) for guess in (None, mean))
-    assert_close_rows(tuples(Store(spark, tmp_path).read("report")), [(error, error_of_mean, len(scorable) / len(rows))])
+    report = tuples(Store(spark, tmp_path).read("report"))
+    assert_close_rows(report, [(error, error_of_mean, len(scorable) / len(rows))])
     if dataset == "sample_dir":
         assert error <= 0.75 * error_of_mean
 
 
+def test_list_evaluation_counts_the_held_out_favourites_found(spark, odd_dir, tmp_path):
+    train, test = holdout(odd_dir)
+    names, counts = dict(tuples(read_table(odd_dir, "artists"))), Counter(row[1] for row in train)
+    chart = sorted((artist for artist in names if counts[artist] >= 25), key=lambda artist: (-counts[artist], artist))
+    rated, favourites = {row[:2] for row in train}, defaultdict(set)
+    for user, artist, rating in test:
+        if rating >= 8 and artist in chart and user in {user for user, _ in rated}:
+            favourites[user].add(artist)
+
+    folder = write_tables(tmp_path / "in", ratings=train, artists=list(names.items()))
+    most_rated = {user: [artist for artist in chart if (user, artist) not in rated] for user in favourites}
+    lists = {"model": defaultdict(list), "most_rated": most_rated}
+    for user, _, artist, *_ in tuples(training.recommend_top_artists(spark, folder, length=3, settings=QUICK)):
+        lists["model"][user].append(artist)
+    expected = []
+    for method, listed in lists.items():
+        ranks = {u: [r for r, a in enumerate(listed[u][:3], 1) if a in liked] for u, liked in favourites.items()}
+        recall = np.mean([len(ranks[user]) / len(liked) for user, liked in favourites.items()])
+        expected.append((method, len(ranks), recall, np.mean([1 / hits[0] if hits else 0 for hits in ranks.values()])))
+    assert_close_rows(tuples(evaluation.evaluate_holdout_lists(spark, odd_dir, length=3, settings=QUICK)), expected)
+
+
 def test_tuning_saves_the_best_model(spark, sample_dir, tmp_path):
     train, test = holdout(sample_dir)
     rows = evaluation.tune_model_settings(spark, sample_dir, str(tmp_path)).collect()
