@@ -6,7 +6,7 @@ from playrank.defaults import MIN_RATINGS, NEIGHBOURS
 from playrank.operators.genres import learn_genres
 from playrank.operators.neighbours import near_users, nearest_artists
 from playrank.operators.ratings import RATING, artist_stats, usable_ratings
-from playrank.plans.joins import lookup
+from playrank.plans.joins import salted_lookup
 from playrank.sources.dataset import Dataset
 from playrank.sources.models import SavedModel, load_recommender
 from playrank.sources.store import Store
@@ -42,6 +42,6 @@ def learn_artist_genres(
     data = Dataset(spark, data_dir)
     saved = SavedModel(data, model_dir)
     ratings, genres = usable_ratings(data.ratings()), learn_genres(saved.vectors("artist"), saved.rank, count)
-    tagged = lookup(ratings, genres.select("artist_id", "genre"), "artist_id", "left")
+    tagged = salted_lookup(ratings, genres.select("artist_id", "genre"), "artist_id", "left")
     Store(spark, out_dir).publish({"tagged_ratings": tagged.select(*RATING, "genre")})
     return genres.join(artist_stats(ratings).drop("avg_rating"), "artist_id", "left").fillna(0, "n_ratings")

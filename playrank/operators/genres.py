@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playrank.functions.vectors import mean_vector, squared_distance
-from playrank.plans.staging import stage
+from playrank.plans.staging import materialize, stage
 
 # The genre of every rating until real ones are learned.
 PLACEHOLDER_GENRE = 1
@@ -39,9 +39,8 @@ def learn_genres(artist_vectors: DataFrame, rank: int, count: int = 10, seed: in
 
     one_row_per_genre = assigned.rows.groupBy("genre").agg(mean_vector("features", rank).alias("mean"))
     distance = F.sqrt(squared_distance("features", "mean", rank))
-    return assigned.rows.join(F.broadcast(one_row_per_genre), "genre").select(
-        "artist_id", "genre", distance.alias("distance")
-    )
+    with_mean = assigned.rows.join(F.broadcast(one_row_per_genre), "genre")
+    return materialize(with_mean.select("artist_id", "genre", distance.alias("distance")))
 
 
 def _assign(points: DataFrame, centres: list[list[float]]) -> DataFrame:

@@ -11,7 +11,7 @@ from playrank.defaults import LIST_LENGTH, MIN_RATINGS, RANK
 from playrank.functions.vectors import dot
 from playrank.operators.ratings import PAIR, artist_stats, is_supported, sole_raters
 from playrank.operators.search import Ranking, best_matches
-from playrank.plans.joins import lookup
+from playrank.plans.joins import lookup, salted_lookup
 from playrank.plans.staging import materialize
 
 PREDICTION = ["artist_id", "artist_name", "score", "n_ratings"]
@@ -32,7 +32,7 @@ class FactorModel:
         """Add each pair's `score`. Pairs that the model does not know go, or get null if `how` is 'left'."""
         tastes = self.users.select("user_id", F.col("features").alias("_taste"))
         traits = self.artists.select("artist_id", F.col("features").alias("_traits"))
-        joined = lookup(lookup(pairs, tastes, "user_id", how), traits, "artist_id", how)
+        joined = salted_lookup(salted_lookup(pairs, tastes, "user_id", how), traits, "artist_id", how, source=pairs)
         return joined.select(*pairs.columns, dot("_taste", "_traits", self.rank).alias("score"))
 
     def both_sides(self) -> DataFrame:
@@ -86,7 +86,7 @@ class Recommender:
 
     def rated_by(self, users: DataFrame) -> DataFrame:
         """The distinct pairs rated by the `user_id` values of a table."""
-        return self.ratings.join(_user_ids(users), "user_id", "left_semi").select(PAIR).distinct()
+        return salted_lookup(self.ratings, _user_ids(users), "user_id", "left_semi").select(PAIR).distinct()
 
     def candidates_among(self, pairs: DataFrame, rated: DataFrame) -> DataFrame:
         """Those of the `pairs` that name an eligible artist and are not among the distinct pairs in `rated`."""
@@ -99,11 +99,12 @@ class Recommender:
 
         The pairs in `excluded` are left out; by default these are the pairs already rated.
         """
-        tastes, rated = self.model.users, self.ratings
+        tastes = self.model.users
         if users is not None:
             wanted = _user_ids(users)
-            tastes, rated = (rows.join(wanted, "user_id", "left_semi") for rows in (tastes, rated))
-        return self._search(tastes, length, excluded or rated).drop("k")
+            tastes = tastes.join(wanted, "user_id", "left_semi")
+            excluded = excluded or salted_lookup(self.ratings, wanted, "user_id", "left_semi")
+        return self._search(tastes, length, excluded or self.ratings).drop("k")
 
     def top_peer_artists(self, requests: DataFrame) -> DataFrame:
         """Give each request its user's `top_n` artists among all that anyone else rated, own ratings or not."""

@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from playrank.defaults import LIST_LENGTH, PAGE_SIZE
 from playrank.operators.model import Recommender
 from playrank.operators.ratings import PAIR
-from playrank.plans.joins import lookup
+from playrank.plans.joins import lookup, salted_lookup
 from playrank.plans.ordering import Slices, number_rows, top_per_group
 from playrank.plans.staging import materialize, stage, together
 
@@ -105,7 +105,7 @@ def most_rated_unmet(
 ) -> DataFrame:
     """For each visitor, the most rated of the `popular` artists that they have not met.
 
-    Each table of `encounters` has `user_id` and either the `artist_id` or the `artist_name` that was met.
+    Each table of `encounters` is `user_id, artist_id` or `user_id, artist_name`.
     Nearly every list is complete near the top of the chart. So the chart is searched in growing stretches,
     each only for the visitors whose list is still short, and what they met further down is never looked at.
     """
@@ -120,7 +120,7 @@ def most_rated_unmet(
         high = min(low + width, chart_size)
         stretch = chart.where(F.col("place").between(low + 1, high))
         in_stretch = (
-            pairs.join(pending, "user_id", "left_semi").distinct().join(stretch, pairs.drop("user_id").columns)
+            salted_lookup(pairs, pending, "user_id", "left_semi").distinct().join(stretch, pairs.columns[1])
             for pairs in encounters
         )
         met = reduce(DataFrame.unionByName, in_stretch).groupBy("user_id").agg(F.collect_set("place").alias("met"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from playrank.functions.numbers import scale_rating
 from playrank.functions.text import non_empty, or_empty
 from playrank.operators.ids import build_id_dictionary, encode_ids
-from playrank.plans.joins import lookup
+from playrank.plans.joins import salted_lookup
 from playrank.plans.ordering import Slices, number_rows
 from playrank.plans.staging import materialize, together
 
@@ -95,7 +95,7 @@ def listening_runs(log: DataFrame) -> DataFrame:
 def scale_by_run_head(log: DataFrame) -> DataFrame:
     """Add `baseline` and `rating` to each row, taking the head of the user's last run as the baseline."""
     baselines = materialize(listening_runs(log).select("user_key", F.col("head_plays").alias("baseline")))
-    scaled = lookup(log.withColumn("user_key", or_empty(F.col("user_key"))), baselines, "user_key")
+    scaled = salted_lookup(log.withColumn("user_key", or_empty(F.col("user_key"))), baselines, "user_key")
     return scaled.withColumn("rating", scale_rating(F.col("plays"), F.col("baseline")))
 
 
@@ -127,7 +127,7 @@ def listening_histories(user_keys: DataFrame, log: DataFrame) -> DataFrame:
     """Summarise the plays of each `user_key` in a table of distinct keys; a key without plays stays."""
     user_keys = materialize(user_keys)
     histories = materialize(
-        log.join(user_keys, "user_key", "left_semi")
+        salted_lookup(log, user_keys, "user_key", "left_semi")
         .groupBy("user_key")
         .agg(
             F.count("*").alias("n_rows"),
@@ -135,8 +135,9 @@ def listening_histories(user_keys: DataFrame, log: DataFrame) -> DataFrame:
             F.max("plays").alias("max_plays"),
         )
     )
+    peaks = histories.select("user_key", F.col("max_plays").alias("plays"))
     favourites = (
-        log.join(histories.select("user_key", F.col("max_plays").alias("plays")), ["user_key", "plays"], "left_semi")
+        salted_lookup(log, peaks, ["user_key", "plays"], "left_semi")
         .groupBy("user_key")
         .agg(F.min_by("artist_name", "seq").alias("top_artist_name"))
     )
@@ -156,6 +157,6 @@ def recover_artist_keys(log: DataFrame) -> DataFrame:
         F.count("*").alias("n_keys"),
     )
     keyless = log.where(F.col("artist_key").isNull() | (F.col("artist_key") == ""))
-    return lookup(keyless, usual_keys, "artist_name", "left").select(
+    return salted_lookup(keyless, usual_keys, "artist_name", "left").select(
         "seq", "artist_name", "recovered_key", F.coalesce("n_keys", F.lit(0)).alias("n_keys")
     )

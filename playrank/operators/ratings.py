@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from playrank.defaults import MIN_RATINGS
 from playrank.functions.numbers import is_finite
 from playrank.operators.ids import SIDES
-from playrank.plans.joins import lookup
+from playrank.plans.joins import lookup, salted_lookup
 from playrank.plans.ordering import number_rows
 from playrank.plans.staging import materialize, stage
 
@@ -103,8 +103,8 @@ def stats_after_append(ratings: DataFrame, added: DataFrame, min_ratings: int =
 def upsert_ratings(ratings: DataFrame, current: DataFrame) -> DataFrame:
     """Let each pair's one row in `current` replace all its old rows; `origin` tells what happened."""
     current = materialize(current.select(RATING))
-    kept = lookup(ratings, current.select(PAIR), PAIR, "left_anti").withColumn("origin", F.lit("kept"))
-    replaced = lookup(ratings, current.select(PAIR), PAIR, "left_semi").select(PAIR).distinct()
+    kept = salted_lookup(ratings, current.select(PAIR), PAIR, "left_anti").withColumn("origin", F.lit("kept"))
+    replaced = salted_lookup(ratings, current.select(PAIR), PAIR, "left_semi").select(PAIR).distinct()
     merged = current.join(replaced.withColumn("origin", F.lit("updated")), PAIR, "left")
     return kept.unionByName(merged.select(*RATING, F.coalesce("origin", F.lit("inserted")).alias("origin")))
 

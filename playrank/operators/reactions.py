@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from playrank.defaults import DISLIKE_RATING, LIKE_RATING
 from playrank.operators.catalog import ids_by_name
 from playrank.operators.ratings import PAIR
-from playrank.plans.joins import lookup
+from playrank.plans.joins import salted_lookup
 
 ACCEPTED = "accepted"
 
@@ -34,7 +34,7 @@ def resolve_reactions(reactions: DataFrame, catalog: DataFrame) -> DataFrame:
         .when(F.col("liked").isNull(), "no_verdict")
         .otherwise(ACCEPTED)
     )
-    named = lookup(reactions.where(is_react()), ids_by_name(catalog), "artist_name", "left")
+    named = salted_lookup(reactions.where(is_react()), ids_by_name(catalog), "artist_name", "left")
     return named.withColumns({"rating": reaction_to_rating(F.col("liked")), "status": status})
 
 
@@ -42,7 +42,7 @@ def accepted_reactions(reactions: DataFrame, catalog: DataFrame) -> DataFrame:
     """`seq, ts, user_id, artist_id, liked, rating`, once per verdict that has a user and a known artist."""
     complete = reactions.where(is_react() & F.col("user_id").isNotNull() & F.col("liked").isNotNull())
     return (
-        lookup(complete, ids_by_name(catalog), "artist_name")
+        salted_lookup(complete, ids_by_name(catalog), "artist_name")
         .select("seq", "ts", *PAIR, "liked")
         .dropDuplicates(["seq"])
         .withColumn("rating", reaction_to_rating(F.col("liked")))

@@ -12,7 +12,7 @@ from playrank.operators.least_squares import alternate, observations, solve_side
 from playrank.operators.model import FactorModel
 from playrank.operators.ratings import counts_per_side
 from playrank.operators.settings import AlsSettings
-from playrank.plans.joins import lookup
+from playrank.plans.joins import salted_lookup
 from playrank.plans.ordering import number_rows
 from playrank.plans.staging import materialize, no_rows, stage
 from playrank.session import task_slots
@@ -63,7 +63,7 @@ class TrainingSet:
         for side in SIDES:
             turn = F.pmod(F.monotonically_increasing_id(), "pieces") if has_split_keys else 0
             indexed = (
-                lookup(indexed, _one_side(keys, side, "index", "pieces"), f"{side}_id")
+                salted_lookup(indexed, _one_side(keys, side, "index", "pieces"), f"{side}_id", source=ratings)
                 .withColumn(side, (F.col("index") + turn).cast("int"))
                 .drop(f"{side}_id", "index", "pieces")
             )

@@ -2,15 +2,22 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playrank.plans.staging import stage
+from playrank.session import shuffle_partitions
+
+# Hot keys are found in this share of the rows, and cut into pieces of about a quarter of a partition.
+_SAMPLE_SHARE = 0.01
+_PIECES_PER_PARTITION = 4
+
 # How many value ranges a scan is narrowed to. More prune better but make the pushed filter longer.
 _MAX_RANGES = 32
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
-    """Join `rows`, whose keys may be skewed, to a table with one row per key.
+    """Join derived `rows`, whose keys may be skewed, to a table with one row per key.
 
     Adaptive execution broadcasts the table if its measured size allows, and otherwise splits the hot
     partitions of `rows`. It can only split them when both sides come straight from a shuffle, which is not so
@@ -21,6 +28,37 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "i
     return rows.join(table.withColumns({key: F.greatest(key, key) for key in keys}), keys, how)
 
 
+def salted_lookup(
+    facts: DataFrame, table: DataFrame, on: str | list[str], how: str = "inner", source: DataFrame | None = None
+) -> DataFrame:
+    """Join raw input rows, any share of which may be copies of one row, to a table with one row per key.
+
+    Adaptive execution goes by shuffled bytes and so overlooks copies, which compress to almost nothing. Unless
+    the table is small enough to be broadcast, the hot keys are therefore counted in a sample. Their rows are
+    spread over several salts, and the table's row is repeated for each. If `facts` already is a join, pass the
+    input that it came from as `source`, to be sampled instead.
+    """
+    keys = [on] if isinstance(on, str) else on
+    if _will_be_broadcast(table):
+        return facts.join(table, keys, how)
+
+    sample = (source or facts).select(F.struct(*keys).alias("_key")).sample(_SAMPLE_SHARE, seed=0)
+    counts = stage(sample.groupBy("_key").count(), total=F.sum("count"))
+    all_pieces = _PIECES_PER_PARTITION * shuffle_partitions(facts.sparkSession)
+    pieces = F.ceil(F.col("count") * all_pieces / (counts.measures["total"] or 1))
+    # Fewer than `all_pieces` keys can have more than one piece.
+    hot = F.broadcast(counts.rows.where(pieces > 1).select("_key", pieces.alias("_pieces")))
+
+    def salted(rows: DataFrame, salt: Column) -> DataFrame:
+        marked = rows.withColumn("_key", F.struct(*keys)).join(hot, "_key", "left")
+        return marked.select(*rows.columns, salt.alias("_salt"))
+
+    # Unlike a random number, the partition id is the same when a task runs again.
+    n_salts = F.coalesce("_pieces", F.lit(1))
+    one_salt, every_salt = F.spark_partition_id() % n_salts, F.explode(F.sequence(F.lit(0), n_salts - 1))
+    return salted(facts, one_salt).join(salted(table, every_salt), [*keys, "_salt"], how).drop("_salt")
+
+
 def within_ranges(stored: DataFrame, column: str, wanted: DataFrame, low: str = "", high: str = "") -> DataFrame:
     """Narrow a stored table to rows whose integer `column` lies near the values in `wanted`.
 
@@ -35,3 +73,9 @@ def within_ranges(stored: DataFrame, column: str, wanted: DataFrame, low: str =
     stretch = F.width_bucket("low", F.lit(float(first)), F.lit(float(last)), F.lit(_MAX_RANGES))
     ranges = spans.groupBy(stretch).agg(F.min("low").alias("low"), F.max("high").alias("high")).collect()
     return stored.where(reduce(lambda a, b: a | b, (F.col(column).between(r.low, r.high) for r in ranges)))
+
+
+def _will_be_broadcast(table: DataFrame) -> bool:
+    """Whether the planner's size for the table is within `spark.sql.autoBroadcastJoinThreshold`."""
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from playrank.functions.numbers import scale_rating
 from playrank.functions.text import or_empty
-from playrank.plans.joins import lookup, within_ranges
+from playrank.plans.joins import lookup, salted_lookup, within_ranges
 from playrank.plans.staging import stage
 from playrank.sources.store import GrowingTable, Store, latest_by
 
@@ -52,5 +52,5 @@ def update_play_ratings(store: Store, log: DataFrame) -> None:
         stored = within_ranges(store.read(RATED_PLAYS), "seq", raised, "first_seq", "last_seq")
         earlier = lookup(stored, raised.select("user_key"), "user_key", "left_semi")
         plays = plays.unionByName(earlier.select(plays.columns))
-    scaled = lookup(plays, listeners.rows.select("user_key", "baseline"), "user_key")
+    scaled = salted_lookup(plays, listeners.rows.select("user_key", "baseline"), "user_key")
     store.add(RATED_PLAYS, scaled.withColumn("rating", scale_rating(F.col("plays"), F.col("baseline"))))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from playrank.jobs.nodes import merge_node_lists_distinct
 from playrank.jobs.player import playlist_positions
 from playrank.jobs.preparation import hash_emails
-from playrank.plans.joins import lookup, within_ranges
+from playrank.plans.joins import lookup, salted_lookup, within_ranges
 from playrank.plans.ordering import Slices, number_rows
 from playrank.plans.staging import materialize, shared_folder
 from tests.helpers import tuples
@@ -47,6 +47,16 @@ def test_lookup_splits_a_hot_key_even_against_its_own_aggregate(skewed, large_sc
     assert largest_share(joined["task"]) < 0.2
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salting_spreads_copies_and_changes_no_result(spark, large_scale_plans, how):
+    key = "CASE id % 4 WHEN 0 THEN 1 WHEN 1 THEN NULL WHEN 2 THEN -1 ELSE id END AS key"
+    facts = spark.range(0, 40_000, 1, 32).selectExpr(key)
+    table = spark.range(20_000).selectExpr("id AS key", "-id AS value")
+    joined = salted_lookup(facts, table, "key", how).withColumn("task", F.spark_partition_id()).toArrow()
+    assert tuples(joined.drop_columns("task")) == tuples(facts.join(table, "key", how))
+    assert largest_share(joined["task"]) < (0.25 if how == "left" else 0.34)
+
+
 def test_a_hot_group_is_numbered_by_many_tasks(skewed, large_scale_plans):
     numbered = number_rows(skewed, [F.desc("seq")], "place", within=["key"])
     hot = numbered.where("key = -1").select("place", "seq")
