@@ -18,7 +18,7 @@ from playrank.operators.ratings import (
     PAIR,
     RATING,
     append_ratings,
-    counts_per_side,
+    by_side,
     sole_raters,
     unusable_ratings,
     upsert_ratings,
@@ -55,7 +55,7 @@ def build_recommender(
     names = data.artists().select(F.lit("artist").alias("side"), F.col("artist_id").alias("id"), "artist_name")
     return (
         model.both_sides()
-        .join(counts_per_side(ratings), ["side", "id"])
+        .join(by_side(ratings).agg(F.count("*").alias("n_ratings")), ["side", "id"])
         .join(names, ["side", "id"], "left")
         .select("side", "id", "artist_name", "n_ratings", "features")
     )

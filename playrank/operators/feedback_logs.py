@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playrank.functions.json_text import mixed_array
+from playrank.functions.json_text import json_list, json_row
 from playrank.functions.numbers import DECIMAL, INTEGER, finite_or_null
 from playrank.functions.text import strip
 from playrank.plans.ordering import number_rows
@@ -79,8 +79,8 @@ def parse_whole_posts(posts: DataFrame) -> DataFrame:
 
 def echo_posts(parsed: DataFrame) -> DataFrame:
     """Each parsed post's valid lines as `echo`, a JSON array of `[user_id, artist_id, rating]` in line order."""
-    triples = F.transform("valid", lambda line: mixed_array(F.col("user_id"), line.artist_id, line.rating))
-    return parsed.select("post_id", F.to_json(triples).alias("echo"))
+    triples = F.transform("valid", lambda line: json_row(F.col("user_id"), line.artist_id, line.rating))
+    return parsed.select("post_id", json_list(triples).alias("echo"))
 
 
 def user_of_file(file_name: Column) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playrank.defaults import MIN_RATINGS
-from playrank.operators.ratings import counts_per_side
+from playrank.operators.ratings import by_side
 from playrank.plans.joins import lookup
 from playrank.plans.staging import materialize, stage
 
@@ -66,9 +66,7 @@ def ratings_core(ratings: DataFrame, min_per_artist: int = MIN_RATINGS, min_per_
     """
     pairs = materialize(ratings.groupBy("user_id", "artist_id").agg(F.count("*").alias("n")))
     short = F.col("n_core") < F.when(F.col("side") == "user", min_per_user).otherwise(min_per_artist)
-    counts = counts_per_side(pairs, F.col("n")).select(
-        "side", "id", F.col("n_ratings").alias("n_before"), F.col("n_ratings").alias("n_core")
-    )
+    counts = by_side(pairs).agg(F.sum("n").alias("n_before"), F.sum("n").alias("n_core"))
     step = stage(counts, n_short=F.count_if(short))
     while step.measures["n_short"]:
         leaving = step.rows.where(short)

@@ -62,7 +62,7 @@ def solve_side(observed: DataFrame, fixed: Staged, settings: AlsSettings) -> Dat
             system = np.empty((len(owners), rank, rank))
             system[:, upper_rows, upper_columns] = system[:, upper_columns, upper_rows] = products
             system += unobserved + regularisation * n[:, :, None] * np.eye(rank)
-            vectors = np.linalg.solve(system, moments[:, :, None])[:, :, 0]
+            vectors = _solve_each(system, moments, regularisation * n[:, 0])
             yield pa.record_batch({owner: owners, "features": from_matrix(vectors), "n_used": n[:, 0].astype(np.int64)})
 
     vectors = fixed.rows.select(other, "features")
@@ -107,6 +107,15 @@ def _sum_per_owner(chunks: Terms) -> Terms:
         yield held
 
 
+def _solve_each(systems: np.ndarray, moments: np.ndarray, penalties: np.ndarray) -> np.ndarray:
+    """Solve a stack of systems. One whose penalty is lost beside huge sums is singular, and gets a pseudo-inverse."""
+    singular = penalties <= 1e-13 * np.trace(systems, axis1=1, axis2=2)
+    solutions = np.empty((*moments.shape, 1))
+    solutions[~singular] = np.linalg.solve(systems[~singular], moments[~singular, :, None])
+    solutions[singular] = np.linalg.pinv(systems[singular], rtol=1e-13) @ moments[singular, :, None]
+    return solutions[:, :, 0]
+
+
 def _gram_matrix(vectors: DataFrame, rank: int) -> np.ndarray:
     """The sum of the outer products of all vectors, as `rank` rows of sums."""
     entries = vectors.select("features", F.posexplode(F.col("features").cast("array<double>")))

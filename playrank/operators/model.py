@@ -60,7 +60,7 @@ class Recommender:
     @cached_property
     def rated_artists(self) -> DataFrame:
         """The catalog's rows of the artists that have ratings, with `n_ratings`."""
-        stats = self.stats or artist_stats(self.ratings)
+        stats = artist_stats(self.ratings) if self.stats is None else self.stats
         return self.catalog.join(stats.select("artist_id", "n_ratings"), "artist_id")
 
     @cached_property
@@ -86,7 +86,8 @@ class Recommender:
 
     def rated_by(self, users: DataFrame) -> DataFrame:
         """The distinct pairs rated by the `user_id` values of a table."""
-        return salted_lookup(self.ratings, _user_ids(users), "user_id", "left_semi").select(PAIR).distinct()
+        # Once staged, the planner sees when the ids are few, and then filters the ratings without a shuffle.
+        return salted_lookup(self.ratings, materialize(_ids(users)), "user_id", "left_semi").select(PAIR).distinct()
 
     def candidates_among(self, pairs: DataFrame, rated: DataFrame) -> DataFrame:
         """Those of the `pairs` that name an eligible artist and are not among the distinct pairs in `rated`."""
@@ -99,12 +100,10 @@ class Recommender:
 
         The pairs in `excluded` are left out; by default these are the pairs already rated.
         """
-        tastes = self.model.users
-        if users is not None:
-            wanted = _user_ids(users)
-            tastes = tastes.join(wanted, "user_id", "left_semi")
-            excluded = excluded or salted_lookup(self.ratings, wanted, "user_id", "left_semi")
-        return self._search(tastes, length, excluded or self.ratings).drop("k")
+        tastes = self.model.users if users is None else self.model.users.join(_ids(users), "user_id", "left_semi")
+        if excluded is None:
+            excluded = self.ratings if users is None else self.rated_by(users)
+        return self._search(tastes, length, excluded).drop("k")
 
     def top_peer_artists(self, requests: DataFrame) -> DataFrame:
         """Give each request its user's `top_n` artists among all that anyone else rated, own ratings or not."""
@@ -126,6 +125,5 @@ class Recommender:
         return matches.withColumnsRenamed({"query_id": "user_id", "item_id": "artist_id"})
 
 
-def _user_ids(users: DataFrame) -> DataFrame:
-    """Staged, so that the planner sees when the ids are few and then filters the ratings without a shuffle."""
-    return materialize(users.select("user_id").distinct())
+def _ids(users: DataFrame) -> DataFrame:
+    return users.select("user_id").distinct()

@@ -4,10 +4,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playrank.defaults import LIST_LENGTH
-from playrank.functions.json_text import array_at, as_integer, as_number, as_string, mixed_array, parse_document
+from playrank.functions.json_text import (
+    elements_at,
+    has_member,
+    integer_in,
+    json_list,
+    json_row,
+    number_in,
+    parse_document,
+    string_in,
+)
 from playrank.plans.ordering import top_per_group
 from playrank.plans.staging import materialize, with_computed
-from playrank.session import shuffle_partitions
 
 REQUEST = ["request_id", "user_id"]
 ENTRY = ["artist_name", "score", "n_ratings"]
@@ -19,25 +27,22 @@ def parse_replies(replies: DataFrame) -> DataFrame:
     Copies of a reply count once. `problem` is null for a sound entry. Otherwise it says whether the entry or
     the whole body is unreadable, and `text` holds it.
     """
-    # Grouping by request now spreads the parsing over all tasks and spares the entries a shuffle later.
-    once = replies.distinct().repartition(shuffle_partitions(replies.sparkSession), "request_id")
-    bodies = with_computed(once, entries=array_at(parse_document(F.col("body"))))
+    # Grouped by request now, the far more numerous entries need no shuffle later.
+    once = replies.distinct().repartition("request_id")
+    bodies = with_computed(once, entries=elements_at(F.col("body"), parse_document(F.col("body"))))
     entries = bodies.where(F.col("entries").isNull() | (F.size("entries") > 0)).select(
         *REQUEST,
         "node",
         F.when(F.col("entries").isNull(), F.col("body")).alias("bad_body"),
         F.posexplode_outer("entries").alias("place", "entry"),
     )
-    fields = F.col("fields")
+    entry = F.col("entry")
     typed = with_computed(
-        with_computed(entries, fields=array_at(F.col("entry"))),
-        artist_name=as_string(F.get(fields, 0)),
-        score=as_number(F.get(fields, 1)),
-        n_ratings=as_integer(F.get(fields, 2)),
+        entries, artist_name=string_in(entry, 0), score=number_in(entry, 1), n_ratings=integer_in(entry, 2)
     )
     incomplete = F.col("artist_name").isNull() | F.col("score").isNull() | F.col("n_ratings").isNull()
-    problem = F.when(F.col("place").isNull(), "unreadable_body").when(incomplete | (F.size(fields) > 3), "bad_entry")
-    text = F.when(problem.isNotNull(), F.coalesce("bad_body", F.to_json("entry")))
+    problem = F.when(F.col("place").isNull(), "unreadable_body").when(incomplete | has_member(entry, 3), "bad_entry")
+    text = F.when(problem.isNotNull(), F.coalesce("bad_body", entry["json"]))
     return typed.select(*REQUEST, "node", "place", *ENTRY, problem.alias("problem"), text.alias("text"))
 
 
@@ -92,5 +97,5 @@ def compare_nodes(entries: DataFrame) -> DataFrame:
 def format_replies(lists: DataFrame) -> DataFrame:
     """Ranked lists as a node would send them: one JSON `body` per request. `parse_replies` reads it back."""
     in_order = F.sort_array(F.collect_list(F.struct("rank", *ENTRY)))
-    body = F.to_json(F.transform(in_order, lambda entry: mixed_array(*(entry[field] for field in ENTRY))))
+    body = json_list(F.transform(in_order, lambda entry: json_row(*(entry[field] for field in ENTRY))))
     return lists.groupBy(REQUEST).agg(body.alias("body"))

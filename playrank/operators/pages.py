@@ -41,12 +41,12 @@ def pages_as_of(
         lambda: materialize(verdicts.groupBy(PAIR).agg(F.min("seq").alias("seq"))),
         lambda: recommender.eligible,
     )
-    judged = lookup(judged, openings.select("user_id").distinct(), "user_id", "left_semi")
     rated, slices = together(
         spark,
         lambda: materialize(recommender.rated_by(openings)),
         lambda: Slices.of(openings.select("seq").union(judged.select("seq")), "seq"),
     )
+    judged = lookup(judged, openings.select("user_id").distinct(), "user_id", "left_semi")
     never_judged, later_judged = together(
         spark,
         lambda: recommender.top_artists(page_size, openings, rated.unionByName(judged.select(PAIR))).drop("rank"),
@@ -105,9 +105,9 @@ def most_rated_unmet(
 ) -> DataFrame:
     """For each visitor, the most rated of the `popular` artists that they have not met.
 
-    Each table of `encounters` is `user_id, artist_id` or `user_id, artist_name`.
-    Nearly every list is complete near the top of the chart. So the chart is searched in growing stretches,
-    each only for the visitors whose list is still short, and what they met further down is never looked at.
+    Each table of `encounters` is `user_id, artist_id` or `user_id, artist_name`. Nearly every list is complete
+    near the top of the chart. So the chart is searched in growing stretches, each only for the visitors whose
+    list is still short, and what they met further down is never looked at.
     """
     visitors, chart = together(
         visitors.sparkSession,

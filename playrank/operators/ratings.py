@@ -1,6 +1,6 @@
 """The ratings table: which rows count, what they add up to, and how feedback gets into it."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from playrank.defaults import MIN_RATINGS
@@ -39,11 +39,10 @@ def supported_artists(ratings: DataFrame, min_ratings: int = MIN_RATINGS) -> Dat
     return artist_stats(ratings).where(is_supported(min_ratings)).drop("avg_rating")
 
 
-def counts_per_side(ratings: DataFrame, weight: Column | None = None) -> DataFrame:
-    """`side, id, n_ratings` for all users and artists in one pass, a row counting `weight` times if given."""
+def by_side(ratings: DataFrame) -> GroupedData:
+    """Group by `side` and `id`, each row once under its user and once under its artist."""
     both = F.array(*(F.struct(F.lit(side).alias("side"), F.col(f"{side}_id").alias("id")) for side in SIDES))
-    rows = ratings.select(F.inline(both), (F.lit(1) if weight is None else weight).alias("weight"))
-    return rows.groupBy("side", "id").agg(F.sum("weight").alias("n_ratings"))
+    return ratings.select("*", F.inline(both)).groupBy("side", "id")
 
 
 def rank_popularity(ratings: DataFrame, catalog: DataFrame) -> DataFrame:

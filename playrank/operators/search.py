@@ -8,7 +8,7 @@ the cut, so a list is never short while items remain. Scores exist only inside t
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -51,24 +51,21 @@ def best_matches(
     if n_items == 0:
         return no_rows(spark, from_arrow_schema(MATCHES))
     # Without repeats, even the hottest query gathers at most one shard's ids in a task.
-    excluded = excluded and excluded.distinct()
+    excluded = no_exclusions(spark) if excluded is None else excluded.distinct()
     if n_items > SHARD_SIZE:
-        in_one_cell = [rows and rows.withColumn("cell", F.lit(0)) for rows in (materialize(queries), items, excluded)]
+        in_one_cell = [rows.withColumn("cell", F.lit(0)) for rows in (materialize(queries), items, excluded)]
         return best_matches_in_cells(*in_one_cell, ranking)
 
     shard = spark.sparkContext.broadcast(prepare_shard(items.select("item_id", "vector").toArrow()))
-    if excluded is not None:
-        excluded = excluded.join(F.broadcast(items.select("item_id")), "item_id", "left_semi")
-    asked = _with_k(queries, ranking).repartition(shuffle_partitions(spark), "query_id")
+    excluded = excluded.join(F.broadcast(items.select("item_id")), "item_id", "left_semi")
+    asked = _with_k(queries, ranking).repartition("query_id")
     options = ranking.decimals, ranking.skip_self
     return _with_exclusions(asked, excluded, ["query_id"]).mapInArrow(
         lambda batches: search_shard(batches, shard.value, *options), from_arrow_schema(MATCHES)
     )
 
 
-def best_matches_in_cells(
-    queries: DataFrame, items: DataFrame, excluded: DataFrame | None, ranking: Ranking
-) -> DataFrame:
+def best_matches_in_cells(queries: DataFrame, items: DataFrame, excluded: DataFrame, ranking: Ranking) -> DataFrame:
     """Each query's best items among those of its own `cell`, a column of all three tables with few values.
 
     A cell of any size is cut into shards of items and blocks of queries. One task searches one shard for one
@@ -86,8 +83,7 @@ def best_matches_in_cells(
         .withColumn("block", F.pmod(F.xxhash64("query_id", "k"), "blocks"))
         .withColumn("shard", _each_below("shards"))
     )
-    if excluded is not None:
-        excluded = lookup(excluded, sharded.select("cell", "item_id", "shard"), ["cell", "item_id"])
+    excluded = lookup(excluded, sharded.select("cell", "item_id", "shard"), ["cell", "item_id"])
     query_copies = _with_exclusions(query_copies, excluded, ["query_id", "shard"])
 
     options = ranking.decimals, ranking.skip_self
@@ -111,6 +107,11 @@ def best_matches_in_cells(
     return matches if layout.measures["most_shards"] == 1 else _rank_again(matches, ranking)
 
 
+def no_exclusions(spark: SparkSession) -> DataFrame:
+    """An empty table of exclusions."""
+    return no_rows(spark, "query_id long, item_id long")
+
+
 def _lay_out_cells(queries: DataFrame, items: DataFrame) -> DataFrame:
     """Each cell's number of `shards`, and as few `blocks` as bound a task's results and keep the slots busy."""
     results = F.sum(F.least("k", F.lit(SHARD_SIZE)))
@@ -133,10 +134,8 @@ def _with_k(queries: DataFrame, ranking: Ranking) -> DataFrame:
     return queries.withColumn("k", F.lit(ranking.k).cast("int")).where(F.col("k") > 0)
 
 
-def _with_exclusions(queries: DataFrame, excluded: DataFrame | None, keys: list[str]) -> DataFrame:
-    """Add the `excluded` list."""
-    if excluded is None:
-        return queries.withColumn("excluded", F.lit(None).cast("array<long>"))
+def _with_exclusions(queries: DataFrame, excluded: DataFrame, keys: list[str]) -> DataFrame:
+    """Add the `excluded` list. The planner cannot tell how large lists are, so they are never broadcast."""
     lists = excluded.groupBy(keys).agg(F.collect_list("item_id").alias("excluded"))
     return queries.join(lists.hint("merge"), keys, "left")
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playrank.functions.vectors import to_matrix
-from playrank.operators.search import Ranking, best_matches, best_matches_in_cells
+from playrank.operators.search import Ranking, best_matches, best_matches_in_cells, no_exclusions
 from playrank.plans.joins import lookup
 from playrank.plans.ordering import fetch_sample
 from playrank.plans.staging import Staged, materialize, stage, together
@@ -36,6 +36,7 @@ def near_best_matches(
     Scores are exact and lists are full: a query that exhausts its shortlist gets the exact search.
     """
     spark = queries.sparkSession
+    excluded = no_exclusions(spark) if excluded is None else excluded
     asked, offered = together(spark, lambda: stage(queries), lambda: stage(items))
     if not asked.count or not offered.count:
         return best_matches(asked.rows, offered.rows, ranking, excluded)
@@ -55,7 +56,7 @@ def near_best_matches(
         lambda: materialize(asked.rows.withColumn("cell", own_cell("vector"))),
         lambda: materialize(offered.rows.withColumn("cell", F.explode(shortlisting_cells("vector")))),
     )
-    excluded_in_cell = excluded and lookup(excluded.distinct(), placed.select("query_id", "cell"), "query_id")
+    excluded_in_cell = lookup(excluded.distinct(), placed.select("query_id", "cell"), "query_id")
     matches = stage(
         best_matches_in_cells(placed, shortlists, excluded_in_cell, ranking),
         n_full=F.count_if(F.col("rank") == ranking.k),
@@ -64,12 +65,12 @@ def near_best_matches(
         return matches.rows
 
     short = materialize(asked.rows.join(matches.rows.where(F.col("rank") == ranking.k), "query_id", "left_anti"))
-    redone = best_matches(short, offered.rows, ranking, excluded and excluded.join(short, "query_id", "left_semi"))
+    redone = best_matches(short, offered.rows, ranking, excluded.join(short, "query_id", "left_semi"))
     return matches.rows.join(short, "query_id", "left_anti").unionByName(redone)
 
 
 def _plan_cells(
-    queries: Staged, items: Staged, ranking: Ranking, recall: float, excluded: DataFrame | None
+    queries: Staged, items: Staged, ranking: Ranking, recall: float, excluded: DataFrame
 ) -> tuple[np.ndarray, np.ndarray]:
     """The cells' centres, and for each the lowest score with which an item makes its shortlist."""
     n_cells = min(MAX_CELLS, math.isqrt(queries.count))
@@ -81,7 +82,7 @@ def _plan_cells(
 
     trial_rows = F.broadcast(queries.rows.sparkSession.createDataFrame(trials))
     truth = (
-        best_matches(trial_rows, items.rows, ranking, excluded and excluded.join(trial_rows, "query_id", "left_semi"))
+        best_matches(trial_rows, items.rows, ranking, excluded.join(trial_rows, "query_id", "left_semi"))
         .join(trial_rows.withColumnRenamed("vector", "query"), "query_id")
         .join(items.rows, "item_id")
         .select("query", "vector")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from playrank.operators.ids import SIDES
 from playrank.operators.least_squares import alternate, observations, solve_side
 from playrank.operators.model import FactorModel
-from playrank.operators.ratings import counts_per_side
+from playrank.operators.ratings import by_side
 from playrank.operators.settings import AlsSettings
 from playrank.plans.joins import salted_lookup
 from playrank.plans.ordering import number_rows
@@ -21,6 +21,10 @@ from playrank.session import task_slots
 _MIN_BLOCK_ROWS, _MAX_BLOCK_ROWS = 15_000, 10_000_000
 MAX_BLOCKS = 2000
 
+# ALS has 32-bit ids and single-precision vectors, and its solver gives up on ratings of a wild magnitude.
+_MAX_KEYS = 2**30
+_MAX_RATING = 1e6
+
 # A key is only split when it has at least this many rows, so that each piece still pins down its vector.
 MIN_HOT_ROWS = 100_000
 _PIECES_PER_BLOCK = 4
@@ -32,7 +36,7 @@ class TrainingSet:
 
     ALS wants 32-bit ids and puts a key in block `id % blocks`, so users and artists get a dense `index`. A key
     with more rows than a whole block gets several consecutive ones, and its rows are dealt out among them.
-    Ratings that are too many for ALS are not `indexed`, and are fitted by joins and partial sums alone.
+    Ratings beyond the limits of ALS are not `indexed`, and are fitted by joins and partial sums alone.
     """
 
     ratings: DataFrame
@@ -44,11 +48,16 @@ class TrainingSet:
 
     @classmethod
     def of(cls, ratings: DataFrame, blocks: int | None = None) -> "TrainingSet":
-        counts = stage(counts_per_side(ratings), both_sides=F.sum("n_ratings"), hottest=F.max("n_ratings"))
+        counts = stage(
+            by_side(ratings).agg(F.count("*").alias("n_ratings"), F.max(F.abs("rating")).alias("largest")),
+            both_sides=F.sum("n_ratings"),
+            hottest=F.max("n_ratings"),
+            largest=F.max("largest"),
+        )
         n_rows = (counts.measures["both_sides"] or 0) // 2
         busy_slots = min(task_slots(ratings.sparkSession), n_rows // _MIN_BLOCK_ROWS + 1)
         blocks = blocks or max(busy_slots, math.ceil(n_rows / _MAX_BLOCK_ROWS))
-        if not n_rows or blocks > MAX_BLOCKS or counts.count > 2**30:
+        if not n_rows or blocks > MAX_BLOCKS or counts.count > _MAX_KEYS or counts.measures["largest"] > _MAX_RATING:
             return cls(ratings, n_rows, blocks, counts.rows)
 
         hot_rows = max(MIN_HOT_ROWS, n_rows // blocks)

@@ -42,8 +42,8 @@ def salted_lookup(
     if _will_be_broadcast(table):
         return facts.join(table, keys, how)
 
-    sample = (source or facts).select(F.struct(*keys).alias("_key")).sample(_SAMPLE_SHARE, seed=0)
-    counts = stage(sample.groupBy("_key").count(), total=F.sum("count"))
+    sample = (facts if source is None else source).sample(_SAMPLE_SHARE, seed=0)
+    counts = stage(sample.groupBy(F.struct(*keys).alias("_key")).count(), total=F.sum("count"))
     all_pieces = _PIECES_PER_PARTITION * shuffle_partitions(facts.sparkSession)
     pieces = F.ceil(F.col("count") * all_pieces / (counts.measures["total"] or 1))
     # Fewer than `all_pieces` keys can have more than one piece.

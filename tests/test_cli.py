@@ -1,10 +1,17 @@
 """The command line passes a job its keyword arguments."""
 
+import os
+import subprocess
+import sys
+from pathlib import Path
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+import playrank
 from playrank.cli import all_jobs, build_parser, main
 from playrank.sources.store import Store
+from tests.helpers import write_tables
 
 
 def test_every_job_has_a_command():
@@ -23,3 +30,12 @@ def test_options_settings_and_tables_reach_the_job(spark, odd_dir, tmp_path, cap
     assert sorted(pq.read_table(tmp_path / "result")["user_id"].to_pylist()) == [3, 3, 4, 4]
     assert Store(spark, tmp_path / "out").notes["settings"]["rank"] == 3
     assert "lists (4 rows)" in capsys.readouterr().out
+
+
+def test_names_survive_on_a_host_without_a_utf8_locale(tmp_path):
+    folder = write_tables(tmp_path / "in", node_replies=[(1, 0, 9, r'[["Björk 🎵", 2, 30], ["\u6771", 1, 30]]')])
+    environment = os.environ | {"LC_ALL": "C", "PYTHONPATH": str(Path(playrank.__file__).parents[1])}
+    environment["PYSPARK_SUBMIT_ARGS"] = "--conf spark.ui.enabled=false pyspark-shell"
+    command = [sys.executable, "-m", "playrank", "merge_node_lists_distinct", folder, "--result", "result"]
+    subprocess.run(command, cwd=tmp_path, env=environment, check=True, capture_output=True, timeout=300)
+    assert pq.read_table(tmp_path / "result").sort_by("rank")["artist_name"].to_pylist() == ["Björk 🎵", "東"]

@@ -130,6 +130,12 @@ def test_ratings_beyond_the_block_limit_are_fitted_by_sums(spark, monkeypatch):
     assert root_mean_square([users[u] @ artists[a] - rating for u, a, rating in cells if (u + a) % 5 == 0]) < 0.5
 
 
+def test_one_absurd_rating_does_not_stop_training(spark, odd_dir):
+    ratings = spark.createDataFrame(arrow_table("ratings", used_ratings(odd_dir) + [(3, 5, -9e19)]))
+    model = training_operators.train_model(ratings, QUICK)
+    assert len(sound_vectors(model.users)) == ratings.select("user_id").distinct().count()
+
+
 def test_top_artists_are_those_of_the_saved_model(spark, sample_dir, tmp_path):
     lists = training.recommend_top_artists(spark, sample_dir, str(tmp_path))
     ratings, names = used_ratings(sample_dir), dict(tuples(read_table(sample_dir, "artists")))
