@@ -20,9 +20,10 @@ LARGE_SCALE_SETTINGS = {
 def spark(tmp_path_factory):
     session = (
         session_builder("playrank tests")
-        .master("local[*]")
+        .master("local[*,3]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
+        .config("spark.stage.maxConsecutiveAttempts", "100")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
