@@ -70,7 +70,7 @@ def parse_feedback_posts(spark: SparkSession, data_dir: str, out_dir: str | None
     posts = materialize(parse_whole_posts(Dataset(spark, data_dir).table("feedback_posts", spread=True)))
     invalid = posts.select("post_id", F.inline("invalid"))
     Store(spark, out_dir).publish({"echoes": echo_posts(posts), "quarantine": invalid})
-    lines = posts.select("post_id", "user_id", (F.size("invalid") == 0).alias("post_clean"), F.inline("valid"))
+    lines = posts.withColumn("post_clean", F.size("invalid") == 0).select("*", F.inline("valid"))
     return lines.select("post_id", "line_no", *RATING, "post_clean")
 
 

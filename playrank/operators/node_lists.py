@@ -10,6 +10,7 @@ from playrank.functions.json_text import (
     integer_in,
     json_list,
     json_row,
+    json_string,
     number_in,
     parse_document,
     string_in,
@@ -30,11 +31,10 @@ def parse_replies(replies: DataFrame) -> DataFrame:
     # Grouped by request now, the far more numerous entries need no shuffle later.
     once = replies.distinct().repartition("request_id")
     bodies = with_computed(once, entries=elements_at(F.col("body"), parse_document(F.col("body"))))
-    entries = bodies.where(F.col("entries").isNull() | (F.size("entries") > 0)).select(
-        *REQUEST,
-        "node",
-        F.when(F.col("entries").isNull(), F.col("body")).alias("bad_body"),
-        F.posexplode_outer("entries").alias("place", "entry"),
+    entries = (
+        bodies.where(F.col("entries").isNull() | (F.size("entries") > 0))
+        .withColumn("bad_body", F.when(F.col("entries").isNull(), F.col("body")))
+        .select(*REQUEST, "node", "bad_body", F.posexplode_outer("entries").alias("place", "entry"))
     )
     entry = F.col("entry")
     typed = with_computed(
@@ -97,5 +97,5 @@ def compare_nodes(entries: DataFrame) -> DataFrame:
 def format_replies(lists: DataFrame) -> DataFrame:
     """Ranked lists as a node would send them: one JSON `body` per request. `parse_replies` reads it back."""
     in_order = F.sort_array(F.collect_list(F.struct("rank", *ENTRY)))
-    body = json_list(F.transform(in_order, lambda entry: json_row(*(entry[field] for field in ENTRY))))
+    body = json_list(F.transform(in_order, lambda e: json_row(json_string(e.artist_name), e.score, e.n_ratings)))
     return lists.groupBy(REQUEST).agg(body.alias("body"))

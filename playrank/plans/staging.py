@@ -106,7 +106,7 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     Catalyst copies a plain column's expression into every filter that mentions it. It cannot do so through a
     generator, and a generator of exactly one row changes nothing else.
     """
-    return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
+    return rows.withColumns(columns).select(*rows.columns, F.inline(F.array(F.struct(*columns))))
 
 
 def together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
