@@ -33,6 +33,7 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in all_jobs().items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        command.formatter_class = argparse.RawDescriptionHelpFormatter
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="folder of the input tables or files")
         command.add_argument("--result", help="new folder for the result as Parquet; by default a few rows are shown")

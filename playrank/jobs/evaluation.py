@@ -40,6 +40,8 @@ def evaluate_holdout(
     """Train on four fifths of the ratings and predict the held-out pairs, to measure the model's accuracy.
 
     Reports the model's error, that of always predicting the mean, and the share of pairs it can score.
+
+    Returns `user_id, artist_id, n_rows, mean_rating, scorable, score` for each held-out pair.
     """
     training, held_out = split_holdout(usable_ratings(Dataset(spark, data_dir).ratings()))
     pairs = held_out.groupBy(PAIR).agg(F.count("*").alias("n_rows"), F.avg("rating").alias("mean_rating"))
@@ -68,6 +70,8 @@ def evaluate_holdout_lists(
 
     A small prediction error does not by itself make good lists. A favourite is a candidate that the user rated
     `liked_from` or higher. For each `method`, `recall` and `reciprocal_rank` are means over the users with one.
+
+    Returns `method, n_users, recall, reciprocal_rank`.
     """
     data = Dataset(spark, data_dir)
     training, held_out = split_holdout(usable_ratings(data.ratings()))
@@ -104,6 +108,8 @@ def tune_model_settings(
     """Compare ranks and regularisation strengths on held-out ratings, and save the best model with its settings.
 
     Among equally good models the one with the lower rank wins, then the more regularised one.
+
+    Returns `model_rank, regularisation, n_train, n_test, rmse, best` for each combination.
     """
     training, held_out = split_holdout(usable_ratings(Dataset(spark, data_dir).ratings()))
     prepared = TrainingSet.of(training, settings.blocks)
@@ -128,6 +134,8 @@ def predict_reaction_likes(
     """Test whether a model trained only on the ratings foresees the likes and dislikes given in the player.
 
     Reports the chance that a like outscores a dislike, and the share of reactions that the model can score.
+
+    Returns `seq, user_id, artist_id, liked, scorable, score` for each accepted reaction.
     """
     data = Dataset(spark, data_dir)
     feedback = accepted_reactions(data.table("reactions"), data.artists()).select("seq", *PAIR, "liked")
@@ -141,7 +149,11 @@ def predict_reaction_likes(
 
 
 def saved_model_error(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
-    """Measure for each artist how well the saved model still predicts the ratings, to tell when to retrain."""
+    """Measure for each artist how well the saved model still predicts the ratings, to tell when to retrain.
+
+    Returns `artist_id, n_ratings, n_scored, rmse, mae`; the errors are over the rows whose user and artist the
+    model knows.
+    """
     data = Dataset(spark, data_dir)
     error = F.col("score") - F.col("rating")
     return (
@@ -166,7 +178,10 @@ def saved_list_hits(
     length: int = LIST_LENGTH,
     min_ratings: int = MIN_RATINGS,
 ) -> DataFrame:
-    """Judge the saved model's lists against the candidates that each user went on to like in the player."""
+    """Judge the saved model's lists against the candidates that each user went on to like in the player.
+
+    Returns `user_id, n_liked, n_hits, recall, first_hit_rank` for each user who liked a candidate.
+    """
     data = Dataset(spark, data_dir)
     recommender = load_recommender(data, model_dir, min_ratings)
     verdicts = accepted_reactions(data.table("reactions").where("liked"), recommender.catalog)
@@ -186,6 +201,8 @@ def audit_repeated_recommendations(
     """Show how much of each user's list goes to artists they have already rated, when a model node makes the list.
 
     Nodes choose among all artists that others rated, the user's own included.
+
+    Returns `user_id, n_listed, n_repeated, first_new_rank`.
     """
     recommender = load_recommender(Dataset(spark, data_dir), model_dir, min_ratings)
     rated = recommender.ratings.select(PAIR).distinct().withColumn("repeated", F.lit(True))
@@ -209,7 +226,10 @@ def recommendation_exposure(
     length: int = LIST_LENGTH,
     min_ratings: int = MIN_RATINGS,
 ) -> DataFrame:
-    """Show how the saved model's lists spread over the catalog, and which eligible artists are on none."""
+    """Show how the saved model's lists spread over the catalog, and which eligible artists are on none.
+
+    Returns `artist_id, n_ratings, n_lists, n_first, mean_rank` for each eligible artist.
+    """
     recommender = load_recommender(Dataset(spark, data_dir), model_dir, min_ratings)
     exposure = (
         recommender.top_artists(length)

@@ -26,16 +26,22 @@ from playrank.sources.text_files import read_lines
 
 
 def resolve_reaction_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Look up each reaction's artist by name, turn its verdict into a rating, and say why it is rejected if it is."""
+    """Look up each reaction's artist by name, turn its verdict into a rating, and say why it is rejected if it is.
+
+    Returns `seq, user_id, artist_id, rating, status`, once per reaction. The status is 'no_user', 'unknown_artist',
+    'no_verdict' or 'accepted'.
+    """
     data = Dataset(spark, data_dir)
     return resolve_reactions(data.table("reactions"), data.artists()).select("seq", *RATING, "status").distinct()
 
 
 def save_reactions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store likes and dislikes, and return each user's current rating of each artist.
+    """Store likes and dislikes, keeping each user's current rating of each artist.
+
+    Upserts `current_feedback`, appends to `feedback_log` and reports the rest in `rejected_reactions`. The outcome
+    is the same however the reactions are divided among runs, and if a run is repeated.
 
-    Upserts `current_feedback`, appends to `feedback_log` and reports the rest in `rejected_reactions`. The
-    outcome is the same however the reactions are divided among runs, and if a run is repeated.
+    Returns `user_id, artist_id, rating, seq`, from each pair's latest reaction.
     """
     data, store = Dataset(spark, data_dir), Store(spark, out_dir)
     with store.commit():
@@ -44,7 +50,10 @@ def save_reactions(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def export_feedback_logs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Append new accepted reactions to `feedback_log`, and return it as the ordered lines of each user's file."""
+    """Append new accepted reactions to `feedback_log`, and lay it out as the ordered lines of each user's file.
+
+    Returns `user_id, line_no, file_name, line`, with lines such as '512,8'.
+    """
     data, store = Dataset(spark, data_dir), Store(spark, out_dir)
     with store.commit():
         log_reactions(store, data.table("reactions"), data.artists())
@@ -55,6 +64,8 @@ def upsert_feedback_into_ratings(spark: SparkSession, data_dir: str, out_dir: st
     """Merge the current likes and dislikes into the ratings, so that a re-rating replaces the old rows.
 
     Writes the result as a new version of `ratings`.
+
+    Returns `user_id, artist_id, rating, origin` for the whole table; the origin is 'kept', 'updated' or 'inserted'.
     """
     data = Dataset(spark, data_dir)
     current = current_feedback(accepted_reactions(data.table("reactions"), data.artists()))
@@ -66,6 +77,9 @@ def parse_feedback_posts(spark: SparkSession, data_dir: str, out_dir: str | None
     """Parse every posted feedback body into typed rating rows.
 
     Writes each post's rows as JSON in `echoes`, and the invalid lines with their place in `quarantine`.
+
+    Returns `post_id, line_no, user_id, artist_id, rating, post_clean` for each valid line; a post is clean if it
+    has no other kind.
     """
     posts = materialize(parse_whole_posts(Dataset(spark, data_dir).table("feedback_posts", spread=True)))
     invalid = posts.select("post_id", F.inline("invalid"))
@@ -77,8 +91,10 @@ def parse_feedback_posts(spark: SparkSession, data_dir: str, out_dir: str | None
 def read_feedback_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read the per-user feedback files as one ratings table, taking each user from the file's name.
 
-    The files are those in the folder `feedback`, or else the latest upload of each name in `feedback_posts`.
-    Writes `skipped_files` and `invalid_lines`.
+    The files are those in the folder `feedback`, or else the latest upload of each name in `feedback_posts`. Writes
+    `skipped_files` and `invalid_lines`.
+
+    Returns `file_name, line_no, user_id, artist_id, rating` for each valid line.
     """
     data = Dataset(spark, data_dir)
     if folder := data.find("feedback"):
@@ -94,14 +110,21 @@ def read_feedback_files(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def refresh_artist_stats(spark: SparkSession, data_dir: str, *, min_ratings: int = MIN_RATINGS) -> DataFrame:
-    """Recount the artists with the posted feedback added, and find those that now have enough ratings."""
+    """Recount the artists with the posted feedback added, and find those that now have enough ratings.
+
+    Returns `artist_id, n_before, n_added, n_ratings, avg_rating, newly_supported`. Only each user's latest post
+    counts.
+    """
     data = Dataset(spark, data_dir)
     added = valid_lines(posted_lines(data.table("feedback_posts")))
     return stats_after_append(usable_ratings(data.ratings()), added, min_ratings)
 
 
 def audit_resent_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how appending every resent log, and not just the latest, would inflate counts and shift means."""
+    """Measure how appending every resent log, and not just the latest, would inflate counts and shift means.
+
+    Returns `artist_id, n_sent, avg_sent, n_once, avg_once`: first over all posts, then over each user's latest.
+    """
     posts = Dataset(spark, data_dir).table("feedback_posts", spread=True).where(F.col("body") != "")
     latest = posts.groupBy("user_id").agg(F.max("post_id").alias("post_id"), F.lit(True).alias("is_latest"))
     marked = posts.select("post_id", "body").join(latest.drop("user_id"), "post_id", "left")

@@ -12,28 +12,45 @@ from playrank.sources.dataset import Dataset
 
 
 def keyword_bubbles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count and rank all keywords in the text about favourite songs."""
+    """Count and rank all keywords in the text about favourite songs.
+
+    Returns `word, n, rank`, most frequent first.
+    """
     return number_rows(count_words(Dataset(spark, data_dir).keyword_text(), "line"), most_frequent_first(), "rank")
 
 
 def user_keyword_bubbles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each user the ranked keywords of the text about their own favourite songs."""
+    """Give each user the ranked keywords of the text about their own favourite songs.
+
+    Returns `user_id, word, n, rank` for all of a user's words.
+    """
     counts = count_words_per(Dataset(spark, data_dir).table("keyword_lines", spread=True), "line", "user_id")
     return number_rows(counts, most_frequent_first(), "rank", within=["user_id"])
 
 
 def approx_frequent_keywords(spark: SparkSession, data_dir: str, *, min_share: float = 0.001) -> DataFrame:
-    """Find the keywords big enough for the chart, with approximate counts, when the vocabulary is huge."""
+    """Find the keywords big enough for the chart, with approximate counts, when the vocabulary is huge.
+
+    Returns `word, n_estimate, n_total` for every word with at least `min_share` of the text, and for none with
+    under half of that.
+    """
     return frequent_words(Dataset(spark, data_dir).keyword_text(), "line", min_share)
 
 
 def document_keyword_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the raw tokens of long texts and show each one's ASCII form, keeping apart tokens that fold alike."""
+    """Count the raw tokens of long texts and show each one's ASCII form, keeping apart tokens that fold alike.
+
+    Returns `token, word, n`; the word is empty if nothing of the token is left.
+    """
     return count_tokens(Dataset(spark, data_dir).table("documents", spread=True), "text")
 
 
 def liked_artist_keywords(spark: SparkSession, data_dir: str, *, per_artist: int = 10) -> DataFrame:
-    """Describe each user's taste by the leading keywords of the artists whose latest verdict is a like."""
+    """Describe each user's taste by the leading keywords of the artists whose latest verdict is a like.
+
+    Returns `user_id, word, n_artists, weight`: how many of the liked artists have the keyword, and how often it is
+    said of them.
+    """
     data = Dataset(spark, data_dir)
     counts = count_words_per(data.table("keyword_lines", spread=True), "line", "artist_id")
     leading = (

@@ -9,12 +9,20 @@ from playrank.sources.dataset import Dataset
 
 
 def audit_play_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check for each listener whether the play log is grouped, sorted and complete, as the rating scale assumes."""
+    """Check for each listener whether the play log is grouped, sorted and complete, as the rating scale assumes.
+
+    Returns `user_key, n_rows, n_runs, n_no_artist, n_repeated, n_bad_plays, max_plays, head_plays, baseline_ok`.
+    The baseline is ok if the listener's last run opens on their highest count and that is positive.
+    """
     return audit_listeners(Dataset(spark, data_dir).play_log())
 
 
 def link_emails_to_plays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the listening history behind each address in `emails.txt`. Only the hashed keys are returned."""
+    """Find the listening history behind each address in `emails.txt`. The addresses themselves are not kept.
+
+    Returns `user_key, n_rows, n_artists, max_plays, top_artist_name` for each different address, with or without
+    plays.
+    """
     data = Dataset(spark, data_dir)
     addresses = data.lines("emails.txt").where(F.col("line") != "")
     user_keys = addresses.select(hash_email(F.col("line")).alias("user_key")).distinct()
@@ -26,6 +34,8 @@ def approx_artist_listeners(spark: SparkSession, data_dir: str, *, sketch_bits:
 
     A theta sketch is exact up to `2 ** sketch_bits` listeners and by default off by about 1% beyond. It depends
     only on the set of listeners, so neither repeats nor row order move the estimate.
+
+    Returns `artist_key, n_rows, n_listeners`.
     """
     keyed = Dataset(spark, data_dir).play_log().where(has_both_keys())
     listeners = F.theta_sketch_estimate(F.theta_sketch_agg(F.xxhash64("user_key"), sketch_bits))
@@ -36,6 +46,8 @@ def approx_play_quantiles(spark: SparkSession, data_dir: str, *, sketch_size: in
     """Estimate the median and upper quantiles of each artist's play counts, to spot outliers that distort ratings.
 
     A KLL sketch returns real play counts with all their 64 bits, by default within about 0.2% of the true rank.
+
+    Returns `artist_key, n_rows, max_plays, p50, p90, p99`.
     """
     played = Dataset(spark, data_dir).play_log().where(F.col("plays").isNotNull() & (F.col("artist_key") != ""))
     percents = (50, 90, 99)

@@ -32,6 +32,9 @@ def merge_node_lists(
     """Merge the top lists that the model nodes returned for each request into one.
 
     Unreadable bodies and entries go to `quarantine`.
+
+    Returns `request_id, user_id, rank, artist_name, score, n_ratings, node`, best score first. An artist that
+    several nodes offer comes several times.
     """
     parsed = materialize(parse_replies(Dataset(spark, data_dir).table("node_replies")))
     Store(spark, out_dir).publish({"quarantine": unsound_entries(parsed)})
@@ -39,13 +42,20 @@ def merge_node_lists(
 
 
 def merge_node_lists_distinct(spark: SparkSession, data_dir: str, *, length: int = LIST_LENGTH) -> DataFrame:
-    """Merge the nodes' top lists into one of different artists, each with its best score."""
+    """Merge the nodes' top lists into one of different artists, each with its best score.
+
+    Returns `request_id, user_id, rank, artist_name, score, node, n_nodes`.
+    """
     parsed = parse_replies(Dataset(spark, data_dir).table("node_replies"))
     return merge_distinct(sound_entries(parsed), length)
 
 
 def node_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the lists of each two model nodes, to spot a node that drifts from the rest."""
+    """Compare the lists of each two model nodes, to spot a node that drifts from the rest.
+
+    Returns `node_a, node_b, n_requests, n_shared, mean_overlap`, over the requests for which both nodes have a
+    list.
+    """
     return compare_nodes(sound_entries(parse_replies(Dataset(spark, data_dir).table("node_replies"))))
 
 
@@ -62,8 +72,10 @@ def recommend_across_nodes(
 ) -> DataFrame:
     """Train one model per node and merge what the nodes offer to each user who gave feedback.
 
-    The users' ratings are divided among the nodes by id, and every node also learns from all feedback. Each
-    node's model and `lists` are kept in the subfolder `node_<n>`.
+    The users' ratings are divided among the nodes by id, and every node also learns from all feedback. Each node's
+    model and `lists` are kept in the subfolder `node_<n>`.
+
+    Returns `user_id, rank, artist_id, node, score, n_ratings`.
     """
     data, store = Dataset(spark, data_dir), Store(spark, out_dir)
     ratings, catalog = usable_ratings(data.ratings()), data.artists()

@@ -19,18 +19,28 @@ from playrank.sources.models import load_recommender
 
 
 def playlist_positions(spark: SparkSession, data_dir: str, *, page_size: int = PAGE_SIZE) -> DataFrame:
-    """Place every player request in its session, page and slot, and mark those that call for a fresh list."""
+    """Place every player request in its session, page and slot, and mark those that call for a fresh list.
+
+    Returns `seq, user_id, session_no, reaction_no, page, slot, refresh`, once per request. Reactions before a
+    user's first login form session 0.
+    """
     return _positions(Dataset(spark, data_dir), page_size).drop("kind").withColumn("refresh", opens_page())
 
 
 def session_summaries(spark: SparkSession, data_dir: str, *, page_size: int = PAGE_SIZE) -> DataFrame:
-    """Summarise each listening session, from one login to the next: its time, its verdicts and its pages."""
+    """Summarise each listening session, from one login to the next: its time, its verdicts and its pages.
+
+    Returns `user_id, session_no, first_ts, last_ts, n_reactions, n_likes, n_dislikes, n_pages`.
+    """
     requests = Dataset(spark, data_dir).table("reactions").select("seq", "user_id", "kind", "ts", "liked")
     return summarise_sessions(place_requests(requests), page_size)
 
 
 def like_rate_by_rank(spark: SparkSession, data_dir: str, *, page_size: int = PAGE_SIZE) -> DataFrame:
-    """Show how often listeners like what is served at each place of the playlist."""
+    """Show how often listeners like what is served at each place of the playlist.
+
+    Returns `served_rank, n_reactions, n_likes, n_dislikes, like_rate`, where rank 0 is the opening artist.
+    """
     requests = Dataset(spark, data_dir).table("reactions").select("seq", "user_id", "kind", "liked")
     return like_rates(place_requests(requests), page_size)
 
@@ -43,7 +53,11 @@ def serve_playlists(
     page_size: int = PAGE_SIZE,
     min_ratings: int = MIN_RATINGS,
 ) -> DataFrame:
-    """Tell which artist each login and each reaction is served from the saved model's fixed lists."""
+    """Tell which artist each login and each reaction is served from the saved model's fixed lists.
+
+    Returns `seq, user_id, rank, artist_id, artist_name`, once per request. A login gets the opening artist, and a
+    reaction gets no artist if its user's list is missing or too short.
+    """
     data = Dataset(spark, data_dir)
     recommender = load_recommender(data, model_dir, min_ratings)
     positions, lists = together(
@@ -62,7 +76,10 @@ def refresh_playlist_pages(
     page_size: int = PAGE_SIZE,
     min_ratings: int = MIN_RATINGS,
 ) -> DataFrame:
-    """Recompute a user's page whenever a reaction opens one, leaving out the artists they have judged so far."""
+    """Recompute a user's page whenever a reaction opens one, leaving out the artists they have judged so far.
+
+    Returns `seq, rank, user_id, artist_id`, where `seq` is the reaction that opens the page.
+    """
     data = Dataset(spark, data_dir)
     recommender = load_recommender(data, model_dir, min_ratings)
     verdicts = accepted_reactions(data.table("reactions"), recommender.catalog)

@@ -11,7 +11,10 @@ from playrank.sources.store import Store
 
 
 def artist_rating_stats(spark: SparkSession, data_dir: str, *, min_ratings: int = MIN_RATINGS) -> DataFrame:
-    """Count and average each artist's ratings, and tell which artists have enough to be recommended."""
+    """Count and average each artist's ratings, and tell which artists have enough to be recommended.
+
+    Returns `artist_id, n_ratings, avg_rating, supported`. Rows are counted, so a user who rates twice counts twice.
+    """
     stats = artist_stats(usable_ratings(Dataset(spark, data_dir).ratings()))
     return stats.withColumn("supported", is_supported(min_ratings))
 
@@ -20,6 +23,8 @@ def rank_artist_popularity(spark: SparkSession, data_dir: str, out_dir: str | No
     """Rank all artists by their number of ratings, including those whom nobody rated.
 
     Writes id and count as `popularity.csv`, whose files are in rank order when taken by name.
+
+    Returns `artist_id, n_ratings, rank`, with ties in id order.
     """
     data = Dataset(spark, data_dir)
     ranked = rank_popularity(data.ratings(), data.artists())
@@ -28,19 +33,29 @@ def rank_artist_popularity(spark: SparkSession, data_dir: str, out_dir: str | No
 
 
 def user_candidate_counts(spark: SparkSession, data_dir: str, *, min_ratings: int = MIN_RATINGS) -> DataFrame:
-    """Size each user's candidate pools: artists rated by others, not yet rated, and of those the well-rated."""
+    """Size each user's candidate pools: artists rated by others, not yet rated, and of those the well-rated.
+
+    Returns `user_id, n_rated, n_peer, n_unseen, n_unseen_supported`, all counts of different artists.
+    """
     return candidate_counts(usable_ratings(Dataset(spark, data_dir).ratings()), min_ratings)
 
 
 def co_rated_artists(
     spark: SparkSession, data_dir: str, *, count: int = NEIGHBOURS, min_ratings: int = MIN_RATINGS
 ) -> DataFrame:
-    """List for each well-rated artist those who share the most listeners with it. Every listener counts."""
+    """List for each well-rated artist those who share the most listeners with it. Every listener counts.
+
+    Returns `artist_id, rank, other_id, n_shared, jaccard`; `jaccard` is the shared listeners as a part of both
+    artists' listeners together.
+    """
     return top_co_rated(usable_ratings(Dataset(spark, data_dir).ratings()), count, min_ratings)
 
 
 def supported_ratings_core(
     spark: SparkSession, data_dir: str, *, min_per_artist: int = MIN_RATINGS, min_per_user: int = 10
 ) -> DataFrame:
-    """Find the largest part of the ratings in which every artist and every user keeps enough rows."""
+    """Find the largest part of the ratings in which every artist and every user keeps enough rows.
+
+    Returns `side, id, n_before, n_core` for each user and artist that remains, with its rows before and after.
+    """
     return ratings_core(usable_ratings(Dataset(spark, data_dir).ratings()), min_per_artist, min_per_user)

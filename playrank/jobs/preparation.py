@@ -31,9 +31,12 @@ def prepare_dataset(
 ) -> DataFrame:
     """Turn the raw play log into the ratings file and the artist catalog that the recommender loads.
 
-    Users and artists are numbered as they first appear, and a user's highest play count becomes their 10. All
-    rows without a user key, or an artist key, share one id unless `drop_empty_keys` leaves them out.
-    Writes `ratings.csv` and `artists.csv`, so `out_dir` can be the `data_dir` of the training jobs.
+    Users and artists are numbered as they first appear, and a user's highest play count becomes their 10. All rows
+    without a user key, or an artist key, share one id unless `drop_empty_keys` leaves them out. Writes
+    `ratings.csv` and `artists.csv`, so `out_dir` can be the `data_dir` of the training jobs.
+
+    Returns `seq, user_id, artist_id, artist_name, rating` for each log row that can be rated, with the last name
+    that the log gives its artist.
     """
     log = Dataset(spark, data_dir).play_log()
     if drop_empty_keys:
@@ -47,8 +50,11 @@ def prepare_dataset(
 def convert_play_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Check each line of the tab-separated export `plays.tsv` and convert the good ones to CSV.
 
-    Writes `plays.csv`, each record ending in its line's `seq` so that the order survives a parallel write, and
-    puts the other lines unchanged in `quarantine`.
+    Writes `plays.csv`, each record ending in its line's `seq` so that the order survives a parallel write, and puts
+    the other lines unchanged in `quarantine`.
+
+    Returns `seq, ok, user_key, artist_key, artist_name, plays, csv_line` for every line. A line is ok if it has
+    four fields and its play count is a whole number or empty.
     """
     parsed = parse_play_lines(Dataset(spark, data_dir).lines("plays.tsv"))
     Store(spark, out_dir).publish(
@@ -65,6 +71,8 @@ def encode_play_ids(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Replace the play log's user and artist keys by dense integer ids in first-seen order.
 
     Writes `encoded_plays.csv`, each record ending in its `seq`.
+
+    Returns `seq, user_id, artist_id, artist_name, plays` for every log row.
     """
     log = Dataset(spark, data_dir).play_log()
     dictionaries = together(spark, lambda: build_id_dictionary(log, "user"), lambda: build_id_dictionary(log, "artist"))
@@ -77,8 +85,11 @@ def encode_play_ids(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def scale_plays_by_run_head(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Scale play counts to ratings against the first line of each user's last run in the log.
 
-    That line holds the user's highest count only if the log is grouped and sorted; otherwise ratings may pass
-    10. Writes `rated_plays.csv`, with ratings to two decimals and each record ending in its `seq`.
+    That line holds the user's highest count only if the log is grouped and sorted; otherwise ratings may pass 10.
+    Writes `rated_plays.csv`, with ratings to two decimals and each record ending in its `seq`.
+
+    Returns `seq, user_key, artist_key, artist_name, baseline, rating` for every log row; the rating is null where
+    it cannot be computed.
     """
     rated = scale_by_run_head(Dataset(spark, data_dir).play_log())
     keys = ["user_key", "artist_key", "artist_name"]
@@ -92,6 +103,8 @@ def extend_id_dictionaries(spark: SparkSession, data_dir: str, out_dir: str | No
 
     The first run fills `id_dictionary` from the play log. Every run then appends only the keys that the stored
     table lacks, marked `is_new`, so taking in the same export again adds nothing.
+
+    Returns `side, source_key, id, is_new` for every user key and artist key.
     """
     data, store = Dataset(spark, data_dir), Store(spark, out_dir)
 
@@ -112,6 +125,8 @@ def clean_ratings_file(
     """Parse the raw `ratings.csv` into typed rows, dropping incomplete lines and setting malformed ones aside.
 
     Writes a clean `ratings.csv` and `quarantine`. With `strict`, a malformed line fails the job instead.
+
+    Returns `seq, user_id, artist_id, rating` for each clean line, repeats included.
     """
     parsed = parse_rating_lines(Dataset(spark, data_dir).lines("ratings.csv"))
     clean, malformed = parsed.where(has_status(CLEAN)), parsed.where(has_status(MALFORMED)).select("seq", "line")
@@ -125,6 +140,8 @@ def tag_ratings_genre(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Export the ratings with the placeholder genre appended.
 
     Writes `tagged_ratings.csv`, and puts rows with a missing or non-finite value in `quarantine`.
+
+    Returns `user_id, artist_id, rating, genre` for each usable row.
     """
     ratings = Dataset(spark, data_dir).ratings()
     tagged = usable_ratings(ratings).withColumn("genre", F.lit(PLACEHOLDER_GENRE))
@@ -133,5 +150,8 @@ def tag_ratings_genre(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def hash_emails(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn each line of `emails.txt` into the hashed user key that the play log uses."""
+    """Turn each line of `emails.txt` into the hashed user key that the play log uses.
+
+    Returns `seq, user_key` for every line. Lines are hashed exactly as written, so case and spaces matter.
+    """
     return Dataset(spark, data_dir).lines("emails.txt").select("seq", hash_email(F.col("line")).alias("user_key"))

@@ -18,7 +18,11 @@ from playrank.sources.store import Store
 
 
 def predict_from_saved_model(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
-    """Score the user and artist pairs asked for in `score_requests`, adding each artist's name and rating count."""
+    """Score the user and artist pairs asked for in `score_requests`, adding each artist's name and rating count.
+
+    Returns `request_id, list_pos, user_id, artist_id, artist_name, score, n_ratings` for each listed id, unless the
+    user or the artist is unknown.
+    """
     data = Dataset(spark, data_dir)
     return load_recommender(data, model_dir).predict_requests(data.table("score_requests"))
 
@@ -36,6 +40,9 @@ def recommend_from_saved_model(
     """Give every user of the saved model, or each `user_id` in `users`, their exact best artists not yet rated.
 
     Writes them as `lists`.
+
+    Returns `user_id, rank, artist_id, artist_name, score, n_ratings`. Only catalogued artists with at least
+    `min_ratings` ratings are listed, and ties go to the lower id.
     """
     recommender = load_recommender(Dataset(spark, data_dir), model_dir, min_ratings)
     lists = recommender.describe(recommender.top_artists(length, users)).select("user_id", "rank", *PREDICTION)
@@ -51,7 +58,11 @@ def approx_recommendations(
     min_ratings: int = MIN_RATINGS,
     recall: float = 0.97,
 ) -> DataFrame:
-    """Give every user a nearly exact list, holding about the share `recall` of the true one, at a part of the cost."""
+    """Give every user a nearly exact list, holding about the share `recall` of the true one, at a part of the cost.
+
+    Returns `user_id, rank, artist_id, score`. Lists are full and scores are true; only the choice of artists is
+    approximate.
+    """
     return near_top_artists(load_recommender(Dataset(spark, data_dir), model_dir, min_ratings), recall, length)
 
 
@@ -66,6 +77,9 @@ def answer_top_n_requests(
     """Answer list requests of any length as a model node does, from all artists that other users rated.
 
     Writes `answers`, with each list as a JSON array of `[name, score, count]`.
+
+    Returns `request_id, rank, user_id, artist_id, artist_name, score, n_ratings` for the requests with a positive
+    `top_n` and a known user.
     """
     data = Dataset(spark, data_dir)
     recommender = load_recommender(data, model_dir, min_ratings)
@@ -87,6 +101,8 @@ def playable_recommendations(
     """Build each user's ready-to-play page: their best artists, each with a track if one is known.
 
     Writes them as `pages`.
+
+    Returns `user_id, rank, artist_id, artist_name, track_id`.
     """
     data = Dataset(spark, data_dir)
     recommender = load_recommender(data, model_dir, min_ratings)
@@ -105,7 +121,10 @@ def artist_top_audience(
     length: int = LIST_LENGTH,
     min_ratings: int = MIN_RATINGS,
 ) -> DataFrame:
-    """Find for each recommendable artist the users most likely to enjoy it who have not rated it."""
+    """Find for each recommendable artist the users most likely to enjoy it who have not rated it.
+
+    Returns `artist_id, rank, user_id, score`, with ties to the lower user id.
+    """
     return top_audiences(load_recommender(Dataset(spark, data_dir), model_dir, min_ratings), length)
 
 
@@ -117,7 +136,11 @@ def cold_start_lists(
     length: int = LIST_LENGTH,
     min_ratings: int = MIN_RATINGS,
 ) -> DataFrame:
-    """Give visitors whom the saved model does not know the most rated artists that they have not met."""
+    """Give visitors whom the saved model does not know the most rated artists that they have not met.
+
+    Returns `user_id, rank, artist_id, artist_name, n_ratings`. A visitor has met the artists they rated, and all
+    that bear a name they reacted to.
+    """
     data = Dataset(spark, data_dir)
     ratings, reactions = usable_ratings(data.ratings()), data.table("reactions")
     known = SavedModel(data, model_dir).rows("user")

@@ -20,14 +20,20 @@ def similar_artists(
     count: int = NEIGHBOURS,
     min_ratings: int = MIN_RATINGS,
 ) -> DataFrame:
-    """List each recommendable artist's nearest artists, by the cosine of their vectors."""
+    """List each recommendable artist's nearest artists, by the cosine of their vectors.
+
+    Returns `artist_id, rank, other_id, other_name, similarity`, with ties to the lower id.
+    """
     return nearest_artists(load_recommender(Dataset(spark, data_dir), model_dir, min_ratings), count)
 
 
 def approx_similar_users(
     spark: SparkSession, data_dir: str, *, model_dir: str | None = None, count: int = NEIGHBOURS, recall: float = 0.92
 ) -> DataFrame:
-    """Find listeners of similar taste for every user; about the share `recall` are among the true nearest."""
+    """Find listeners of similar taste for every user; about the share `recall` are among the true nearest.
+
+    Returns `user_id, rank, other_id, similarity`, the similarity being the true cosine.
+    """
     saved = SavedModel(Dataset(spark, data_dir), model_dir)
     return near_users(saved.vectors("user"), saved.rank, recall, count)
 
@@ -38,6 +44,8 @@ def learn_artist_genres(
     """Replace the placeholder genre by groups of artists learned from the model's vectors.
 
     Writes `tagged_ratings`: the ratings with their artist's genre, which is null if the artist has no vector.
+
+    Returns `artist_id, genre, distance, n_ratings`, with the distance from the mean vector of the artist's genre.
     """
     data = Dataset(spark, data_dir)
     saved = SavedModel(data, model_dir)

@@ -14,6 +14,8 @@ def flatten_lookup_replies(spark: SparkSession, data_dir: str, out_dir: str | No
     """Flatten the stored JSON answers into rows of search hits, top tracks, albums and album tracks.
 
     Replies that are unreadable or lack their list go to `quarantine`.
+
+    Returns `reply_id, list_pos, endpoint, lookup_key, entry_id` for every element of every reply's list.
     """
     parsed = parse_lookups(Dataset(spark, data_dir).table("lookup_replies", spread=True))
     Store(spark, out_dir).publish({"quarantine": parsed.dropna(subset="problem").drop("entries")})
@@ -21,14 +23,21 @@ def flatten_lookup_replies(spark: SparkSession, data_dir: str, out_dir: str | No
 
 
 def resolve_artist_tracks(spark: SparkSession, data_dir: str, *, url_prefix: str = PLAYER_URL) -> DataFrame:
-    """Find a playable track, and its address in the embedded player, for each artist name that was searched."""
+    """Find a playable track, and its address in the embedded player, for each artist name that was searched.
+
+    Returns `artist_name, service_artist_id, track_id, via, url`. The track is the first hit's first top track, or
+    else the first track of its first album, or else null.
+    """
     return resolve_tracks(Dataset(spark, data_dir).table("lookup_replies", spread=True), url_prefix)
 
 
 def lookups_to_fetch(spark: SparkSession, data_dir: str, *, min_ratings: int = MIN_RATINGS) -> DataFrame:
     """List the calls to the music service that are due next, so that every recommendable artist gets a track.
 
-    Each call comes once, with the number of artists waiting for it and their ratings, to fetch the most heard first.
+    Each call comes once, with the number of artists waiting for it and their ratings, to fetch the most heard
+    first.
+
+    Returns `endpoint, lookup_key, n_artists, n_ratings`.
     """
     data = Dataset(spark, data_dir)
     artists = data.artists().join(supported_artists(usable_ratings(data.ratings()), min_ratings), "artist_id")

@@ -43,9 +43,11 @@ def build_recommender(
     settings: AlsSettings = AlsSettings(),
     strict: bool = False,
 ) -> DataFrame:
-    """Train the model on the ratings and save it with the artists' counts. Returns every user's and artist's vector.
+    """Train the model on the ratings and save it with the artists' counts.
 
     Unusable ratings go to `quarantine`; with `strict` they fail the job instead.
+
+    Returns `side, id, artist_name, n_ratings, features` for every user and artist that has ratings.
     """
     data, store = Dataset(spark, data_dir), Store(spark, out_dir)
     ratings, unusable = usable_ratings(data.ratings()), unusable_ratings(data.ratings())
@@ -74,8 +76,11 @@ def recommend_top_artists(
 ) -> DataFrame:
     """Train the model and give every user, or each `user_id` in `users`, their best artists not yet rated.
 
-    With `include_rated`, a user's own artists compete too, provided that someone else rated them as well.
-    Publishes the model together with its `lists`.
+    With `include_rated`, a user's own artists compete too, provided that someone else rated them as well. Publishes
+    the model together with its `lists`.
+
+    Returns `user_id, rank, artist_id, artist_name, score, n_ratings`. Only catalogued artists with at least
+    `min_ratings` ratings are listed, and ties go to the lower id.
     """
     data, store = Dataset(spark, data_dir), Store(spark, out_dir)
     ratings = usable_ratings(data.ratings())
@@ -95,7 +100,11 @@ def score_requested_artists(
     artist_ids: Sequence[int] = (),
     settings: AlsSettings = AlsSettings(),
 ) -> DataFrame:
-    """Train the model and predict the ratings asked for in `score_requests`, or by `user_id` and `artist_ids`."""
+    """Train the model and predict the ratings asked for in `score_requests`, or by `user_id` and `artist_ids`.
+
+    Returns `request_id, list_pos, user_id, artist_id, artist_name, score, n_ratings` for each listed id, unless the
+    user or the artist is unknown.
+    """
     data = Dataset(spark, data_dir)
     ratings = usable_ratings(data.ratings())
     recommender = Recommender(train_model(ratings, settings), ratings, data.artists())
@@ -114,9 +123,11 @@ def add_ratings_and_retrain(
 ) -> DataFrame:
     """Append the users' posted feedback logs to the ratings, recount, retrain and score the posted pairs.
 
-    Only a user's latest post counts, and it is added to the ratings as loaded, so no run adds anything twice.
-    With `upsert`, a pair's last line replaces its other rows. The model is published together with
-    `enlarged_ratings` and with the invalid lines in `quarantine`.
+    Only a user's latest post counts, and it is added to the ratings as loaded, so no run adds anything twice. With
+    `upsert`, a pair's last line replaces its other rows. The model is published together with `enlarged_ratings`
+    and with the invalid lines in `quarantine`.
+
+    Returns `user_id, artist_id, n_added, mean_added, n_ratings, score` for each posted pair.
     """
     data, store = Dataset(spark, data_dir), Store(spark, out_dir)
     ratings, lines = usable_ratings(data.ratings()), materialize(posted_lines(data.table("feedback_posts")))
@@ -146,8 +157,10 @@ def play_log_to_recommendations(
 ) -> DataFrame:
     """Go from the raw play log to each listener's best artists, in steps that a restart does not repeat.
 
-    The steps publish the id dictionaries, then `ratings` and `artists`, then the model, then `lists`. Each is
-    one commit, noted with what it was made from, and is done again only when the log or its settings change.
+    The steps publish the id dictionaries, then `ratings` and `artists`, then the model, then `lists`. Each is one
+    commit, noted with what it was made from, and is done again only when the log or its settings change.
+
+    Returns `user_key, rank, artist_key, artist_name, score, n_ratings`.
     """
     data, store = Dataset(spark, data_dir), Store(spark, out_dir)
 
@@ -188,7 +201,11 @@ def recommend_from_play_counts(
     min_listeners: int = MIN_RATINGS,
     settings: AlsSettings = AlsSettings(),
 ) -> DataFrame:
-    """Recommend straight from play counts, taking them as strength of interest instead of scaling them to ratings."""
+    """Recommend straight from play counts, taking them as strength of interest instead of scaling them to ratings.
+
+    Returns `user_key, rank, artist_key, score, n_listeners`, among the artists that the user has not played. The
+    score is a preference, where about 1 means played.
+    """
     users, artists, confidences = play_confidences(Dataset(spark, data_dir).play_log())
     model = train_model(confidences, replace(settings, implicit=True))
     # There is one row per listener and artist, so an artist's row count is its number of listeners.
@@ -208,7 +225,9 @@ def refit_from_saved_model(
 ) -> DataFrame:
     """Refresh the saved model on the current ratings with a few more passes, instead of training from scratch.
 
-    Saves the result as a new model version, and returns it with one row per vector entry.
+    Saves the result as a new model version.
+
+    Returns `side, id, factor, weight`, one row per vector entry.
     """
     data = Dataset(spark, data_dir)
     ratings, saved = usable_ratings(data.ratings()), SavedModel(data, model_dir)
@@ -228,7 +247,10 @@ def fold_in_new_users(
 ) -> DataFrame:
     """Make newcomers scorable from their likes and dislikes, without retraining the saved model.
 
-    Writes the model with their vectors added and all others unchanged, and returns one row per new entry.
+    Writes the model with their vectors added and all others unchanged.
+
+    Returns `user_id, factor, weight, n_used`, one row per entry of a new vector, with the number of reactions
+    behind it.
     """
     data = Dataset(spark, data_dir)
     saved = SavedModel(data, model_dir)
@@ -253,6 +275,8 @@ def recommend_for_newcomers(
     """Give newcomers a personal list as soon as they have reacted, without waiting for the next training.
 
     Their vectors are folded into the saved model. Artists that they have rated or judged are left out.
+
+    Returns `user_id, rank, artist_id, artist_name, score, n_ratings`.
     """
     data = Dataset(spark, data_dir)
     saved, ratings = SavedModel(data, model_dir), usable_ratings(data.ratings())

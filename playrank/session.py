@@ -9,6 +9,8 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16m",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    # A rating takes about three bytes in Parquet, so even a file of a few megabytes is worth several tasks.
+    "spark.sql.files.openCostInBytes": "1m",
     # JSON that repeats a field name is still valid; the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Streaming state grows with the number of users, so it lives on disk rather than on the heap.

@@ -1,4 +1,4 @@
-"""Every job copes with input tables that have no rows."""
+"""Every job copes with input tables that have no rows, and returns the columns that it documents."""
 
 import pytest
 
@@ -15,7 +15,9 @@ def empty_dir(tmp_path_factory):
 
 @pytest.mark.parametrize("job", all_jobs().values(), ids=all_jobs())
 def test_no_rows_in_no_rows_out(job, job_result, empty_dir):
-    result = job_result(empty_dir).to_pylist()
+    table = job_result(empty_dir)
+    assert f"Returns `{', '.join(table.column_names)}`" in " ".join(job.__doc__.split())
+    result = table.to_pylist()
     if job is tune_model_settings:
         assert [row["rmse"] for row in result] == [None] * 6
         assert [(row["model_rank"], row["regularisation"]) for row in result if row["best"]] == [(5, "standard")]
