@@ -4,6 +4,7 @@ import argparse
 import dataclasses
 import importlib
 import inspect
+import logging
 import pkgutil
 import typing
 from collections.abc import Callable, Sequence
@@ -50,6 +51,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one job in the session that `spark-submit` or the Spark configuration describes."""
     given = vars(build_parser().parse_args(argv))
     job = given["job"]
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("playrank").setLevel(logging.INFO)
     spark = session_builder(f"playrank {job.__name__}").getOrCreate()
     result = job(spark, given["data_dir"], **{option.name: _value(spark, option, given) for option in _options(job)})
     if given["result"]:

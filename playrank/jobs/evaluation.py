@@ -5,6 +5,7 @@ from functools import partial, reduce
 from itertools import product
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -123,9 +124,15 @@ def tune_model_settings(
     attempts = together(spark, *(partial(attempt, *choice) for choice in product(TUNING_RANKS, TUNING_REGULARISATIONS)))
     best = min(attempts, key=lambda a: (a.rmse or 0, a.settings.rank, -a.settings.regularisation))
     save_model(Store(spark, out_dir), best.model, training, best.settings, rmse=best.rmse)
-    outcomes = [(a.settings.rank, a.label, prepared.n_rows, a.n_test, a.rmse, a is best) for a in attempts]
-    schema = "model_rank int, regularisation string, n_train long, n_test long, rmse double, best boolean"
-    return spark.createDataFrame(outcomes, schema)
+    outcomes = {
+        "model_rank": pa.array([a.settings.rank for a in attempts], pa.int32()),
+        "regularisation": [a.label for a in attempts],
+        "n_train": [prepared.n_rows for _ in attempts],
+        "n_test": [a.n_test for a in attempts],
+        "rmse": pa.array([a.rmse for a in attempts], pa.float64()),
+        "best": [a is best for a in attempts],
+    }
+    return spark.createDataFrame(pa.table(outcomes))
 
 
 def predict_reaction_likes(

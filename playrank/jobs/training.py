@@ -50,7 +50,8 @@ def build_recommender(
     Returns `side, id, artist_name, n_ratings, features` for every user and artist that has ratings.
     """
     data, store = Dataset(spark, data_dir), Store(spark, out_dir)
-    ratings, unusable = usable_ratings(data.ratings()), unusable_ratings(data.ratings())
+    loaded = data.ratings()
+    ratings, unusable = usable_ratings(loaded), unusable_ratings(loaded)
     if strict:
         fail_on_any(unusable, "some ratings lack an id or a finite value")
     model = save_model(store, train_model(ratings, settings), ratings, settings, {"quarantine": unusable})

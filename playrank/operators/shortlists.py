@@ -85,6 +85,8 @@ def _plan_cells(
         best_matches(trial_rows, items.rows, ranking, excluded.join(trial_rows, "query_id", "left_semi"))
         .join(trial_rows.withColumnRenamed("vector", "query"), "query_id")
         .join(items.rows, "item_id")
+        # Any item is as good as another for a zero query, so those say nothing about the shortlists.
+        .where(F.exists("query", lambda entry: entry != 0))
         .select("query", "vector")
         .toArrow()
     )

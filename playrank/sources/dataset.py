@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playrank import files
+from playrank.plans.staging import materialize
 from playrank.session import apply_defaults, task_slots
-from playrank.sources.records import PLAY_FIELDS, parse_play_lines, parse_rating_lines
+from playrank.sources.records import CLEAN, PLAY_FIELDS, has_status, parse_play_lines, parse_rating_lines
 from playrank.sources.schemas import SCHEMAS
 from playrank.sources.store import Store
 from playrank.sources.text_files import read_csv, read_lines
@@ -79,11 +80,15 @@ class Dataset:
         return records.select(F.coalesce("kept_seq", "seq").alias("seq"), *PLAY_FIELDS)
 
     def ratings(self) -> DataFrame:
-        """The `ratings` table, or else the lines of `ratings.csv`, with null for what cannot be read."""
+        """The `ratings` table, or else the lines of `ratings.csv`, parsed once.
+
+        What cannot be read is null, and such a row also keeps its `line`.
+        """
         if self.has_table("ratings"):
             return self.table("ratings")
         lines = self.spark.read.schema("line string").text(self._require("ratings.csv", "ratings"))
-        return parse_rating_lines(lines).select("user_id", "artist_id", "rating", "line")
+        bad_line = F.when(~has_status(CLEAN), F.col("line")).alias("line")
+        return materialize(parse_rating_lines(lines).select("user_id", "artist_id", "rating", bad_line))
 
     def artists(self) -> DataFrame:
         """The `artists` table, or else the last record of each id in `artists.csv`."""

@@ -10,6 +10,7 @@ without destroying the version that others may still be reading.
 
 import copy
 import json
+import logging
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
@@ -25,6 +26,8 @@ from playrank.plans.joins import within_ranges
 from playrank.plans.staging import no_rows, scratch_folder, together
 from playrank.sources.text_files import CSV_DIALECT, write_csv
 
+logger = logging.getLogger(__name__)
+
 # A table that grows batch by batch has its newest subfolders combined once it has more than this many.
 MAX_PARTS = 32
 
@@ -119,6 +122,7 @@ class Store:
         finally:
             self._committing = False
         self.version += 1
+        logger.info("version %d of %s holds %s", self.version, self.folder, {t: self.row_count(t) for t in self})
 
     def publish(self, tables: Mapping[str, DataFrame], **notes: Any) -> "Store":
         """Overwrite several tables in one commit."""
