@@ -117,7 +117,7 @@ def tune_model_settings(
 
     def attempt(rank: int, label: str) -> _Attempt:
         tried = replace(settings, rank=rank, regularisation=TUNING_REGULARISATIONS[label])
-        model = prepared.fit(tried)
+        model = prepared.fit(tried).materialized()
         n_test, error = model.score(held_out).agg(F.count("*"), rmse(F.col("score") - F.col("rating"))).first()
         return _Attempt(tried, label, model, n_test, error)
 
@@ -252,5 +252,5 @@ def recommendation_exposure(
 
 
 def _score_what_is_known(training: DataFrame, pairs: DataFrame, settings: AlsSettings) -> DataFrame:
-    scored = train_model(training, settings).score(pairs, "left")
+    scored = train_model(training, settings).materialized().score(pairs, "left")
     return materialize(scored.select(*pairs.columns, F.col("score").isNotNull().alias("scorable"), "score"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from playrank.defaults import LIST_LENGTH, MIN_RATINGS
 from playrank.operators.feedback_logs import invalid_lines, posted_lines, valid_lines
-from playrank.operators.model import PREDICTION, FactorModel, Recommender
+from playrank.operators.model import PREDICTION, FactorModel, Recommender, single_precision
 from playrank.operators.plays import Dictionaries, play_confidences
 from playrank.operators.ratings import (
     PAIR,
@@ -26,7 +26,7 @@ from playrank.operators.ratings import (
 )
 from playrank.operators.reactions import accepted_reactions
 from playrank.operators.settings import AlsSettings
-from playrank.operators.training import fold_in_users, refit_model, single_precision, train_model
+from playrank.operators.training import fold_in_users, refit_model, train_model
 from playrank.plans.joins import lookup
 from playrank.plans.staging import materialize
 from playrank.sources.dataset import Dataset
@@ -108,7 +108,7 @@ def score_requested_artists(
     """
     data = Dataset(spark, data_dir)
     ratings = usable_ratings(data.ratings())
-    recommender = Recommender(train_model(ratings, settings), ratings, data.artists())
+    recommender = Recommender(train_model(ratings, settings).materialized(), ratings, data.artists())
     if user_id is not None:
         return recommender.predict_for(user_id, artist_ids)
     return recommender.predict_requests(data.table("score_requests"))

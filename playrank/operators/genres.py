@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playrank.functions.vectors import mean_vector, squared_distance
-from playrank.plans.staging import materialize, stage
+from playrank.plans.staging import materialize, no_rows, stage
 
 # The genre of every rating until real ones are learned.
 PLACEHOLDER_GENRE = 1
@@ -18,10 +18,12 @@ def learn_genres(artist_vectors: DataFrame, rank: int, count: int = 10, seed: in
     There are `count` non-empty groups, or one per vector if there are fewer different vectors.
     """
     points = artist_vectors.select("artist_id", F.col("features").cast("array<double>"))
-    if points.isEmpty():
-        return points.select("artist_id", F.lit(1).alias("genre"), F.lit(0.0).alias("distance"))
-    fitted = KMeans(k=count, seed=seed).fit(points.select(array_to_vector("features").alias("features")))
-    centres = [centre.tolist() for centre in fitted.clusterCenters()]
+    centres = sorted(row.features for row in points.select("features").distinct().take(count + 1))
+    if not centres:
+        return no_rows(points.sparkSession, "artist_id long, genre int, distance double")
+    if len(centres) > count:
+        fitted = KMeans(k=count, seed=seed).fit(points.select(array_to_vector("features").alias("features")))
+        centres = [centre.tolist() for centre in fitted.clusterCenters()]
 
     # K-means can leave a group empty. The artist farthest from its centre then founds a new one.
     while True:

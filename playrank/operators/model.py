@@ -12,7 +12,7 @@ from playrank.functions.vectors import dot
 from playrank.operators.ratings import PAIR, artist_stats, is_supported, sole_raters
 from playrank.operators.search import Ranking, best_matches
 from playrank.plans.joins import lookup, salted_lookup
-from playrank.plans.staging import materialize
+from playrank.plans.staging import materialize, together
 
 PREDICTION = ["artist_id", "artist_name", "score", "n_ratings"]
 
@@ -28,6 +28,11 @@ class FactorModel:
     artists: DataFrame
     rank: int = RANK
 
+    def materialized(self) -> "FactorModel":
+        """The model in scratch tables, for one that is used without being saved: their sizes then guide the joins."""
+        sides = together(self.users.sparkSession, lambda: materialize(self.users), lambda: materialize(self.artists))
+        return FactorModel(*sides, self.rank)
+
     def score(self, pairs: DataFrame, how: str = "inner") -> DataFrame:
         """Add each pair's `score`. Pairs that the model does not know go, or get null if `how` is 'left'."""
         tastes = self.users.select("user_id", F.col("features").alias("_taste"))
@@ -125,5 +130,10 @@ class Recommender:
         return matches.withColumnsRenamed({"query_id": "user_id", "item_id": "artist_id"})
 
 
+def single_precision(factors: DataFrame) -> DataFrame:
+    """Factors in the form in which they are saved and served."""
+    return factors.withColumn("features", F.col("features").cast("array<float>"))
+
+
 def _ids(users: DataFrame) -> DataFrame:
     return users.select("user_id").distinct()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from playrank.operators.ids import SIDES
 from playrank.operators.least_squares import alternate, observations, solve_side
-from playrank.operators.model import FactorModel
+from playrank.operators.model import FactorModel, single_precision
 from playrank.operators.ratings import by_side
 from playrank.operators.settings import AlsSettings
 from playrank.plans.joins import salted_lookup
@@ -137,10 +137,5 @@ def fold_in_users(ratings: DataFrame, artist_vectors: DataFrame, settings: AlsSe
     return solve_side(observations(ratings, settings), stage(artist_vectors), settings)
 
 
-def single_precision(factors: DataFrame) -> DataFrame:
-    """Factors in the form in which they are saved and served."""
-    return factors.withColumn("features", F.col("features").cast("array<float>"))
-
-
 def _one_side(keys: DataFrame, side: str, *columns: str) -> DataFrame:
     return keys.where(F.col("side") == side).select(F.col("id").alias(f"{side}_id"), *columns)

@@ -7,10 +7,9 @@ from pyspark.sql import DataFrame
 
 from playrank.defaults import MIN_RATINGS, RANK
 from playrank.functions.vectors import is_vector
-from playrank.operators.model import FactorModel, Recommender
+from playrank.operators.model import FactorModel, Recommender, single_precision
 from playrank.operators.ratings import artist_stats, usable_ratings
 from playrank.operators.settings import AlsSettings
-from playrank.operators.training import single_precision
 from playrank.sources.dataset import Dataset
 from playrank.sources.store import Store
 

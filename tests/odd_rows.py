@@ -32,9 +32,9 @@ ODD_WORDS = [
 ]
 
 
-def write_odd_dataset(folder: Path) -> str:
+def write_odd_dataset(folder: Path, seed: int = 7) -> str:
     """Write each table shuffled over three files."""
-    rng = random.Random(7)
+    rng = random.Random(seed)
     builders = (
         *(artists, ratings, user_factors, artist_factors, play_log, file_lines, reactions, feedback_posts),
         *(score_requests, node_replies, lookup_replies, keyword_lines, documents),

@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import KMeansModel
 
 from playrank.jobs.listening import approx_artist_listeners, approx_play_quantiles
 from playrank.jobs.popularity import supported_ratings_core
@@ -64,7 +65,7 @@ def test_genres_are_ten_tight_groups(spark, sample_dir, tmp_path):
     assert tuples(Store(spark, tmp_path).read("tagged_ratings")) == in_order(tagged)
 
 
-@pytest.mark.parametrize("n_distinct", [3, 10])
+@pytest.mark.parametrize("n_distinct", [1, 10])
 def test_few_distinct_vectors_get_a_genre_each(spark, tmp_path, n_distinct):
     vectors = [[0.1] * 10] * 500 + [[100.0**n] * 10 for n in range(1, n_distinct)] + [[float("nan")] * 10, [1.0]]
     folder = write_tables(tmp_path, artist_factors=list(enumerate(vectors)), ratings=[(1, 1, 5.0), (None, 1, 5.0)])
@@ -73,6 +74,13 @@ def test_few_distinct_vectors_get_a_genre_each(spark, tmp_path, n_distinct):
     assert in_nearest == 1
 
 
+def test_groups_that_k_means_leaves_empty_are_filled(spark, odd_dir, monkeypatch):
+    useless_centres = [np.zeros(10), np.zeros(10), np.full(10, 1e6)]
+    monkeypatch.setattr(KMeansModel, "clusterCenters", lambda _: useless_centres)
+    genres, _, _ = genre_fit(spark, odd_dir)
+    assert set(genres.values()) == set(range(1, 11))
+
+
 @pytest.fixture
 def busy_dir(tmp_path):
     """Artists with far more listeners than a sketch holds, and play counts that no double can tell apart."""
