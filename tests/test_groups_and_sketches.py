@@ -52,7 +52,7 @@ def genre_fit(spark, folder, out_dir=None):
     distances = np.linalg.norm(points[:, None] - means, axis=2)
     own = distances[np.arange(len(points)), genres - 1]
     assert np.allclose([row[2] for row in rows], own)
-    spread = np.square(own).sum() / np.square(points - points.mean(axis=0)).sum()
+    spread = np.square(own).sum() / (np.square(points - points.mean(axis=0)).sum() or 1)
     return {row[0]: row[1] for row in rows}, np.mean(own <= distances.min(axis=1)), spread
 
 
