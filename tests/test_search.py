@@ -68,7 +68,24 @@ def test_both_plans_find_exactly_the_best(spark, monkeypatch, shard_size):
     assert tuples(found) == brute_force(*problem, 5)
 
 
-@pytest.mark.parametrize("dataset", ["sample_dir", "odd_dir"])
+@pytest.fixture
+def well_explored_dir(tmp_path, monkeypatch):
+    """Shortlists of several shards, and a few users who have already rated all but their 30 worst artists."""
+    monkeypatch.setattr(search, "SHARD_SIZE", 60)
+    rng = np.random.default_rng(6)
+    users, artists = rng.normal(size=(900, 10)), rng.normal(size=(500, 10)) * rng.lognormal(size=(500, 1))
+    ratings = [(-1, artist, 5.0) for artist in range(500)] * 25
+    ratings += [(user, artist, 5.0) for user in range(5) for artist in np.argsort(artists @ users[user])[30:].tolist()]
+    return write_tables(
+        tmp_path,
+        user_factors=list(enumerate(users.tolist())),
+        artist_factors=list(enumerate(artists.tolist())),
+        artists=[(artist, None) for artist in range(500)],
+        ratings=ratings,
+    )
+
+
+@pytest.mark.parametrize("dataset", ["sample_dir", "odd_dir", "well_explored_dir"])
 def test_approximate_lists_are_full_true_and_mostly_hits(spark, request, dataset):
     folder = request.getfixturevalue(dataset)
     sql = f"""
