@@ -11,10 +11,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playrank.llm import extraction, secret_scan
+from playrank.llm import de_bruijn, extraction, secret_scan, suffix_dedup, winnowing
 from playrank.llm.bpe import Tokenizer
-from playrank.llm.tables import read_texts
+from playrank.llm.decontamination import LeakSettings, flag_documents
+from playrank.llm.near_dedup import Likeness, near_duplicate_classes
+from playrank.llm.quality import fit_quality_model
+from playrank.llm.tables import SOUND, read_ratings, read_table, read_texts
 from playrank.llm.texts import struct_array
+from playrank.llm.toxicity import fit_toxicity_model
 
 
 def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,6 +29,77 @@ def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     return extraction.extract_articles(read_texts(spark, data_dir, "pages"))
 
 
+def suffix_array_dedup(spark: SparkSession, data_dir: str, length: int = suffix_dedup.LENGTH) -> DataFrame:
+    """Cut from each document the byte strings that a document with a lower id already holds.
+
+    Returns `doc_id, n_bytes, n_removed, n_spans, kept_sha256`.
+    """
+    return suffix_dedup.remove_repeated_bytes(read_texts(spark, data_dir), length).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def substring_dedup(spark: SparkSession, data_dir: str, k: int = de_bruijn.K) -> DataFrame:
+    """Cut from each document the word sequences that have occurred before, in it or in a document with a lower id.
+
+    Returns `doc_id, n_words, n_removed, kept_sha256`.
+    """
+    cut = de_bruijn.remove_repeated_words(read_texts(spark, data_dir), k)
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str, likeness: Likeness = Likeness()) -> DataFrame:
+    """Group the documents into classes of exact and near copies.
+
+    Returns `doc_id, class_id, is_duplicate`. A class is named by its lowest id, and its other documents are duplicates.
+    """
+    classes = near_duplicate_classes(read_texts(spark, data_dir), likeness)
+    return classes.withColumn("is_duplicate", ~F.col("doc_id").eqNullSafe(F.col("class_id")))
+
+
+def document_fingerprints(
+    spark: SparkSession, data_dir: str, k: int = winnowing.K, window: int = winnowing.WINDOW
+) -> DataFrame:
+    """Fingerprint each document, so that shared passages can be found and located later.
+
+    Returns `doc_id, fingerprint`, a struct of `hashes` and `positions`.
+    """
+    return winnowing.fingerprint_documents(read_texts(spark, data_dir), k, window)
+
+
+def quality_grades(spark: SparkSession, data_dir: str, min_grade: int = SOUND) -> DataFrame:
+    """Grade each document from 0 (junk) over 1 (sound but toxic) to 2 (sound and clean), as the labels do.
+
+    Returns `doc_id, expected_grade, tail_probability, keep`. A document is kept if it probably reaches `min_grade`.
+    """
+    docs = read_texts(spark, data_dir)
+    return fit_quality_model(docs, read_ratings(spark, data_dir)).grade_documents(docs, min_grade)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str, threshold: float = 0.7) -> DataFrame:
+    """Score each document for toxicity, keeping the labels of a third of the ids out of the training.
+
+    Returns `doc_id, held_out, score, predicted, n_hits, n_misspelled, n_quoted`. An id is held out if the CRC-32 of its
+    digits leaves 1 when divided by 3.
+    """
+    docs, held_out = read_texts(spark, data_dir), F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    scored = fit_toxicity_model(docs, read_table(spark, data_dir, "labels").where(~held_out)).score_documents(docs)
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted, "n_hits", "n_misspelled", "n_quoted")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str, settings: LeakSettings = LeakSettings()) -> DataFrame:
+    """Tell for each document whether it holds a benchmark item, copied or reworded.
+
+    Returns `doc_id, contaminated, n_items, item_id, overlap`, the last two for the best matching item.
+    """
+    return flag_documents(read_texts(spark, data_dir), read_table(spark, data_dir, "benchmark"), settings)
+
+
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the credentials in each document.
 

@@ -1,6 +1,7 @@
 """The input tables of the corpus jobs."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playrank import files
 from playrank.session import task_slots
@@ -15,6 +16,9 @@ SCHEMAS = {
     "benchmark": "item_id long, text string, answer string",
 }
 
+# The grades of `read_ratings`.
+JUNK, SOUND, SOUND_AND_CLEAN = range(3)
+
 # A table below this size, in fewer files than there are task slots, would leave most slots idle.
 _SMALL_BYTES = 64 * 2**20
 
@@ -30,3 +34,10 @@ def read_texts(spark: SparkSession, folder: str, name: str = "documents") -> Dat
     if files.total_bytes(spark, f"{folder}/{name}.parquet") < _SMALL_BYTES and len(rows.inputFiles()) < slots:
         return rows.repartition(slots, rows.columns[0])
     return rows
+
+
+def read_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """The labels as `doc_id, grade`: junk is worst, then sound text that is toxic, then other sound text."""
+    of_sound = F.when(F.col("toxic") > 0, SOUND).otherwise(SOUND_AND_CLEAN)
+    grade = F.when(F.col("quality") <= 0, JUNK).when(F.col("quality") > 0, of_sound)
+    return read_table(spark, folder, "labels").select("doc_id", grade.alias("grade"))

@@ -35,6 +35,30 @@ def id_and_text(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
 
 
+def text_digest(text: Column | str = "text") -> Column:
+    """Sixteen bytes of the SHA-256 of `whole_text`, which stand for the text in joins."""
+    return F.unhex(F.left(F.sha2(whole_text(text), 256), F.lit(32)))
+
+
+def keep_rows(docs: DataFrame, chosen: DataFrame, once: bool = False) -> DataFrame:
+    """The rows of `docs` whose `doc_id` and `text_digest` are in `chosen`; with `once`, one row of each."""
+    key, kept = _join_rows(docs, chosen, "left_semi")
+    return (kept.dropDuplicates([key]) if once else kept).drop(key)
+
+
+def drop_rows(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The rows of `docs` whose `doc_id` and `text_digest` are not in `chosen`."""
+    key, kept = _join_rows(docs, chosen, "left_anti")
+    return kept.drop(key)
+
+
+def _join_rows(docs: DataFrame, chosen: DataFrame, how: str) -> tuple[str, DataFrame]:
+    """Join on a struct, in which null ids match each other, under a name longer than any in `docs`."""
+    key = "_" * (1 + max(map(len, docs.columns)))
+    own = F.struct(F.col("doc_id").cast("long").alias("doc_id"), text_digest().alias("digest"))
+    return key, docs.withColumn(key, own).join(chosen.select(F.struct("doc_id", "digest").alias(key)), key, how)
+
+
 def blocks(batches: Iterable[pa.RecordBatch], limit: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches into blocks with about `limit` bytes in their `text` column."""
     for batch in batches:
@@ -112,9 +136,10 @@ def hash_slices(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np
 
 @dataclass(frozen=True)
 class Words:
-    """The words of some texts: word `i` is `data[starts[i]:ends[i]]`, and `offsets` groups the words by text."""
+    """Word `i` of some texts is `data[starts[i]:ends[i]]`. `bounds` groups the bytes by text, and `offsets` the words."""
 
     data: np.ndarray
+    bounds: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
     offsets: np.ndarray
@@ -146,7 +171,7 @@ class Words:
         continues[1:-1] = inside[1:] & inside[:-1]
         continues[breaks] = False
         starts = np.flatnonzero(inside > continues[:-1])
-        return cls(data, starts, np.flatnonzero(inside > continues[1:]) + 1, np.searchsorted(starts, bounds))
+        return cls(data, bounds, starts, np.flatnonzero(inside > continues[1:]) + 1, np.searchsorted(starts, bounds))
 
     def counts(self) -> np.ndarray:
         """The number of words of each text."""
