@@ -17,6 +17,7 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 # HTML elements, by how they are parsed and laid out.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_PHRASING = frozenset("a b em i ins small span strong sup time".split())
 _RAW_TEXT = "iframe noembed noframes noscript script style textarea title".split()
 _BLOCK = HEADINGS | frozenset(
     """address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure
@@ -140,6 +141,9 @@ class PageReader:
         self._open.append((tag, self._current))
         self._n_open[tag] += 1
         hidden, suspect, favoured = _judge(tag, attributes)
+        if suspect and tag in _PHRASING:
+            # It shares a block with other text, so it has to go at once. In program text, classes only colour.
+            hidden, suspect = hidden or not (self._n_open["pre"] or self._n_open["code"]), False
         if tag in _BLOCK or hidden or suspect:
             self._current = Element(tag, self._current, hidden or self._current.hidden, suspect, favoured)
             self.elements.append(self._current)

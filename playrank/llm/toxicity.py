@@ -48,8 +48,9 @@ _TOXIC_SHARE = 0.9
 # How likely to be abusive a word must be to become a term, and a hit to be counted.
 _MIN_TERM_CHANCE, _MIN_STRENGTH = 0.3, 0.1
 
-# The weights of a constant, the evidence's density and its peak in a stretch of words. The fit is drawn towards them.
-_PRIOR_WEIGHTS = np.array([-4.5, 4.0, 2.5])
+# The fit is drawn towards these weights: of a constant, the evidence's density, its peak in a stretch of words, and the
+# number of such stretches, as a long text has higher peaks by chance.
+_PRIOR_WEIGHTS = np.array([-4.5, 4.0, 2.5, -0.5])
 _PEAK_WORDS = 100
 
 
@@ -100,7 +101,8 @@ class Lexicon:
         window_ends = np.searchsorted(hits, np.minimum(hits + _PEAK_WORDS, words.offsets[rows + 1]))
         np.maximum.at(peaks, rows, (running[window_ends] - running[:-1]).round(9))
         density = np.tanh(_PEAK_WORDS * totals / (words.counts() + _PEAK_WORDS))
-        features = np.column_stack([np.ones(len(texts)), density, np.log1p(peaks)])
+        stretches = words.counts() / _PEAK_WORDS
+        features = np.column_stack([np.ones(len(texts)), density, np.log1p(peaks), np.log1p(stretches)])
         kinds = rows, rows[fewest_edits[spelling_of[hits]] > 0], rows[quoted]
         return features, np.array([np.bincount(kind, minlength=len(texts)) for kind in kinds])
 

@@ -51,8 +51,9 @@ def resemblance(left: Column, right: Column) -> Column:
     return F.coalesce(F.try_divide(F.size(F.array_intersect(left["hashes"], right["hashes"])), either), F.lit(1.0))
 
 
-def shared_positions(left: Column, right: Column) -> Column:
-    """Where two fingerprints match: for each shared hash, its first position in the `left` and in the `right` text."""
+def shared_positions(left_column: str, right_column: str) -> Column:
+    """Where two columns of fingerprints match: each shared hash's first position in the `left` and the `right` text."""
+    left, right = F.col(left_column), F.col(right_column)
 
     def position(side: Column, shared: Column) -> Column:
         return F.element_at(side["positions"], F.array_position(side["hashes"], shared).cast("int"))

@@ -45,7 +45,7 @@ class Prose:
 def odd_rows(prose: Prose, first_id: int = 9000) -> list[tuple]:
     """Nulls, empty and very long texts, other scripts, repeated rows, and an id with two texts."""
     repeated = prose.text(60)
-    texts = [None, "", " \t\n", "?!", "x", "日本語のテキスト 😀 \x00  é" * 9, prose.text(60_000), "a" * 5000]
+    texts = [None, "", " \t\n", "?!", "x", "日本語のテキスト 😀 \x00  é" * 9, prose.text(60_000), "z" * 5000]
     return [
         *enumerate(texts, first_id),
         *[(first_id + 20, repeated)] * 2,
@@ -73,6 +73,6 @@ def repetitive_rows(seed: int) -> list[tuple]:
         parts = [pick.choice(passages) if pick.random() < 0.4 else prose.text(pick.randint(0, 30)) for _ in range(4)]
         texts.append(pick.choice([" ", "\n", " \t "]).join(parts))
     texts += [pick.choice(texts) for _ in range(20)] + [prose.edited(passages[7], 2) for _ in range(20)]
-    texts += ["a" * 300, "b" + "a" * 120, passages[7][200:], passages[7][:333]]
+    texts += ["z" * 300, "b" + "z" * 120, passages[7][200:], passages[7][:333]]
     rows = list(zip(pick.sample(range(-500, 500), len(texts)), texts))
     return [*rows, *odd_rows(prose), (None, passages[6]), (-600, passages[6]), (-600, "so " + passages[6]), *rows[:3]]

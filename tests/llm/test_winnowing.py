@@ -38,8 +38,8 @@ def test_a_shared_run_of_the_guaranteed_length_is_found_and_located(spark):
     prose = Prose(1)
     runs = ["".join(prose.words(30))[: K + WINDOW - 1] for _ in range(100)]
     rows = [(f"{prose.text(20)} {run} {prose.text(9)}", f"{prose.text(7)}, {run.upper()}! {prose.text(30)}") for run in runs]
-    pairs = spark.createDataFrame(rows, "a string, b string")
-    for a, b, matches in pairs.select("*", shared_positions(fingerprint("a"), fingerprint("b"))).collect():
+    pairs = spark.createDataFrame(rows, "a string, b string").withColumns({"x": fingerprint("a"), "y": fingerprint("b")})
+    for a, b, matches in pairs.select("a", "b", shared_positions("x", "y")).collect():
         assert matches
         for left, right in matches:
             assert "".join(filter(str.isalpha, a[left:]))[:K] == "".join(filter(str.isalpha, b[right:].lower()))[:K]
