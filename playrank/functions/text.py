@@ -3,8 +3,6 @@
 Spark has no Unicode normalisation, so folding runs in Arrow UDFs, a batch at a time.
 """
 
-import unicodedata
-
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
@@ -12,6 +10,10 @@ from pyspark.sql import functions as F
 
 _WHITE_SPACE = " \t\n\r\f\v"
 
+# Unicode's classes of the letters that have a case, and of the characters that case rules look past.
+_CASED = r"[\p{Lu}\p{Ll}\p{Lt}\x{1F150}-\x{1F169}\x{1F170}-\x{1F189}]"
+_CASE_IGNORABLE = r"[\p{Me}\p{Cf}\p{Lm}\p{Sk}'.:\x{B7}\x{55F}\x{5F4}\x{2018}\x{2019}\x{2027}]"
+
 
 def strip(text: Column) -> Column:
     """Remove leading and trailing ASCII white space."""
@@ -67,9 +69,10 @@ def _ascii_fold(texts: pa.Array) -> pa.Array:
 
 
 def _loose_name(names: pa.Array) -> pa.Array:
-    def loosen(name: str) -> str:
-        if not name.isascii():
-            name = "".join(c for c in unicodedata.normalize("NFKD", name) if unicodedata.category(c) != "Mn")
-        return name.lower().strip(" ")
-
-    return pa.array([name and loosen(name) for name in names.to_pylist()], pa.string())
+    names = pc.replace_substring_regex(pc.utf8_normalize(names, "NFKD"), r"\p{Mn}+", "")
+    # Arrow lowers each letter on its own, but a capital sigma that ends a word has a form of its own. Matches cannot
+    # overlap, so it takes two passes to settle those within a word.
+    for _ in range(2):
+        names = pc.replace_substring_regex(names, f"Σ({_CASE_IGNORABLE}*{_CASED})", r"σ\1")
+    names = pc.replace_substring_regex(names, f"({_CASED}{_CASE_IGNORABLE}*)Σ", r"\1ς")
+    return pc.utf8_trim(pc.utf8_lower(names), " ")

@@ -1,100 +1,99 @@
 """Artists that share listeners, counted exactly and without a row for each pair that a user rated.
 
-This is a blocked sparse matrix product. Artists are hashed into blocks, and again, as the "other" artist, into
-bands. A task takes one block and one band. From each user it gets two lists: their artists in the block and
-their artists in the band. It counts in memory, one artist at a time, and emits only that artist's leaders.
+This is a tiled sparse matrix product. Artists are cut into blocks, and the counts between two blocks are one matrix of
+a fixed size. From each user a tile gets two lists, their artists in either block, which stream through the matrix. So a
+user's list is shipped once per block that they touch, however many users there are. Blocks go by popularity, which
+keeps most of a list in the first few. A tile with too much work for one task is counted in parts that are added up.
 """
 
-import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playrank.defaults import MIN_RATINGS, NEIGHBOURS
-from playrank.operators.ratings import PAIR, supported_artists
+from playrank.operators.ratings import PAIR, is_supported
 from playrank.plans.joins import lookup
-from playrank.plans.ordering import top_per_group
-from playrank.plans.staging import materialize, stage
-from playrank.session import shuffle_partitions, task_slots
+from playrank.plans.ordering import number_rows, top_per_group
+from playrank.plans.staging import materialize
+from playrank.session import shuffle_partitions
 
-# About the most ids that one task holds, and the most artists in one user's list.
-TASK_IDS = 10_000_000
-LIST_IDS = 65_536
+# The artists in a block, whose square is the size of a task's matrix, and about the most pairs that one task counts.
+BLOCK_ARTISTS = 4096
+TASK_PAIRS = 2 * 10**9
 
-# More bands make tasks smaller but lists shorter, and short lists are mostly row overhead.
-_USEFUL_BANDS = 8
+_PAIRS_AT_ONCE = 2**20
 
 
 def top_co_rated(ratings: DataFrame, count: int = NEIGHBOURS, min_ratings: int = MIN_RATINGS) -> DataFrame:
     """`artist_id, rank, other_id, n_shared, jaccard` among the artists with enough ratings."""
-    spark = ratings.sparkSession
-    supported = materialize(supported_artists(ratings, min_ratings))
-    links = stage(ratings.select(PAIR).distinct().join(supported, "artist_id", "left_semi"))
-    # An artist's load is the number of ids in its listeners' lists, which is what counting for it must read.
-    artists = stage(
-        lookup(links.rows, links.rows.groupBy("user_id").agg(F.count("*").alias("degree")), "user_id")
-        .groupBy("artist_id")
-        .agg(F.count("*").alias("n_listeners"), F.sum("degree").alias("load")),
-        load=F.sum("load"),
+    side = BLOCK_ARTISTS
+    links = materialize(ratings.groupBy(PAIR).count())
+    artists = _lay_out_artists(links, min_ratings)
+    lists = materialize(
+        lookup(links, artists, "artist_id").groupBy("user_id", "block").agg(F.collect_list("slot").alias("slots"))
     )
+    tile = ["block", "other_block"]
+    visits = lists.join(lists.toDF("user_id", "other_block", "other_slots").hint("merge"), "user_id")
+    parts = visits.groupBy(tile).agg(F.ceil(F.sum(F.size("slots") * F.size("other_slots")) / TASK_PAIRS).alias("parts"))
 
-    for_short_lists = max(1, math.ceil(artists.count / LIST_IDS))
-    for_memory = math.ceil(links.count / TASK_IDS)
-    bands = max(for_short_lists, min(for_memory, _USEFUL_BANDS))
-    block_load = TASK_IDS * bands
-    blocks = max(for_short_lists, for_memory, math.ceil(task_slots(spark) / bands))
-    if links.count > block_load:
-        blocks = max(blocks, math.ceil(artists.measures["load"] / block_load))
-
-    # An artist that would overload a block has its listeners divided among several.
-    pieces = F.ceil(F.col("load") / block_load)
-    block = F.pmod(F.xxhash64("artist_id", F.pmod(F.xxhash64("user_id"), pieces)), F.lit(blocks))
-    in_block = (
-        lookup(links.rows, artists.rows, "artist_id")
-        .groupBy("user_id", block.alias("block"))
-        .agg(
-            F.collect_list(F.when(pieces == 1, F.col("artist_id"))).alias("whole"),
-            F.collect_list(F.when(pieces > 1, F.col("artist_id"))).alias("divided"),
-        )
-        .withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(bands - 1))))
-    )
-    band = F.pmod(F.hash("artist_id"), F.lit(bands))
-    in_band = links.rows.groupBy("user_id", band.alias("band")).agg(F.collect_list("artist_id").alias("others"))
-
-    task = F.col("block") * bands + F.col("band")
-    partitions = min(blocks * bands, 4 * shuffle_partitions(spark))
-    counted = (
-        in_block.join(in_band.hint("merge"), ["user_id", "band"])
-        .select(task.alias("task"), (task % partitions).cast("int").alias("partition"), "whole", "divided", "others")
-        .repartitionById(partitions, "partition")
-        .groupBy("partition", "task")
-        .applyInArrow(lambda users: _count_shared(users, count), "artist_id long, other_id long, n_shared long")
-    )
-    shared = counted.groupBy("artist_id", "other_id").agg(F.sum("n_shared").alias("n_shared"))
-    leaders = top_per_group(shared, ["artist_id"], [F.desc("n_shared"), "other_id"], count)
+    def count_tile(key: tuple[pa.Scalar, ...], users: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, other_block, n_parts, _ = (value.as_py() for value in key)
+        counts = _count_pairs(users, side)
+        if block == other_block:
+            np.fill_diagonal(counts, 0)
+        # A part cannot tell who leads overall, so it gives all its counts.
+        for slots, others in _leaders(counts, count if n_parts == 1 else side):
+            places = {"place": block * side + slots, "other_place": other_block * side + others}
+            yield pa.record_batch(places | {"n_shared": counts[slots, others].astype(np.int64)})
 
-    sizes = artists.rows.select("artist_id", "n_listeners")
-    sized = lookup(lookup(leaders, sizes, "artist_id", "left"), sizes.toDF("other_id", "n_others"), "other_id", "left")
+    task = [*tile, "parts", "part"]
+    shared = (
+        lookup(visits, materialize(parts), tile)
+        .select(*tile, "parts", F.pmod(F.xxhash64("user_id"), "parts").alias("part"), "slots", "other_slots")
+        .repartition(shuffle_partitions(ratings.sparkSession), *task)
+        .groupBy(task)
+        .applyInArrow(count_tile, "place long, other_place long, n_shared long")
+        .groupBy("place", "other_place")
+        .agg(F.sum("n_shared").alias("n_shared"))
+    )
+    known = artists.select((F.col("block") * side + F.col("slot")).alias("place"), "artist_id", "n_listeners")
+    named = lookup(shared, known.toDF("other_place", "other_id", "n_others"), "other_place")
+    leaders = lookup(top_per_group(named, ["place"], [F.desc("n_shared"), "other_id"], count), known, "place")
     either = F.col("n_listeners") + F.col("n_others") - F.col("n_shared")
-    return sized.select("artist_id", "rank", "other_id", "n_shared", (F.col("n_shared") / either).alias("jaccard"))
-
-
-def _count_shared(users: pa.Table, count: int) -> pa.Table:
-    """The leaders of each whole artist, and all counts of each divided one, since those are only parts."""
-    others = users["others"].combine_chunks()
-    found = [np.empty((3, 0), np.int64)]
-    for column, limit in (("whole", count), ("divided", None)):
-        lists = users[column].combine_chunks()
-        owners = lists.flatten().to_numpy()
-        order = np.argsort(owners, kind="stable")
-        artists, starts = np.unique(owners[order], return_index=True)
-        listeners = np.split(pc.list_parent_indices(lists).to_numpy()[order], starts[1:])
-        for artist, rows in zip(artists, listeners):
-            ids, counts = np.unique(others.take(rows).flatten().to_numpy(), return_counts=True)
-            ids, counts = ids[ids != artist], counts[ids != artist]
-            best = np.argsort(-counts, kind="stable")[:limit]
-            found.append(np.stack([np.full(len(best), artist), ids[best], counts[best]]))
-    return pa.table(list(np.concatenate(found, axis=1)), names=["artist_id", "other_id", "n_shared"])
+    return leaders.select("artist_id", "rank", "other_id", "n_shared", (F.col("n_shared") / either).alias("jaccard"))
+
+
+def _lay_out_artists(links: DataFrame, min_ratings: int) -> DataFrame:
+    """`artist_id, n_listeners, block, slot` of the artists with enough ratings. Slots are in id order, for ties."""
+    sizes = links.groupBy("artist_id").agg(F.count("*").alias("n_listeners"), F.sum("count").alias("n_ratings"))
+    ranked = number_rows(sizes.where(is_supported(min_ratings)), [F.desc("n_listeners"), "artist_id"], "rank", start=0)
+    blocked = ranked.select("artist_id", "n_listeners", F.floor(F.col("rank") / BLOCK_ARTISTS).alias("block"))
+    slot = F.row_number().over(Window.partitionBy("block").orderBy("artist_id")) - 1
+    return materialize(blocked.withColumn("slot", slot.cast("short")))
+
+
+def _count_pairs(users: Iterator[pa.RecordBatch], side: int) -> np.ndarray:
+    """How many users have each slot of the one block together with each slot of the other."""
+    counts = np.zeros(side * side, np.uint32)
+    for batch in users:
+        rows = batch["slots"].flatten().to_numpy().astype(np.int64) * side
+        owners = np.repeat(np.arange(len(batch)), batch["slots"].value_lengths().to_numpy())
+        widths = batch["other_slots"].value_lengths().to_numpy()[owners]
+        cuts = np.flatnonzero(np.diff(widths.cumsum(dtype=np.int64) // _PAIRS_AT_ONCE)) + 1
+        for some_rows, their_owners, their_widths in zip(*(np.split(x, cuts) for x in (rows, owners, widths))):
+            columns = batch["other_slots"].take(their_owners).flatten().to_numpy()
+            np.add.at(counts, np.repeat(some_rows, their_widths) + columns, np.uint32(1))
+    return counts.reshape(side, side)
+
+
+def _leaders(counts: np.ndarray, limit: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The cells of each row's `limit` highest counts above zero, with ties to the lower column."""
+    side, filled = len(counts), np.flatnonzero(counts.any(axis=1))
+    for rows in np.array_split(filled, len(filled) * side // _PAIRS_AT_ONCE + 1):
+        standings = np.arange(side) - counts[rows].astype(np.int64) * side
+        last = np.partition(standings, min(limit, side) - 1, axis=1)[:, min(limit, side) - 1, None]
+        row, column = np.nonzero((standings <= last) & (standings < 0))
+        yield rows[row], column

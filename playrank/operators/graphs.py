@@ -4,7 +4,7 @@ Each pass is a few joins and partial aggregates, staged in shared storage. No ta
 neighbours, so a node may have any number of them.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playrank.defaults import MIN_RATINGS
@@ -12,6 +12,9 @@ from playrank.operators.ratings import by_side
 from playrank.plans.joins import lookup
 from playrank.plans.staging import materialize, stage
 
+# Up to this many leavers are written into the scan as a filter, instead of being joined.
+LISTED_LEAVERS = 1000
+
 
 def component_roots(edges: DataFrame) -> DataFrame:
     """Connect each node to the lowest node of its component. Edges are `high, low` with `high > low`.
@@ -61,16 +64,18 @@ def identity_groups(log: DataFrame) -> DataFrame:
 def ratings_core(ratings: DataFrame, min_per_artist: int = MIN_RATINGS, min_per_user: int = 10) -> DataFrame:
     """`side, id, n_before, n_core` of those who keep enough rows once everyone with too few is removed.
 
-    The ratings are never rewritten. Each pass finds the rows of those who have just fallen short, who are few
-    after the first pass, and subtracts them from the counts of the others.
+    Each pass finds the rows of those who have just fallen short, who are few after the first pass, and subtracts them
+    from the counts of the others. The pairs are rewritten whenever half of them are gone.
     """
-    pairs = materialize(ratings.groupBy("user_id", "artist_id").agg(F.count("*").alias("n")))
+    pairs = stage(ratings.groupBy("user_id", "artist_id").agg(F.count("*").alias("n")), n_rows=F.sum("n"))
     short = F.col("n_core") < F.when(F.col("side") == "user", min_per_user).otherwise(min_per_artist)
-    counts = by_side(pairs).agg(F.sum("n").alias("n_before"), F.sum("n").alias("n_core"))
-    step = stage(counts, n_short=F.count_if(short))
+    measures = {"n_short": F.count_if(short), "n_rows": F.sum("n_core") / 2}
+    step = stage(by_side(pairs.rows).agg(F.sum("n").alias("n_before"), F.sum("n").alias("n_core")), **measures)
     while step.measures["n_short"]:
-        leaving = step.rows.where(short)
-        losses = _rows_lost(pairs, leaving, "user", "artist").unionByName(_rows_lost(pairs, leaving, "artist", "user"))
+        if step.measures["n_rows"] < (pairs.measures["n_rows"] or 0) / 2:
+            live = _of_members(_of_members(pairs.rows, step.rows, "user"), step.rows, "artist")
+            pairs = pairs.replace_with(live, n_rows=F.sum("n"))
+        losses = _rows_lost(pairs.rows, step.rows.where(short), step.measures["n_short"])
         counts = (
             step.rows.where(~short)
             .unionByName(losses, allowMissingColumns=True)
@@ -78,13 +83,29 @@ def ratings_core(ratings: DataFrame, min_per_artist: int = MIN_RATINGS, min_per_
             .agg(F.max("n_before").alias("n_before"), F.sum("n_core").alias("n_core"))
             .where(F.col("n_before").isNotNull())
         )
-        step = step.replace_with(counts, n_short=F.count_if(short))
+        step = step.replace_with(counts, **measures)
     return step.rows
 
 
-def _rows_lost(pairs: DataFrame, leaving: DataFrame, side: str, other_side: str) -> DataFrame:
-    """What the other side's members lose, as negative counts, when those of `side` in `leaving` go."""
-    ids = leaving.where(F.col("side") == side).select(F.col("id").alias(f"{side}_id"))
-    return pairs.join(ids, f"{side}_id", "left_semi").select(
-        F.lit(other_side).alias("side"), F.col(f"{other_side}_id").alias("id"), (-F.col("n")).alias("n_core")
+def _rows_lost(pairs: DataFrame, leaving: DataFrame, n_leaving: int) -> DataFrame:
+    """What each user and artist loses, as negative counts, when those in `leaving` go."""
+
+    def loss(side: str) -> Column:
+        return F.struct(F.lit(side).alias("side"), F.col(f"{side}_id").alias("id"), (-F.col("n")).alias("n_core"))
+
+    if n_leaving > LISTED_LEAVERS:
+        of_artists = _of_members(pairs, leaving, "user").select(loss("artist").alias("loss"))
+        return of_artists.union(_of_members(pairs, leaving, "artist").select(loss("user"))).select("loss.*")
+    listed = leaving.select("side", "id").collect()
+    user_goes, artist_goes = (
+        F.expr(f"{side}_id IN ({', '.join(str(row.id) for row in listed if row.side == side) or 'NULL'})")
+        for side in ("user", "artist")
     )
+    both = F.array(F.when(user_goes, loss("artist")), F.when(artist_goes, loss("user")))
+    return pairs.where(user_goes | artist_goes).select(F.inline(F.array_compact(both)))
+
+
+def _of_members(pairs: DataFrame, members: DataFrame, side: str) -> DataFrame:
+    """The pairs whose user, or artist, is among the `side, id` of `members`."""
+    ids = members.where(F.col("side") == side).select(F.col("id").alias(f"{side}_id"))
+    return pairs.join(ids, f"{side}_id", "left_semi")

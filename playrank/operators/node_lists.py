@@ -29,7 +29,7 @@ def parse_replies(replies: DataFrame) -> DataFrame:
     the whole body is unreadable, and `text` holds it.
     """
     # Grouped by request now, the far more numerous entries need no shuffle later.
-    once = replies.distinct().repartition("request_id")
+    once = replies.repartition("request_id").distinct()
     bodies = with_computed(once, entries=elements_at(F.col("body"), parse_document(F.col("body"))))
     entries = (
         bodies.where(F.col("entries").isNull() | (F.size("entries") > 0))

@@ -1,9 +1,9 @@
 """Playlist pages that change as a user judges artists, and lists for visitors whom the model does not know."""
 
-from bisect import insort
 from collections.abc import Iterator
 from functools import reduce
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -69,23 +69,21 @@ def pages_as_of(
 def _best_remaining(artists: DataFrame, moments: DataFrame, group: list[str], time: str, size: int) -> DataFrame:
     """For each moment, the best artists of its group whose own `time` is later, or null for never.
 
-    One backward sweep over the sorted rows, which keeps no more than `size` artists in memory.
+    One backward sweep over the sorted rows, which carries no more than `size` artists from batch to batch.
     """
 
     def sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, best = None, []
+        carried = []
         for batch in batches:
-            found = []
-            for *key, moment, artist, score in zip(*batch.to_pydict().values()):
-                if key != current:
-                    current, best = key, []
-                if artist is None:
-                    found.append((key[0], moment, [a for _, a in best], [-s for s, _ in best]))
-                else:
-                    insort(best, (-score, artist))
-                    del best[size:]
-            if found:
-                yield pa.record_batch(list(zip(*found)), schema=_BEST_SO_FAR)
+            events = pa.concat_batches([*carried, batch])
+            best, is_moment = _running_best(events, group, size), np.array(events["artist_id"].is_null())
+            at_moments = best[is_moment]
+            chosen, offsets = events.take(at_moments[at_moments >= 0]), np.r_[0, (at_moments >= 0).sum(axis=1).cumsum()]
+            lists = (pa.ListArray.from_arrays(offsets, chosen[name]) for name in ("artist_id", "score"))
+            yield pa.record_batch(
+                [*events.filter(is_moment).select(["user_id", time]).columns, *lists], schema=_BEST_SO_FAR
+            )
+            carried = [events.take(best[-1][best[-1] >= 0])]
 
     events = artists.select(*group, time, "artist_id", "score").unionByName(
         moments.select(*group, time), allowMissingColumns=True
@@ -100,6 +98,25 @@ def _best_remaining(artists: DataFrame, moments: DataFrame, group: list[str], ti
     )
 
 
+def _running_best(events: pa.RecordBatch, group: list[str], size: int) -> np.ndarray:
+    """For each event, the rows of its group's `size` best artists up to there, padded with -1.
+
+    A running minimum of the standings gives the best so far. What it passes over at each step forms a new sequence,
+    whose running minimum gives the second best, and so on. Later groups stand before earlier ones, which restarts it.
+    """
+    keys = np.column_stack([events[name].to_numpy() for name in group])
+    groups = np.r_[0, (keys[1:] != keys[:-1]).any(axis=1).cumsum()]
+    is_moment = np.array(events["artist_id"].is_null())
+    ids, scores = (events[name].fill_null(0).to_numpy() for name in ("artist_id", "score"))
+    order = np.lexsort((ids, -scores, -groups, is_moment))
+    standings, best = np.argsort(order), np.empty((len(order), size), np.int64)
+    for place in range(size):
+        best[:, place] = leading = np.minimum.accumulate(standings)
+        standings = np.maximum(standings, np.r_[len(order), leading[:-1]])
+    rows = np.r_[order, -1][best]
+    return np.where((groups[rows] == groups[:, None]) & ~is_moment[rows], rows, -1)
+
+
 def most_rated_unmet(
     visitors: DataFrame, popular: DataFrame, encounters: list[DataFrame], length: int = LIST_LENGTH
 ) -> DataFrame:

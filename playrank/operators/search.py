@@ -3,6 +3,9 @@
 Queries are `query_id, vector`, items are `item_id, vector`, and exclusions are `query_id, item_id`. Results
 are `query_id, k, rank, item_id, score`, ranked by score with ties to the lower item id. Exclusions apply before
 the cut, so a list is never short while items remain. Scores exist only inside tasks; only winners leave them.
+
+Queries can also share exclusions that grow over time. They then have `owner, as_of` as well, and the exclusions are
+`owner, item_id, since`. A query leaves out those of its owner's items whose `since` is not after its `as_of`.
 """
 
 from dataclasses import dataclass
@@ -50,17 +53,16 @@ def best_matches(
     n_items = items.count()
     if n_items == 0:
         return no_rows(spark, from_arrow_schema(MATCHES))
-    # Without repeats, even the hottest query gathers at most one shard's ids in a task.
-    excluded = no_exclusions(spark) if excluded is None else excluded.distinct()
+    excluded = no_exclusions(spark) if excluded is None else excluded
     if n_items > SHARD_SIZE:
-        in_one_cell = [rows.withColumn("cell", F.lit(0)) for rows in (materialize(queries), items, excluded)]
-        return best_matches_in_cells(*in_one_cell, ranking)
+        tables = materialize(queries), items, excluded.distinct()
+        return best_matches_in_cells(*(rows.withColumn("cell", F.lit(0)) for rows in tables), ranking)
 
     shard = spark.sparkContext.broadcast(prepare_shard(items.select("item_id", "vector").toArrow()))
     excluded = excluded.join(F.broadcast(items.select("item_id")), "item_id", "left_semi")
-    asked = _with_k(queries, ranking).repartition("query_id")
+    asked = _with_k(queries, ranking).repartition(_exclusion_key(excluded))
     options = ranking.decimals, ranking.skip_self
-    return _with_exclusions(asked, excluded, ["query_id"]).mapInArrow(
+    return _with_exclusions(asked, excluded).mapInArrow(
         lambda batches: search_shard(batches, shard.value, *options), from_arrow_schema(MATCHES)
     )
 
@@ -84,7 +86,7 @@ def best_matches_in_cells(queries: DataFrame, items: DataFrame, excluded: DataFr
         .withColumn("shard", _each_below("shards"))
     )
     excluded = lookup(excluded, sharded.select("cell", "item_id", "shard"), ["cell", "item_id"])
-    query_copies = _with_exclusions(query_copies, excluded, ["query_id", "shard"])
+    query_copies = _with_exclusions(query_copies, excluded, "shard")
 
     options = ranking.decimals, ranking.skip_self
 
@@ -134,10 +136,19 @@ def _with_k(queries: DataFrame, ranking: Ranking) -> DataFrame:
     return queries.withColumn("k", F.lit(ranking.k).cast("int")).where(F.col("k") > 0)
 
 
-def _with_exclusions(queries: DataFrame, excluded: DataFrame, keys: list[str]) -> DataFrame:
-    """Add the `excluded` list. The planner cannot tell how large lists are, so they are never broadcast."""
-    lists = excluded.groupBy(keys).agg(F.collect_list("item_id").alias("excluded"))
-    return queries.join(lists.hint("merge"), keys, "left")
+def _exclusion_key(excluded: DataFrame) -> str:
+    return "owner" if "owner" in excluded.columns else "query_id"
+
+
+def _with_exclusions(queries: DataFrame, excluded: DataFrame, *also_by: str) -> DataFrame:
+    """Add the `excluded` list. The planner cannot tell how large lists are, so they are never broadcast.
+
+    As a set, even the hottest query's list holds at most one shard's ids.
+    """
+    keys, timed = [_exclusion_key(excluded), *also_by], "since" in excluded.columns
+    lists = excluded.groupBy(keys).agg(F.collect_set(F.struct("item_id", "since") if timed else "item_id").alias("all"))
+    in_force = F.filter("all", lambda item: item["since"] <= F.col("as_of"))["item_id"] if timed else F.col("all")
+    return queries.join(lists.hint("merge"), keys, "left").withColumn("excluded", in_force).drop("all")
 
 
 def _each_below(count: str) -> Column:

@@ -17,6 +17,9 @@ MATCHES = pa.schema(
 _TILE_QUERIES = 256
 _TILE_ITEMS = 1024
 
+# Long lists get fewer queries to a tile, so that a tile has about this many winners at most, or one list.
+_TILE_WINNERS = 2**16
+
 # A bound on how far a matrix product may stray from the left-to-right sum, relative to the vectors' lengths.
 _PRODUCT_ERROR = 1e-13
 
@@ -55,8 +58,9 @@ def search_shard(
     for batch in batches:
         for k in np.unique(batch["k"]):
             same_k = batch.filter(pc.equal(batch["k"], k))
-            for start in range(0, same_k.num_rows, _TILE_QUERIES):
-                queries = same_k.slice(start, _TILE_QUERIES)
+            at_once = int(np.clip(_TILE_WINNERS // min(k, len(shard["ids"])), 1, _TILE_QUERIES))
+            for start in range(0, same_k.num_rows, at_once):
+                queries = same_k.slice(start, at_once)
                 banned = _banned_places(queries, shard, skip_self)
                 best = _scan(to_matrix(queries["vector"]), banned, shard, int(k), decimals)
                 query_ids, item_ids = queries["query_id"].take(best.row), shard["ids"][best.place]

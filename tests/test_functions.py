@@ -5,6 +5,7 @@ import hashlib
 import itertools
 import json
 import random
+import unicodedata
 
 import pyarrow as pa
 from pyspark.sql import functions as F
@@ -89,3 +90,13 @@ def test_addresses_are_hashed_as_written(spark):
     # Made-up addresses.
     addresses = ["ann@example.org", " Ann@example.org", "é@example.org", ""]
     assert apply(spark, hash_email, addresses) == [hashlib.sha1(a.encode()).hexdigest() for a in addresses]
+
+
+def test_loose_names_are_lowered_as_python_lowers_them(spark):
+    rng = random.Random(2)
+    names = [chr(point) for point in range(0x30000) if unicodedata.category(chr(point)) not in ("Cn", "Cs")]
+    names += ["".join(rng.choices("ΣΣσςΟΆİI. '-1", k=rng.randint(1, 7))) for _ in range(20_000)]
+    bare = (
+        "".join(c for c in unicodedata.normalize("NFKD", name) if unicodedata.category(c) != "Mn") for name in names
+    )
+    assert apply(spark, loose_name, names) == [name.lower().strip(" ") for name in bare]

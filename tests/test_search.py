@@ -1,5 +1,7 @@
 """Top-k search against scoring every pair."""
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -129,3 +131,31 @@ def test_approximate_neighbours_are_full_true_and_mostly_hits(spark, request, da
         assert np.allclose(rows.similarity, [units[user] @ units[other] for other in rows.other_id], rtol=0, atol=1e-12)
         hits += (rows.similarity >= np.sort(everyone @ units[user])[-11] - 1e-6).sum()
     assert hits / len(found) >= 0.8
+
+
+def test_whole_catalog_lists_are_complete_within_a_fixed_memory_budget():
+    rng = np.random.default_rng(0)
+    shard = prepare_shard(
+        pa.table({"item_id": np.arange(10_000), "vector": from_matrix(rng.normal(size=(10_000, 10)))})
+    )
+    queries = {
+        "query_id": np.arange(256),
+        "k": np.full(256, 2**31 - 1, np.int32),
+        "vector": from_matrix(rng.normal(size=(256, 10))),
+        "excluded": pa.nulls(256, pa.list_(pa.int64())),
+    }
+    tracemalloc.start()
+    n_matches = sum(map(len, search_shard([pa.record_batch(queries)], shard, None, False)))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert n_matches == 256 * 10_000 and peak < 40 * 2**20
+
+
+@pytest.mark.parametrize("shard_size", [2, 100])
+def test_shared_exclusions_count_from_their_time_on(spark, monkeypatch, shard_size):
+    monkeypatch.setattr(search, "SHARD_SIZE", shard_size)
+    items = spark.range(5).selectExpr("id AS item_id", "array(double(id)) AS vector")
+    queries = spark.range(3).selectExpr("id AS query_id", "array(1D) AS vector", "9L AS owner", "10 * id AS as_of")
+    excluded = spark.createDataFrame([(9, 4, 10), (9, 3, 11), (8, 2, 0)], "owner long, item_id long, since long")
+    found = best_matches(queries, items, Ranking(1), excluded)
+    assert tuples(found.select("query_id", "item_id")) == [(0, 4), (1, 3), (2, 2)]
