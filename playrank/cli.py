@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 import playrank.jobs
-from playrank.session import session_builder
+from playrank.session import apply_defaults, session_builder
 from playrank.sources.store import Store
 
 
@@ -53,7 +53,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     job = given["job"]
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("playrank").setLevel(logging.INFO)
-    spark = session_builder(f"playrank {job.__name__}").getOrCreate()
+    spark = apply_defaults(session_builder(f"playrank {job.__name__}").getOrCreate())
     result = job(spark, given["data_dir"], **{option.name: _value(spark, option, given) for option in _options(job)})
     if given["result"]:
         result.write.parquet(given["result"])

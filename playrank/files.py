@@ -52,6 +52,12 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(f"{path} was written by another run")
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run has made."""
+    system, target = _resolve(spark, path)
+    system.delete(target, True)
+
+
 class TemporaryFolder:
     """A newly made folder below `parent`. It is removed on request, or else when the application ends."""
 

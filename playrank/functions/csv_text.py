@@ -15,6 +15,13 @@ def split_record(line: Column) -> Column:
     return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_RECORD), quoted_fields)
 
 
+def lacks_a_field(line: Column, count: int) -> Column:
+    """Whether one of the first `count` fields is plainly missing or empty, even if the quoting breaks further on."""
+    return line.rlike(rf'\A(?:{_FIELD},){{0,{count - 1}}}(?:"")?(?:,|\z)') | (
+        F.regexp_count(line, F.lit(",")) < count - 1
+    )
+
+
 def field_value(fields: Column, index: int) -> Column:
     """One field of `split_record`, unquoted; the empty string if the record has no such field."""
     field = F.coalesce(F.get(fields, index), F.lit(""))

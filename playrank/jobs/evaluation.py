@@ -104,7 +104,12 @@ def evaluate_holdout_lists(
 
 
 def tune_model_settings(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, settings: AlsSettings = AlsSettings()
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    concurrent_fits: int = 2,
+    settings: AlsSettings = AlsSettings(),
 ) -> DataFrame:
     """Compare ranks and regularisation strengths on held-out ratings, and save the best model with its settings.
 
@@ -113,7 +118,7 @@ def tune_model_settings(
     Returns `model_rank, regularisation, n_train, n_test, rmse, best` for each combination.
     """
     training, held_out = split_holdout(usable_ratings(Dataset(spark, data_dir).ratings()))
-    prepared = TrainingSet.of(training, settings.blocks)
+    prepared = TrainingSet.of(training).for_many_fits()
 
     def attempt(rank: int, label: str) -> _Attempt:
         tried = replace(settings, rank=rank, regularisation=TUNING_REGULARISATIONS[label])
@@ -121,9 +126,10 @@ def tune_model_settings(
         n_test, error = model.score(held_out).agg(F.count("*"), rmse(F.col("score") - F.col("rating"))).first()
         return _Attempt(tried, label, model, n_test, error)
 
-    attempts = together(spark, *(partial(attempt, *choice) for choice in product(TUNING_RANKS, TUNING_REGULARISATIONS)))
+    choices = product(TUNING_RANKS, TUNING_REGULARISATIONS)
+    attempts = together(spark, *(partial(attempt, *choice) for choice in choices), at_most=concurrent_fits)
     best = min(attempts, key=lambda a: (a.rmse or 0, a.settings.rank, -a.settings.regularisation))
-    save_model(Store(spark, out_dir), best.model, training, best.settings, rmse=best.rmse)
+    save_model(Store(spark, out_dir), best.model, prepared.artist_stats, best.settings, rmse=best.rmse)
     outcomes = {
         "model_rank": pa.array([a.settings.rank for a in attempts], pa.int32()),
         "regularisation": [a.label for a in attempts],

@@ -17,10 +17,16 @@ from playrank.operators.feedback_logs import (
     valid_lines,
 )
 from playrank.operators.ratings import RATING, stats_after_append, upsert_ratings, usable_ratings
-from playrank.operators.reactions import accepted_reactions, current_feedback, resolve_reactions
+from playrank.operators.reactions import accepted_reactions, current_feedback, recovery_report, resolve_reactions
 from playrank.plans.staging import materialize
 from playrank.sources.dataset import Dataset
-from playrank.sources.feedback_tables import CURRENT_FEEDBACK, FEEDBACK_LOG, log_reactions, store_reactions
+from playrank.sources.feedback_tables import (
+    CURRENT_FEEDBACK,
+    FEEDBACK_LOG,
+    log_reactions,
+    store_reactions,
+    withdraw_rejections,
+)
 from playrank.sources.store import Store
 from playrank.sources.text_files import read_lines
 
@@ -35,20 +41,41 @@ def resolve_reaction_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolve_reactions(data.table("reactions"), data.artists()).select("seq", *RATING, "status").distinct()
 
 
-def save_reactions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def save_reactions(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, loose_names: bool = False
+) -> DataFrame:
     """Store likes and dislikes, keeping each user's current rating of each artist.
 
     Upserts `current_feedback`, appends to `feedback_log` and reports the rest in `rejected_reactions`. The outcome
-    is the same however the reactions are divided among runs, and if a run is repeated.
+    is the same however the reactions are divided among runs, and if a run is repeated. With `loose_names`, a name
+    may differ from the catalog's in case, accents and outer spaces.
 
     Returns `user_id, artist_id, rating, seq`, from each pair's latest reaction.
     """
     data, store = Dataset(spark, data_dir), Store(spark, out_dir)
     with store.commit():
-        store_reactions(store, data.table("reactions"), data.artists())
+        store_reactions(store, data.table("reactions"), data.artists(), loose_names)
     return store.read(CURRENT_FEEDBACK).drop("n_reactions")
 
 
+def recover_respelled_reactions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store reactions, those with a respelled artist name included, and report what recovering those changes.
+
+    A name that the catalog lacks means the lowest id whose name differs only in case, accents or outer spaces. The
+    tables are those of `save_reactions`, so retraining finds the recovered reactions in `feedback_log`, and any that an
+    earlier run rejected leave `rejected_reactions`.
+
+    Returns `user_id, artist_id, rating, seq, n_recovered, action` for each stored pair. The action is 'inserted' if
+    only recovered reactions name the pair, 'updated' if its latest one is recovered, and otherwise 'unchanged'.
+    """
+    data, store = Dataset(spark, data_dir), Store(spark, out_dir)
+    with store.commit():
+        logged = store_reactions(store, data.table("reactions"), data.artists(), loose_names=True)
+        if store.version:
+            withdraw_rejections(store, logged)
+    return recovery_report(store.read(FEEDBACK_LOG))
+
+
 def export_feedback_logs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append new accepted reactions to `feedback_log`, and lay it out as the ordered lines of each user's file.
 
@@ -98,7 +125,7 @@ def read_feedback_files(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     data = Dataset(spark, data_dir)
     if folder := data.find("feedback"):
-        delivered = lines = read_lines(spark, folder).drop("seq")
+        delivered = lines = read_lines(spark, folder, keep_returns=True).drop("seq")
     else:
         delivered = data.table("feedback_posts")
         lines = split_bodies(latest_posts(delivered, "file_name").drop("post_id"))

@@ -15,14 +15,13 @@ from playrank.operators.node_lists import (
     sound_entries,
     unsound_entries,
 )
-from playrank.operators.ratings import RATING, append_ratings, usable_ratings
+from playrank.operators.ratings import RATING, append_ratings, node_ratings, usable_ratings
 from playrank.operators.reactions import accepted_reactions
 from playrank.operators.settings import AlsSettings
-from playrank.operators.training import train_model
 from playrank.plans.ordering import top_per_group
 from playrank.plans.staging import materialize, together
 from playrank.sources.dataset import Dataset
-from playrank.sources.models import save_model
+from playrank.sources.models import train_and_save
 from playrank.sources.store import Store
 
 
@@ -36,7 +35,7 @@ def merge_node_lists(
     Returns `request_id, user_id, rank, artist_name, score, n_ratings, node`, best score first. An artist that
     several nodes offer comes several times.
     """
-    parsed = materialize(parse_replies(Dataset(spark, data_dir).table("node_replies")))
+    parsed = parse_replies(Dataset(spark, data_dir).table("node_replies"))
     Store(spark, out_dir).publish({"quarantine": unsound_entries(parsed)})
     return merge_lists(sound_entries(parsed), length)
 
@@ -82,10 +81,10 @@ def recommend_across_nodes(
     feedback = materialize(accepted_reactions(data.table("reactions"), catalog).select(RATING))
 
     def run_node(node: int) -> DataFrame:
-        rows = append_ratings(ratings.where(F.pmod("user_id", F.lit(nodes)) == node), feedback)
+        rows = append_ratings(node_ratings(ratings, node, nodes), feedback)
         own = store.child(f"node_{node}")
         with own.commit():
-            model = save_model(own, train_model(rows, settings), rows, settings)
+            model = train_and_save(own, rows, settings)
             recommender = Recommender(model, rows, catalog, own.read("artist_stats"), min_ratings)
             own.overwrite("lists", recommender.describe(recommender.top_artists(offers, users=feedback)))
         return own.read("lists").withColumn("node", F.lit(node))

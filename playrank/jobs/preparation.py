@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from playrank.functions.csv_text import format_record
 from playrank.functions.text import hash_email
+from playrank.operators.deliveries import LOADED, REJECTED, account_for_artists, account_for_ratings
 from playrank.operators.genres import PLACEHOLDER_GENRE
 from playrank.operators.ids import build_id_dictionary, encode_ids, next_ids
 from playrank.operators.plays import Dictionaries, has_both_keys, scale_by_run_head
 from playrank.operators.ratings import RATING, unusable_ratings, usable_ratings
-from playrank.plans.staging import together
-from playrank.sources.dataset import Dataset
+from playrank.plans.joins import lookup
+from playrank.plans.staging import materialize, together
+from playrank.sources.dataset import Dataset, FileFormat
 from playrank.sources.records import (
     CLEAN,
     MALFORMED,
@@ -27,23 +29,33 @@ ID_DICTIONARY = GrowingTable("id_dictionary", "side string, source_key string, i
 
 
 def prepare_dataset(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, drop_empty_keys: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    drop_empty_keys: bool = False,
+    multi_line: bool = False,
+    strict: bool = False,
 ) -> DataFrame:
     """Turn the raw play log into the ratings file and the artist catalog that the recommender loads.
 
     Users and artists are numbered as they first appear, and a user's highest play count becomes their 10. All rows
     without a user key, or an artist key, share one id unless `drop_empty_keys` leaves them out. Writes
-    `ratings.csv` and `artists.csv`, so `out_dir` can be the `data_dir` of the training jobs.
+    `ratings.csv` and `artists.csv`, so `out_dir` can be the `data_dir` of the training jobs. Malformed lines of a
+    delivered log go to `rejected_lines`; with `strict` they fail the job instead. With `multi_line`, quoted fields of
+    a `plays.csv` may hold line breaks.
 
     Returns `seq, user_id, artist_id, artist_name, rating` for each log row that can be rated, with the last name
     that the log gives its artist.
     """
-    log = Dataset(spark, data_dir).play_log()
+    data = Dataset(spark, data_dir, FileFormat(multi_line=multi_line), strict)
+    log = data.play_log()
     if drop_empty_keys:
         log = log.where(has_both_keys())
     dictionaries = Dictionaries.of(log)
-    rated = dictionaries.rate(log)
-    Store(spark, out_dir).publish({"ratings.csv": rated.select(RATING), "artists.csv": dictionaries.catalog()})
+    rated = materialize(dictionaries.rate(log))
+    tables = {"ratings.csv": rated.select(RATING), "artists.csv": dictionaries.catalog()}
+    Store(spark, out_dir).publish(tables | data.rejections())
     return rated
 
 
@@ -56,7 +68,7 @@ def convert_play_log(spark: SparkSession, data_dir: str, out_dir: str | None = N
     Returns `seq, ok, user_key, artist_key, artist_name, plays, csv_line` for every line. A line is ok if it has
     four fields and its play count is a whole number or empty.
     """
-    parsed = parse_play_lines(Dataset(spark, data_dir).lines("plays.tsv"))
+    parsed = materialize(parse_play_lines(Dataset(spark, data_dir).lines("plays.tsv")))
     Store(spark, out_dir).publish(
         {
             "plays.csv": parsed.where("ok").select(*PLAY_FIELDS, "seq"),
@@ -67,34 +79,41 @@ def convert_play_log(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return parsed.select("seq", "ok", *PLAY_FIELDS, csv_line.alias("csv_line"))
 
 
-def encode_play_ids(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def encode_play_ids(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, multi_line: bool = False, strict: bool = False
+) -> DataFrame:
     """Replace the play log's user and artist keys by dense integer ids in first-seen order.
 
-    Writes `encoded_plays.csv`, each record ending in its `seq`.
+    Writes `encoded_plays.csv`, each record ending in its `seq`. A delivered log is read as by `prepare_dataset`.
 
     Returns `seq, user_id, artist_id, artist_name, plays` for every log row.
     """
-    log = Dataset(spark, data_dir).play_log()
+    data = Dataset(spark, data_dir, FileFormat(multi_line=multi_line), strict)
+    log = data.play_log()
     dictionaries = together(spark, lambda: build_id_dictionary(log, "user"), lambda: build_id_dictionary(log, "artist"))
-    encoded = encode_ids(log, *dictionaries)
     fields = ["user_id", "artist_id", "artist_name", "plays"]
-    Store(spark, out_dir).publish({"encoded_plays.csv": encoded.select(*fields, "seq")})
-    return encoded.select("seq", *fields)
+    encoded = materialize(encode_ids(log, *dictionaries).select("seq", *fields))
+    Store(spark, out_dir).publish({"encoded_plays.csv": encoded.select(*fields, "seq"), **data.rejections()})
+    return encoded
 
 
-def scale_plays_by_run_head(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def scale_plays_by_run_head(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, multi_line: bool = False, strict: bool = False
+) -> DataFrame:
     """Scale play counts to ratings against the first line of each user's last run in the log.
 
     That line holds the user's highest count only if the log is grouped and sorted; otherwise ratings may pass 10.
-    Writes `rated_plays.csv`, with ratings to two decimals and each record ending in its `seq`.
+    Writes `rated_plays.csv`, with ratings to two decimals and each record ending in its `seq`. A delivered log is read
+    as by `prepare_dataset`.
 
     Returns `seq, user_key, artist_key, artist_name, baseline, rating` for every log row; the rating is null where
     it cannot be computed.
     """
-    rated = scale_by_run_head(Dataset(spark, data_dir).play_log())
+    data = Dataset(spark, data_dir, FileFormat(multi_line=multi_line), strict)
+    rated = materialize(scale_by_run_head(data.play_log()))
     keys = ["user_key", "artist_key", "artist_name"]
     records = rated.select(*keys, F.col("rating").cast("decimal(38,2)"), "seq")
-    Store(spark, out_dir).publish({"rated_plays.csv": records})
+    Store(spark, out_dir).publish({"rated_plays.csv": records, **data.rejections()})
     return rated.select("seq", *keys, "baseline", "rating")
 
 
@@ -120,15 +139,17 @@ def extend_id_dictionaries(spark: SparkSession, data_dir: str, out_dir: str | No
 
 
 def clean_ratings_file(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, strict: bool = False
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, header: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Parse the raw `ratings.csv` into typed rows, dropping incomplete lines and setting malformed ones aside.
 
-    Writes a clean `ratings.csv` and `quarantine`. With `strict`, a malformed line fails the job instead.
+    Writes a clean `ratings.csv` and `quarantine`. With `strict`, a malformed line fails the job instead. A line that
+    equals `header` is skipped.
 
     Returns `seq, user_id, artist_id, rating` for each clean line, repeats included.
     """
-    parsed = parse_rating_lines(Dataset(spark, data_dir).lines("ratings.csv"))
+    parsed = parse_rating_lines(Dataset(spark, data_dir).lines("ratings.csv", header))
+    parsed = materialize(parsed.withColumn("line", F.when(has_status(MALFORMED), F.col("line"))))
     clean, malformed = parsed.where(has_status(CLEAN)), parsed.where(has_status(MALFORMED)).select("seq", "line")
     if strict:
         fail_on_any(malformed, "ratings.csv has malformed lines")
@@ -136,6 +157,48 @@ def clean_ratings_file(
     return clean.select("seq", *RATING)
 
 
+def load_delivered_dataset(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    ratings_header: str | None = "user,artist,rating",
+    artists_header: str | None = "artist,name",
+    strict: bool = False,
+) -> DataFrame:
+    """Load the delivered `ratings.csv` and `artists.csv` as one dataset for the recommender, accounting for every line.
+
+    Publishes the tables `ratings` and `artists` together, the rejected lines unchanged in `quarantine`, and the number
+    of lines per file and status in `line_counts`. With `strict`, a rejected line fails the job; a header never does.
+
+    Returns `seq, file_name, status, user_id, artist_id, artist_name, rating` for every line. The status is 'header',
+    'rejected', 'superseded' by a later line with the same artist id, or 'loaded'. Only loaded lines have values.
+    """
+    data = Dataset(spark, data_dir)
+    ratings, artists = together(
+        spark,
+        lambda: materialize(account_for_ratings(data.lines("ratings.csv"), ratings_header)),
+        lambda: materialize(account_for_artists(data.lines("artists.csv"), artists_header)),
+    )
+    loaded = ratings.where(has_status(LOADED))
+    catalog = artists.where(has_status(LOADED)).select("artist_id", "artist_name")
+
+    def both_files(of_ratings: DataFrame) -> DataFrame:
+        of_artists = artists.withColumn("file_name", F.lit("artists.csv"))
+        return of_artists.unionByName(of_ratings.withColumn("file_name", F.lit("ratings.csv")), True)
+
+    rejected = both_files(ratings).where(has_status(REJECTED)).select("file_name", "seq", "line")
+    if strict:
+        fail_on_any(rejected, "the delivery has lines that cannot be loaded")
+    counts = both_files(ratings).groupBy("file_name", "status").agg(F.count("*").alias("n_lines"))
+    tables = {"ratings": loaded.select(RATING), "artists": catalog, "quarantine": rejected, "line_counts": counts}
+    Store(spark, out_dir).publish(tables)
+
+    named = lookup(loaded, catalog, "artist_id", "left")
+    lines = both_files(named.unionByName(ratings.where(~has_status(LOADED)), allowMissingColumns=True))
+    return lines.select("seq", "file_name", "status", "user_id", "artist_id", "artist_name", "rating")
+
+
 def tag_ratings_genre(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the ratings with the placeholder genre appended.
 

@@ -67,6 +67,29 @@ SELECT * FROM (
 ) WHERE user_id IS NOT NULL AND artist_id IS NOT NULL AND rating IS NOT NULL
 """
 
+DELIVERED_LINES = f"""
+WITH {CSV_RECORDS}, typed AS (
+    SELECT seq, file_name, line, file_name = 'ratings.csv' AS is_rating, {integer("fields[1]")} AS first_id,
+        {integer("fields[2]")} AS second_id, nullif(fields[2], '') AS name, {decimal("fields[3]")} AS grade
+    FROM file_lines LEFT JOIN records USING (seq, file_name) WHERE file_name IN ('ratings.csv', 'artists.csv')
+), judged AS (
+    SELECT *, CASE
+        WHEN line = if(is_rating, 'user,artist,rating', 'artist,name') THEN 'header'
+        WHEN first_id IS NULL OR if(is_rating, second_id IS NULL OR grade IS NULL, name IS NULL) THEN 'rejected'
+        WHEN NOT is_rating AND seq < max(seq) OVER (PARTITION BY file_name, first_id, name IS NULL) THEN 'superseded'
+        ELSE 'loaded'
+    END AS status FROM typed
+), loaded AS (
+    SELECT seq, if(is_rating, first_id, NULL) AS user_id, if(is_rating, second_id, first_id) AS artist_id,
+        if(is_rating, grade, NULL) AS rating
+    FROM judged WHERE status = 'loaded'
+), names AS (
+    SELECT first_id AS artist_id, name AS artist_name FROM judged WHERE status = 'loaded' AND NOT is_rating
+)
+SELECT seq, file_name, status, user_id, artist_id, artist_name, rating
+FROM judged LEFT JOIN loaded USING (seq) LEFT JOIN names USING (artist_id)
+"""
+
 TAGGED_RATINGS = f"WITH {USED_RATINGS} SELECT *, 1 AS genre FROM used"
 
 HASHED_EMAILS = "SELECT seq, sha1(line) AS user_key FROM file_lines WHERE file_name = 'emails.txt'"

@@ -17,8 +17,7 @@ from playrank.operators.plays import Dictionaries, play_confidences
 from playrank.operators.ratings import (
     PAIR,
     RATING,
-    append_ratings,
-    by_side,
+    artist_stats,
     sole_raters,
     unusable_ratings,
     upsert_ratings,
@@ -26,11 +25,11 @@ from playrank.operators.ratings import (
 )
 from playrank.operators.reactions import accepted_reactions
 from playrank.operators.settings import AlsSettings
-from playrank.operators.training import fold_in_users, refit_model, train_model
+from playrank.operators.training import TrainingSet, fold_in_users, refit_model, train_model
 from playrank.plans.joins import lookup
 from playrank.plans.staging import materialize
-from playrank.sources.dataset import Dataset
-from playrank.sources.models import SavedModel, save_model, stored_model
+from playrank.sources.dataset import Dataset, FileFormat
+from playrank.sources.models import SavedModel, save_model, stored_model, train_and_save
 from playrank.sources.records import fail_on_any
 from playrank.sources.store import Store
 
@@ -41,24 +40,27 @@ def build_recommender(
     out_dir: str | None = None,
     *,
     settings: AlsSettings = AlsSettings(),
+    file_format: FileFormat = FileFormat(),
     strict: bool = False,
 ) -> DataFrame:
     """Train the model on the ratings and save it with the artists' counts.
 
-    Unusable ratings go to `quarantine`; with `strict` they fail the job instead.
+    Unusable ratings go to `quarantine`, and unusable lines of a catalog file to `rejected_lines`. With `strict` they
+    fail the job instead.
 
     Returns `side, id, artist_name, n_ratings, features` for every user and artist that has ratings.
     """
-    data, store = Dataset(spark, data_dir), Store(spark, out_dir)
+    data, store = Dataset(spark, data_dir, file_format, strict), Store(spark, out_dir)
     loaded = data.ratings()
-    ratings, unusable = usable_ratings(loaded), unusable_ratings(loaded)
-    if strict:
-        fail_on_any(unusable, "some ratings lack an id or a finite value")
-    model = save_model(store, train_model(ratings, settings), ratings, settings, {"quarantine": unusable})
     names = data.artists().select(F.lit("artist").alias("side"), F.col("artist_id").alias("id"), "artist_name")
+    set_aside = {"quarantine": unusable_ratings(loaded), **data.rejections()}
+    if strict:
+        fail_on_any(set_aside["quarantine"], "some ratings lack an id or a finite value")
+    prepared = TrainingSet.of(usable_ratings(loaded))
     return (
-        model.both_sides()
-        .join(by_side(ratings).agg(F.count("*").alias("n_ratings")), ["side", "id"])
+        save_model(store, prepared.fit(settings), prepared.artist_stats, settings, set_aside)
+        .both_sides()
+        .join(prepared.counts.rows, ["side", "id"])
         .join(names, ["side", "id"], "left")
         .select("side", "id", "artist_name", "n_ratings", "features")
     )
@@ -86,7 +88,7 @@ def recommend_top_artists(
     data, store = Dataset(spark, data_dir), Store(spark, out_dir)
     ratings = usable_ratings(data.ratings())
     with store.commit():
-        model = save_model(store, train_model(ratings, settings), ratings, settings)
+        model = train_and_save(store, ratings, settings)
         recommender = Recommender(model, ratings, data.artists(), store.read("artist_stats"), min_ratings)
         lists = recommender.top_artists(length, users, sole_raters(ratings) if include_rated else None)
         store.overwrite("lists", recommender.describe(lists).select("user_id", "rank", *PREDICTION))
@@ -126,21 +128,26 @@ def add_ratings_and_retrain(
 
     Only a user's latest post counts, and it is added to the ratings as loaded, so no run adds anything twice. With
     `upsert`, a pair's last line replaces its other rows. The model is published together with `enlarged_ratings`
-    and with the invalid lines in `quarantine`.
+    and with the invalid lines in `quarantine`. The added rows are a part of their own, so a later run on the same
+    ratings writes only those.
 
     Returns `user_id, artist_id, n_added, mean_added, n_ratings, score` for each posted pair.
     """
     data, store = Dataset(spark, data_dir), Store(spark, out_dir)
     ratings, lines = usable_ratings(data.ratings()), materialize(posted_lines(data.table("feedback_posts")))
     added = valid_lines(lines)
-    if upsert:
-        enlarged = upsert_ratings(ratings, added.groupBy(PAIR).agg(F.max_by("rating", "line_no").alias("rating")))
-    else:
-        enlarged = append_ratings(ratings, added)
     with store.commit():
-        store.publish({"enlarged_ratings": enlarged.select(RATING), "quarantine": invalid_lines(lines)})
-        enlarged = store.read("enlarged_ratings")
-        model = save_model(store, train_model(enlarged, settings), enlarged, settings)
+        tables = {"quarantine": invalid_lines(lines), "added_ratings": added.select(RATING)}
+        if upsert:
+            current = added.groupBy(PAIR).agg(F.max_by("rating", "line_no").alias("rating"))
+            store.publish(tables | {"enlarged_ratings": upsert_ratings(ratings, current).select(RATING)})
+        else:
+            source = data.fingerprint("ratings", "ratings.parquet", "ratings.csv")
+            store.publish(
+                tables | ({} if store.notes.get("base") == source else {"base_ratings": ratings}), base=source
+            )
+            store.unite("enlarged_ratings", "base_ratings", "added_ratings")
+        model = train_and_save(store, store.read("enlarged_ratings"), settings)
 
     pairs = added.groupBy(PAIR).agg(F.count("*").alias("n_added"), F.avg("rating").alias("mean_added"))
     scored = lookup(model.score(pairs), store.read("artist_stats"), "artist_id")
@@ -155,26 +162,30 @@ def play_log_to_recommendations(
     length: int = LIST_LENGTH,
     min_ratings: int = MIN_RATINGS,
     settings: AlsSettings = AlsSettings(),
+    file_format: FileFormat = FileFormat(),
+    strict: bool = False,
 ) -> DataFrame:
     """Go from the raw play log to each listener's best artists, in steps that a restart does not repeat.
 
     The steps publish the id dictionaries, then `ratings` and `artists`, then the model, then `lists`. Each is one
     commit, noted with what it was made from, and is done again only when the log or its settings change.
+    Malformed lines of a delivered log go to `rejected_lines`; with `strict` they fail the job instead.
 
     Returns `user_key, rank, artist_key, artist_name, score, n_ratings`.
     """
-    data, store = Dataset(spark, data_dir), Store(spark, out_dir)
+    data, store = Dataset(spark, data_dir, file_format, strict), Store(spark, out_dir)
 
     def number_keys() -> None:
         dictionaries = Dictionaries.of(data.play_log())
-        store.publish({"user_dictionary": dictionaries.users, "artist_dictionary": dictionaries.artists})
+        tables = {"user_dictionary": dictionaries.users, "artist_dictionary": dictionaries.artists}
+        store.publish(tables | data.rejections())
 
     def rate_plays() -> None:
         dictionaries = Dictionaries(store.read("user_dictionary"), store.read("artist_dictionary"))
         store.publish({"ratings": dictionaries.rate(data.play_log()).select(RATING), "artists": dictionaries.catalog()})
 
     def train() -> None:
-        save_model(store, train_model(store.read("ratings"), settings), store.read("ratings"), settings)
+        train_and_save(store, store.read("ratings"), settings)
 
     def rank() -> None:
         named = store.read("artist_dictionary").dropna()
@@ -184,7 +195,7 @@ def play_log_to_recommendations(
         lists = recommender.describe(recommender.top_artists(length)).join(store.read("user_dictionary"), "user_id")
         store.overwrite("lists", lists.select("user_key", "rank", "artist_key", "artist_name", "score", "n_ratings"))
 
-    source = {"log": data.fingerprint("play_log.parquet", "plays.tsv", "plays.csv")}
+    source = {"log": data.fingerprint("play_log.parquet", "plays.tsv", "plays.csv"), **asdict(file_format)}
     trained = source | asdict(settings)
     ranked = trained | {"length": length, "min_ratings": min_ratings}
     for step, made_from in ((number_keys, source), (rate_plays, source), (train, trained), (rank, ranked)):
@@ -234,7 +245,7 @@ def refit_from_saved_model(
     ratings, saved = usable_ratings(data.ratings()), SavedModel(data, model_dir)
     settings = AlsSettings(rank=saved.rank, iterations=passes, regularisation=regularisation)
     model = refit_model(ratings, saved.vectors("artist"), settings)
-    save_model(Store(spark, out_dir), model, ratings, settings)
+    save_model(Store(spark, out_dir), model, artist_stats(ratings), settings)
     return model.both_sides().select("side", "id", F.posexplode("features").alias("factor", "weight"))
 
 
@@ -258,7 +269,7 @@ def fold_in_new_users(
     settings = AlsSettings(rank=saved.rank, regularisation=regularisation)
     newcomers = materialize(fold_in_users(_feedback_of_newcomers(data, saved), saved.vectors("artist"), settings))
 
-    everyone = saved.rows("user").unionByName(single_precision(newcomers).drop("n_used"))
+    everyone = saved.rows("user").unionByName(single_precision(newcomers, saved.rank).drop("n_used"))
     tables = {"user_factors": everyone, "artist_factors": saved.rows("artist")}
     Store(spark, out_dir).publish(tables, settings=asdict(settings))
     return newcomers.select("user_id", F.posexplode("features").alias("factor", "weight"), "n_used")

@@ -34,6 +34,14 @@ def ids_by_name(catalog: DataFrame) -> DataFrame:
     return named.groupBy("artist_name").agg(F.min("artist_id").alias("artist_id"))
 
 
+def ids_by_loose_name(names: DataFrame, catalog: DataFrame) -> DataFrame:
+    """`ids_by_name`, plus those of `names` that only `match_loosely` finds, which are marked `recovered`."""
+    exact = ids_by_name(catalog)
+    unknown = names.select("artist_name").dropna().distinct().join(exact, "artist_name", "left_anti")
+    found = match_loosely(unknown, catalog).where(F.col("n_matches") > 0).select(exact.columns)
+    return exact.withColumn("recovered", F.lit(False)).unionByName(found.withColumn("recovered", F.lit(True)))
+
+
 def match_loosely(names: DataFrame, catalog: DataFrame) -> DataFrame:
     """Add `n_matches` and the lowest `artist_id` among artists whose name differs in case, accents or spaces."""
     loose = non_empty(loose_name(F.col("artist_name"))).alias("loose")

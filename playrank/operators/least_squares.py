@@ -25,16 +25,39 @@ BROADCAST_NUMBERS = 10_000_000
 Terms = Iterator[tuple[np.ndarray, np.ndarray]]
 
 
-def observations(ratings: DataFrame, settings: AlsSettings) -> DataFrame:
+def observations(ratings: DataFrame, settings: AlsSettings, *also_by: str) -> DataFrame:
     """One row per pair with its part in the normal equations: row count `n`, `weight` and `target`."""
     rating = F.col("rating")
     # With implicit feedback a rating is the confidence beyond the 1 that every pair has (Hu et al., 2008).
     weight, target = (rating, rating + 1) if settings.implicit else (F.lit(1.0), rating)
-    return ratings.groupBy(PAIR).agg(
+    return ratings.groupBy(*PAIR, *also_by).agg(
         F.count("*").alias("n"), F.sum(weight).alias("weight"), F.sum(target).alias("target")
     )
 
 
+def equation_terms(observed: pa.RecordBatch) -> np.ndarray:
+    """One column per observation with its fixed `features`: the upper triangle of its products, its moments and `n`."""
+    x = np.ascontiguousarray(to_matrix(observed["features"]).T)
+    weighted = x * observed["weight"].to_numpy()
+    products = (weighted[i] * x[i:] for i in range(len(x)))
+    return np.vstack([*products, x * observed["target"].to_numpy(), observed["n"].to_numpy()])
+
+
+def unobserved_terms(fixed: DataFrame, settings: AlsSettings) -> np.ndarray | float:
+    """What the pairs without a rating add to every system."""
+    return _gram_matrix(fixed, settings.rank) if settings.implicit else 0.0
+
+
+def solve_equations(sums: np.ndarray, unobserved: np.ndarray | float, settings: AlsSettings) -> np.ndarray:
+    """A vector for each row of summed `equation_terms`."""
+    upper_rows, upper_columns = np.triu_indices(settings.rank)
+    products, moments, n = np.split(sums, [len(upper_rows), -1], axis=1)
+    system = np.empty((len(sums), settings.rank, settings.rank))
+    system[:, upper_rows, upper_columns] = system[:, upper_columns, upper_rows] = products
+    system += unobserved + settings.regularisation * n[:, :, None] * np.eye(settings.rank)
+    return _solve_each(system, moments, settings.regularisation * n[:, 0])
+
+
 def solve_side(observed: DataFrame, fixed: Staged, settings: AlsSettings) -> DataFrame:
     """The best `features` of one side given the other side's in `fixed`, and the number of rows used, `n_used`.
 
@@ -42,15 +65,11 @@ def solve_side(observed: DataFrame, fixed: Staged, settings: AlsSettings) -> Dat
     length (Zhou et al., 2008). Pairs without a fixed vector are ignored.
     """
     other, owner = PAIR if "user_id" in fixed.rows.columns else reversed(PAIR)
-    rank, regularisation = settings.rank, settings.regularisation
-    upper_rows, upper_columns = np.triu_indices(rank)
-    unobserved = _gram_matrix(fixed.rows, rank) if settings.implicit else 0.0
+    rank = settings.rank
+    unobserved = unobserved_terms(fixed.rows, settings)
 
     def row_terms(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        x = np.ascontiguousarray(to_matrix(batch["features"]).T)
-        weighted = x * batch["weight"].to_numpy()
-        products = (weighted[i] * x[i:] for i in range(rank))
-        return batch[owner].to_numpy(), np.vstack([*products, x * batch["target"].to_numpy(), batch["n"].to_numpy()])
+        return batch[owner].to_numpy(), equation_terms(batch)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for owners, sums in _sum_per_owner(map(row_terms, batches)):
@@ -58,12 +77,8 @@ def solve_side(observed: DataFrame, fixed: Staged, settings: AlsSettings) -> Dat
 
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for owners, sums in _sum_per_owner((batch[owner].to_numpy(), to_matrix(batch["sums"]).T) for batch in batches):
-            products, moments, n = np.split(sums.T, [len(upper_rows), -1], axis=1)
-            system = np.empty((len(owners), rank, rank))
-            system[:, upper_rows, upper_columns] = system[:, upper_columns, upper_rows] = products
-            system += unobserved + regularisation * n[:, :, None] * np.eye(rank)
-            vectors = _solve_each(system, moments, regularisation * n[:, 0])
-            yield pa.record_batch({owner: owners, "features": from_matrix(vectors), "n_used": n[:, 0].astype(np.int64)})
+            vectors, n_used = solve_equations(sums.T, unobserved, settings), sums[-1].astype(np.int64)
+            yield pa.record_batch({owner: owners, "features": from_matrix(vectors), "n_used": n_used})
 
     vectors = fixed.rows.select(other, "features")
     rows = observed.join(F.broadcast(vectors) if fixed.count * rank <= BROADCAST_NUMBERS else vectors, other)
@@ -108,10 +123,14 @@ def _sum_per_owner(chunks: Terms) -> Terms:
 
 
 def _solve_each(systems: np.ndarray, moments: np.ndarray, penalties: np.ndarray) -> np.ndarray:
-    """Solve a stack of systems. One whose penalty is lost beside huge sums is singular, and gets a pseudo-inverse."""
-    singular = penalties <= 1e-13 * np.trace(systems, axis1=1, axis2=2)
-    solutions = np.empty((*moments.shape, 1))
-    solutions[~singular] = np.linalg.solve(systems[~singular], moments[~singular, :, None])
+    """Solve a stack of systems.
+
+    One whose penalty is lost beside huge sums is singular, and gets a pseudo-inverse. One that overflows gets NaN.
+    """
+    finite = np.isfinite(systems).all(axis=(1, 2))
+    regular = finite & (penalties > 1e-13 * np.trace(systems, axis1=1, axis2=2))
+    singular, solutions = finite & ~regular, np.full((*moments.shape, 1), np.nan)
+    solutions[regular] = np.linalg.solve(systems[regular], moments[regular, :, None])
     solutions[singular] = np.linalg.pinv(systems[singular], rtol=1e-13) @ moments[singular, :, None]
     return solutions[:, :, 0]
 

@@ -8,13 +8,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playrank.defaults import LIST_LENGTH, MIN_RATINGS, RANK
-from playrank.functions.vectors import dot
+from playrank.functions.vectors import dot, is_vector
 from playrank.operators.ratings import PAIR, artist_stats, is_supported, sole_raters
 from playrank.operators.search import Ranking, best_matches
 from playrank.plans.joins import lookup, salted_lookup
 from playrank.plans.staging import materialize, together
+from playrank.session import shuffle_partitions
 
 PREDICTION = ["artist_id", "artist_name", "score", "n_ratings"]
+DIVERGED = "training gives no finite model; look for ratings of an extreme magnitude"
+
+# About the most rows of answers that one task makes for equal requests.
+ANSWER_ROWS = 500_000
 
 
 @dataclass(frozen=True)
@@ -111,10 +116,19 @@ class Recommender:
         return self._search(tastes, length, excluded).drop("k")
 
     def top_peer_artists(self, requests: DataFrame) -> DataFrame:
-        """Give each request its user's `top_n` artists among all that anyone else rated, own ratings or not."""
-        wishes = requests.where(F.col("top_n") > 0).select("user_id", "top_n").distinct()
-        lists = self._search(lookup(wishes, self.model.users, "user_id"), F.col("top_n"), sole_raters(self.ratings))
-        return requests.join(lists.withColumnRenamed("k", "top_n").hint("merge"), ["user_id", "top_n"])
+        """Give each request its user's `top_n` artists among all that anyone else rated, own ratings or not.
+
+        Equal requests share one search. If their answers add up to many rows, they are dealt out to several tasks.
+        """
+        wish = ["user_id", "top_n"]
+        pieces = F.ceil(F.count("*") * F.least("top_n", F.lit(max(self.eligible.count(), 1))) / ANSWER_ROWS)
+        wishes = materialize(requests.where(F.col("top_n") > 0).groupBy(wish).agg(pieces.alias("_pieces")))
+        tastes = lookup(wishes.select(wish), self.model.users, "user_id")
+        lists = self._search(tastes, F.col("top_n"), sole_raters(self.ratings)).withColumnRenamed("k", "top_n")
+        dealt = lookup(requests, wishes, wish).withColumn("_piece", F.pmod(F.xxhash64(*requests.columns), "_pieces"))
+        copies = lookup(lists, wishes, wish).withColumn("_piece", F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1)))
+        keys, tasks = [*wish, "_piece"], shuffle_partitions(requests.sparkSession)
+        return dealt.repartition(tasks, *keys).join(copies.hint("merge"), keys).drop("_piece", "_pieces")
 
     def describe(self, lists: DataFrame) -> DataFrame:
         """Add the catalog's columns and `n_ratings` to rows that name eligible artists."""
@@ -130,9 +144,10 @@ class Recommender:
         return matches.withColumnsRenamed({"query_id": "user_id", "item_id": "artist_id"})
 
 
-def single_precision(factors: DataFrame) -> DataFrame:
-    """Factors in the form in which they are saved and served."""
-    return factors.withColumn("features", F.col("features").cast("array<float>"))
+def single_precision(factors: DataFrame, rank: int) -> DataFrame:
+    """Factors in the form in which they are saved and served. A vector that is not finite fails whatever reads it."""
+    finite = F.when(is_vector("features", rank), F.col("features")).otherwise(F.raise_error(DIVERGED))
+    return factors.withColumn("features", F.col("features").cast("array<float>")).withColumn("features", finite)
 
 
 def _ids(users: DataFrame) -> DataFrame:

@@ -24,6 +24,11 @@ def unusable_ratings(ratings: DataFrame) -> DataFrame:
     return ratings.where(~_is_usable())
 
 
+def node_ratings(ratings: DataFrame, node: int, nodes: int) -> DataFrame:
+    """The ratings that one of several model nodes holds: the users are divided among them by id."""
+    return ratings.where(F.pmod("user_id", F.lit(nodes)) == node)
+
+
 def artist_stats(ratings: DataFrame) -> DataFrame:
     """`artist_id, n_ratings, avg_rating`. The count is of rows, not of distinct users."""
     return ratings.groupBy("artist_id").agg(F.count("*").alias("n_ratings"), F.avg("rating").alias("avg_rating"))

@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playrank.defaults import DISLIKE_RATING, LIKE_RATING
-from playrank.operators.catalog import ids_by_name
+from playrank.operators.catalog import ids_by_loose_name, ids_by_name
 from playrank.operators.ratings import PAIR
 from playrank.plans.joins import salted_lookup
+from playrank.plans.staging import materialize
 
 ACCEPTED = "accepted"
 
@@ -26,15 +27,23 @@ def reaction_to_rating(liked: Column) -> Column:
     return F.when(liked, LIKE_RATING).when(~liked, DISLIKE_RATING)
 
 
-def resolve_reactions(reactions: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Add `artist_id`, `rating` and `status` to each verdict. Copies of a request stay."""
+def resolve_reactions(reactions: DataFrame, catalog: DataFrame, loose_names: bool = False) -> DataFrame:
+    """Add `artist_id`, `recovered`, `rating` and `status` to each verdict. Copies of a request stay.
+
+    With `loose_names`, an unknown name is `recovered` if it differs only in case, accents or outer spaces.
+    """
     status = (
         F.when(F.col("user_id").isNull(), "no_user")
         .when(F.col("artist_id").isNull(), "unknown_artist")
         .when(F.col("liked").isNull(), "no_verdict")
         .otherwise(ACCEPTED)
     )
-    named = salted_lookup(reactions.where(is_react()), ids_by_name(catalog), "artist_name", "left")
+    verdicts = reactions.where(is_react())
+    if loose_names:
+        ids = materialize(ids_by_loose_name(verdicts, catalog))
+    else:
+        ids = ids_by_name(catalog).withColumn("recovered", F.lit(False))
+    named = salted_lookup(verdicts, ids, "artist_name", "left")
     return named.withColumns({"rating": reaction_to_rating(F.col("liked")), "status": status})
 
 
@@ -61,6 +70,18 @@ def current_feedback(feedback: DataFrame) -> DataFrame:
     )
 
 
+def recovery_report(feedback: DataFrame) -> DataFrame:
+    """Per user and artist, the latest `rating` and `seq`, `n_recovered`, and the `action` that recovery took."""
+    n_recovered = F.count_if("recovered")
+    action = F.when(n_recovered == F.count("*"), "inserted").when(F.max_by("recovered", "seq"), "updated")
+    return feedback.groupBy(PAIR).agg(
+        F.max_by("rating", "seq").alias("rating"),
+        F.max("seq").alias("seq"),
+        n_recovered.alias("n_recovered"),
+        action.otherwise("unchanged").alias("action"),
+    )
+
+
 def verdict_counts() -> list[Column]:
     """Aggregates: `n_likes` and `n_dislikes`."""
     return [F.count_if(F.col("liked")).alias("n_likes"), F.count_if(~F.col("liked")).alias("n_dislikes")]

@@ -9,8 +9,12 @@ from playrank.defaults import RANK
 class AlsSettings:
     """Alternating least squares without bias terms. With `implicit`, a rating is a confidence, not a grade.
 
-    The random start depends on the number of `blocks` as well as on the seed. By default that number suits the
-    data and the cluster; fix it to get the same model on clusters of different sizes.
+    The same ratings and settings give the same model, whatever their order and size and whatever the cluster.
+
+    The `solver` "blocks" is Spark ML's. It cuts users and artists into `blocks`, and its random start depends on their
+    number as well as on the seed. One task holds a block's ratings, so allow a block for every ten million. All ratings
+    of one user or artist are in one block. If a key is too large for that, choose "sums", which is several times
+    slower but adds a key's rows up wherever they lie, and needs no blocks.
     """
 
     rank: int = RANK
@@ -18,4 +22,9 @@ class AlsSettings:
     regularisation: float = 0.2
     seed: int = 5
     implicit: bool = False
-    blocks: int | None = None
+    blocks: int = 8
+    solver: str = "blocks"
+
+    def __post_init__(self):
+        if self.solver not in ("blocks", "sums"):
+            raise ValueError(f"the solver is 'blocks' or 'sums', not {self.solver!r}")

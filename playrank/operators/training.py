@@ -1,127 +1,109 @@
-"""Training a factor model with Spark ML's ALS, made fit for 64-bit ids, hot keys and any number of ratings."""
+"""Training a factor model by alternating least squares, for 64-bit ids and by one method at every size."""
 
-import math
-from dataclasses import dataclass
+import logging
+from dataclasses import dataclass, replace
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playrank.operators.ids import SIDES
 from playrank.operators.least_squares import alternate, observations, solve_side
-from playrank.operators.model import FactorModel, single_precision
+from playrank.operators.model import DIVERGED, FactorModel, single_precision
 from playrank.operators.ratings import by_side
 from playrank.operators.settings import AlsSettings
 from playrank.plans.joins import salted_lookup
 from playrank.plans.ordering import number_rows
-from playrank.plans.staging import materialize, no_rows, stage
-from playrank.session import task_slots
+from playrank.plans.staging import Staged, materialize, no_rows, stage
 
-# ALS keeps a block's ratings in one task's memory, and each input task keeps a buffer for every two blocks.
-_MIN_BLOCK_ROWS, _MAX_BLOCK_ROWS = 15_000, 10_000_000
-MAX_BLOCKS = 2000
+logger = logging.getLogger(__name__)
 
-# ALS has 32-bit ids and single-precision vectors, and its solver gives up on ratings of a wild magnitude.
-_MAX_KEYS = 2**30
-_MAX_RATING = 1e6
-
-# A key is only split when it has at least this many rows, so that each piece still pins down its vector.
-MIN_HOT_ROWS = 100_000
-_PIECES_PER_BLOCK = 4
+# A block with more ratings than this is likely to strain a task's memory, and is warned of.
+_ADVISED_BLOCK_ROWS = 20_000_000
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Ratings made ready for ALS once, to be fitted with any settings.
-
-    ALS wants 32-bit ids and puts a key in block `id % blocks`, so users and artists get a dense `index`. A key
-    with more rows than a whole block gets several consecutive ones, and its rows are dealt out among them.
-    Ratings beyond the limits of ALS are not `indexed`, and are fitted by joins and partial sums alone.
-    """
+    """Ratings with each user's and artist's `n_ratings` and `avg_rating`, counted once for any number of fits."""
 
     ratings: DataFrame
-    n_rows: int
-    blocks: int
-    keys: DataFrame
-    indexed: DataFrame | None = None
-    has_split_keys: bool = False
+    counts: Staged
+    encoded: tuple[DataFrame, DataFrame] | None = None
 
     @classmethod
-    def of(cls, ratings: DataFrame, blocks: int | None = None) -> "TrainingSet":
-        counts = stage(
-            by_side(ratings).agg(F.count("*").alias("n_ratings"), F.max(F.abs("rating")).alias("largest")),
-            both_sides=F.sum("n_ratings"),
-            hottest=F.max("n_ratings"),
-            largest=F.max("largest"),
-        )
-        n_rows = (counts.measures["both_sides"] or 0) // 2
-        busy_slots = min(task_slots(ratings.sparkSession), n_rows // _MIN_BLOCK_ROWS + 1)
-        blocks = blocks or max(busy_slots, math.ceil(n_rows / _MAX_BLOCK_ROWS))
-        if not n_rows or blocks > MAX_BLOCKS or counts.count > _MAX_KEYS or counts.measures["largest"] > _MAX_RATING:
-            return cls(ratings, n_rows, blocks, counts.rows)
-
-        hot_rows = max(MIN_HOT_ROWS, n_rows // blocks)
-        has_split_keys = counts.measures["hottest"] > hot_rows
-        n = F.col("n_ratings")
-        pieces = counts.rows.withColumn(
-            "pieces", F.when(n > hot_rows, F.ceil(n * _PIECES_PER_BLOCK / hot_rows)).otherwise(1)
-        ).withColumn("piece", F.explode(F.sequence(F.lit(1), "pieces")))
-        keys = number_rows(pieces, ["side", "id", "piece"], "index", start=0).where(F.col("piece") == 1)
-
-        indexed = ratings
-        for side in SIDES:
-            turn = F.pmod(F.monotonically_increasing_id(), "pieces") if has_split_keys else 0
-            indexed = (
-                salted_lookup(indexed, _one_side(keys, side, "index", "pieces"), f"{side}_id", source=ratings)
-                .withColumn(side, (F.col("index") + turn).cast("int"))
-                .drop(f"{side}_id", "index", "pieces")
-            )
-        # Dealing depends on row order, so it must happen once and not again when a task is retried.
-        return cls(ratings, n_rows, blocks, keys, materialize(indexed) if has_split_keys else indexed, has_split_keys)
+    def of(cls, ratings: DataFrame) -> "TrainingSet":
+        counts = by_side(ratings).agg(F.count("*").alias("n_ratings"), F.avg("rating").alias("avg_rating"))
+        return cls(ratings, stage(counts, both_sides=F.sum("n_ratings"), hottest=F.max("n_ratings")))
+
+    @property
+    def n_rows(self) -> int:
+        return (self.counts.measures["both_sides"] or 0) // 2
+
+    @property
+    def artist_stats(self) -> DataFrame:
+        return _one_side(self.counts.rows, "artist", "n_ratings", "avg_rating")
+
+    def for_many_fits(self) -> "TrainingSet":
+        """The same set with its ids encoded now, instead of once per fit."""
+        keys, indexed = self._encode()
+        return replace(self, encoded=(keys, materialize(indexed)))
 
     def fit(self, settings: AlsSettings = AlsSettings()) -> FactorModel:
         """Train from a random start. The last step solves the users given the artists."""
         if not self.n_rows:
-            empty = (no_rows(self.ratings.sparkSession, f"{side}_id long, features array<float>") for side in SIDES)
-            return FactorModel(*empty, settings.rank)
-        if self.indexed is None:
-            return self._fit_by_sums(self._random_users(settings), settings.iterations, settings)
-        if not self.has_split_keys:
-            return self._fit_in_blocks(settings.iterations, settings)
-        # The pieces of a split key are made one again in the last iterations, which run on whole keys. With
-        # implicit feedback that takes longer, as each piece took the other pieces' rows for lack of interest.
-        last = 3 if settings.implicit else 1
-        start = self._fit_in_blocks(max(1, settings.iterations - last), settings)
-        return self._fit_by_sums(materialize(start.users), last, settings)
-
-    def _fit_in_blocks(self, iterations: int, settings: AlsSettings) -> FactorModel:
-        fitted = ALS(
+            sides = (no_rows(self.ratings.sparkSession, f"{side}_id long, features array<float>") for side in SIDES)
+        elif settings.solver == "sums":
+            sides = alternate(self.ratings, self._random_users(settings), settings.iterations, settings)
+        else:
+            sides = self._fit_in_blocks(settings)
+        return FactorModel(*(single_precision(side, settings.rank) for side in sides), settings.rank)
+
+    def _encode(self) -> tuple[DataFrame, DataFrame]:
+        """A dense `index` for each key, and the ratings by index. Spark ML puts a key in block `index % blocks`."""
+        if self.counts.count >= 2**31:
+            raise ValueError("Spark ML cannot number this many users and artists; choose the solver 'sums'")
+        keys, indexed = number_rows(self.counts.rows, ["side", "id"], "index", start=0), self.ratings
+        for side in SIDES:
+            indexes = _one_side(keys, side, F.col("index").cast("int").alias(side))
+            shares = _one_side(keys, side, (F.col("n_ratings") / max(self.n_rows, 1)).alias("share"))
+            indexed = salted_lookup(indexed, indexes, f"{side}_id", shares=shares).drop(f"{side}_id")
+        return keys, indexed
+
+    def _fit_in_blocks(self, settings: AlsSettings) -> list[DataFrame]:
+        if (rows := max(self.counts.measures["hottest"], self.n_rows // settings.blocks)) > _ADVISED_BLOCK_ROWS:
+            logger.warning("a block will hold at least %d ratings; consider more blocks or the solver 'sums'", rows)
+        keys, indexed = self.encoded or self._encode()
+        solver = ALS(
             rank=settings.rank,
-            maxIter=iterations,
+            maxIter=settings.iterations,
             regParam=settings.regularisation,
             seed=settings.seed,
             implicitPrefs=settings.implicit,
-            numUserBlocks=self.blocks,
-            numItemBlocks=self.blocks,
+            numUserBlocks=settings.blocks,
+            numItemBlocks=settings.blocks,
             itemCol="artist",
-        ).fit(self.indexed)
-        users, artists = (
-            _one_side(self.keys, side, "index").join(factors.toDF("index", "features"), "index").drop("index")
-            for side, factors in zip(SIDES, (fitted.userFactors, fitted.itemFactors))
         )
-        return FactorModel(users, artists, settings.rank)
-
-    def _fit_by_sums(self, users: DataFrame, iterations: int, settings: AlsSettings) -> FactorModel:
-        return FactorModel(*map(single_precision, alternate(self.ratings, users, iterations, settings)), settings.rank)
+        try:
+            fitted = solver.fit(indexed)
+        except (Py4JJavaError, PySparkException) as error:
+            if "not positive definite" in str(error):
+                raise ArithmeticError(DIVERGED) from error
+            raise
+        return [
+            _one_side(keys, side, "index").join(factors.toDF("index", "features"), "index").drop("index")
+            for side, factors in zip(SIDES, (fitted.userFactors, fitted.itemFactors))
+        ]
 
     def _random_users(self, settings: AlsSettings) -> DataFrame:
         entries = (F.xxhash64("user_id", F.lit(settings.seed), F.lit(i)) / 2.0**63 for i in range(settings.rank))
-        return _one_side(self.keys, "user").withColumn("features", F.array(*entries))
+        return _one_side(self.counts.rows, "user").withColumn("features", F.array(*entries))
 
 
 def train_model(ratings: DataFrame, settings: AlsSettings = AlsSettings()) -> FactorModel:
     """Fit a model to usable ratings. Repeated pairs count each time."""
-    return TrainingSet.of(ratings, settings.blocks).fit(settings)
+    return TrainingSet.of(ratings).fit(settings)
 
 
 def refit_model(ratings: DataFrame, artist_vectors: DataFrame, settings: AlsSettings) -> FactorModel:
@@ -137,5 +119,5 @@ def fold_in_users(ratings: DataFrame, artist_vectors: DataFrame, settings: AlsSe
     return solve_side(observations(ratings, settings), stage(artist_vectors), settings)
 
 
-def _one_side(keys: DataFrame, side: str, *columns: str) -> DataFrame:
+def _one_side(keys: DataFrame, side: str, *columns: Column | str) -> DataFrame:
     return keys.where(F.col("side") == side).select(F.col("id").alias(f"{side}_id"), *columns)

@@ -1,12 +1,15 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 from functools import reduce
+from itertools import accumulate
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playrank import files
 from playrank.plans.staging import stage
-from playrank.session import shuffle_partitions
+from playrank.session import broadcast_limit, shuffle_partitions
 
 # Hot keys are found in this share of the rows, and cut into pieces of about a quarter of a partition.
 _SAMPLE_SHARE = 0.01
@@ -29,25 +32,33 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "i
 
 
 def salted_lookup(
-    facts: DataFrame, table: DataFrame, on: str | list[str], how: str = "inner", source: DataFrame | None = None
+    facts: DataFrame,
+    table: DataFrame,
+    on: str | list[str],
+    how: str = "inner",
+    source: DataFrame | None = None,
+    shares: DataFrame | None = None,
 ) -> DataFrame:
     """Join raw input rows, any share of which may be copies of one row, to a table with one row per key.
 
     Adaptive execution goes by shuffled bytes and so overlooks copies, which compress to almost nothing. Unless
     the table is small enough to be broadcast, the hot keys are therefore counted in a sample. Their rows are
     spread over several salts, and the table's row is repeated for each. If `facts` already is a join, pass the
-    input that it came from as `source`, to be sampled instead.
+    input that it came from as `source`, to be sampled instead. If each key's `share` of the rows is known, pass
+    those as `shares`, and nothing is sampled.
     """
     keys = [on] if isinstance(on, str) else on
-    if _will_be_broadcast(table):
+    if _is_small(table):
         return facts.join(table, keys, how)
 
-    sample = (facts if source is None else source).sample(_SAMPLE_SHARE, seed=0)
-    counts = stage(sample.groupBy(F.struct(*keys).alias("_key")).count(), total=F.sum("count"))
+    if shares is None:
+        sample = (facts if source is None else source).sample(_SAMPLE_SHARE, seed=0)
+        counts = stage(sample.groupBy(keys).count(), total=F.sum("count"))
+        shares = counts.rows.withColumn("share", F.col("count") / (counts.measures["total"] or 1))
     all_pieces = _PIECES_PER_PARTITION * shuffle_partitions(facts.sparkSession)
-    pieces = F.ceil(F.col("count") * all_pieces / (counts.measures["total"] or 1))
+    pieces = F.ceil(F.col("share") * all_pieces)
     # Fewer than `all_pieces` keys can have more than one piece.
-    hot = F.broadcast(counts.rows.where(pieces > 1).select("_key", pieces.alias("_pieces")))
+    hot = F.broadcast(shares.where(pieces > 1).select(F.struct(*keys).alias("_key"), pieces.alias("_pieces")))
 
     def salted(rows: DataFrame, salt: Column) -> DataFrame:
         marked = rows.withColumn("_key", F.struct(*keys)).join(hot, "_key", "left")
@@ -75,7 +86,8 @@ def within_ranges(stored: DataFrame, column: str, wanted: DataFrame, low: str =
     return stored.where(reduce(lambda a, b: a | b, (F.col(column).between(r.low, r.high) for r in ranges)))
 
 
-def _will_be_broadcast(table: DataFrame) -> bool:
-    """Whether the planner's size for the table is within `spark.sql.autoBroadcastJoinThreshold`."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+def _is_small(table: DataFrame) -> bool:
+    """Whether the table is made from files that together are within the session's limit for a broadcast."""
+    spark, paths = table.sparkSession, table.inputFiles()
+    limit, totals = broadcast_limit(spark), accumulate(files.total_bytes(spark, unquote(path)) for path in paths)
+    return bool(paths) and all(total <= limit for total in totals)

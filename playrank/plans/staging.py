@@ -109,8 +109,8 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.withColumns(columns).select(*rows.columns, F.inline(F.array(F.struct(*columns))))
 
 
-def together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
+def together(spark: SparkSession, *actions: Callable[[], T], at_most: int = 4) -> list[T]:
     """Run independent Spark actions at the same time, so that one's idle slots serve the others."""
-    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+    with ThreadPoolExecutor(at_most) as pool:
         futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

@@ -1,4 +1,6 @@
-"""Spark settings that the jobs rely on."""
+"""Spark settings that suit the jobs."""
+
+import re
 
 from pyspark.sql import SparkSession
 
@@ -11,15 +13,11 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
     # A rating takes about three bytes in Parquet, so even a file of a few megabytes is worth several tasks.
     "spark.sql.files.openCostInBytes": "1m",
-    # JSON that repeats a field name is still valid; the last value counts.
-    "spark.sql.variant.allowDuplicateKeys": "true",
-    # Streaming state grows with the number of users, so it lives on disk rather than on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# JSON that repeats a field name is still valid; the last value counts. Results depend on this one.
+_LENIENT_JSON = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
 # These can only be set when the session starts. They cut the fixed cost of jobs with many short steps.
 STARTUP_DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -33,11 +31,20 @@ def session_builder(name: str) -> SparkSession.Builder:
 
 
 def apply_defaults(spark: SparkSession) -> SparkSession:
-    """Set those of `SQL_DEFAULTS` that the session's owner has not set."""
-    for key, value in SQL_DEFAULTS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
-    return spark
+    """Tune a session with those of `SQL_DEFAULTS` that it has not been given. No job does this on its own."""
+    return _set_missing(spark, SQL_DEFAULTS | _LENIENT_JSON)
+
+
+def allow_repeated_json_fields(spark: SparkSession) -> SparkSession:
+    """The one setting that a job needs, unless the session's owner has decided otherwise."""
+    return _set_missing(spark, _LENIENT_JSON)
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The size in bytes up to which Spark broadcasts a table by itself; negative if it never does."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").lower()
+    number, unit = re.match(r"\s*(-?\d+)([kmgtp]?)", setting).groups()
+    return int(number) * 1024 ** " kmgtp".index(unit)
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -53,3 +60,10 @@ def task_slots(spark: SparkSession) -> int:
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many pieces a full-size shuffle is cut into; never fewer than there are task slots."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), task_slots(spark))
+
+
+def _set_missing(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
+    for key, value in settings.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark

@@ -1,34 +1,57 @@
 """A job's input folder."""
 
+import logging
+from dataclasses import dataclass
+from functools import cached_property, reduce
 from pathlib import PurePosixPath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playrank import files
-from playrank.plans.staging import materialize
-from playrank.session import apply_defaults, task_slots
-from playrank.sources.records import CLEAN, PLAY_FIELDS, has_status, parse_play_lines, parse_rating_lines
-from playrank.sources.schemas import SCHEMAS
+from playrank.operators.catalog import dedupe_artists
+from playrank.plans.staging import stage
+from playrank.session import allow_repeated_json_fields, task_slots
+from playrank.sources import records
+from playrank.sources.records import CLEAN, PLAY_FIELDS, has_status, is_header
+from playrank.sources.schemas import JSON_TABLES, SCHEMAS
 from playrank.sources.store import Store
-from playrank.sources.text_files import read_csv, read_lines
+from playrank.sources.text_files import read_lines, read_records, read_unordered_lines
+
+logger = logging.getLogger(__name__)
 
 # Below this size per task slot, a table has too few Parquet row groups to keep every slot busy.
 _SMALL_BYTES_PER_SLOT = 32 * 2**20
 
 
+@dataclass(frozen=True)
+class FileFormat:
+    """How delivered CSV files are read.
+
+    A line that equals its file's header is skipped, wherever it stands. With `multi_line`, quoted fields of the play
+    log and the catalog may hold line breaks, at the price of one task per file. Otherwise each line is a record, so a
+    broken quote costs only its own line.
+    """
+
+    ratings_header: str | None = None
+    artists_header: str | None = None
+    multi_line: bool = False
+
+
 class Dataset:
     """Finds each input in a folder, which may also be the output folder of an earlier job.
 
     A table is `<name>.parquet`, one file or a folder of them. The play log, ratings, catalog and keyword text
     may be given as the plain files in which they are delivered instead. A job that needs just one such file also
-    takes its path in place of the folder, and then only its extension matters.
+    takes its path in place of the folder, and then only its extension matters. Lines of such a file that cannot be
+    used are counted in the log and kept for `rejections`; with `strict` they raise an error instead.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = apply_defaults(spark)
+    def __init__(self, spark: SparkSession, folder: str, file_format: FileFormat = FileFormat(), strict: bool = False):
+        self.spark, self.file_format, self.strict = spark, file_format, strict
         self.folder = str(folder).rstrip("/")
         self.published = Store(spark, self.folder)
+        self._rejected: dict[str, DataFrame] = {}
 
     def find(self, file_name: str) -> str | None:
         """The path of a delivered or published file, or None if there is none."""
@@ -48,7 +71,7 @@ class Dataset:
         if name in self.published:
             return self.published.read(name)
         path = f"{self.folder}/{name}.parquet"
-        rows = self.spark.read.schema(SCHEMAS[name]).parquet(path)
+        rows = self.spark.read.schema(self._schema(name)).parquet(path)
         slots = task_slots(self.spark)
         if spread and files.total_bytes(self.spark, path) < slots * _SMALL_BYTES_PER_SLOT:
             return rows.repartition(slots, rows.columns[0])
@@ -56,28 +79,24 @@ class Dataset:
 
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
         """Read a Parquet table as a stream of the files that arrive in it."""
-        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+        reader = self.spark.readStream.schema(self._schema(name)).option("maxFilesPerTrigger", files_per_batch)
         # A file source wants a folder or a pattern; as a pattern the path may name a single file too.
         return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
 
-    def lines(self, file_name: str) -> DataFrame:
-        """`seq` and `line` of a delivered file, from the file itself or else from the `file_lines` table."""
+    def lines(self, file_name: str, header: str | None = None) -> DataFrame:
+        """`seq` and `line` of a delivered file without its `header`, from the file or else the `file_lines` table."""
         if path := self.find(file_name):
-            return read_lines(self.spark, path).select("seq", "line")
-        return self.table("file_lines").where(F.col("file_name") == file_name).select("seq", "line")
+            lines = read_lines(self.spark, path)
+        else:
+            lines = self.table("file_lines").where(F.col("file_name") == file_name)
+        return lines.where(~is_header(header)).select("seq", "line")
 
     def play_log(self) -> DataFrame:
-        """The `play_log` table, or else the good lines of `plays.tsv`, or else the records of `plays.csv`.
+        """The `play_log` table, or else the good lines of `plays.tsv`, or else the good records of `plays.csv`.
 
         The order of a CSV is its line order, unless its records carry their `seq` as a fifth field.
         """
-        if self.has_table("play_log"):
-            return self.table("play_log")
-        if self.find("plays.tsv"):
-            return parse_play_lines(self.lines("plays.tsv")).where("ok").select("seq", *PLAY_FIELDS)
-        schema = "user_key string, artist_key string, artist_name string, plays long, kept_seq long"
-        records = read_csv(self.spark, self._require("plays.csv", "play_log"), schema)
-        return records.select(F.coalesce("kept_seq", "seq").alias("seq"), *PLAY_FIELDS)
+        return self.table("play_log") if self.has_table("play_log") else self._delivered_plays
 
     def ratings(self) -> DataFrame:
         """The `ratings` table, or else the lines of `ratings.csv`, parsed once.
@@ -86,16 +105,23 @@ class Dataset:
         """
         if self.has_table("ratings"):
             return self.table("ratings")
-        lines = self.spark.read.schema("line string").text(self._require("ratings.csv", "ratings"))
-        bad_line = F.when(~has_status(CLEAN), F.col("line")).alias("line")
-        return materialize(parse_rating_lines(lines).select("user_id", "artist_id", "rating", bad_line))
+        lines = read_unordered_lines(self.spark, self._require("ratings.csv", "ratings"))
+        parsed = records.parse_rating_lines(lines.where(~is_header(self.file_format.ratings_header)))
+        return self._checked("ratings.csv", parsed, has_status(CLEAN)).select("user_id", "artist_id", "rating", "line")
 
     def artists(self) -> DataFrame:
-        """The `artists` table, or else the last record of each id in `artists.csv`."""
+        """The `artists` table, or else the last good record of each id in `artists.csv`."""
         if self.has_table("artists"):
             return self.table("artists").select("artist_id", "artist_name")
-        records = read_csv(self.spark, self._require("artists.csv", "artists"), SCHEMAS["artists"], multi_line=True)
-        return records.dropna().groupBy("artist_id").agg(F.max_by("artist_name", "seq").alias("artist_name"))
+        lines = self._records("artists.csv", "artists", 2).where(~is_header(self.file_format.artists_header))
+        parsed = self._checked("artists.csv", records.parse_artist_lines(lines), has_status(CLEAN))
+        return dedupe_artists(parsed.where(has_status(CLEAN))).drop("n_lines")
+
+    def rejections(self) -> dict[str, DataFrame]:
+        """The table `rejected_lines` of `file_name, seq, line`, to be published, if any delivered file was loaded."""
+        if not self._rejected:
+            return {}
+        return {"rejected_lines": reduce(DataFrame.unionByName, self._rejected.values())}
 
     def keyword_text(self) -> DataFrame:
         """The `line` column of the `keyword_lines` table, or else the lines of `keywords.txt`."""
@@ -109,6 +135,37 @@ class Dataset:
         listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
         return str(listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
 
+    @cached_property
+    def _delivered_plays(self) -> DataFrame:
+        if self.find("plays.tsv"):
+            name, parsed = "plays.tsv", records.parse_play_lines(self.lines("plays.tsv"))
+        else:
+            name, parsed = "plays.csv", records.parse_play_records(self._records("plays.csv", "play_log", 5))
+        return self._checked(name, parsed, F.col("ok")).where("ok").select("seq", *PLAY_FIELDS)
+
+    def _records(self, file_name: str, table: str, n_fields: int) -> DataFrame:
+        """`seq` and `line` for each record of a CSV. The quoting of one that an earlier job published is sound."""
+        path = self._require(file_name, table)
+        if self.file_format.multi_line or file_name in self.published:
+            return read_records(self.spark, path, n_fields)
+        return self.lines(file_name)
+
+    def _checked(self, file_name: str, parsed: DataFrame, is_good: Column) -> DataFrame:
+        """Stage a file's parsed lines, keeping the text of only the bad ones, and account for those."""
+        staged = stage(parsed.withColumn("line", F.when(~is_good, F.col("line"))), n_bad=F.count_if(~is_good))
+        seq = F.col("seq") if "seq" in parsed.columns else F.lit(None).cast("long").alias("seq")
+        self._rejected[file_name] = staged.rows.where(~is_good).select(F.lit(file_name).alias("file_name"), seq, "line")
+        if staged.measures["n_bad"]:
+            if self.strict:
+                records.fail_on_any(self._rejected[file_name], f"{file_name} has lines that cannot be used")
+            logger.warning("%d of the %d lines of %s cannot be used", staged.measures["n_bad"], staged.count, file_name)
+        return staged.rows
+
+    def _schema(self, name: str) -> str:
+        if name in JSON_TABLES:
+            allow_repeated_json_fields(self.spark)
+        return SCHEMAS[name]
+
     def _require(self, file_name: str, table: str) -> str:
         if path := self.find(file_name):
             return path

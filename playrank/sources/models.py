@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from playrank.defaults import MIN_RATINGS, RANK
 from playrank.functions.vectors import is_vector
 from playrank.operators.model import FactorModel, Recommender, single_precision
-from playrank.operators.ratings import artist_stats, usable_ratings
+from playrank.operators.ratings import usable_ratings
 from playrank.operators.settings import AlsSettings
+from playrank.operators.training import TrainingSet
 from playrank.sources.dataset import Dataset
 from playrank.sources.store import Store
 
@@ -17,20 +18,26 @@ from playrank.sources.store import Store
 def save_model(
     store: Store,
     model: FactorModel,
-    ratings: DataFrame,
+    stats: DataFrame,
     settings: AlsSettings,
     also: dict[str, DataFrame] | None = None,
     **notes: Any,
 ) -> FactorModel:
-    """Publish a model with the counts of its `ratings` and any tables in `also`, and return it as saved."""
+    """Publish a model with its artists' `stats` and any tables in `also`, and return it as saved."""
     tables = {
-        "user_factors": single_precision(model.users),
-        "artist_factors": single_precision(model.artists),
-        "artist_stats": artist_stats(ratings),
+        "user_factors": single_precision(model.users, model.rank),
+        "artist_factors": single_precision(model.artists, model.rank),
+        "artist_stats": stats,
     }
     return stored_model(store.publish(tables | (also or {}), settings=asdict(settings), **notes))
 
 
+def train_and_save(store: Store, ratings: DataFrame, settings: AlsSettings, **notes: Any) -> FactorModel:
+    """Fit a model to usable ratings and publish it."""
+    prepared = TrainingSet.of(ratings)
+    return save_model(store, prepared.fit(settings), prepared.artist_stats, settings, **notes)
+
+
 def stored_model(store: Store) -> FactorModel:
     """The model in a store's version."""
     return FactorModel(store.read("user_factors"), store.read("artist_factors"), _rank(store))

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playrank.functions.csv_text import field_value, split_record
+from playrank.functions.csv_text import field_value, lacks_a_field, split_record
 from playrank.functions.numbers import parse_finite, parse_long
 from playrank.functions.text import non_empty
 from playrank.plans.staging import with_computed
@@ -33,16 +33,26 @@ def split_play_lines(lines: DataFrame) -> DataFrame:
 
 def parse_play_lines(lines: DataFrame) -> DataFrame:
     """Add `ok` and the play log's four columns. Empty fields, and all fields of a bad line, are null."""
-    fields = F.col("fields")
-    parsed = with_computed(split_play_lines(lines), plays=parse_long(fields[3]))
-    ok = fields.isNotNull() & ((fields[3] == "") | F.col("plays").isNotNull())
-    texts = [F.when(ok, non_empty(fields[i])).alias(name) for i, name in enumerate(PLAY_FIELDS[:3])]
-    return parsed.select(*lines.columns, ok.alias("ok"), *texts, "plays")
+    return _type_play_fields(split_play_lines(lines)).drop("fields")
+
+
+def parse_play_records(lines: DataFrame) -> DataFrame:
+    """`parse_play_lines` for CSV. A sound record's `seq` is replaced by its fifth field, if that is an integer."""
+    split = with_computed(lines, _quoted=split_record(F.col("line")))
+    values = F.array(*(field_value(F.col("_quoted"), i) for i in range(len(PLAY_FIELDS) + 1)))
+    typed = _type_play_fields(with_computed(split, fields=F.when(F.size("_quoted") >= len(PLAY_FIELDS), values)))
+    kept_seq = F.when(F.col("ok"), parse_long(F.col("fields")[len(PLAY_FIELDS)]))
+    return typed.withColumn("seq", F.coalesce(kept_seq, "seq")).drop("_quoted", "fields")
 
 
 def parse_rating_lines(lines: DataFrame) -> DataFrame:
-    """Add `user_id`, `artist_id`, `rating` and `status` to the lines of a ratings CSV."""
-    return _parse_csv_lines(lines, user_id=parse_long, artist_id=parse_long, rating=parse_finite)
+    """Add `user_id`, `artist_id`, `rating` and `status` to the lines of a ratings CSV.
+
+    A gap makes a line incomplete even if its quoting is broken too.
+    """
+    parsed = _parse_csv_lines(lines, user_id=parse_long, artist_id=parse_long, rating=parse_finite)
+    has_gap = has_status(MALFORMED) & lacks_a_field(F.col("line"), 3)
+    return parsed.withColumn("status", F.when(has_gap, INCOMPLETE).otherwise(F.col("status")))
 
 
 def parse_artist_lines(lines: DataFrame) -> DataFrame:
@@ -50,11 +60,24 @@ def parse_artist_lines(lines: DataFrame) -> DataFrame:
     return _parse_csv_lines(lines, artist_id=parse_long, artist_name=non_empty)
 
 
+def is_header(header: str | None) -> Column:
+    """Whether a `line`, wherever it stands, is exactly the file's header."""
+    return F.lit(False) if header is None else F.col("line").eqNullSafe(header)
+
+
 def has_status(status: str) -> Column:
     """Select parsed CSV lines by their status."""
     return F.col("status") == status
 
 
+def _type_play_fields(lines: DataFrame) -> DataFrame:
+    fields = F.col("fields")
+    parsed = with_computed(lines, plays=parse_long(fields[3]))
+    ok = fields.isNotNull() & ((fields[3] == "") | F.col("plays").isNotNull())
+    texts = [F.when(ok, non_empty(fields[i])).alias(name) for i, name in enumerate(PLAY_FIELDS[:3])]
+    return parsed.select(*lines.columns, ok.alias("ok"), *texts, "plays")
+
+
 def _parse_csv_lines(lines: DataFrame, **parsers) -> DataFrame:
     """Parse the leading fields of each `line`; a parser gives null for text that it does not accept.
 

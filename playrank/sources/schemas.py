@@ -29,3 +29,6 @@ SCHEMAS = {
     "user_factors": "user_id long, features array<float>",
     "artist_factors": "artist_id long, features array<float>",
 }
+
+# The tables whose `body` is JSON.
+JSON_TABLES = ("node_replies", "lookup_replies")

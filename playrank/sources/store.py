@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from playrank import files
@@ -31,6 +31,8 @@ logger = logging.getLogger(__name__)
 # A table that grows batch by batch has its newest subfolders combined once it has more than this many.
 MAX_PARTS = 32
 
+_BUCKETS = 4096
+
 
 @dataclass(frozen=True)
 class GrowingTable:
@@ -38,18 +40,35 @@ class GrowingTable:
 
     With `merge` it is an upsert table: a batch writes only the keys that it changes, and `merge` reduces the
     rows of several batches to one per key. Without, it is a log. Files are sorted by the `order` column so
-    that scans for a range of it skip most of them.
+    that scans for a range of it skip most of them. A `bucketed` table is laid out by a hash of that column instead,
+    so that reading it `among` some values skips most of it, however scattered they are.
     """
 
     name: str
     schema: str
     order: str
     merge: Callable[[DataFrame], DataFrame] | None = None
+    bucketed: bool = False
 
     @property
     def columns(self) -> list[str]:
         return [field.split()[0] for field in self.schema.split(", ")]
 
+    def laid_out(self, rows: DataFrame) -> DataFrame:
+        """The rows as they are written. Rebalancing gives a hot bucket several files."""
+        if not self.bucketed:
+            return rows.select(self.columns).sortWithinPartitions(self.order)
+        dealt = rows.select(*self.columns, self._bucket()).hint("rebalance", "_bucket")
+        return dealt.sortWithinPartitions("_bucket", self.order)
+
+    def holding(self, keys: DataFrame) -> Column:
+        """A filter for the scan of a bucketed table that passes at least the rows with these keys."""
+        buckets = [str(row[0]) for row in keys.select(self._bucket()).distinct().collect()]
+        return F.expr(f"_bucket IN ({', '.join(buckets) or 'NULL'})")
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.order), F.lit(_BUCKETS)).cast("int").alias("_bucket")
+
 
 class Store:
     """The tables in an output folder as of one version, by default the newest. One run writes at a time.
@@ -68,6 +87,8 @@ class Store:
         self.notes: dict[str, Any] = manifest.get("notes", {})
         self._tables: dict[str, dict] = manifest.get("tables", {})
         self._committing = False
+        # The subfolders that this object has made, each with the last version that lists it.
+        self._own_parts: dict[str, int] = {}
 
     def __iter__(self) -> Iterator[str]:
         return iter(sorted(self._tables))
@@ -88,7 +109,7 @@ class Store:
         """A table's current rows.
 
         A growing table that was never written is empty. With `among`, a table of key columns, only those keys
-        of a growing table are kept, and only they are merged.
+        of a bucketed table are read, and only they are merged.
         """
         if isinstance(table, GrowingTable):
             return self._merged(table, self.paths(table.name), among)
@@ -122,6 +143,8 @@ class Store:
         finally:
             self._committing = False
         self.version += 1
+        listed = {part["path"] for name in self for part in self._parts(name)}
+        self._own_parts |= dict.fromkeys(listed & self._own_parts.keys(), self.version)
         logger.info("version %d of %s holds %s", self.version, self.folder, {t: self.row_count(t) for t in self})
 
     def publish(self, tables: Mapping[str, DataFrame], **notes: Any) -> "Store":
@@ -134,9 +157,15 @@ class Store:
         """Within a commit, make `rows` the whole table: headerless CSV if the name ends in .csv, else Parquet."""
         self._tables[name] = {"schema": rows.schema.toNullable().toDDL(), "parts": [self._write(name, rows)]}
 
+    def unite(self, name: str, *tables: str) -> None:
+        """Within a commit, make a table of the present rows of others with the same columns, without copying them."""
+        self._tables[name] = self._tables[tables[0]] | {
+            "parts": [part for table in tables for part in self._parts(table)]
+        }
+
     def add(self, table: GrowingTable, rows: DataFrame) -> DataFrame:
         """Within a commit, append rows to a log or upsert one row per key. Returns them as written."""
-        added = self._write(table.name, rows.select(table.columns).sortWithinPartitions(table.order))
+        added = self._write(table.name, table.laid_out(rows))
         parts = self._parts(table.name) + ([added] if added["rows"] else [])
         self._tables[table.name] = {"schema": table.schema, "parts": parts}
         if len(parts) > MAX_PARTS:
@@ -154,6 +183,15 @@ class Store:
             new = new.join(within_ranges(self.read(log), log.order, rows).select(keys), keys, "left_anti")
         return self.add(log, new)
 
+    def retire(self, keep_versions: int) -> None:
+        """Remove the subfolders that this object wrote and that none of the newest `keep_versions` versions lists.
+
+        What earlier runs wrote is never touched.
+        """
+        for path in [path for path, last in self._own_parts.items() if last <= self.version - max(keep_versions, 1)]:
+            files.remove_folder(self.spark, f"{self.folder}/{path}")
+            del self._own_parts[path]
+
     def _combine_newest_parts(self, table: GrowingTable) -> None:
         """Rewrite the small recent parts as one, leaving alone any part much larger than all after it."""
         parts = self._parts(table.name)
@@ -161,14 +199,19 @@ class Store:
         while first > 0 and parts[first - 1]["rows"] <= 2 * sum(part["rows"] for part in parts[first:]):
             first -= 1
         combined = self._merged(table, self.paths(table.name)[first:])
-        parts[first:] = [self._write(table.name, combined.orderBy(table.order))]
+        arranged = table.laid_out(combined) if table.bucketed else combined.orderBy(table.order)
+        parts[first:] = [self._write(table.name, arranged)]
 
     def _merged(self, table: GrowingTable, paths: list[str], among: DataFrame | None = None) -> DataFrame:
         if not paths:
             return no_rows(self.spark, table.schema)
-        rows = self.spark.read.schema(table.schema).parquet(*paths)
+        rows = self.spark.read.schema(f"{table.schema}, _bucket int").parquet(*paths)
         if among is not None:
-            rows = rows.join(among.distinct(), among.columns, "left_semi").select(rows.columns)
+            # Parts from before a table was bucketed lack the column.
+            if all(part.get("bucketed") for part in self._parts(table.name)):
+                rows = rows.where(table.holding(among))
+            rows = rows.join(among.distinct(), among.columns, "left_semi")
+        rows = rows.select(table.columns)
         return table.merge(rows).select(rows.columns) if table.merge and len(paths) > 1 else rows
 
     def _write(self, name: str, rows: DataFrame) -> dict:
@@ -179,7 +222,8 @@ class Store:
             write_csv(rows, f"{self.folder}/{path}")
         else:
             rows.write.parquet(f"{self.folder}/{path}")
-        return {"path": path, "rows": written.get["rows"]}
+        self._own_parts[path] = self.version + 1
+        return {"path": path, "rows": written.get["rows"], "bucketed": "_bucket" in rows.columns}
 
     def _parts(self, name: str) -> list[dict]:
         return self._tables[name]["parts"] if name in self._tables else []

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from playrank.functions.csv_text import format_record
 from playrank.plans.joins import lookup
 from playrank.plans.staging import materialize
 
@@ -10,19 +11,29 @@ from playrank.plans.staging import materialize
 CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One row per line of a UTF-8 file or folder: `seq`, `file_name`, `line_no` and `line`."""
-    return _in_file_order(spark.read.schema("line string").text(path))
+def read_lines(spark: SparkSession, path: str, keep_returns: bool = False) -> DataFrame:
+    """One row per line of a UTF-8 file or folder: `seq`, `file_name`, `line_no` and `line`.
+
+    Only a line feed ends a line. A carriage return just before it is dropped, unless `keep_returns` is set.
+    """
+    lines = _in_file_order(_split_at_line_feeds(spark, path))
+    return lines if keep_returns else _without_returns(lines)
+
+
+def read_unordered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Just the `line` of `read_lines`, which saves numbering them."""
+    return _without_returns(_split_at_line_feeds(spark, path))
 
 
-def read_csv(spark: SparkSession, path: str, schema: str, multi_line: bool = False) -> DataFrame:
-    """The records of a quoted CSV file or folder, with their order as `seq`. Fields may have any length.
+def read_records(spark: SparkSession, path: str, n_fields: int) -> DataFrame:
+    """`seq` and `line` for each record of a CSV whose quoted fields may hold line breaks. A file takes one task.
 
-    Missing and unreadable fields are null and further fields are ignored. `multi_line` allows line breaks
-    inside quotes, at the price of one task per file.
+    `line` is the record's first `n_fields`, written out again. An unclosed quote runs on over the following records,
+    so this is only for files whose quoting is known to be sound.
     """
-    records = spark.read.csv(path, schema, multiLine=multi_line, **CSV_DIALECT)
-    return _in_file_order(records).drop("file_name", "line_no")
+    fields = [f"field_{number}" for number in range(n_fields)]
+    records = spark.read.csv(path, ", ".join(f"{field} string" for field in fields), multiLine=True, **CSV_DIALECT)
+    return _in_file_order(records).select("seq", format_record(*map(F.col, fields)).alias("line"))
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -30,6 +41,15 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.csv(path, **CSV_DIALECT)
 
 
+def _split_at_line_feeds(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema("line string").text(path, lineSep="\n")
+
+
+def _without_returns(lines: DataFrame) -> DataFrame:
+    line = F.col("line")
+    return lines.withColumn("line", F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line))
+
+
 def _in_file_order(rows: DataFrame) -> DataFrame:
     """Number freshly read rows: `seq` from 0 over all files in path order, `line_no` from 1 in each file.
 

@@ -7,7 +7,7 @@ from playrank.operators.node_lists import REQUEST, merge_lists, parse_replies, s
 from playrank.plans.joins import within_ranges
 from playrank.plans.staging import together
 from playrank.sources.schemas import SCHEMAS
-from playrank.sources.store import GrowingTable, Store
+from playrank.sources.store import GrowingTable, Store, latest_by
 
 REPLY_LOG = GrowingTable("reply_log", SCHEMAS["node_replies"], "request_id")
 MERGED_LISTS = GrowingTable(
@@ -15,11 +15,16 @@ MERGED_LISTS = GrowingTable(
     "request_id long, user_id long, rank int, artist_name string, score double, n_ratings long, node int",
     "request_id",
 )
-INCOMPLETE_REQUESTS = "incomplete_requests"
+REQUEST_PROGRESS = GrowingTable(
+    "request_progress",
+    "request_id long, user_id long, missing_nodes array<int>, version int",
+    "request_id",
+    merge=latest_by(REQUEST, "version"),
+)
 
 
 def gather_replies(store: Store, replies: DataFrame, nodes: int, length: int) -> None:
-    """Append the merged list of each request that the batch completes, and report those still waiting.
+    """Append the merged list of each request that the batch completes, and note which nodes the others lack.
 
     Only a new reply makes a request be looked at, and a complete one gets no more, so no list comes twice.
     """
@@ -29,11 +34,13 @@ def gather_replies(store: Store, replies: DataFrame, nodes: int, length: int) ->
     progress = gathered.groupBy(REQUEST).agg(missing.alias("missing_nodes"))
 
     complete = gathered.join(progress.where(F.size("missing_nodes") == 0), REQUEST, "left_semi")
-    waiting = progress.where(F.size("missing_nodes") > 0)
-    if INCOMPLETE_REQUESTS in store:
-        waiting = waiting.unionByName(store.read(INCOMPLETE_REQUESTS).join(new.select(REQUEST), REQUEST, "left_anti"))
     together(
         store.spark,
         lambda: store.add(MERGED_LISTS, merge_lists(sound_entries(parse_replies(complete)), length)),
-        lambda: store.overwrite(INCOMPLETE_REQUESTS, waiting),
+        lambda: store.add(REQUEST_PROGRESS, progress.withColumn("version", F.lit(store.version))),
     )
+
+
+def incomplete_requests(store: Store) -> DataFrame:
+    """`request_id, user_id, missing_nodes` of the requests that still wait for a node."""
+    return store.read(REQUEST_PROGRESS).where(F.size("missing_nodes") > 0).drop("version")

@@ -5,27 +5,24 @@ from pyspark.sql import functions as F
 
 from playrank.functions.numbers import scale_rating
 from playrank.functions.text import or_empty
-from playrank.plans.joins import lookup, salted_lookup, within_ranges
+from playrank.plans.joins import salted_lookup
 from playrank.plans.staging import stage
 from playrank.sources.store import GrowingTable, Store, latest_by
 
 
 def _merge_listeners(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("user_key").agg(
-        F.max("baseline").alias("baseline"), F.min("first_seq").alias("first_seq"), F.max("last_seq").alias("last_seq")
-    )
+    return rows.groupBy("user_key").agg(F.max("baseline").alias("baseline"))
 
 
-LISTENERS = GrowingTable(
-    "listeners", "user_key string, baseline long, first_seq long, last_seq long", "user_key", merge=_merge_listeners
-)
+LISTENERS = GrowingTable("listeners", "user_key string, baseline long", "user_key", _merge_listeners, bucketed=True)
 # Baselines only rise, so a row's latest scaling is the one with the highest. Rows with a zero baseline are kept,
 # without a rating, for when it does.
 RATED_PLAYS = GrowingTable(
     "rated_plays",
     "seq long, user_key string, artist_key string, plays long, baseline long, rating double",
-    "seq",
+    "user_key",
     merge=latest_by(["seq"], "baseline"),
+    bucketed=True,
 )
 
 
@@ -35,10 +32,7 @@ def update_play_ratings(store: Store, log: DataFrame) -> None:
         "seq", or_empty(F.col("user_key")).alias("user_key"), "artist_key", "plays"
     )
     known = store.read(LISTENERS, among=plays.select("user_key")).withColumnRenamed("baseline", "old_baseline")
-    news = store.add(
-        LISTENERS,
-        _merge_listeners(plays.selectExpr("user_key", "plays AS baseline", "seq AS first_seq", "seq AS last_seq")),
-    )
+    news = store.add(LISTENERS, _merge_listeners(plays.withColumnRenamed("plays", "baseline")))
     is_raised = F.col("baseline") > F.col("old_baseline")
     listeners = stage(
         news.select("user_key", "baseline")
@@ -48,9 +42,7 @@ def update_play_ratings(store: Store, log: DataFrame) -> None:
     )
 
     if listeners.measures["any_raised"]:
-        raised = listeners.rows.where(is_raised)
-        stored = within_ranges(store.read(RATED_PLAYS), "seq", raised, "first_seq", "last_seq")
-        earlier = lookup(stored, raised.select("user_key"), "user_key", "left_semi")
+        earlier = store.read(RATED_PLAYS, among=listeners.rows.where(is_raised).select("user_key"))
         plays = plays.unionByName(earlier.select(plays.columns))
     scaled = salted_lookup(plays, listeners.rows.select("user_key", "baseline"), "user_key")
     store.add(RATED_PLAYS, scaled.withColumn("rating", scale_rating(F.col("plays"), F.col("baseline"))))

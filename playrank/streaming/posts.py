@@ -1,15 +1,11 @@
-"""Ratings that follow a stream of resent feedback logs.
-
-Spark's streaming state holds each user's newest post, so a batch here has the current log of each user who
-has just posted.
-"""
+"""Ratings that follow a stream of resent feedback logs."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playrank.operators.feedback_logs import invalid_lines, parse_lines, split_bodies, valid_lines
+from playrank.operators.feedback_logs import invalid_lines, latest_posts, parse_lines, split_bodies, valid_lines
 from playrank.plans.joins import lookup
-from playrank.plans.staging import together
+from playrank.plans.staging import materialize, together
 from playrank.sources.store import GrowingTable, Store
 
 
@@ -28,11 +24,12 @@ POSTED_RATINGS = GrowingTable(
 INVALID_LINES = GrowingTable("invalid_lines", "post_id long, user_id long, line_no int, line string", "post_id")
 
 
-def update_posted_ratings(store: Store, logs: DataFrame) -> None:
-    """Replace the stored ratings of the batch's users by those in their logs."""
-    parsed = parse_lines(split_bodies(logs))
+def update_posted_ratings(store: Store, posts: DataFrame) -> None:
+    """Store the ratings in each user's newest post of the batch, and the invalid lines of every post."""
+    logs = materialize(latest_posts(posts))
+    invalid = invalid_lines(parse_lines(split_bodies(posts.select("post_id", "user_id", "body"))))
     ratings = (
-        valid_lines(parsed)
+        valid_lines(parse_lines(split_bodies(logs)))
         .groupBy("user_id", "post_id", "artist_id")
         .agg(F.max_by("rating", "line_no").alias("rating"), F.count("*").alias("n_lines"))
         .unionByName(logs.drop("body"), allowMissingColumns=True)
@@ -40,5 +37,5 @@ def update_posted_ratings(store: Store, logs: DataFrame) -> None:
     together(
         store.spark,
         lambda: store.add(POSTED_RATINGS, ratings),
-        lambda: store.add_new(INVALID_LINES, invalid_lines(parsed), ["post_id", "line_no"]),
+        lambda: store.add_new(INVALID_LINES, materialize(invalid), ["post_id", "line_no"]),
     )

@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from playrank.operators import co_rating, least_squares, pages, search
+from playrank.operators import co_rating, graphs, least_squares, model, pages, search
 from playrank.session import apply_defaults, session_builder
 from tests.odd_rows import write_odd_dataset
 
@@ -37,6 +37,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -66,9 +68,11 @@ def large_scale_plans(settings_for_test, monkeypatch):
     settings_for_test(LARGE_SCALE_SETTINGS)
     monkeypatch.setattr(search, "SHARD_SIZE", 16)
     monkeypatch.setattr(search, "BLOCK_RESULTS", 400)
-    monkeypatch.setattr(co_rating, "TASK_IDS", 100)
-    monkeypatch.setattr(co_rating, "LIST_IDS", 16)
+    monkeypatch.setattr(co_rating, "TASK_PAIRS", 1000)
+    monkeypatch.setattr(co_rating, "BLOCK_ARTISTS", 16)
     monkeypatch.setattr(least_squares, "BROADCAST_NUMBERS", 0)
+    monkeypatch.setattr(graphs, "LISTED_LEAVERS", 2)
+    monkeypatch.setattr(model, "ANSWER_ROWS", 30)
     monkeypatch.setattr(pages, "FIRST_STRETCH", 4)
 
 

@@ -3,14 +3,14 @@
 import csv
 import io
 import json
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 
 from playrank.jobs import catalog, feedback, nodes, popularity, preparation, serving, tracks
 from playrank.operators.node_lists import parse_replies, sound_entries
-from playrank.sources.dataset import Dataset
-from playrank.sources.feedback_tables import FEEDBACK_LOG, REJECTED_REACTIONS
+from playrank.sources.dataset import Dataset, FileFormat
+from playrank.sources.feedback_tables import CURRENT_FEEDBACK, FEEDBACK_LOG, REJECTED_REACTIONS
 from playrank.sources.records import BadInputError
 from playrank.sources.store import Store
 from playrank.sources.text_files import read_lines
@@ -50,6 +50,7 @@ def test_prepared_files_read_back_unchanged_and_a_rerun_replaces_them(spark, odd
     preparation.prepare_dataset(spark, deliver("plays.tsv", "u\ta\tA\t400\nu\tb\t\t107\nbad line\nv\ta\t\t0\n"), out)
     assert sorted(records(spark, out, "ratings.csv")) == [["0", "0", "10.0"], ["0", "1", "2.67"]]
     assert records(spark, out, "artists.csv") == [["0", "A"]]
+    assert tuples(Store(spark, out).read("rejected_lines")) == [("plays.tsv", 2, "bad line")]
 
     rated = preparation.prepare_dataset(spark, odd_dir, out)
     prepared = Dataset(spark, out)
@@ -108,6 +109,78 @@ def test_cleaning_ratings_quarantines_malformed_lines_or_fails(spark, deliver, o
     assert preparation.clean_ratings_file(spark, out, strict=True).count() == 2
 
 
+def test_headers_and_gaps_do_not_fail_strict_cleaning(spark, deliver):
+    deliver("artists.csv", "id,name\n2,two\n")
+    folder = deliver("ratings.csv", 'u,a,r\n1,2,3\n,5,"3\nu,a,r\n')
+    assert tuples(preparation.clean_ratings_file(spark, folder, header="u,a,r", strict=True)) == [(1, 1, 2, 3.0)]
+    assert tuples(Dataset(spark, folder, FileFormat(artists_header="id,name"), strict=True).artists()) == [(2, "two")]
+    with pytest.raises(BadInputError):
+        Dataset(spark, folder, strict=True).artists()
+
+
+def test_an_unclosed_quote_costs_only_its_own_artist(spark, deliver):
+    data = Dataset(spark, deliver("artists.csv", '1,one\n2,"two\n3,three\n4,fo\rur\r\n'))
+    assert tuples(data.artists()) == [(1, "one"), (3, "three"), (4, "fo\rur")]
+    assert tuples(data.rejections()["rejected_lines"]) == [("artists.csv", 1, '2,"two')]
+
+
+def test_a_quoted_line_break_invents_no_user(spark, deliver, out):
+    folder = deliver("plays.csv", 'u,a,"two\nlines",5\nv,b,B,x7\nw,b,B,1\n')
+    assert tuples(preparation.encode_play_ids(spark, folder, out)) == [(3, 0, 0, "B", 1)]
+    assert [row[2] for row in tuples(Store(spark, out).read("rejected_lines"))] == ['u,a,"two', 'lines",5', "v,b,B,x7"]
+    encoded = preparation.encode_play_ids(spark, folder, out, multi_line=True)
+    assert tuples(encoded) == [(0, 0, 0, "two\nlines", 5), (2, 1, 1, "B", 1)]
+    assert Store(spark, out).row_count("rejected_lines") == 1
+    with pytest.raises(BadInputError):
+        preparation.encode_play_ids(spark, folder, strict=True)
+
+
+def test_a_delivery_as_files_gives_the_rows_of_its_table(spark, sample_dir, deliver):
+    lines = defaultdict(dict)
+    for seq, name, line in tuples(read_table(sample_dir, "file_lines")):
+        lines[name][seq] = line or ""
+    for name, numbered in lines.items():
+        folder = deliver(name, "".join(f"{line}\n" for line in numbered.values()))
+    for job in (preparation.load_delivered_dataset, preparation.convert_play_log, preparation.clean_ratings_file):
+        assert tuples(job(spark, folder).drop("seq")) == tuples(job(spark, sample_dir).drop("seq"))
+    assert tuples(Dataset(spark, folder).artists()) == tuples(
+        catalog.dedupe_artists_file(spark, sample_dir).drop("n_lines")
+    )
+
+
+def test_a_delivered_dataset_is_published_with_an_account_of_every_line(spark, deliver, out):
+    deliver("ratings.csv", "user,artist,rating\n1,2,3.5\n1,9,1e0\n1,,2\n")
+    folder = deliver("artists.csv", '02,old\nartist,name\n2,"new, too"\n2,"broken\n')
+    with pytest.raises(BadInputError):
+        preparation.load_delivered_dataset(spark, folder, out, strict=True)
+    assert Store(spark, out).version == 0
+    lines = tuples(preparation.load_delivered_dataset(spark, folder, out))
+    assert [line for line in lines if line[2] == "loaded"] == [
+        (1, "ratings.csv", "loaded", 1, 2, "new, too", 3.5),
+        (2, "artists.csv", "loaded", None, 2, "new, too", None),
+        (2, "ratings.csv", "loaded", 1, 9, None, 1.0),
+    ]
+    counts = {(name, status): n for name, status, n in tuples(Store(spark, out).read("line_counts"))}
+    assert counts == Counter(line[1:3] for line in lines) and counts["artists.csv", "superseded"] == 1
+    assert tuples(Store(spark, out).read("quarantine")) == [("artists.csv", 3, '2,"broken'), ("ratings.csv", 3, "1,,2")]
+    loaded = Dataset(spark, out)
+    assert (tuples(loaded.ratings()), tuples(loaded.artists())) == ([(1, 2, 3.5), (1, 9, 1.0)], [(2, "new, too")])
+
+
+def test_respelled_reactions_are_recovered_from_an_earlier_run(spark, tmp_path, out):
+    names = ["Björk", " BJORK", "bjork", "Can", "can ", "Can", "Cann"]
+    reactions = [reaction(seq, 8 if seq == 2 else 7, name, seq % 2 == 0) for seq, name in enumerate(names)] * 2
+    folder = write_tables(tmp_path / "in", artists=[(1, "Björk"), (2, "Can"), (3, "CAN")], reactions=reactions)
+    assert tuples(feedback.save_reactions(spark, folder, out)) == [(7, 1, 8.0, 0), (7, 2, 2.0, 5)]
+    expected = [(7, 1, 2.0, 1, 1, "updated"), (7, 2, 2.0, 5, 1, "unchanged"), (8, 1, 8.0, 2, 1, "inserted")]
+    for _ in range(2):
+        assert tuples(feedback.recover_respelled_reactions(spark, folder, out)) == expected
+    store = Store(spark, out)
+    assert tuples(store.read(CURRENT_FEEDBACK).drop("n_reactions")) == [row[:4] for row in expected]
+    assert (store.row_count(FEEDBACK_LOG.name), tuples(store.read(REJECTED_REACTIONS).select("seq"))) == (6, [(6,)])
+    assert tuples(feedback.save_reactions(spark, folder, loose_names=True)) == [row[:4] for row in expected]
+
+
 def test_tagging_quarantines_unusable_ratings(spark, tmp_path, out):
     folder = write_tables(tmp_path / "in", ratings=[(1, 2, 3.5), (1, 2, 3.5), (1, None, 2.0), (1, 2, float("inf"))])
     preparation.tag_ratings_genre(spark, folder, out)
@@ -145,15 +218,19 @@ def test_popularity_file_is_in_rank_order(spark, odd_dir, out, large_scale_plans
 
 def test_a_folder_of_feedback_files(spark, deliver, out):
     deliver("feedback/user_5000000012_new_ratings.file", "5,8\r\n\r\nfive,8\r\n6 , 2\r\n")
-    deliver("feedback/user_3_new_ratings.file", "5,2")
+    deliver("feedback/user_3_new_ratings.file", "5,8\r6,2\n5,2")
     folder = deliver("feedback/user_3_new_ratings.file.bak", "9,9\n")
     assert tuples(feedback.read_feedback_files(spark, folder, out).drop("file_name")) == [
-        (1, 3, 5, 2.0),
         (1, 5000000012, 5, 8.0),
+        (2, 3, 5, 2.0),
         (4, 5000000012, 6, 2.0),
     ]
     assert tuples(Store(spark, out).read("skipped_files")) == [("user_3_new_ratings.file.bak",)]
-    assert tuples(Store(spark, out).read("invalid_lines").select("line_no", "line")) == [(3, "five,8")]
+    assert tuples(Store(spark, out).read("invalid_lines").select("line_no", "line")) == [
+        (1, "5,8\r6,2"),
+        (2, "\r"),
+        (3, "five,8\r"),
+    ]
 
 
 def test_posts_are_echoed_as_json(spark, tmp_path, out):

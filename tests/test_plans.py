@@ -6,12 +6,15 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from playrank.jobs.nodes import merge_node_lists_distinct
+from playrank.jobs.nodes import merge_node_lists, merge_node_lists_distinct
 from playrank.jobs.player import playlist_positions
-from playrank.jobs.preparation import hash_emails
+from playrank.jobs.preparation import clean_ratings_file, hash_emails, prepare_dataset
 from playrank.plans.joins import lookup, salted_lookup, within_ranges
 from playrank.plans.ordering import Slices, number_rows
 from playrank.plans.staging import materialize, shared_folder
+from playrank.sources.dataset import Dataset
+from playrank.sources.models import load_recommender
+from playrank.sources.store import GrowingTable, Store
 from tests.helpers import tuples
 
 
@@ -85,6 +88,36 @@ def test_filters_columns_and_limits_are_pushed_down(spark, sample_dir, plan_of):
     assert "WindowGroupLimit" in plan_of(merge_node_lists_distinct(spark, sample_dir))
 
 
+def test_a_batch_of_one_user_reads_a_small_part_of_the_state(spark, tmp_path, settings_for_test):
+    table, store = GrowingTable("state", "user_id long, n long", "user_id", bucketed=True), Store(spark, tmp_path)
+    with store.commit():
+        store.add(table, spark.range(1_000_000).selectExpr("xxhash64(id) AS user_id", "id AS n"))
+    settings_for_test({"spark.sql.adaptive.enabled": "false"})
+    found = store.read(table, among=spark.range(77, 78).selectExpr("xxhash64(id) AS user_id"))
+    assert [row.n for row in found.collect()] == [77]
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() <= 50_000
+
+
+def test_replies_and_exclusions_are_shuffled_once(spark, sample_dir, plan_of):
+    assert plan_of(merge_node_lists(spark, sample_dir)).count("hashpartitioning(") == 1
+    shuffles = plan_of(load_recommender(Dataset(spark, sample_dir)).top_artists()).split("hashpartitioning(")[1:]
+    assert [shuffle[:8] for shuffle in shuffles] == ["query_id"] * 2
+
+
+def test_results_that_were_written_are_not_computed_again(spark, sample_dir, plan_of):
+    for job in (prepare_dataset, clean_ratings_file):
+        plan = plan_of(job(spark, sample_dir))
+        assert "Exchange" not in plan and plan.count("Location:") == 1 and sample_dir not in plan
+
+
+def test_a_job_leaves_the_settings_of_its_session_alone(spark, sample_dir):
+    session = spark.newSession()
+    before = session.conf.getAll
+    playlist_positions(session, sample_dir)
+    assert session.conf.getAll == before
+
+
 def test_staged_tables_go_to_the_configured_folder(spark):
     [first, *_] = materialize(spark.range(1)).inputFiles()
     assert shared_folder(spark).removeprefix("file:") in first

@@ -1,6 +1,11 @@
 """Trained models obey the normal equations, predict held-out ratings, and give the lists that their factors imply."""
 
+import os
+import random
+import subprocess
+import sys
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -8,9 +13,9 @@ import pytest
 from playrank.jobs import evaluation, nodes, serving, training
 from playrank.jobs.common_sql import LATEST_POSTS, valid_lines
 from playrank.jobs.preparation_sql import RATED_PLAYS
-from playrank.operators import training as training_operators
 from playrank.operators.settings import AlsSettings
-from playrank.operators.training import TrainingSet
+from playrank.operators.training import train_model
+from playrank.session import task_slots
 from playrank.sources.records import BadInputError
 from playrank.sources.store import Store
 from tests.helpers import (
@@ -87,31 +92,42 @@ def planted_ratings():
     return [(u, a, 8.0 if u % 2 == a % 2 else 2.0) for u, a in cells] * 3
 
 
-def test_hot_keys_are_split_and_the_model_is_as_good(spark, monkeypatch):
-    def fit(prepared):
-        model = prepared.fit()
-        users, artists = sound_vectors(model.users), sound_vectors(model.artists)
-        assert max(abs(users[user] - best).max() for user, best in least_squares(ratings, artists).items()) < 1e-3
-        held_out = [(u, a) for u in range(400) for a in range(60) if (u + a) % 5 == 0]
-        return root_mean_square([users[u] @ artists[a] - (8 if u % 2 == a % 2 else 2) for u, a in held_out])
+def saved_vectors(spark, folder) -> np.ndarray:
+    sides = (sound_vectors(Store(spark, folder).read(f"{side}_factors")) for side in ("user", "artist"))
+    return np.array([vector for side in sides for vector in side.values()])
 
+
+def test_the_model_does_not_depend_on_the_cores_or_the_order_of_rows(spark, tmp_path):
     ratings = planted_ratings()
-    whole = TrainingSet.of(spark.createDataFrame(arrow_table("ratings", ratings)), blocks=5)
-    monkeypatch.setattr(training_operators, "MIN_HOT_ROWS", 1000)
-    split = TrainingSet.of(whole.ratings, blocks=5)
-    assert split.has_split_keys and not whole.has_split_keys
-    for side in ("user", "artist"):
-        rows_per_block = Counter(split.indexed.toArrow()[side].to_numpy() % split.blocks)
-        assert max(rows_per_block.values()) < 1.3 * len(ratings) / split.blocks
-    assert fit(split) < 1.02 * fit(whole)
-
-
-def test_hot_keys_are_split_with_implicit_feedback_too(spark, monkeypatch):
-    monkeypatch.setattr(training_operators, "MIN_HOT_ROWS", 1000)
+    training.build_recommender(spark, write_tables(tmp_path / "a", ratings=ratings, artists=[]), str(tmp_path / "here"))
+
+    random.Random(0).shuffle(ratings)
+    folder = write_tables(tmp_path / "b", ratings=ratings, artists=[])
+    cores = 2 if task_slots(spark) != 2 else 4
+    options = f"--master local[{cores}] -c spark.ui.enabled=false -c spark.sql.shuffle.partitions=3"
+    environment = os.environ | {"PYSPARK_SUBMIT_ARGS": f"{options} -c spark.checkpoint.dir={tmp_path} pyspark-shell"}
+    command = [sys.executable, "-m", "playrank", "build_recommender", folder, "--out-dir", str(tmp_path / "there")]
+    subprocess.run(command, env=environment, cwd=Path(__file__).parents[1], check=True, timeout=300)
+
+    assert np.allclose(saved_vectors(spark, tmp_path / "here"), saved_vectors(spark, tmp_path / "there"), atol=1e-4)
+    assert Store(spark, tmp_path / "there").notes["settings"]["blocks"] == AlsSettings.blocks
+
+
+@pytest.mark.parametrize("settings", [AlsSettings(), AlsSettings(solver="sums", iterations=6)], ids=["blocks", "sums"])
+def test_keys_with_a_third_of_the_rows_are_solved_whole(spark, settings):
+    ratings = planted_ratings()
+    model = train_model(spark.createDataFrame(arrow_table("ratings", ratings)), settings)
+    users, artists = sound_vectors(model.users), sound_vectors(model.artists)
+    assert max(abs(users[user] - best).max() for user, best in least_squares(ratings, artists).items()) < 1e-3
+    held_out = [(u, a) for u in range(400) for a in range(60) if (u + a) % 5 == 0]
+    assert np.mean([(users[u] @ artists[a] > 5) == (u % 2 == a % 2) for u, a in held_out]) > 0.99
+
+
+def test_implicit_feedback_solves_its_own_equations(spark):
     ratings = [(u, a, 1.0) for u, a, rating in planted_ratings() if rating == 8] * 2
-    prepared = TrainingSet.of(spark.createDataFrame(arrow_table("ratings", ratings)), blocks=5)
-    assert prepared.has_split_keys
-    model = prepared.fit(AlsSettings(implicit=True, iterations=8))
+    model = train_model(
+        spark.createDataFrame(arrow_table("ratings", ratings)), AlsSettings(implicit=True, iterations=8)
+    )
     users, artists = sound_vectors(model.users), sound_vectors(model.artists)
 
     everyone, played = np.array(list(artists.values())), np.array([artists[a] for u, a, _ in ratings if u == 7])
@@ -120,19 +136,18 @@ def test_hot_keys_are_split_with_implicit_feedback_too(spark, monkeypatch):
     assert min(users[u] @ artists[a] for u, a, _ in set(ratings)) > max(users[7] @ artists[a] for a in range(0, 60, 2))
 
 
-def test_ratings_beyond_the_block_limit_are_fitted_by_sums(spark, monkeypatch):
-    monkeypatch.setattr(training_operators, "MAX_BLOCKS", 0)
-    cells = [(u, a, 8.0 if u % 2 == a % 2 else 2.0) for u in range(60) for a in range(20)]
-    ratings = [cell for cell in cells if (cell[0] + cell[1]) % 5]
-    model = training_operators.train_model(spark.createDataFrame(arrow_table("ratings", ratings)))
-    users, artists = sound_vectors(model.users), sound_vectors(model.artists)
-    assert max(abs(users[user] - best).max() for user, best in least_squares(ratings, artists).items()) < 1e-3
-    assert root_mean_square([users[u] @ artists[a] - rating for u, a, rating in cells if (u + a) % 5 == 0]) < 0.5
+@pytest.mark.parametrize("solver", ["blocks", "sums"])
+@pytest.mark.parametrize("rating", [1e60, 1e200])
+def test_a_model_that_is_not_finite_is_never_published(spark, odd_dir, tmp_path, solver, rating):
+    folder = write_tables(tmp_path / "in", ratings=used_ratings(odd_dir) + [(3, 5, rating)], artists=[])
+    with pytest.raises(Exception, match="no finite model"):
+        training.build_recommender(spark, folder, str(tmp_path), settings=AlsSettings(iterations=2, solver=solver))
+    assert Store(spark, tmp_path).version == 0
 
 
-def test_one_absurd_rating_does_not_stop_training(spark, odd_dir):
+def test_the_solver_by_sums_withstands_an_absurd_rating(spark, odd_dir):
     ratings = spark.createDataFrame(arrow_table("ratings", used_ratings(odd_dir) + [(3, 5, -9e19)]))
-    model = training_operators.train_model(ratings, QUICK)
+    model = train_model(ratings, AlsSettings(iterations=3, solver="sums"))
     assert len(sound_vectors(model.users)) == ratings.select("user_id").distinct().count()
 
 
@@ -211,7 +226,7 @@ def test_repeated_retraining_adds_nothing_twice_and_can_upsert(spark, odd_dir, t
 
 def test_play_log_to_recommendations_resumes_where_it_stopped(spark, sample_dir, tmp_path, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(training, "train_model", lambda *_: 1 / 0)
+        patch.setattr(training, "train_and_save", lambda *_: 1 / 0)
         training.play_log_to_recommendations(spark, sample_dir, str(tmp_path))
     stopped = Store(spark, tmp_path)
     assert "ratings" in stopped and "user_factors" not in stopped
