@@ -13,7 +13,18 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from playrank.llm.arrays import GOLDEN, is_new, mix, offsets_of, owners, portions, ranges, rolling_hashes, run_offsets, sums
+from playrank.llm.arrays import (
+    GOLDEN,
+    is_new,
+    mix,
+    offsets_of,
+    owners,
+    portions,
+    ranges,
+    rolling_hashes,
+    run_offsets,
+    sums,
+)
 from playrank.llm.texts import Words, hash_slices, utf8_bytes
 
 _EMPTY = np.iinfo(np.uint64).max
@@ -62,9 +73,11 @@ class WeightedSets:
 
     def signatures(self, size: int) -> np.ndarray:
         """One row per set with the time of the earliest hit in each of `size` coordinates, which names the dart."""
-        n_elements, totals = np.diff(self.offsets), self.totals()
+        totals = self.totals()
         earliest = np.full((len(totals), size), _EMPTY)
-        darts_by_hash = np.repeat(np.arange(9, dtype=np.uint8), np.diff([0, *_POISSON_LIMITS.round(), 2**16]).astype(int))
+        darts_by_hash = np.repeat(
+            np.arange(9, dtype=np.uint8), np.diff([0, *_POISSON_LIMITS.round(), 2**16]).astype(int)
+        )
 
         # A strip is one unit of an element's weight, over all time. Only its last strip can be covered in part.
         n_strips = np.ceil(self.weights).astype(np.int64)
@@ -74,7 +87,7 @@ class WeightedSets:
         strip_offsets = offsets_of(n_strips)[self.offsets]
 
         # Throw until every coordinate is hit: first as many darts as that takes on average, then a few more at a time.
-        open_sets, elapsed, wanted = np.arange(len(n_elements)), np.zeros(len(totals), np.int64), size * math.log(2 * size)
+        open_sets, elapsed, wanted = np.arange(len(totals)), np.zeros(len(totals), np.int64), size * math.log(2 * size)
         while len(open_sets):
             durations = np.ceil(wanted / totals).astype(np.int64)
             for part in portions((durations * np.diff(strip_offsets))[open_sets], _REGIONS_AT_ONCE):

@@ -52,7 +52,7 @@ class LeakSettings:
 def find_leaks(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings = LeakSettings()) -> DataFrame:
     """`doc_id, digest, item_id, start, cosine, overlap, answer_found`: each item in each document, at its best match.
 
-    `benchmark` has `item_id, text` and may have `answer`. Without one, an item's answer is what follows "Answer:" in its
+    `benchmark` has `item_id, text` and may have `answer`. Without one, the answer is what follows "Answer:" in the
     text, or else its closing words. `digest` is the document's `text_digest`, and `start` the number of the word at
     which the matching passage begins. Case and punctuation do not count. Null and empty texts match nothing, texts of
     any length are searched whole, and of equal matches the first is given. Null ids pass through, repeated rows give
@@ -66,18 +66,20 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings = L
     if not size:
         return no_rows(spark, f"doc_id long, digest binary, {_LEAK}")
 
-    space, n_blocks = fit_latent_space(texts, items, settings.rank, settings.max_passages), math.ceil(size / QUERY_BYTES)
-    found = []
+    space = fit_latent_space(texts, items, settings.rank, settings.max_passages)
+    found, n_blocks = [], math.ceil(size / QUERY_BYTES)
     for block in range(n_blocks):
         chosen = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(n_blocks)) == block).toArrow()
         found.append(_search(texts.withColumn("digest", text_digest()), chosen, space, settings))
     best = F.max(F.struct("overlap", "answer_found", -F.col("start"), "start", "cosine")).alias("best")
     matches = reduce(DataFrame.unionByName, found).groupBy("doc_id", "digest", "item_id").agg(best)
-    return matches.select("doc_id", "digest", "item_id", "best.start", "best.cosine", "best.overlap", "best.answer_found")
+    return matches.select(
+        "doc_id", "digest", "item_id", "best.start", "best.cosine", "best.overlap", "best.answer_found"
+    )
 
 
 def flag_documents(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings = LeakSettings()) -> DataFrame:
-    """`doc_id, contaminated, n_items, item_id, overlap` for each row, the last two of its best match in `find_leaks`."""
+    """`doc_id, contaminated, n_items, item_id, overlap` for each row, the last two of its best `find_leaks` match."""
     leaks = find_leaks(docs, benchmark, settings).groupBy(F.struct("doc_id", "digest").alias("row"))
     summaries = leaks.agg(
         F.count("*").alias("n_items"),
@@ -154,7 +156,7 @@ class _Queries:
                     yield top + rows, left + columns, tile[rows, columns] * self.limits[left + columns]
 
     def _common_words(self, queries: np.ndarray, regions: np.ndarray) -> np.ndarray:
-        """The length of the longest common subsequence of each query and region, or 0 if only usual words make it up."""
+        """The length of the longest common subsequence of each query and region; 0 if it is of usual words only."""
         words, common = self.words[queries], np.zeros(len(queries), np.int64)
         equal = regions.astype(np.uint32)[:, :, None] == words.astype(np.uint32)[:, None, :]
         masks = np.packbits(equal, axis=None, bitorder="little").view("<u4").reshape(regions.shape) * (regions != 0)
@@ -175,7 +177,9 @@ class _Queries:
         start, reach = passages.starts[passage], self.item_lengths[item] + len(answer) + PASSAGE
         last = passages.starts[np.searchsorted(passages.rows, passages.rows[passage], "right") - 1]
         nearby = passages.words[start - min(reach, passages.places[passage]) : min(start + reach, last) + PASSAGE]
-        return 0 < len(answer) <= len(nearby) and bool((sliding_window_view(nearby, len(answer)) == answer).all(1).any())
+        return 0 < len(answer) <= len(nearby) and bool(
+            (sliding_window_view(nearby, len(answer)) == answer).all(1).any()
+        )
 
 
 def common_subsequence_lengths(masks: np.ndarray) -> np.ndarray:

@@ -23,7 +23,8 @@ _SIBLING_SHARE = 0.2
 
 # Elements that are part of running text, and pass their points on without being containers themselves.
 _PROSE = HEADINGS | frozenset(
-    "address blockquote caption dd dl dt figcaption figure hgroup li ol p pre summary tbody tfoot th thead tr ul".split()
+    """address blockquote caption dd dl dt figcaption figure hgroup li ol p pre summary tbody tfoot th thead tr
+    ul""".split()
 )
 
 

@@ -29,7 +29,9 @@ class FuzzyTrie:
     def __init__(self, terms: Sequence[str], tolerances: Sequence[int]):
         if any(not 0 < len(term) <= MAX_TERM_LENGTH for term in terms):
             raise ValueError(f"a term needs between 1 and {MAX_TERM_LENGTH} characters")
-        prefixes = sorted({"", *(term[: end + 1] for term in terms for end in range(len(term)))}, key=lambda p: (len(p), p))
+        prefixes = sorted(
+            {"", *(term[: end + 1] for term in terms for end in range(len(term)))}, key=lambda p: (len(p), p)
+        )
         node_of = {prefix: node for node, prefix in enumerate(prefixes)}
         self.alphabet = {letter: number for number, letter in enumerate(sorted(set("".join(terms))), 1)}
         self.letters = np.array([self.alphabet.get(prefix[-1:], 0) for prefix in prefixes])
@@ -45,7 +47,9 @@ class FuzzyTrie:
             lengths = sum(2**length for length in range(max(len(term) - tolerance, 1), len(term) + tolerance + 1))
             self.accepts[tolerance, [node_of[term[:end]] for end in range(len(term) + 1)]] |= np.uint32(lengths)
         # Every automaton survives the first `MAX_EDITS` levels.
-        self.words_at_once = max(_WALKS_AT_ONCE // max(sum(len(p) <= MAX_EDITS for p in prefixes), len(self.alphabet)), 1)
+        self.words_at_once = max(
+            _WALKS_AT_ONCE // max(sum(len(p) <= MAX_EDITS for p in prefixes), len(self.alphabet)), 1
+        )
 
     def search(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each word and term that are within the term's tolerance, by their numbers, and the edits between them."""
@@ -72,7 +76,9 @@ class FuzzyTrie:
         while len(word):
             walk = np.repeat(np.arange(len(word)), self.n_children[node])
             word, node = word[walk], ranges(self.first_child[node], self.n_children[node])
-            states, swaps = _step([s[walk] for s in states], [s[walk] for s in swaps], places[word * width + self.letters[node]])
+            states, swaps = _step(
+                [s[walk] for s in states], [s[walk] for s in swaps], places[word * width + self.letters[node]]
+            )
 
             final, alive = final_bits[word], np.zeros(len(word), bool)
             for state, accepted_lengths in zip(states, self.accepts):

@@ -13,7 +13,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playrank.llm.dart_minhash import Similarities, WeightedSets
@@ -76,7 +76,9 @@ def _classify(docs: DataFrame, likeness: Likeness) -> tuple[DataFrame, DataFrame
     candidates = _compare_with_pivots(texts, nodes, members, likeness)
     stars = candidates.where(F.col("cluster") != F.col("node")).select("node", F.col("cluster").alias("other"))
     links = stars.unionByName(_remaining_links(candidates, likeness))
-    roots = component_roots(links.select(F.greatest("node", "other").alias("high"), F.least("node", "other").alias("low")))
+    roots = component_roots(
+        links.select(F.greatest("node", "other").alias("high"), F.least("node", "other").alias("low"))
+    )
 
     rooted = nodes.join(roots.toDF("node", "root"), "node", "left").withColumn("root", F.coalesce("root", "node"))
     first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "digest")).alias("first")
@@ -99,7 +101,7 @@ def _bucket_members(signed: DataFrame) -> DataFrame:
 
 
 def _compare_with_pivots(texts: DataFrame, nodes: DataFrame, members: DataFrame, likeness: Likeness) -> DataFrame:
-    """`node, text, buckets, pivot, cluster` of the candidates. The cluster is the pivot if they match, else the node."""
+    """`node, text, buckets, pivot, cluster` of the candidates. One that matches its pivot is in its cluster."""
     # A node in many large buckets holds its group's most usual shingles, and so is near to most of the others.
     listed = members.groupBy("node").agg(F.collect_list("bucket").alias("buckets"), F.sum("size").alias("centrality"))
     ranked = listed.select(F.explode("buckets").alias("bucket"), F.struct("centrality", "node").alias("best"))
@@ -133,18 +135,26 @@ def _remaining_links(candidates: DataFrame, likeness: Likeness) -> DataFrame:
     )
     parts = placed.groupBy("family").agg(F.ceil(F.sum("bytes") / BLOCK_BYTES).alias("parts"))
     block = F.xxhash64("family", F.pmod(F.xxhash64("node"), "parts")).alias("block")
-    members = materialize(lookup(placed, parts, "family").select(F.explode("buckets").alias("bucket"), "node", "cluster", block))
+    members = materialize(
+        lookup(placed, parts, "family").select(F.explode("buckets").alias("bucket"), "node", "cluster", block)
+    )
 
     # A cell is a block's part of a bucket. Two cells need no comparing if both hold only the bucket's main cluster.
     sole = F.when(F.min("cluster") == F.max("cluster"), F.min("cluster"))
     cells = members.groupBy("bucket", "block").agg(sole.alias("sole"), F.collect_list("node").alias("nodes"))
     main = F.max_by("sole", F.struct(F.col("sole").isNotNull(), F.size("nodes"), "sole"))
     cells = lookup(cells, cells.groupBy("bucket").agg(main.alias("main")), "bucket")
-    cells = materialize(cells.select("bucket", "block", "nodes", (F.col("sole") == F.col("main")).eqNullSafe(True).alias("is_main")))
-    minor = cells.where(~F.col("is_main")).select("bucket", F.col("block").alias("minor"), F.col("nodes").alias("others"))
+    cells = materialize(
+        cells.select("bucket", "block", "nodes", (F.col("sole") == F.col("main")).eqNullSafe(True).alias("is_main"))
+    )
+    minor = cells.where(~F.col("is_main")).select(
+        "bucket", F.col("block").alias("minor"), F.col("nodes").alias("others")
+    )
     tile = F.xxhash64(F.least("block", "minor"), F.greatest("block", "minor")).alias("tile")
     sides = F.array(F.struct("block", "nodes"), F.struct(F.col("minor").alias("block"), F.col("others").alias("nodes")))
-    tiled = cells.join(minor, "bucket").select(tile, F.inline(sides)).select("tile", "block", F.explode("nodes").alias("node"))
+    tiled = cells.join(minor, "bucket").select(tile, F.inline(sides)).select(
+        "tile", "block", F.explode("nodes").alias("node")
+    )
     return (
         lookup(tiled.distinct(), candidates.drop("pivot"), "node")
         .groupBy("tile")

@@ -19,7 +19,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_examples
     be broadcast, so the texts are not shuffled.
     """
     known = labels.select(F.col("doc_id").cast("long"), F.col(label).cast("int").alias("label")).dropna()
-    chosen = known.groupBy("doc_id").agg(F.min("label").alias("label")).orderBy(F.xxhash64("doc_id")).limit(max_examples)
+    once = known.groupBy("doc_id").agg(F.min("label").alias("label"))
+    chosen = once.orderBy(F.xxhash64("doc_id")).limit(max_examples)
     return id_and_text(docs).join(F.broadcast(chosen), "doc_id")
 
 

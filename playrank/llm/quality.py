@@ -139,12 +139,14 @@ def _feature_lists(texts: pa.Array) -> pa.Array:
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Sparse rows of `offsets, indices, values`: the square root of how often per word each feature occurs.
 
-    Each word gives four features: itself, its shape, whether it repeats the word before it, and whether it ends a phrase
-    of three words that the text has used before. A text without words has one feature of its own.
+    Each word gives four features: itself, its shape, whether it repeats the word before it, and whether it ends a
+    phrase of three words that the text has used before. A text without words has one feature of its own.
     """
     words = Words.verbatim(texts)
     hashes, rows, lengths = words.hashes(), owners(words.offsets).view(np.uint64), words.ends - words.starts
-    first, middle, last = (_SHAPES[words.data[at]] for at in (words.starts, words.starts + lengths // 2, words.ends - 1))
+    first, middle, last = (
+        _SHAPES[words.data[at]] for at in (words.starts, words.starts + lengths // 2, words.ends - 1)
+    )
     shapes = first << 8 | middle << 16 | last << 24 | np.minimum(lengths // 3, 7).view(np.uint64) << 32
 
     own = hashes + rows * GOLDEN

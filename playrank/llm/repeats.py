@@ -16,7 +16,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playrank.llm import exchange
-from playrank.llm.arrays import GOLDEN, is_new, merge_spans, mix, offsets_of, owner_at, ranges, rolling_hashes, sliding_min
+from playrank.llm.arrays import (
+    GOLDEN,
+    is_new,
+    merge_spans,
+    mix,
+    offsets_of,
+    owner_at,
+    ranges,
+    rolling_hashes,
+    sliding_min,
+)
 from playrank.llm.texts import Words, binary_array, blocks, hash_slices, utf8_bytes
 
 # One bucket takes the anchors of this much text, and a task combines this many anchors before it sends them.

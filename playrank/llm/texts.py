@@ -136,7 +136,7 @@ def hash_slices(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np
 
 @dataclass(frozen=True)
 class Words:
-    """Word `i` of some texts is `data[starts[i]:ends[i]]`. `bounds` groups the bytes by text, and `offsets` the words."""
+    """Word `i` of some texts is `data[starts[i]:ends[i]]`. `bounds` groups bytes by text, and `offsets` words."""
 
     data: np.ndarray
     bounds: np.ndarray

@@ -40,8 +40,8 @@ MAX_ORDINARY_WORDS = 100_000
 
 _BLOCK_BYTES = 2**22
 
-# Before any label is seen: how many of a corpus's recurring words are abusive, and the chance that a listed word is, and
-# that a variant of an abusive word is.
+# Before any label is seen: how many of a corpus's recurring words are abusive, and the chance that a listed word is,
+# and that a variant of an abusive word is.
 _ABUSIVE_WORDS, _LISTED_PRIOR, _VARIANT_PRIOR = 150, 0.95, 0.8
 # The share of toxic documents among those with an abusive word.
 _TOXIC_SHARE = 0.9
@@ -56,7 +56,7 @@ _PEAK_WORDS = 100
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Terms with their `priors`, and `counts[term, edits, label]` of the sample's documents that hold such a spelling."""
+    """Terms with their `priors`, and `counts[term, edits, label]` of the sampled documents with such a spelling."""
 
     terms: list[str]
     trie: FuzzyTrie

@@ -18,7 +18,9 @@ class Prose:
     def __init__(self, seed: int = 0, vocabulary: int = 3000):
         self.random = random.Random(seed)
         syllables = [consonant + vowel for consonant in "bdfgklmnprsvz" for vowel in "aeiouéü"]
-        self.vocabulary = ["".join(self.random.choices(syllables, k=self.random.randint(2, 4))) for _ in range(vocabulary)]
+        self.vocabulary = [
+            "".join(self.random.choices(syllables, k=self.random.randint(2, 4))) for _ in range(vocabulary)
+        ]
         self.weights = [1 / (rank + 5) for rank in range(vocabulary)]
 
     def words(self, count: int) -> list[str]:

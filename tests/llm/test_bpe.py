@@ -25,7 +25,9 @@ def tokenizer() -> Tokenizer:
 
 @pytest.fixture(scope="module")
 def expected_ids(tokenizer):
-    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=tokenizer.ranks, special_tokens={}).encode_ordinary
+    return tiktoken.Encoding(
+        "test", pat_str=SPLIT_PATTERN, mergeable_ranks=tokenizer.ranks, special_tokens={}
+    ).encode_ordinary
 
 
 @settings(deadline=None, max_examples=400)
@@ -42,7 +44,9 @@ def test_any_text_is_encoded_as_by_tiktoken(tokenizer, expected_ids, texts):
 
 
 def test_every_assigned_character_is_encoded_as_by_tiktoken(tokenizer, expected_ids):
-    characters = [chr(point) for point in range(sys.maxunicode) if unicodedata.category(chr(point)) not in ("Cn", "Cs", "Co")]
+    characters = [
+        chr(point) for point in range(sys.maxunicode) if unicodedata.category(chr(point)) not in ("Cn", "Cs", "Co")
+    ]
     text = "'s ".join(characters)
     assert tokenizer.encode_texts(pa.array([text])).values.to_pylist() == expected_ids(text)
 

@@ -43,7 +43,7 @@ def test_retrieval_finds_what_comparing_all_passages_finds(spark, monkeypatch):
 
 
 def test_a_paraphrase_needs_its_answer(spark):
-    question = "Which river flows through the old town of Varnholm before reaching the northern salt marshes each spring?"
+    question = "Which river flows through the old town of Varnholm before reaching the northern salt marshes in May?"
     reworded = "Name the river that flows past the old quarter of Varnholm prior to meeting the northern salt marshes."
     prose = Prose(2)
     texts = [f"{reworded} It is the Grey Aune.", f"{reworded} Nobody knows.", question.upper(), "We saw the Grey Aune."]
@@ -67,7 +67,8 @@ def test_odd_rows(spark):
 
 
 def test_empty_tables(spark):
-    assert tuples(flag_documents(documents(spark, [(1, "a")]), documents(spark, [], ITEMS))) == [(1, False, 0, None, 0.0)]
+    no_items = documents(spark, [], ITEMS)
+    assert tuples(flag_documents(documents(spark, [(1, "a")]), no_items)) == [(1, False, 0, None, 0.0)]
     assert flag_documents(documents(spark, []), documents(spark, [(1, "?")], ITEMS)).collect() == []
 
 
@@ -76,6 +77,8 @@ def test_job_on_the_sample(spark, sample_dir):
         return "".join(filter(str.isalnum, text.lower()))
 
     items = [bare(item) for item in read_table(sample_dir, "benchmark")["text"].to_pylist()]
-    rows = [(doc_id, bare(text)) for doc_id, text in tuples(read_table(sample_dir, "documents").select(["doc_id", "text"]))]
+    rows = [
+        (doc_id, bare(text)) for doc_id, text in tuples(read_table(sample_dir, "documents").select(["doc_id", "text"]))
+    ]
     found = jobs.benchmark_leaks(spark, sample_dir).select("doc_id", "contaminated")
     assert tuples(found) == [(doc_id, any(item in text for item in items)) for doc_id, text in rows]

@@ -11,22 +11,25 @@ ONE = "The river rose in the night, covered the meadows, and reached the mill by
 TWO = "Nobody was hurt, the miller said, although the sacks, the cart and the hens got wet."
 OTHER = "This sentence is long, has commas, plenty of them, and still does not belong to the story."
 STORY = f"<p>{ONE}</p><p>{TWO}</p>"
+COMMENTS = f"<article><p>{OTHER}</p></article>" * 30
 LINKS = "".join(f'<li><a href="/{n}">Another page with a long title, number {n}</a>' for n in range(9))
 
 LAYOUTS = {
-    "semantic": f"<header>{OTHER}</header><nav>{LINKS}</nav><main><article>{STORY}</article></main><footer>{OTHER}</footer>",
-    "named": f'<div id="siteHeader">{OTHER}</div><div class="post">{STORY}</div><div class="left-sidebar"><p>{OTHER}</div>',
+    "semantic": f"<header>{OTHER}</header><nav>{LINKS}</nav><main>{STORY}</main><footer>{OTHER}</footer>",
+    "named": f'<div id="siteHeader">{OTHER}</div><div class="post">{STORY}</div><div id=left-sidebar><p>{OTHER}',
     "unnamed": f"<div><ul>{LINKS}</ul></div><div><div>{STORY}</div></div><div>All rights reserved</div>",
     "table": f"<table><tr><td><ul>{LINKS}</ul><td>{STORY}<tr><td>Imprint</table>",
     "line breaks": f"<div>{ONE.replace(', ', ',<br>')}<br> <br/>{TWO}</div>",
-    "longer comments": f'<article>{STORY}</article><section id="comments">{f"<article><p>{OTHER}</p></article>" * 30}</section>',
+    "longer comments": f'<article>{STORY}</article><section id="comments">{COMMENTS}</section>',
     "furniture inside": (
-        f'<article><p>{ONE}<span class="ad">{OTHER}</span></p><aside>{OTHER}</aside><div class="cookie-notice">{OTHER}</div>'
+        f'<article><p>{ONE}<span class="ad">{OTHER}</span></p><aside>{OTHER}</aside>'
+        f'<div class="cookie-notice">{OTHER}</div>'
         f"<form><p>{OTHER}</p><input></form><p hidden>{OTHER}</p><p>{TWO}</p><ul>{LINKS}</ul></article>"
     ),
     "split by an advert": f'<div><div><p>{ONE}</p></div><div class="advert">{OTHER}</div><div><p>{TWO}</p></div></div>',
-    "sections": f"<article><section><div><p>{ONE}</p></div></section><section><p>{TWO}</p></section></article><p>{OTHER}",
-    "scripts": f'<title>{OTHER}</title><SCRIPT>a<b; "</p>{OTHER}"</SCRIPT><!-- <p>{OTHER} --><style>p>a{{}}</style>{STORY}',
+    "sections": f"<article><section><div><p>{ONE}</p></div></section><section><p>{TWO}</section></article><p>{OTHER}",
+    "scripts": f'<title>{OTHER}</title><SCRIPT>a<b; "</p>{OTHER}"</SCRIPT><!-- <p>{OTHER} -->{STORY}',
+    "styles": f"<style>p>a{{}}</style>{STORY}",
     "unclosed tags": f'<div class=content title="a > b"><p><b>{ONE}<br><p><i>{TWO}</div></span></p>',
     "page in a form": f'<form><div class="has-sidebar"><nav>{LINKS}</nav><div id="content">{STORY}</div></div></form>',
     "deep": "<div>" * 20_000 + STORY,
@@ -40,8 +43,9 @@ def test_only_the_story_is_kept(layout):
 
 def test_every_block_of_the_article_is_kept():
     page = (
-        '<article><header><h1>Flood</h1><p class="byline">By A. Writer</p></header><p>Oh.</p><h2 id="related-work">Why</h2>'
-        '<ul><li>rain<li>more <a href="/r">rain</a></ul><blockquote>Wet &amp;\n <em>co</em>ld&#33; 1 &lt; 2</blockquote>'
+        '<article><header><h1>Flood</h1><p class="byline">By A. Writer</p></header><p>Oh.</p>'
+        '<h2 id="related-work">Why</h2><ul><li>rain<li>more <a href="/r">rain</a></ul>'
+        '<blockquote>Wet &amp;\n <em>co</em>ld&#33; 1 &lt; 2</blockquote>'
         "<pre>a\n\tb</pre><table><tr><td>3<td>4</table>x < y</article>"
     )
     blocks = ["Flood", "Oh.", "Why", "rain", "more rain", "Wet & cold! 1 < 2", "a b", "3", "4", "x < y"]
@@ -54,7 +58,9 @@ def test_odd_rows(spark):
     rows = [(number, "https://example.org/", html) for number, html in enumerate(cases)] + [(None, None, "plain 😀")] * 2
     schema = "page_id long, url string, html string"
     pages = documents(spark, rows, schema).withColumnsRenamed({"kept": "text", "count": "n_chars"})
-    assert tuples(extraction.extract_articles(pages)) == in_order((*row[:2], cases[row[2]], len(cases[row[2]])) for row in rows)
+    assert tuples(extraction.extract_articles(pages)) == in_order(
+        (*row[:2], cases[row[2]], len(cases[row[2]])) for row in rows
+    )
     assert extraction.extract_articles(documents(spark, [], schema)).collect() == []
 
 
@@ -62,6 +68,8 @@ def test_job_on_the_sample(spark, sample_dir):
     expected = []
     for page_id, url, html in tuples(read_table(sample_dir, "pages")):
         blocks = re.split("</h1>|<p>", re.search("<article>(.*)</article>", html, re.DOTALL)[1])
-        text = "\n\n".join(filter(None, (" ".join(unescape(re.sub("<[^>]*>", " ", block)).split()) for block in blocks)))
+        text = "\n\n".join(
+            filter(None, (" ".join(unescape(re.sub("<[^>]*>", " ", block)).split()) for block in blocks))
+        )
         expected.append((page_id, url, text, len(text)))
     assert tuples(jobs.html_extraction(spark, sample_dir)) == expected

@@ -58,12 +58,16 @@ def test_the_fit_recovers_planted_weights_and_thresholds():
     random = np.random.default_rng(0)
     x, weights, cuts = random.normal(size=(20_000, 2)).astype(np.float32), [1.5, -0.7], [-1.0, 0.2, 2.0]
     levels = np.searchsorted(cuts, x @ weights + random.logistic(size=len(x)))
-    found_cuts, found = quality._fit_cumulative_link(np.arange(len(x) + 1) * 2, np.tile([0, 1], len(x)), x.ravel(), levels)
+    found_cuts, found = quality._fit_cumulative_link(
+        np.arange(len(x) + 1) * 2, np.tile([0, 1], len(x)), x.ravel(), levels
+    )
     assert np.allclose([*found_cuts, *found[:2]], [*cuts, *weights], atol=0.06)
 
 
 def test_junk_in_the_sample_is_told_from_sound_text(spark, sample_dir):
-    docs, ratings, held_out = read_table(spark, sample_dir, "documents"), read_ratings(spark, sample_dir), F.col("doc_id") % 3 == 0
-    judged = fit_quality_model(docs, ratings.where(~held_out)).grade_documents(docs).join(ratings.where(held_out), "doc_id")
+    docs, ratings = read_table(spark, sample_dir, "documents"), read_ratings(spark, sample_dir)
+    held_out = F.col("doc_id") % 3 == 0
+    model = fit_quality_model(docs, ratings.where(~held_out))
+    judged = model.grade_documents(docs).join(ratings.where(held_out), "doc_id")
     assert np.mean([row.keep == (row.grade >= SOUND) for row in judged.collect()]) > 0.96
     assert jobs.quality_grades(spark, sample_dir).where("keep").count() == pytest.approx(0.86 * docs.count(), rel=0.05)

@@ -28,7 +28,10 @@ def edit_distance(a: str, b: str) -> int:
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.dictionaries(st.text("abé", min_size=1, max_size=7), st.integers(0, 2)), st.lists(st.text("abéz", min_size=1, max_size=9)))
+@given(
+    st.dictionaries(st.text("abé", min_size=1, max_size=7), st.integers(0, 2)),
+    st.lists(st.text("abéz", min_size=1, max_size=9)),
+)
 def test_the_automata_find_exactly_the_terms_within_reach(tolerances, words):
     found = FuzzyTrie(list(tolerances), list(tolerances.values())).search(pa.array(words, pa.string()))
     assert sorted(zip(*found)) == [
@@ -73,7 +76,11 @@ def test_quotation_is_told_from_abuse(spark, model):
         "> you stupid idiot\nPlease mind the rules.",
         "He is not stupid and never an idiot.",
     ]
-    abuse = ["you stupid idiot", '"Fine" is all I get, you stupid idiot, just "fine"?', "It's you, stupid idiot, and the dogs' mess"]
+    abuse = [
+        "you stupid idiot",
+        '"Fine" is all I get, you stupid idiot, just "fine"?',
+        "It's you, stupid idiot, and the dogs' mess",
+    ]
     found = judged(spark, model, mentions + abuse)
     assert [row.score >= 0.7 for row in found] == [False] * 4 + [True] * 3
     assert [row.n_quoted for row in found] == [2, 2, 2, 0, 0, 0, 0]
@@ -89,7 +96,8 @@ def test_odd_rows(spark, model):
 
 def test_without_labels_the_list_decides(spark):
     model = fit_toxicity_model(documents(spark, []), spark.createDataFrame([], "doc_id long, toxic int"))
-    assert [row.score >= 0.7 for row in judged(spark, model, ["you stupid moron", "good morning", ""])] == [True, False, False]
+    found = judged(spark, model, ["you stupid moron", "good morning", ""])
+    assert [row.score >= 0.7 for row in found] == [True, False, False]
 
 
 def test_held_out_labels_are_predicted_and_never_read(spark, sample_dir, tmp_path):

@@ -15,7 +15,9 @@ def winnow_by_brute_force(text: str, k: int = K, window: int = WINDOW) -> tuple[
     values = [winnowing._character_value(text[place]) for place in places]
     hashes = rolling_hashes(np.array(values + [0] * (k - len(values)), np.uint64), k)[: len(values)]
     upper_halves = (hashes >> 32).tolist()
-    windows = (range(len(hashes))[start : start + window] for start in range(max(len(hashes) - window + 1, bool(values))))
+    windows = (
+        range(len(hashes))[start : start + window] for start in range(max(len(hashes) - window + 1, bool(values)))
+    )
     chosen = sorted({min(reversed(grams), key=upper_halves.__getitem__) for grams in windows})
     return hashes[chosen].view(np.int64).tolist(), [places[gram] for gram in chosen]
 
@@ -37,8 +39,12 @@ def test_odd_rows(spark):
 def test_a_shared_run_of_the_guaranteed_length_is_found_and_located(spark):
     prose = Prose(1)
     runs = ["".join(prose.words(30))[: K + WINDOW - 1] for _ in range(100)]
-    rows = [(f"{prose.text(20)} {run} {prose.text(9)}", f"{prose.text(7)}, {run.upper()}! {prose.text(30)}") for run in runs]
-    pairs = spark.createDataFrame(rows, "a string, b string").withColumns({"x": fingerprint("a"), "y": fingerprint("b")})
+    rows = [
+        (f"{prose.text(20)} {run} {prose.text(9)}", f"{prose.text(7)}, {run.upper()}! {prose.text(30)}") for run in runs
+    ]
+    pairs = spark.createDataFrame(rows, "a string, b string").withColumns(
+        {"x": fingerprint("a"), "y": fingerprint("b")}
+    )
     for a, b, matches in pairs.select("a", "b", shared_positions("x", "y")).collect():
         assert matches
         for left, right in matches:
