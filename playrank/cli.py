@@ -8,6 +8,7 @@ import logging
 import pkgutil
 import typing
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,23 +16,30 @@ import playrank.jobs
 from playrank.session import apply_defaults, session_builder
 from playrank.sources.store import Store
 
+Jobs = dict[str, Callable[..., DataFrame]]
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every job by name: the public functions in `playrank.jobs` that take a `data_dir`."""
-    names = (f"playrank.jobs.{module.name}" for module in pkgutil.iter_modules(playrank.jobs.__path__))
+
+def jobs_in(*modules: ModuleType) -> Jobs:
+    """The jobs of some modules by name: their public functions that take a `data_dir`."""
     return {
         name: function
-        for module in map(importlib.import_module, names)
+        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if not name.startswith("_") and "data_dir" in inspect.signature(function).parameters
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """One subcommand per job."""
+def all_jobs() -> Jobs:
+    """Every job in `playrank.jobs`."""
+    names = (f"playrank.jobs.{module.name}" for module in pkgutil.iter_modules(playrank.jobs.__path__))
+    return jobs_in(*map(importlib.import_module, names))
+
+
+def build_parser(jobs: Jobs | None = None) -> argparse.ArgumentParser:
+    """One subcommand per job; by default, for `all_jobs`."""
     parser = argparse.ArgumentParser(prog="playrank", description=playrank.__doc__)
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.formatter_class = argparse.RawDescriptionHelpFormatter
@@ -47,9 +55,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Jobs | None = None) -> None:
     """Run one job in the session that `spark-submit` or the Spark configuration describes."""
-    given = vars(build_parser().parse_args(argv))
+    given = vars(build_parser(jobs).parse_args(argv))
     job = given["job"]
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("playrank").setLevel(logging.INFO)

@@ -113,7 +113,7 @@ def test_the_model_does_not_depend_on_the_cores_or_the_order_of_rows(spark, tmp_
     assert Store(spark, tmp_path / "there").notes["settings"]["blocks"] == AlsSettings.blocks
 
 
-@pytest.mark.parametrize("settings", [AlsSettings(), AlsSettings(solver="sums", iterations=6)], ids=["blocks", "sums"])
+@pytest.mark.parametrize("settings", [AlsSettings(), AlsSettings(solver="sums")], ids=["blocks", "sums"])
 def test_keys_with_a_third_of_the_rows_are_solved_whole(spark, settings):
     ratings = planted_ratings()
     model = train_model(spark.createDataFrame(arrow_table("ratings", ratings)), settings)
