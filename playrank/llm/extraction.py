@@ -149,8 +149,12 @@ class _ScoredTree:
             return sibling.tag == "h1" or (sibling.tag == best.tag and self.chars[sibling] > self.chars[best] / 2)
         if sibling.tag in _PROSE:
             return not best.favoured or sibling.tag == "h1" or self.chars[sibling] > 3 * _PARAGRAPH_CHARS
+        if sibling.tag == best.tag and (best.tag == "section" or "" != best.attributes == sibling.attributes):
+            return True
+        if best.parent.favoured and not best.favoured:
+            return True
         share = _SIBLING_SHARE if sibling.favoured or not best.favoured else 3 * _SIBLING_SHARE
-        return sibling.tag == best.tag == "section" or self.scores.get(sibling, 0) >= share * best_score
+        return self.scores.get(sibling, 0) >= share * best_score
 
     def _is_link_list(self, element: Element) -> bool:
         return element.tag in ("div", "dl", "ol", "section", "table", "ul") and self.link_density(element) > 0.7

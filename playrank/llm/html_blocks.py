@@ -70,6 +70,7 @@ class Element:
     hidden: bool = False
     suspect: bool = False
     favoured: bool = False
+    attributes: str = ""
 
 
 @dataclass(slots=True)
@@ -145,7 +146,7 @@ class PageReader:
             # It shares a block with other text, so it has to go at once. In program text, classes only colour.
             hidden, suspect = hidden or not (self._n_open["pre"] or self._n_open["code"]), False
         if tag in _BLOCK or hidden or suspect:
-            self._current = Element(tag, self._current, hidden or self._current.hidden, suspect, favoured)
+            self._current = Element(tag, self._current, hidden or self._current.hidden, suspect, favoured, attributes)
             self.elements.append(self._current)
 
     def _end_tag(self, tag: str) -> None:

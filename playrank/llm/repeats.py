@@ -91,7 +91,7 @@ class Windows:
         return Runs(rows[inside], starts, np.diff(cuts)[inside], anchors, hashes)
 
     def with_candidates(self, texts: DataFrame, n_buckets: int) -> DataFrame:
-        """`doc_id, text, variant, candidates` of the rows of `doc_id, text` that have a window with a shared anchor."""
+        """Add to each `doc_id, text` its `variant`, and as `candidates` its runs whose anchor occurs elsewhere too."""
 
         def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for records in exchange.gathered(map(self._anchors, blocks(batches, 2**17)), COMBINED_ANCHORS):

@@ -52,6 +52,12 @@ def test_every_block_of_the_article_is_kept():
     assert extraction._main_text(page).split("\n\n") == blocks
 
 
+@pytest.mark.parametrize("outer, part", [("<div>", '<div class="part">'), ("<main>", "<div>")])
+def test_a_short_last_part_stays_with_a_long_first_one(outer, part):
+    page = f'{outer}{part}{STORY * 20}</div><div class="ad">{OTHER}</div>{part}<p>The end.</p></div>'
+    assert extraction._main_text(page).split("\n\n") == [ONE, TWO] * 20 + ["The end."]
+
+
 def test_odd_rows(spark):
     cases = {None: "", "": "", "plain 😀": "plain 😀", f"<ul>{LINKS}</ul>": "", "<a " * 50_000: "", "<!--" * 50_000: ""}
     cases[STORY * 5000] = "\n\n".join([ONE, TWO] * 5000)
