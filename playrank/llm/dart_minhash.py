@@ -8,28 +8,20 @@ the set plus about `size * log(size)` darts, instead of their product.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 
-from playrank.llm.arrays import (
-    GOLDEN,
-    is_new,
-    mix,
-    offsets_of,
-    owners,
-    portions,
-    ranges,
-    rolling_hashes,
-    run_offsets,
-    sums,
-)
+from playrank.llm.arrays import GOLDEN, is_new, mix, offsets_of, portions, ranges, rolling_hashes, run_offsets, sums
 from playrank.llm.texts import Words, hash_slices, utf8_bytes
 
 _EMPTY = np.iinfo(np.uint64).max
 _REGIONS_AT_ONCE = 2**15
-_TIME_FRACTION_BITS = 44
+
+# The low bits of a dart's hash are its weight within its region, and the others its time.
+_WEIGHT_BITS = 20
 
 # A 16-bit hash below the n-th of these gives a region fewer than n + 1 darts: a Poisson distribution with mean 1.
 _POISSON_LIMITS = np.cumsum([2**16 / math.e / math.factorial(count) for count in range(8)])
@@ -73,38 +65,17 @@ class WeightedSets:
 
     def signatures(self, size: int) -> np.ndarray:
         """One row per set with the time of the earliest hit in each of `size` coordinates, which names the dart."""
-        totals = self.totals()
-        earliest = np.full((len(totals), size), _EMPTY)
-        darts_by_hash = np.repeat(
-            np.arange(9, dtype=np.uint8), np.diff([0, *_POISSON_LIMITS.round(), 2**16]).astype(int)
-        )
-
-        # A strip is one unit of an element's weight, over all time. Only its last strip can be covered in part.
-        n_strips = np.ceil(self.weights).astype(np.int64)
-        level = ranges(0, n_strips)
-        strips = mix(np.repeat(self.elements, n_strips) + level.astype(np.uint64))
-        covered = ((np.repeat(self.weights, n_strips) - level).clip(max=1) * 2**20).astype(np.uint64)
-        strip_offsets = offsets_of(n_strips)[self.offsets]
+        totals, strips = self.totals(), _Strips(self)
+        earliest, elapsed = np.full((len(totals), size), _EMPTY), np.zeros(len(totals), np.int64)
 
         # Throw until every coordinate is hit: first as many darts as that takes on average, then a few more at a time.
-        open_sets, elapsed, wanted = np.arange(len(totals)), np.zeros(len(totals), np.int64), size * math.log(2 * size)
+        open_sets, wanted = np.arange(len(totals)), size * math.log(2 * size)
         while len(open_sets):
             durations = np.ceil(wanted / totals).astype(np.int64)
-            for part in portions((durations * np.diff(strip_offsets))[open_sets], _REGIONS_AT_ONCE):
-                sets, counts = open_sets[part], np.diff(strip_offsets)[open_sets[part]]
-                chosen, owner = ranges(strip_offsets[sets], counts), np.repeat(sets, counts)
-                of_region = owners(offsets_of(durations[owner]))
-                times = ranges(elapsed[owner], durations[owner]).view(np.uint64)
-                regions = mix(strips[chosen][of_region] + times * GOLDEN)
-                n_darts = darts_by_hash[(regions >> 48).view(np.int64)]
-                first_cell, limit = owner * size, covered[chosen]
-                for number in range(n_darts.max()):
-                    thrown = np.flatnonzero(n_darts > number)
-                    darts, strip = mix(regions[thrown] + np.uint64(number + 1)), of_region[thrown]
-                    moments = times[thrown] << _TIME_FRACTION_BITS | darts >> 64 - _TIME_FRACTION_BITS
-                    moments[darts & 2**20 - 1 >= limit[strip]] = _EMPTY
+            for part in portions((durations * strips.counts)[open_sets], _REGIONS_AT_ONCE):
+                for sets, darts, moments in strips.throw(open_sets[part], elapsed, durations):
                     coordinates = ((darts * GOLDEN >> 32) * size >> 32).view(np.int64)
-                    np.minimum.at(earliest.reshape(-1), first_cell[strip] + coordinates, moments)
+                    np.minimum.at(earliest.reshape(-1), sets * size + coordinates, moments)
             elapsed += durations
             open_sets, wanted = open_sets[earliest[open_sets].max(axis=1) == _EMPTY], 2 * size
         return earliest
@@ -115,6 +86,34 @@ class WeightedSets:
         return mix(signatures).reshape(-1, bands, rows).sum(axis=2).view(np.int64)
 
 
+class _Strips:
+    """The sets' elements cut into units of weight, each over all time. Only an element's last strip is not all hit."""
+
+    def __init__(self, sets: WeightedSets):
+        per_element = np.ceil(sets.weights).astype(np.int64)
+        levels = ranges(0, per_element)
+        self.hashes = mix(np.repeat(sets.elements, per_element) + levels.astype(np.uint64))
+        self.covered = ((np.repeat(sets.weights, per_element) - levels).clip(max=1) * 2**_WEIGHT_BITS).astype(np.uint64)
+        self.offsets = offsets_of(per_element)[sets.offsets]
+        self.counts = np.diff(self.offsets)
+        shares = np.diff([0, *_POISSON_LIMITS.round(), 2**16]).astype(np.int64)
+        self.darts_by_hash = np.repeat(np.arange(len(shares), dtype=np.uint8), shares)
+
+    def throw(self, sets: np.ndarray, elapsed: np.ndarray, durations: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """The set, hash and moment of each dart in some sets' next units of time. A miss has the moment `_EMPTY`."""
+        strips, owner = ranges(self.offsets[sets], self.counts[sets]), np.repeat(sets, self.counts[sets])
+        times = ranges(elapsed[owner], durations[owner]).view(np.uint64)
+        strips, owner = np.repeat(strips, durations[owner]), np.repeat(owner, durations[owner])
+        regions = mix(self.hashes[strips] + times * GOLDEN)
+        n_darts = self.darts_by_hash[(regions >> 48).view(np.int64)]
+        for number in range(n_darts.max()):
+            thrown = np.flatnonzero(n_darts > number)
+            darts = mix(regions[thrown] + np.uint64(number + 1))
+            moments = (times[thrown] << (64 - _WEIGHT_BITS)) | (darts >> _WEIGHT_BITS)
+            moments[(darts & (2**_WEIGHT_BITS - 1)) >= self.covered[strips[thrown]]] = _EMPTY
+            yield owner[thrown], darts, moments
+
+
 class Similarities:
     """Exact weighted Jaccard similarities among some sets: the sum of the lesser weights over that of the greater."""
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from playrank.llm.dart_minhash import Similarities, WeightedSets
 from playrank.llm.texts import id_and_text, keep_rows, list_array, text_digest, text_function
 from playrank.operators.graphs import component_roots
-from playrank.plans.joins import lookup
+from playrank.plans.joins import lookup, salted_lookup
 from playrank.plans.staging import materialize
 
 # A block holds about this much text. Each node counts for at least `_NODE_BYTES`, which bounds their number too.
@@ -50,7 +50,7 @@ def near_duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) ->
     with only null ids has a null `class_id`. Other columns are left out, and no documents give no rows.
     """
     rows, classes = _classify(docs, likeness)
-    return lookup(rows, classes.select("digest", "class_id"), "digest").select("doc_id", "class_id")
+    return salted_lookup(rows, classes.select("digest", "class_id"), "digest").select("doc_id", "class_id")
 
 
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
