@@ -47,7 +47,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not is_local(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="playrank-")
+        folder = files.TemporaryFolder(spark, tempfile.gettempdir()).path
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder
