@@ -2,14 +2,15 @@
 
 Every `k` consecutive words are an edge from the node of their first `k - 1` words to the node of their last, so a text
 is a walk through the graph and a repeated window is an edge that is walked again. The graph is compacted by its
-junctions, as in Minkin, Pham and Medvedev, "TwoPaCo" (2017), which takes two joins however long the paths are:
+junctions, as in Minkin, Pham and Medvedev, "TwoPaCo" (2017), which takes a few joins however long the paths are:
 
 1. `repeats` finds the stretches of text whose edges can be repeated.
-2. A node is a junction if walks enter or leave it by different edges, or some end there and others do not.
+2. A node is a junction if walks enter or leave it by different edges, or some end there and others do not. Most
+   nodes are cleared in runs: where all walks pass an anchor in the same words, no node around it is a junction.
 3. Joining the junctions to the walks cuts these into nonbranching paths. A walk that enters such a path follows it to
-   its end, so all its edges are repeated in the same places, and its first edge names it.
-4. Each occurrence of a path is spelled out from its source coordinates. Joining on name and spelling pairs it with the
-   path's first occurrence, so hashes that collide cannot remove a word.
+   its end, so all its edges are repeated in the same places.
+4. Each occurrence of a path is spelled out from its source coordinates. Joining on a digest of those words pairs it
+   with the path's first occurrence, so nodes whose hashes collide cannot remove a word.
 
 Nodes and paths are counted by partial aggregation, and no task gathers the occurrences of either.
 """
@@ -20,12 +21,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playrank.llm.arrays import merge_spans, offsets_of, owner_at, ranges, rolling_hashes, sums
 from playrank.llm.repeats import Windows, count_buckets, listed, with_lists
-from playrank.llm.texts import Words, blocks, id_and_text, list_array, struct_array
+from playrank.llm.texts import Words, blocks, hash_slices, id_and_text, list_array, struct_array
 from playrank.plans.joins import lookup
 
 K = 20
@@ -62,50 +63,70 @@ def repeated_spans(docs: DataFrame, k: int = K) -> DataFrame:
 def _repeated_paths(texts: DataFrame, k: int) -> DataFrame:
     windows = Windows(k, of_words=True)
     stretches = windows.with_candidates(texts, count_buckets(texts))
-    # All three readers of the walks share this one shuffle.
+    # All readers of the walks share this one shuffle.
     walks = stretches.mapInArrow(windows.stretches, f"{_WALK_FIELDS}, text binary").repartition(*_WALK)
 
-    visits = walks.mapInArrow(partial(_visits, k=k), f"{_WALK_FIELDS}, step int, node long, edge_in long, edge_out long")
-    turn = F.xxhash64("edge_in", "edge_out")
-    nodes = visits.groupBy("node").agg((F.min(turn) != F.max(turn)).alias("is_junction"))
-    cuts = lookup(visits, nodes.where("is_junction").select("node"), "node", "left_semi").select(*_WALK, "step")
-    cut_lists = cuts.repartition(*_WALK).groupBy(*_WALK).agg(F.collect_list(F.struct("step")).alias("cuts"))
-    paths = walks.join(cut_lists, _WALK, "left").mapInArrow(
-        partial(_paths, k=k), f"{_WALK_FIELDS}, end int, path long, spelling binary"
+    runs = walks.mapInArrow(partial(_node_runs, k=k), f"{_WALK_FIELDS}, step int, count int, anchor long, words long")
+    visits = _with_forks(walks, runs, "anchor", F.col("words"), ["step", "count"]).mapInArrow(
+        partial(_visits, k=k), f"{_WALK_FIELDS}, step int, node long, edge_in long, edge_out long"
     )
-
-    sources = paths.groupBy("path", "spelling").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n"))
-    later = lookup(paths, sources.where(F.col("n") > 1), ["path", "spelling"]).where(
-        F.struct("doc_id", "start") > F.col("first")
+    paths = _with_forks(walks, visits, "node", F.xxhash64("edge_in", "edge_out"), ["step"]).mapInArrow(
+        partial(_paths, k=k), f"{_WALK_FIELDS}, end int, spelling binary"
     )
+
+    place = F.struct("doc_id", "start")
+    sources = paths.groupBy("spelling").agg(F.min(place).alias("first"), F.count("*").alias("n"))
+    later = lookup(paths, sources.where(F.col("n") > 1), "spelling").where(place > F.col("first"))
     return later.select(*_WALK, "end", *(F.col("first")[name].alias(f"source_{name}") for name in ("doc_id", "start")))
 
 
-def _visits(walks: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
-    """Each step of each walk, with its node and the edges before and after it. At a walk's ends the edge is 0."""
+def _with_forks(walks: DataFrame, passings: DataFrame, point: str, way: Column, fields: list[str]) -> DataFrame:
+    """Add to each walk the list `forks`: its `passings` of those points that the walks do not all pass in one `way`."""
+    forks = passings.groupBy(point).agg((F.min(way) != F.max(way)).alias("forks")).where("forks").select(point)
+    found = lookup(passings, forks, point, "left_semi").select(*_WALK, *fields).repartition(*_WALK)
+    return walks.join(found.groupBy(*_WALK).agg(F.collect_list(F.struct(*fields)).alias("forks")), _WALK, "left")
+
+
+def _node_runs(walks: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+    """Each run of nodes with one anchor, and a hash of its words with those of the edges into and out of it."""
     for block in blocks(walks):
         words = Words.verbatim(block["text"])
-        hashes, n_nodes = words.hashes(), words.counts() - k + 2
-        rows, steps = np.repeat(np.arange(len(block)), n_nodes), ranges(0, n_nodes)
+        hashes = words.hashes()
+        runs = Windows(k - 1).runs(hashes, words.offsets)
+        # With a zero between the walks, the end of a walk reads as one more word.
+        spaced = np.insert(hashes, words.offsets, 0).view(np.uint8)
+        columns = {
+            "step": (runs.starts - words.offsets[runs.rows]).astype(np.int32),
+            "count": runs.counts.astype(np.int32),
+            "anchor": runs.hashes.view(np.int64),
+            "words": hash_slices(spaced, 8 * (runs.starts + runs.rows), 8 * (runs.counts + k)).view(np.int64),
+        }
+        yield pa.record_batch({name: block[name].take(runs.rows) for name in _WALK} | columns)
+
+
+def _visits(walks: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+    """Each step of the listed runs, with its node and the edges before and after it. At a walk's ends the edge is 0."""
+    for block in blocks(walks):
+        words, (rows, runs) = Words.verbatim(block["text"]), listed(block["forks"])
+        rows, steps, hashes = np.repeat(rows, runs["count"]), ranges(runs["step"], runs["count"]), words.hashes()
         places = words.offsets[rows] + steps
         edges = np.pad(rolling_hashes(hashes, k).view(np.int64), 1)
         columns = {
             "step": steps.astype(np.int32),
             "node": rolling_hashes(hashes, k - 1).view(np.int64)[places],
             "edge_in": edges[places] * (steps > 0),
-            "edge_out": edges[places + 1] * (steps < n_nodes[rows] - 1),
+            "edge_out": edges[places + 1] * (steps + k <= words.counts()[rows]),
         }
         yield pa.record_batch({name: block[name].take(rows) for name in _WALK} | columns)
 
 
 def _paths(walks: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
-    """The paths between each walk's cuts: their coordinates, their first edge and a digest of their words."""
+    """The paths between each walk's junctions: their coordinates and a digest of the words found there."""
     for block in blocks(walks):
-        words = Words.verbatim(block["text"])
-        rows, cuts = listed(block["cuts"])
+        words, (rows, junctions) = Words.verbatim(block["text"]), listed(block["forks"])
         last_nodes = words.offsets[1:] - k + 1
         is_cut = np.zeros(words.offsets[-1], bool)
-        is_cut[words.offsets[:-1]] = is_cut[last_nodes] = is_cut[words.offsets[rows] + cuts["step"]] = True
+        is_cut[words.offsets[:-1]] = is_cut[last_nodes] = is_cut[words.offsets[rows] + junctions["step"]] = True
         nodes = np.flatnonzero(is_cut)
         rows = owner_at(words.offsets, nodes[:-1])
         inside = nodes[:-1] < last_nodes[rows]
@@ -119,7 +140,6 @@ def _paths(walks: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
                 "variant": block["variant"].take(rows),
                 "start": (origins + starts).astype(np.int32),
                 "end": (origins + ends).astype(np.int32),
-                "path": rolling_hashes(words.hashes(), k).view(np.int64)[starts],
                 "spelling": [hashlib.blake2b(text[first:last], digest_size=16).digest() for first, last in limits],
             }
         )
