@@ -6,7 +6,7 @@ together with those of its siblings that look like more of the same article. Pag
 shuffled.
 """
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -19,7 +19,9 @@ from playrank.llm.texts import text_function
 _SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _FAVOURED_POINTS = 25
 _PARAGRAPH_CHARS = 25
-_SIBLING_SHARE = 0.2
+
+# A sibling needs this share of the best container's score, and this many points unless it is marked up alike.
+_SIBLING_SHARE, _SIBLING_POINTS = 0.2, 10
 
 # Elements that are part of running text, and pass their points on without being containers themselves.
 _PROSE = HEADINGS | frozenset(
@@ -62,21 +64,27 @@ def _main_text(html: str) -> str:
 def _furniture(page: PageReader) -> set[Element]:
     """The suspect elements and everything below them.
 
-    Two things are spared: the headline within an article's own header, and a wrapper around the whole page, such as
-    a form or a "sidebar-layout", which shows by holding a favoured element and nearly all of the text.
+    Two things are spared: the headline within an article's own header, and a wrapper around the article, such as a form
+    or a "sidebar-layout". That holds a favoured element and nearly all of the text, or the headline and most of it.
     """
-    chars, holds_article = _totals(page.elements, page.blocks)[0], set()
+    chars, holds_article, holds_headline = _totals(page.elements, page.blocks)[0], set(), set()
     for element in reversed(page.elements):
         if element.favoured or element in holds_article:
             holds_article.add(element.parent)
+        if element.tag == "h1" or element in holds_headline:
+            holds_headline.add(element.parent)
+
     furniture, in_article, in_article_header = set(), set(), set()
     for element in page.elements:
-        parent = element.parent
-        is_wrapper = element in holds_article and chars[page.elements[0]] - chars[element] < 4 * _PARAGRAPH_CHARS
+        parent, outside = element.parent, chars[page.elements[0]] - chars[element]
+        is_header = element.tag == "header" or "header" in element.attributes.lower()
+        is_wrapper = (element in holds_article and outside < min(4 * _PARAGRAPH_CHARS, chars[element] / 20)) or (
+            element in holds_headline and not is_header and outside < chars[element] / 2
+        )
         is_headline = element.tag == "h1" and parent in in_article_header
         if (parent in furniture and not is_headline) or (element.suspect and not is_wrapper):
             furniture.add(element)
-            if parent in in_article or parent in in_article_header:
+            if (is_header and parent in in_article) or parent in in_article_header:
                 in_article_header.add(element)
         elif element.favoured or parent in in_article:
             in_article.add(element)
@@ -102,11 +110,15 @@ class _ScoredTree:
         container: dict[Element | None, Element | None] = {None: None}
         for element in elements:
             container[element] = container[element.parent] if element.tag in _PROSE else element
+        # Comments and teasers come as several boxes with the same markup.
+        boxes = Counter((e.parent, e.tag, e.attributes) for e in elements if e.tag not in _PROSE and self.chars[e])
+        self.box_lists = {parent for (parent, _, _), count in boxes.items() if count > 1}
         points: dict[Element, float] = defaultdict(float)
         for block in blocks:
             earned, ancestor = _points(block.text), container[block.element]
             for share in _SHARES:
-                points[ancestor] += earned * share
+                # The body is an ancestor of everything, so that says less about it.
+                points[ancestor] += earned * (share / 2 if ancestor.tag == "body" and share < 1 else share)
                 if not (ancestor := container[ancestor.parent]):
                     break
         self.scores = {
@@ -147,14 +159,19 @@ class _ScoredTree:
         if best.tag in ("article", "main"):
             # The page says itself where its article ends.
             return sibling.tag == "h1" or (sibling.tag == best.tag and self.chars[sibling] > self.chars[best] / 2)
-        if sibling.tag in _PROSE:
-            return not best.favoured or sibling.tag == "h1" or self.chars[sibling] > 3 * _PARAGRAPH_CHARS
-        if sibling.tag == best.tag and (best.tag == "section" or "" != best.attributes == sibling.attributes):
+        if sibling.tag == "h1" or sibling.suspect:
+            # Of a suspect element, only a headline can be left.
             return True
-        if best.parent.favoured and not best.favoured:
+        if sibling.tag in _PROSE:
+            loose = best.favoured or best.parent.tag in ("", "body")
+            return not loose or self.chars[sibling] > 3 * _PARAGRAPH_CHARS
+        alike = sibling.tag == best.tag and sibling.attributes == best.attributes
+        if alike and (best.attributes or best.tag == "section" or best.parent.favoured):
             return True
+        if sibling in self.box_lists:
+            return False
         share = _SIBLING_SHARE if sibling.favoured or not best.favoured else 3 * _SIBLING_SHARE
-        return self.scores.get(sibling, 0) >= share * best_score
+        return self.scores.get(sibling, 0) >= max(share * best_score, 0 if alike else _SIBLING_POINTS)
 
     def _is_link_list(self, element: Element) -> bool:
         return element.tag in ("div", "dl", "ol", "section", "table", "ul") and self.link_density(element) > 0.7

@@ -44,12 +44,15 @@ _FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split()
 )
 
-# Words in a class or id that speak against an element, and for it.
+# Words in a class or id that speak against an element, stems that do so within longer words, and words for it.
 _FURNITURE_WORDS = frozenset(
-    """ad ads adsense advert advertisement advertising adverts banner breadcrumb breadcrumbs byline comment commentlist
-    comments consent cookie cookies copyright disclaimer discussion disqus foot footer gdpr header login masthead menu
-    modal nav navbar navigation newsletter notice pager pagination paywall popup promo recommended related replies reply
-    respond share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
+    """ad ads adsense alert announcement aside byline consent copyright disclaimer discussion disqus foot gdpr login
+    masthead meta modal nav pager pagination paywall popup recommended related replies reply respond share sharing
+    signup social subscribe tags teaser toolbar topbar topnav""".split()
+)
+_FURNITURE_STEMS = re.compile(
+    "advert|banner|breadcrumb|comment(?!ary)|cookie|footer|header|menu|navbar|navigation|newsletter|notice|promo|"
+    "sidebar|sponsor|widget"
 )
 _CONTENT_WORDS = frozenset("article blog body content entry main post story text".split())
 
@@ -176,12 +179,14 @@ def _judge(tag: str, attributes: str) -> tuple[bool, bool, bool]:
     role = given.get("role", "").lower()
     hidden |= role in _FURNITURE_ROLES or "hidden" in given or given.get("aria-hidden") == "true"
     hidden |= bool(_INVISIBLE.search(given.get("style", "")))
-    # The id of a heading is usually made from its text.
-    names = given.get("class", "").split() + ([] if tag in HEADINGS else given.get("id", "").split())
+    names = f"{given.get('class', '')} {given.get('id', '')}".split()
+    if tag in HEADINGS:
+        # A heading's id is usually made from its text, and it may well call itself a header.
+        names = [name for name in given.get("class", "").split() if "header" not in name.lower()]
     for name in names:
         words = [word.lower() for word in _NAME_PART.findall(name)]
         if words and words[0] not in _STATE_WORDS:
-            suspect |= not _FURNITURE_WORDS.isdisjoint(words)
+            suspect |= not _FURNITURE_WORDS.isdisjoint(words) or bool(_FURNITURE_STEMS.search(name.lower()))
             favoured |= not _CONTENT_WORDS.isdisjoint(words)
     favoured |= role in ("article", "main") or given.get("itemprop") == "articleBody"
     return hidden, suspect, favoured and not suspect

@@ -57,7 +57,12 @@ _SURROUNDING_CHARS = 1024
 
 _TOKEN = rf"[A-Za-z0-9+/_][A-Za-z0-9+/_.~-]{{{_MIN_CHARS - 2},}}[A-Za-z0-9+/_]={{0,2}}"
 _SENSITIVE = f"(?i:{'|'.join(_SENSITIVE_WORDS)})"
-_CANDIDATE = re.compile(rf"""(?<=["'])[!#-&(-~]{{{_MIN_CHARS},}}+(?=["'])|{_TOKEN}""")
+# A candidate is a quoted string without spaces, a free-standing password with symbols, or a token.
+_CANDIDATE = re.compile(
+    rf"""(?<=["'])[!#-&(-\[\]-~]{{{_MIN_CHARS},}}+(?=["'])"""
+    rf"|(?<=[=:\s])[\w!@#$%^&*+/~?-]{{{_MIN_CHARS},}}+(?!\S)|(?<![\\\w]){_TOKEN}",
+    re.ASCII,
+)
 _SENSITIVE_BEFORE = re.compile(
     rf"(?:{_SENSITIVE})(?i:s|words?|wd|phrase|entication|orization)?(?![a-z])[^\n]{{0,{_REACH_CHARS}}}\s*\Z", re.ASCII
 )
@@ -68,7 +73,8 @@ _SENSITIVE_FORMS = (
     r"PRIVATE KEY-----\s+([A-Za-z0-9+/][A-Za-z0-9+/=\s]{30,}[A-Za-z0-9+/=])",
 )
 # Ordinary words, numbers and addresses are new to any dictionary too, but are no credentials.
-_PLAIN = re.compile(r"(?:(?:[A-Z]?[a-z]++(?:[A-Z][a-z]{2,}+)*+|[A-Z]++|[0-9]++)(?:[\W_]++|\Z)|[\W_]++)++|\w+://.*")
+_WORD = r"[A-Z]?[a-z]{1,30}+(?:[A-Z][a-z]{2,30}+|As|At|By|Id|In|Is|Of|On|Or|To|Up)*+|[A-Z]{1,30}+|[0-9]++"
+_PLAIN = re.compile(rf"(?:(?:{_WORD})(?:[\W_]++|\Z)|[\W_]++)++|\w+://.*")
 _IDENTIFIER = re.compile(r"\b[A-Za-z][a-z]{1,11}(?:(?:_[a-z]|[A-Z])[a-z]{2,11}){1,3}\b")
 
 

@@ -18,6 +18,11 @@ LAYOUTS = {
     "semantic": f"<header>{OTHER}</header><nav>{LINKS}</nav><main>{STORY}</main><footer>{OTHER}</footer>",
     "named": f'<div id="siteHeader">{OTHER}</div><div class="post">{STORY}</div><div id=left-sidebar><p>{OTHER}',
     "unnamed": f"<div><ul>{LINKS}</ul></div><div><div>{STORY}</div></div><div>All rights reserved</div>",
+    "meaningless names": (
+        f"<div class=k1>{OTHER}</div><div class=k2>{STORY}</div><p>Imprint</p>"
+        f"<div class=k3>{'<div class=k4><p>Nice, thanks, well done.</p></div>' * 3}</div>"
+    ),
+    "joined names": f'<div id="cookiebar">{OTHER * 5}</div><div>{STORY}</div><div class="commentbox">{OTHER * 5}</div>',
     "table": f"<table><tr><td><ul>{LINKS}</ul><td>{STORY}<tr><td>Imprint</table>",
     "line breaks": f"<div>{ONE.replace(', ', ',<br>')}<br> <br/>{TWO}</div>",
     "longer comments": f'<article>{STORY}</article><section id="comments">{COMMENTS}</section>',
@@ -58,6 +63,12 @@ def test_a_short_last_part_stays_with_a_long_first_one(outer, part):
     assert extraction._main_text(page).split("\n\n") == [ONE, TWO] * 20 + ["The end."]
 
 
+def test_a_misleading_class_does_not_cost_the_article():
+    header, body = '<div class="entry-header"><h1>Flood</h1>by me</div>', f'<div class="entry-content">{STORY}</div>'
+    page = f'<div class="page sidebar-right"><div class="post">{header}{body}</div></div><div>Imprint and terms</div>'
+    assert extraction._main_text(page).split("\n\n") == ["Flood", ONE, TWO]
+
+
 def test_odd_rows(spark):
     cases = {None: "", "": "", "plain 😀": "plain 😀", f"<ul>{LINKS}</ul>": "", "<a " * 50_000: "", "<!--" * 50_000: ""}
     cases[STORY * 5000] = "\n\n".join([ONE, TWO] * 5000)
