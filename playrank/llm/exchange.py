@@ -6,21 +6,24 @@ holding all its records for that bucket, and each bucket is then handled as one
 
 import math
 from collections.abc import Callable, Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playrank.llm.arrays import is_new, run_offsets
 from playrank.session import shuffle_partitions
 
-PACKS = "bucket long, records binary"
+PACKS = "bucket long, numbers binary, texts binary"
 
 
 def bucket_count(spark: SparkSession, total: int, per_bucket: int) -> int:
-    """Enough buckets that each gets `per_bucket` of a measured `total`, and that they spread evenly over the tasks."""
-    return max(math.ceil(total / per_bucket), 4 * shuffle_partitions(spark))
+    """Enough buckets that each gets at most `per_bucket` of a measured `total`, and equally many for every task."""
+    tasks = shuffle_partitions(spark)
+    return tasks * max(math.ceil(total / per_bucket / tasks), 1)
 
 
 def gathered(parts: Iterable[np.ndarray], size: int) -> Iterator[np.ndarray]:
@@ -37,12 +40,21 @@ def gathered(parts: Iterable[np.ndarray], size: int) -> Iterator[np.ndarray]:
 
 
 def packs(records: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
-    """Rows of `PACKS`. The records' first bytes come first, then their second bytes, which compresses best."""
+    """Rows of `PACKS` for records of numbers, which may end in an array of bytes.
+
+    Numbers compress best with all the records' first bytes together, then all second bytes, and text as it is.
+    """
     order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
     rows, buckets = records.view(np.uint8).reshape(-1, records.itemsize).take(order, axis=0), buckets[order]
-    offsets, compress = run_offsets(is_new(buckets)).tolist(), zstandard.ZstdCompressor(level=1).compress
-    packed = (compress(rows[start:end].T.tobytes()) for start, end in zip(offsets, offsets[1:]))
-    return pa.record_batch({"bucket": buckets[offsets[:-1]].astype(np.int64), "records": pa.array(packed, pa.binary())})
+    offsets, split = run_offsets(is_new(buckets)).tolist(), _text_offset(records.dtype)
+    parts, compress = [rows[start:end] for start, end in pairwise(offsets)], zstandard.ZstdCompressor(level=1).compress
+    return pa.record_batch(
+        {
+            "bucket": buckets[offsets[:-1]].astype(np.int64),
+            "numbers": pa.array((compress(part[:, :split].T.tobytes()) for part in parts), pa.binary()),
+            "texts": pa.array((compress(part[:, split:].tobytes()) for part in parts), pa.binary()),
+        }
+    )
 
 
 def per_bucket(
@@ -51,9 +63,17 @@ def per_bucket(
     """Shuffle rows of `PACKS` and turn each bucket's records into the columns that `function` returns."""
 
     def apply(bucket: pa.Table) -> pa.Table:
-        decompress = zstandard.ZstdDecompressor().decompress
-        planes = (np.frombuffer(decompress(pack.as_buffer()), np.uint8) for pack in bucket["records"])
-        rows = np.concatenate([plane.reshape(record.itemsize, -1).T.ravel() for plane in planes])
-        return pa.table(function(rows.view(record)))
+        decompress, split, parts = zstandard.ZstdDecompressor().decompress, _text_offset(record), []
+        for pack in zip(bucket["numbers"], bucket["texts"]):
+            numbers, texts = (np.frombuffer(decompress(half.as_buffer()), np.uint8) for half in pack)
+            numbers = numbers.reshape(split, -1).T
+            parts.append(np.hstack([numbers, texts.reshape(len(numbers), record.itemsize - split)]).ravel())
+        return pa.table(function(np.concatenate(parts).view(record)))
+
+    tasks = shuffle_partitions(packed.sparkSession)
+    dealt = packed.withColumn("task", (F.col("bucket") % tasks).cast("int")).repartitionById(tasks, "task")
+    return dealt.groupBy("task", "bucket").applyInArrow(apply, returns)
+
 
-    return packed.groupBy("bucket").applyInArrow(apply, returns)
+def _text_offset(record: np.dtype) -> int:
+    return record.itemsize - (record[-1].itemsize if record[-1].shape else 0)

@@ -59,11 +59,12 @@ def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (_pieces(block, windows) for block in blocks(windows.stretches(batches)))
-        for records in exchange.gathered(parts, COMBINED_PIECES):
-            for sent in _split_hot(_settle_copies(records), windows, hot.value):
-                routes = np.where(sent["settled"], mix(sent["doc_id"].astype(np.uint64)), sent["key"] >> 32)
-                sent["key"] &= 2**32 - 1
-                yield exchange.packs(sent, routes % n_buckets)
+        combined = map(_settle_copies, exchange.gathered(parts, COMBINED_PIECES))
+        spread = (part for records in combined for part in _split_hot(records, windows, hot.value))
+        for sent in exchange.gathered(spread, COMBINED_PIECES):
+            routes = np.where(sent["settled"], mix(sent["doc_id"].astype(np.uint64)), sent["key"] >> 32)
+            sent["key"] &= 2**32 - 1
+            yield exchange.packs(sent, routes % n_buckets)
 
     packed = windows.with_candidates(texts, n_buckets).mapInArrow(pieces, exchange.PACKS)
     marks = exchange.per_bucket(packed, _piece_type(windows), partial(_mark_bucket, length=length), _MARKS)
@@ -88,11 +89,14 @@ def _hot_anchors(texts: DataFrame, windows: Windows) -> np.ndarray:
         for block in blocks(batches):
             runs = windows.runs(*utf8_bytes(block["text"]))
             found = pa.table({"row": runs.rows, "anchor": runs.hashes.view(np.int64)})
-            yield from found.group_by(["row", "anchor"], use_threads=False).aggregate([]).select(["anchor"]).to_batches()
+            once_per_text = found.group_by(["row", "anchor"], use_threads=False).aggregate([])
+            yield from once_per_text.select(["anchor"]).to_batches()
 
     sample = texts.sample(min(_HOT_HITS / HOT_DOCUMENTS, 1.0), seed=0).mapInArrow(anchors, "anchor long")
     common = sample.groupBy("anchor").count().where(F.col("count") >= min(_HOT_HITS, HOT_DOCUMENTS))
-    return np.sort(common.orderBy(F.desc("count")).limit(_MAX_HOT_ANCHORS).toArrow()["anchor"].to_numpy().view(np.uint64))
+    return np.sort(
+        common.orderBy(F.desc("count")).limit(_MAX_HOT_ANCHORS).toArrow()["anchor"].to_numpy().view(np.uint64)
+    )
 
 
 def _pieces(stretches: pa.RecordBatch, windows: Windows) -> np.ndarray:
@@ -144,7 +148,9 @@ def _split_hot(pieces: np.ndarray, windows: Windows, hot: np.ndarray) -> Iterato
         content[:], content[:, : windows.length], content[:, -1] = 0, text, 1
         single["start"] += steps
         single["count"] = 1
-        single["key"] = hash_slices(text.ravel(), np.arange(len(text)) * windows.length, np.full(len(text), windows.length))
+        single["key"] = hash_slices(
+            text.ravel(), np.arange(len(text)) * windows.length, np.full(len(text), windows.length)
+        )
         yield _settle_copies(single)
 
 
