@@ -1,11 +1,13 @@
 """Shuffling very many tiny records as compressed packs.
 
 As a Spark row, a record of ten bytes costs several times its size. Here a task sends one row per bucket instead,
-holding all its records for that bucket, and each bucket is then handled as one NumPy array.
+holding all its records for that bucket, and each bucket is then handled as one NumPy array. With so many buckets that a
+pack would hold only a few records, they travel in two hops: first to a group of buckets, and from there to their own.
 """
 
 import math
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
@@ -19,6 +21,12 @@ from playrank.session import shuffle_partitions
 
 PACKS = "bucket long, numbers binary, texts binary"
 
+# The most buckets that are reached in one hop.
+DIRECT_BUCKETS = 2**15
+
+_RELAYED_BYTES = 2**24
+_ADDRESS = np.dtype("u4")
+
 
 def bucket_count(spark: SparkSession, total: int, per_bucket: int) -> int:
     """Enough buckets that each gets at most `per_bucket` of a measured `total`, and equally many for every task."""
@@ -39,41 +47,66 @@ def gathered(parts: Iterable[np.ndarray], size: int) -> Iterator[np.ndarray]:
         yield np.concatenate(held)
 
 
-def packs(records: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
-    """Rows of `PACKS` for records of numbers, which may end in an array of bytes.
-
-    Numbers compress best with all the records' first bytes together, then all second bytes, and text as it is.
-    """
+@dataclass(frozen=True)
+class Exchange:
+    """A shuffle of records that hold numbers and may end in an array of bytes."""
+
+    record: np.dtype
+    n_buckets: int
+
+    def packs(self, records: np.ndarray, routes: np.ndarray) -> pa.RecordBatch:
+        """Inside a task, rows of `PACKS` that bring the records with equal `routes` to the same bucket."""
+        rows, buckets = records.view(np.uint8).reshape(-1, records.itemsize), routes % self.n_buckets
+        if self.n_buckets <= DIRECT_BUCKETS:
+            return _pack(rows, buckets, self._number_bytes)
+        addressed = np.hstack([buckets.astype(_ADDRESS)[:, None].view(np.uint8), rows])
+        return _pack(addressed, buckets // math.isqrt(self.n_buckets), _ADDRESS.itemsize + self._number_bytes)
+
+    def per_bucket(self, packed: DataFrame, function: Callable[[np.ndarray], dict], returns: str) -> DataFrame:
+        """Shuffle the packs and turn each bucket's records into the columns that `function` returns."""
+
+        def apply(bucket: pa.Table) -> pa.Table:
+            rows = np.concatenate(list(self._unpack(bucket.to_batches(), self._number_bytes)))
+            return pa.table(function(rows.ravel().view(self.record)))
+
+        if self.n_buckets > DIRECT_BUCKETS:
+            packed = packed.hint("rebalance", "bucket").sortWithinPartitions("bucket").mapInArrow(self._relay, PACKS)
+        tasks = shuffle_partitions(packed.sparkSession)
+        dealt = packed.withColumn("task", (F.col("bucket") % tasks).cast("int")).repartitionById(tasks, "task")
+        return dealt.groupBy("task", "bucket").applyInArrow(apply, returns)
+
+    @property
+    def _number_bytes(self) -> int:
+        return self.record.itemsize - (self.record[-1].itemsize if self.record[-1].shape else 0)
+
+    def _relay(self, packs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        arrived = self._unpack(packs, _ADDRESS.itemsize + self._number_bytes)
+        for addressed in gathered(arrived, _RELAYED_BYTES // self.record.itemsize):
+            addresses, rows = np.hsplit(addressed, [_ADDRESS.itemsize])
+            yield _pack(rows, addresses.ravel().view(_ADDRESS), self._number_bytes)
+
+    def _unpack(self, packs: Iterable[pa.RecordBatch], number_bytes: int) -> Iterator[np.ndarray]:
+        """The records of each pack, as the rows of a byte matrix."""
+        decompress, text_bytes = zstandard.ZstdDecompressor().decompress, self.record.itemsize - self._number_bytes
+        for batch in packs:
+            for pack in zip(batch["numbers"], batch["texts"]):
+                numbers, texts = (np.frombuffer(decompress(half.as_buffer()), np.uint8) for half in pack)
+                rows = np.empty((len(numbers) // number_bytes, number_bytes + text_bytes), np.uint8)
+                rows[:, :number_bytes] = numbers.reshape(number_bytes, -1).T
+                rows[:, number_bytes:] = texts.reshape(len(rows), text_bytes)
+                yield rows
+
+
+def _pack(rows: np.ndarray, buckets: np.ndarray, number_bytes: int) -> pa.RecordBatch:
+    """Numbers compress best with all the records' first bytes together, then all second bytes, and text as it is."""
     order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
-    rows, buckets = records.view(np.uint8).reshape(-1, records.itemsize).take(order, axis=0), buckets[order]
-    offsets, split = run_offsets(is_new(buckets)).tolist(), _text_offset(records.dtype)
+    rows, buckets = rows.take(order, axis=0), buckets[order]
+    offsets = run_offsets(is_new(buckets)).tolist()
     parts, compress = [rows[start:end] for start, end in pairwise(offsets)], zstandard.ZstdCompressor(level=1).compress
     return pa.record_batch(
         {
             "bucket": buckets[offsets[:-1]].astype(np.int64),
-            "numbers": pa.array((compress(part[:, :split].T.tobytes()) for part in parts), pa.binary()),
-            "texts": pa.array((compress(part[:, split:].tobytes()) for part in parts), pa.binary()),
+            "numbers": pa.array((compress(part[:, :number_bytes].T.tobytes()) for part in parts), pa.binary()),
+            "texts": pa.array((compress(part[:, number_bytes:].tobytes()) for part in parts), pa.binary()),
         }
     )
-
-
-def per_bucket(
-    packed: DataFrame, record: np.dtype, function: Callable[[np.ndarray], dict[str, np.ndarray]], returns: str
-) -> DataFrame:
-    """Shuffle rows of `PACKS` and turn each bucket's records into the columns that `function` returns."""
-
-    def apply(bucket: pa.Table) -> pa.Table:
-        decompress, split, parts = zstandard.ZstdDecompressor().decompress, _text_offset(record), []
-        for pack in zip(bucket["numbers"], bucket["texts"]):
-            numbers, texts = (np.frombuffer(decompress(half.as_buffer()), np.uint8) for half in pack)
-            numbers = numbers.reshape(split, -1).T
-            parts.append(np.hstack([numbers, texts.reshape(len(numbers), record.itemsize - split)]).ravel())
-        return pa.table(function(np.concatenate(parts).view(record)))
-
-    tasks = shuffle_partitions(packed.sparkSession)
-    dealt = packed.withColumn("task", (F.col("bucket") % tasks).cast("int")).repartitionById(tasks, "task")
-    return dealt.groupBy("task", "bucket").applyInArrow(apply, returns)
-
-
-def _text_offset(record: np.dtype) -> int:
-    return record.itemsize - (record[-1].itemsize if record[-1].shape else 0)

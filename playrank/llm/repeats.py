@@ -15,7 +15,6 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playrank.llm import exchange
 from playrank.llm.arrays import (
     GOLDEN,
     is_new,
@@ -27,6 +26,7 @@ from playrank.llm.arrays import (
     rolling_hashes,
     sliding_min,
 )
+from playrank.llm.exchange import PACKS, Exchange, bucket_count, gathered
 from playrank.llm.texts import Words, binary_array, blocks, hash_slices, utf8_bytes
 
 # One bucket takes the anchors of this much text, and a task combines this many anchors before it sends them.
@@ -92,13 +92,14 @@ class Windows:
 
     def with_candidates(self, texts: DataFrame, n_buckets: int) -> DataFrame:
         """Add to each `doc_id, text` its `variant`, and as `candidates` its runs whose anchor occurs elsewhere too."""
+        exchange = Exchange(_SENT_ANCHOR, n_buckets)
 
         def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for records in exchange.gathered(map(self._anchors, blocks(batches, 2**17)), COMBINED_ANCHORS):
-                yield _combined_packs(records, n_buckets)
+            for records in gathered(map(self._anchors, blocks(batches, 2**17)), COMBINED_ANCHORS):
+                yield exchange.packs(*_combine(records))
 
-        packed = texts.where(F.col("doc_id").isNotNull()).mapInArrow(anchors, exchange.PACKS)
-        shared = exchange.per_bucket(packed, _SENT_ANCHOR, _shared_runs, "doc_id long, start int, count int")
+        packed = texts.where(F.col("doc_id").isNotNull()).mapInArrow(anchors, PACKS)
+        shared = exchange.per_bucket(packed, _shared_runs, "doc_id long, start int, count int")
         return with_lists(texts, shared, "candidates")
 
     def stretches(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,7 +131,7 @@ class Windows:
 def count_buckets(texts: DataFrame) -> int:
     """The number of buckets for these texts, from their measured size."""
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0]
-    return exchange.bucket_count(texts.sparkSession, total or 0, BUCKET_BYTES)
+    return bucket_count(texts.sparkSession, total or 0, BUCKET_BYTES)
 
 
 def variant() -> Column:
@@ -155,8 +156,8 @@ def listed(lists: pa.ListArray) -> tuple[np.ndarray, dict[str, np.ndarray]]:
     return rows, {field.name: values.to_numpy() for field, values in zip(entries.type, entries.flatten())}
 
 
-def _combined_packs(records: np.ndarray, n_buckets: int) -> pa.RecordBatch:
-    """Send one copy of each anchor to its bucket, so that no bucket grows with an anchor's popularity.
+def _combine(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Route one copy of each anchor to its bucket, so that no bucket grows with an anchor's popularity.
 
     The other copies are known to be repeated already, and only pass through a bucket chosen by their document.
     """
@@ -170,7 +171,7 @@ def _combined_packs(records: np.ndarray, n_buckets: int) -> pa.RecordBatch:
     sent["hash"][copies] = 0
     routes = records["hash"] >> 32
     routes[copies] = mix(records["doc_id"][copies].view(np.uint64))
-    return exchange.packs(sent, routes % n_buckets)
+    return sent, routes
 
 
 def _shared_runs(records: np.ndarray) -> dict[str, np.ndarray]:
@@ -181,7 +182,7 @@ def _shared_runs(records: np.ndarray) -> dict[str, np.ndarray]:
     return join_runs(records[shared], "doc_id")
 
 
-def join_runs(runs: np.ndarray, *keys: str) -> dict[str, np.ndarray]:
+def join_runs(runs: np.ndarray | dict[str, np.ndarray], *keys: str) -> dict[str, np.ndarray]:
     """The `keys`, `start` and `count` of some runs, each joined to the one before it if it continues that one."""
     new = np.logical_or.reduce([is_new(runs[key]) for key in keys])
     new[1:] |= runs["start"][1:] != (runs["start"] + runs["count"])[:-1]

@@ -20,8 +20,8 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playrank.llm import exchange
 from playrank.llm.arrays import is_new, merge_spans, mix, offsets_of, portions, ranges, run_offsets, sums
+from playrank.llm.exchange import PACKS, Exchange, gathered
 from playrank.llm.repeats import Windows, count_buckets, join_runs, listed, with_lists
 from playrank.llm.suffix_sort import sort_suffixes
 from playrank.llm.texts import binary_array, blocks, hash_slices, id_and_text, list_array, struct_array, utf8_bytes
@@ -54,20 +54,20 @@ def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     if length > 512:
         raise ValueError("length must be at most 512, beyond which 64-bit polynomial hashes collide under every base")
     texts, windows = id_and_text(docs), Windows(length)
-    n_buckets = count_buckets(texts)
+    exchange = Exchange(_piece_type(windows), count_buckets(texts))
     hot = docs.sparkSession.sparkContext.broadcast(_hot_anchors(texts, windows))
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (_pieces(block, windows) for block in blocks(windows.stretches(batches)))
-        combined = map(_settle_copies, exchange.gathered(parts, COMBINED_PIECES))
+        combined = map(_settle_copies, gathered(parts, COMBINED_PIECES))
         spread = (part for records in combined for part in _split_hot(records, windows, hot.value))
-        for sent in exchange.gathered(spread, COMBINED_PIECES):
+        for sent in gathered(spread, COMBINED_PIECES):
             routes = np.where(sent["settled"], mix(sent["doc_id"].astype(np.uint64)), sent["key"] >> 32)
             sent["key"] &= 2**32 - 1
-            yield exchange.packs(sent, routes % n_buckets)
+            yield exchange.packs(sent, routes)
 
-    packed = windows.with_candidates(texts, n_buckets).mapInArrow(pieces, exchange.PACKS)
-    marks = exchange.per_bucket(packed, _piece_type(windows), partial(_mark_bucket, length=length), _MARKS)
+    packed = windows.with_candidates(texts, exchange.n_buckets).mapInArrow(pieces, PACKS)
+    marks = exchange.per_bucket(packed, partial(_mark_bucket, length=length), _MARKS)
     return with_lists(texts, marks, "marks").mapInArrow(
         lambda batches: (_cut(block, length) for block in blocks(batches, 2**20)),
         "doc_id long, n_bytes long, n_removed long, spans array<struct<start: long, end: long>>, kept binary",

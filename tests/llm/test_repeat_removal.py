@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from playrank.llm import jobs, repeats, suffix_dedup
+from playrank.llm import exchange, jobs, repeats, suffix_dedup
 from playrank.llm.de_bruijn import remove_repeated_words, repeated_spans
 from playrank.llm.suffix_dedup import remove_repeated_bytes
 from playrank.llm.suffix_sort import BASES, sort_suffixes
@@ -48,7 +48,8 @@ def expected_words(rows: list[tuple], k: int = 20) -> list[tuple]:
 
 @pytest.fixture
 def tiny_limits(monkeypatch, large_scale_plans):
-    """Many buckets, little combining, and every anchor in three documents hot."""
+    """Many buckets reached in two hops, little combining, and every anchor in three documents hot."""
+    monkeypatch.setattr(exchange, "DIRECT_BUCKETS", 16)
     monkeypatch.setattr(repeats, "BUCKET_BYTES", 4000)
     monkeypatch.setattr(repeats, "COMBINED_ANCHORS", 50)
     monkeypatch.setattr(suffix_dedup, "COMBINED_PIECES", 500)
