@@ -24,8 +24,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playrank.llm.arrays import merge_spans, offsets_of, owner_at, ranges, rolling_hashes, sums
-from playrank.llm.repeats import Windows, count_buckets, listed, with_lists
+from playrank.llm.arrays import is_new, merge_spans, offsets_of, owner_at, ranges, rolling_hashes, run_offsets, sums
+from playrank.llm.repeats import Windows, count_buckets, join_runs, listed, with_lists
 from playrank.llm.texts import Words, blocks, hash_slices, id_and_text, list_array, struct_array
 from playrank.plans.joins import lookup
 
@@ -33,6 +33,7 @@ K = 20
 
 _WALK = ["doc_id", "variant", "start"]
 _WALK_FIELDS = "doc_id long, variant int, start int"
+_STEP_FIELDS = f"{_WALK_FIELDS}, step int, count int"
 
 
 def remove_repeated_words(docs: DataFrame, k: int = K) -> DataFrame:
@@ -55,7 +56,8 @@ def remove_repeated_words(docs: DataFrame, k: int = K) -> DataFrame:
 def repeated_spans(docs: DataFrame, k: int = K) -> DataFrame:
     """`doc_id, start, end, source_doc_id, source_start`: each later occurrence of a nonbranching path, and its first.
 
-    Places count words, and the end is exclusive. Odd rows count as in `remove_repeated_words`.
+    Places count words, and the end is exclusive. Where a text goes round a loop again and again, all rounds after the
+    first are one row. Odd rows count as in `remove_repeated_words`.
     """
     return _repeated_paths(id_and_text(docs), k).drop("variant")
 
@@ -66,11 +68,11 @@ def _repeated_paths(texts: DataFrame, k: int) -> DataFrame:
     # All readers of the walks share this one shuffle.
     walks = stretches.mapInArrow(windows.stretches, f"{_WALK_FIELDS}, text binary").repartition(*_WALK)
 
-    runs = walks.mapInArrow(partial(_node_runs, k=k), f"{_WALK_FIELDS}, step int, count int, anchor long, words long")
-    visits = _with_forks(walks, runs, "anchor", F.col("words"), ["step", "count"]).mapInArrow(
-        partial(_visits, k=k), f"{_WALK_FIELDS}, step int, node long, edge_in long, edge_out long"
+    runs = walks.mapInArrow(partial(_node_runs, k=k), f"{_STEP_FIELDS}, anchor long, words long")
+    visits = _with_forks(walks, runs, "anchor", F.col("words")).mapInArrow(
+        partial(_visits, k=k), f"{_STEP_FIELDS}, node long, edge_in long, edge_out long"
     )
-    paths = _with_forks(walks, visits, "node", F.xxhash64("edge_in", "edge_out"), ["step"]).mapInArrow(
+    paths = _with_forks(walks, visits, "node", F.xxhash64("edge_in", "edge_out")).mapInArrow(
         partial(_paths, k=k), f"{_WALK_FIELDS}, end int, spelling binary"
     )
 
@@ -80,11 +82,12 @@ def _repeated_paths(texts: DataFrame, k: int) -> DataFrame:
     return later.select(*_WALK, "end", *(F.col("first")[name].alias(f"source_{name}") for name in ("doc_id", "start")))
 
 
-def _with_forks(walks: DataFrame, passings: DataFrame, point: str, way: Column, fields: list[str]) -> DataFrame:
+def _with_forks(walks: DataFrame, passings: DataFrame, point: str, way: Column) -> DataFrame:
     """Add to each walk the list `forks`: its `passings` of those points that the walks do not all pass in one `way`."""
     forks = passings.groupBy(point).agg((F.min(way) != F.max(way)).alias("forks")).where("forks").select(point)
-    found = lookup(passings, forks, point, "left_semi").select(*_WALK, *fields).repartition(*_WALK)
-    return walks.join(found.groupBy(*_WALK).agg(F.collect_list(F.struct(*fields)).alias("forks")), _WALK, "left")
+    found = lookup(passings, forks, point, "left_semi").select(*_WALK, "step", "count").repartition(*_WALK)
+    lists = found.groupBy(*_WALK).agg(F.collect_list(F.struct("step", "count")).alias("forks"))
+    return walks.join(lists, _WALK, "left")
 
 
 def _node_runs(walks: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
@@ -95,13 +98,9 @@ def _node_runs(walks: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBat
         runs = Windows(k - 1).runs(hashes, words.offsets)
         # With a zero between the walks, the end of a walk reads as one more word.
         spaced = np.insert(hashes, words.offsets, 0).view(np.uint8)
-        columns = {
-            "step": (runs.starts - words.offsets[runs.rows]).astype(np.int32),
-            "count": runs.counts.astype(np.int32),
-            "anchor": runs.hashes.view(np.int64),
-            "words": hash_slices(spaced, 8 * (runs.starts + runs.rows), 8 * (runs.counts + k)).view(np.int64),
-        }
-        yield pa.record_batch({name: block[name].take(runs.rows) for name in _WALK} | columns)
+        passage = hash_slices(spaced, 8 * (runs.starts + runs.rows), 8 * (runs.counts + k))
+        steps = runs.starts - words.offsets[runs.rows]
+        yield _step_rows(block, runs.rows, steps, runs.counts, anchor=runs.hashes, words=passage)
 
 
 def _visits(walks: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
@@ -110,14 +109,19 @@ def _visits(walks: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]
         words, (rows, runs) = Words.verbatim(block["text"]), listed(block["forks"])
         rows, steps, hashes = np.repeat(rows, runs["count"]), ranges(runs["step"], runs["count"]), words.hashes()
         places = words.offsets[rows] + steps
-        edges = np.pad(rolling_hashes(hashes, k).view(np.int64), 1)
-        columns = {
-            "step": steps.astype(np.int32),
-            "node": rolling_hashes(hashes, k - 1).view(np.int64)[places],
-            "edge_in": edges[places] * (steps > 0),
-            "edge_out": edges[places + 1] * (steps + k <= words.counts()[rows]),
-        }
-        yield pa.record_batch({name: block[name].take(rows) for name in _WALK} | columns)
+        nodes, edges = rolling_hashes(hashes, k - 1)[places], np.pad(rolling_hashes(hashes, k), 1)
+        edge_in, edge_out = edges[places] * (steps > 0), edges[places + 1] * (steps + k <= words.counts()[rows])
+        yield _step_rows(block, rows, steps, np.ones_like(steps), node=nodes, edge_in=edge_in, edge_out=edge_out)
+
+
+def _step_rows(
+    walks: pa.RecordBatch, rows: np.ndarray, steps: np.ndarray, counts: np.ndarray, **hashes: np.ndarray
+) -> pa.RecordBatch:
+    """Rows of `_STEP_FIELDS` and `hashes`. Consecutive steps with equal hashes, as on a loop, become one row."""
+    joined = join_runs({"row": rows, "start": steps, "count": counts, **hashes}, "row", *hashes)
+    columns = {name: walks[name].take(joined["row"]) for name in _WALK}
+    columns |= {"step": joined["start"].astype(np.int32), "count": joined["count"]}
+    return pa.record_batch(columns | {name: joined[name].view(np.int64) for name in hashes})
 
 
 def _paths(walks: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
@@ -126,13 +130,19 @@ def _paths(walks: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
         words, (rows, junctions) = Words.verbatim(block["text"]), listed(block["forks"])
         last_nodes = words.offsets[1:] - k + 1
         is_cut = np.zeros(words.offsets[-1], bool)
-        is_cut[words.offsets[:-1]] = is_cut[last_nodes] = is_cut[words.offsets[rows] + junctions["step"]] = True
+        is_cut[words.offsets[:-1]] = is_cut[last_nodes] = True
+        is_cut[ranges(words.offsets[rows] + junctions["step"], junctions["count"])] = True
         nodes = np.flatnonzero(is_cut)
         rows = owner_at(words.offsets, nodes[:-1])
         inside = nodes[:-1] < last_nodes[rows]
         rows, starts, ends = rows[inside], nodes[:-1][inside], nodes[1:][inside] + k - 1
 
         text, limits = words.data.data, zip(words.starts[starts].tolist(), words.ends[ends - 1].tolist())
+        digests = (hashlib.blake2b(text[first:last], digest_size=16).digest() for first, last in limits)
+        spellings = np.frombuffer(b"".join(digests), "V16")
+        first_round = is_new(rows) | is_new(spellings.view("S16"))
+        joined = run_offsets(first_round | np.roll(first_round, 1))
+        rows, starts, ends = rows[joined[:-1]], starts[joined[:-1]], ends[joined[1:] - 1]
         origins = block["start"].to_numpy()[rows] - words.offsets[rows]
         yield pa.record_batch(
             {
@@ -140,7 +150,7 @@ def _paths(walks: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
                 "variant": block["variant"].take(rows),
                 "start": (origins + starts).astype(np.int32),
                 "end": (origins + ends).astype(np.int32),
-                "spelling": [hashlib.blake2b(text[first:last], digest_size=16).digest() for first, last in limits],
+                "spelling": pa.array(spellings[joined[:-1]].tolist(), pa.binary()),
             }
         )
 
