@@ -102,7 +102,7 @@ def _pack(rows: np.ndarray, buckets: np.ndarray, number_bytes: int) -> pa.Record
     order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
     rows, buckets = rows.take(order, axis=0), buckets[order]
     offsets = run_offsets(is_new(buckets)).tolist()
-    parts, compress = [rows[start:end] for start, end in pairwise(offsets)], zstandard.ZstdCompressor(level=1).compress
+    parts, compress = [rows[start:end] for start, end in pairwise(offsets)], zstandard.ZstdCompressor(level=3).compress
     return pa.record_batch(
         {
             "bucket": buckets[offsets[:-1]].astype(np.int64),

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playrank.llm.arrays import (
@@ -69,6 +69,10 @@ class Windows:
         """The number of places in a window at which its anchor may start, and so the most windows in a run."""
         return (self.length + 1 - self.seed_length) // 2
 
+    @property
+    def anchor_length(self) -> int:
+        return self.seed_length + self.reach
+
     def runs(self, units: np.ndarray, offsets: np.ndarray) -> Runs:
         """Cover every window of some texts, given as bytes or as word hashes, by exactly one run."""
         order = rolling_hashes(units.astype(np.uint64), self.seed_length) * GOLDEN
@@ -86,7 +90,7 @@ class Windows:
         inside = cuts[:-1] < window_ends[rows]
         starts = cuts[:-1][inside]
         anchors = anchors[starts].astype(np.int64)
-        anchor_bytes = np.full(len(starts), (self.seed_length + self.reach) * units.itemsize)
+        anchor_bytes = np.full(len(starts), self.anchor_length * units.itemsize)
         hashes = hash_slices(units.view(np.uint8), anchors * units.itemsize, anchor_bytes)
         return Runs(rows[inside], starts, np.diff(cuts)[inside], anchors, hashes)
 
@@ -134,19 +138,16 @@ def count_buckets(texts: DataFrame) -> int:
     return bucket_count(texts.sparkSession, total or 0, BUCKET_BYTES)
 
 
-def variant() -> Column:
-    """A number that tells apart different texts with the same `doc_id`."""
-    return F.hash("text")
-
-
 def with_lists(texts: DataFrame, entries: DataFrame, name: str) -> DataFrame:
     """Add to each text its `variant` and the list of its document's `entries`, or null if there are none.
 
-    A list is no longer than its text. All such joins in one query share a single shuffle of the texts.
+    The variant numbers the different texts with one id, so it is 0 as a rule. A list is no longer than its text. All
+    such joins in one query share a single shuffle of the texts.
     """
     entry = F.struct(*(column for column in entries.columns if column != "doc_id"))
     lists = entries.repartition("doc_id").groupBy("doc_id").agg(F.collect_list(entry).alias(name))
-    return texts.join(lists, "doc_id", "left").withColumn("variant", variant())
+    variant = F.dense_rank().over(Window.partitionBy("doc_id").orderBy("text")) - 1
+    return texts.withColumn("variant", variant).join(lists, "doc_id", "left")
 
 
 def listed(lists: pa.ListArray) -> tuple[np.ndarray, dict[str, np.ndarray]]:

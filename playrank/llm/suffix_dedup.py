@@ -62,12 +62,13 @@ def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         combined = map(_settle_copies, gathered(parts, COMBINED_PIECES))
         spread = (part for records in combined for part in _split_hot(records, windows, hot.value))
         for sent in gathered(spread, COMBINED_PIECES):
-            routes = np.where(sent["settled"], mix(sent["doc_id"].astype(np.uint64)), sent["key"] >> 32)
-            sent["key"] &= 2**32 - 1
+            routes = np.where(sent["settled"], mix(sent["doc_id"].astype(np.uint64)), sent["key"])
+            # The bucket can work the key out again, and zeros cost nothing to send.
+            sent["key"] = 0
             yield exchange.packs(sent, routes)
 
     packed = windows.with_candidates(texts, exchange.n_buckets).mapInArrow(pieces, PACKS)
-    marks = exchange.per_bucket(packed, partial(_mark_bucket, length=length), _MARKS)
+    marks = exchange.per_bucket(packed, partial(_mark_bucket, windows=windows), _MARKS)
     return with_lists(texts, marks, "marks").mapInArrow(
         lambda batches: (_cut(block, length) for block in blocks(batches, 2**20)),
         "doc_id long, n_bytes long, n_removed long, spans array<struct<start: long, end: long>>, kept binary",
@@ -148,20 +149,26 @@ def _split_hot(pieces: np.ndarray, windows: Windows, hot: np.ndarray) -> Iterato
         content[:], content[:, : windows.length], content[:, -1] = 0, text, 1
         single["start"] += steps
         single["count"] = 1
-        single["key"] = hash_slices(
-            text.ravel(), np.arange(len(text)) * windows.length, np.full(len(text), windows.length)
-        )
+        single["key"] = _row_hashes(text)
         yield _settle_copies(single)
 
 
-def _mark_bucket(records: np.ndarray, length: int) -> dict[str, np.ndarray]:
+def _mark_bucket(records: np.ndarray, windows: Windows) -> dict[str, np.ndarray]:
     marks = [records[list(_MARK.names)][records["settled"]].astype(_MARK)]
     order = np.flatnonzero(~records["settled"])
+    anchor_columns = slice(windows.reach - 1, windows.reach - 1 + windows.anchor_length)
+    records["key"][order] = _row_hashes(records["content"][order, anchor_columns])
     order = order[np.argsort(records["key"][order])]
     keys = run_offsets(is_new(records["key"][order]))
     for part in portions(np.diff(keys), _SORTED_PIECES):
-        marks.append(_mark_pieces(records[order[keys[part.start] : keys[part.stop]]], length))
-    return join_runs(np.concatenate(marks), "doc_id", "variant", "shift")
+        marks.append(_mark_pieces(records[order[keys[part.start] : keys[part.stop]]], windows.length))
+    marks = np.concatenate(marks)
+    return join_runs(marks[np.lexsort((marks["start"], marks["doc_id"]))], "doc_id", "variant", "shift")
+
+
+def _row_hashes(matrix: np.ndarray) -> np.ndarray:
+    rows, width = matrix.shape
+    return hash_slices(matrix.ravel(), np.arange(rows) * width, np.full(rows, width))
 
 
 def _mark_pieces(pieces: np.ndarray, length: int) -> np.ndarray:
