@@ -89,6 +89,14 @@ def test_no_documents_give_no_rows(spark, operator):
     assert operator(documents(spark, [])).collect() == []
 
 
+@pytest.mark.parametrize("operator, n_shuffles", [(remove_repeated_bytes, 5), (remove_repeated_words, 16)])
+def test_no_shuffle_runs_twice(spark, small_dir, settings_for_test, capsys, operator, n_shuffles):
+    settings_for_test({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    operator(spark.read.parquet(f"{small_dir}/documents.parquet")).explain()
+    plan = capsys.readouterr().out
+    assert (plan.count("- Exchange "), plan.count("FileScan")) == (n_shuffles, 2)
+
+
 def test_jobs_on_the_sample(spark, small_dir):
     rows = tuples(read_table(small_dir, "documents").select(["doc_id", "text"]))
     assert tuples(jobs.suffix_array_dedup(spark, small_dir)) == [
