@@ -1,13 +1,16 @@
 """Classes of near-duplicate documents, from banded DartMinHash signatures and exact similarities.
 
 1. Each distinct text becomes one node, with a key for each band of its signature.
-2. Nodes that share a band key are candidates. A bucket is never expanded into pairs: each candidate is compared with
-   one pivot, the most central node that it shares a bucket with. This settles a tight group of any size in linear time.
-3. Buckets that still hold several clusters are finished exactly. Their nodes are cut into blocks of bounded size, and a
+2. Nodes that share a band key are candidates. One with too many shingles that no other candidate has can match nothing
+   and is set aside. This empties the buckets of texts that merely share a common passage.
+3. A bucket is never expanded into pairs: each candidate is compared with one pivot, the most central node that it
+   shares a bucket with. This settles a tight group of any size in linear time.
+4. Buckets that still hold several clusters are finished exactly. Their nodes are cut into blocks of bounded size, and a
    task compares the candidates in two blocks that are not yet connected. It emits only links that connect something.
-4. The links' connected components are the classes.
+5. The links' connected components are the classes.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -16,16 +19,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playrank.llm.arrays import is_new, owners
 from playrank.llm.dart_minhash import Similarities, WeightedSets
-from playrank.llm.texts import id_and_text, keep_rows, list_array, text_digest, text_function
+from playrank.llm.exchange import PACKS, Exchange, bucket_count, gathered
+from playrank.llm.texts import blocks, id_and_text, keep_rows, list_array, text_digest, text_function
 from playrank.operators.graphs import component_roots
 from playrank.plans.joins import lookup, salted_lookup
-from playrank.plans.staging import materialize
+from playrank.plans.staging import Staged, materialize, stage
 
 # A block holds about this much text. Each node counts for at least `_NODE_BYTES`, which bounds their number too.
 BLOCK_BYTES = 2**21
 _NODE_BYTES = 2**11
 
+# A shingle's share of its text's weight. One bucket takes the shingles of this much text, sent this many at a time.
+_SHINGLE = np.dtype([("hash", "u8"), ("node", "i8"), ("share", "f4")])
+_BUCKET_BYTES, _COMBINED_SHINGLES = 2**22, 2**19
+
 
 @dataclass(frozen=True)
 class Likeness:
@@ -73,7 +82,8 @@ def _classify(docs: DataFrame, likeness: Likeness) -> tuple[DataFrame, DataFrame
         )
     )
     members = _bucket_members(rows.select("node", "bands").join(nodes.select("node"), "node", "left_semi"))
-    candidates = _compare_with_pivots(texts, nodes, members, likeness)
+    everyone = _with_texts(members, nodes, texts)
+    candidates = _compare_with_pivots(everyone.rows, _loners(everyone, likeness), likeness)
     stars = candidates.where(F.col("cluster") != F.col("node")).select("node", F.col("cluster").alias("other"))
     links = stars.unionByName(_remaining_links(candidates, likeness))
     roots = component_roots(
@@ -100,22 +110,62 @@ def _bucket_members(signed: DataFrame) -> DataFrame:
     return materialize(lookup(members, sizes, "bucket"))
 
 
-def _compare_with_pivots(texts: DataFrame, nodes: DataFrame, members: DataFrame, likeness: Likeness) -> DataFrame:
-    """`node, text, buckets, pivot, cluster` of the candidates. One that matches its pivot is in its cluster."""
+def _with_texts(members: DataFrame, nodes: DataFrame, texts: DataFrame) -> Staged:
+    """`node, text, buckets, centrality` of the candidates, with their size as the measure `bytes`."""
     # A node in many large buckets holds its group's most usual shingles, and so is near to most of the others.
     listed = members.groupBy("node").agg(F.collect_list("bucket").alias("buckets"), F.sum("size").alias("centrality"))
-    ranked = listed.select(F.explode("buckets").alias("bucket"), F.struct("centrality", "node").alias("best"))
-    offers = lookup(members, ranked.groupBy("bucket").agg(F.max("best").alias("best")), "bucket")
-    chosen = offers.groupBy("node").agg(F.collect_list("bucket").alias("buckets"), F.max("best")["node"].alias("pivot"))
-
-    wanted = chosen.join(nodes, "node").select(F.struct("doc_id", "digest").alias("row"), "node", "buckets", "pivot")
+    wanted = listed.join(nodes, "node").select(F.struct("doc_id", "digest").alias("row"), *listed.columns)
     sources = texts.select(F.struct("doc_id", "digest").alias("row"), "text")
-    candidates = materialize(sources.join(wanted, "row").dropDuplicates(["row"]).drop("row"))
+    return stage(sources.join(wanted, "row").dropDuplicates(["row"]).drop("row"), bytes=F.sum(F.octet_length("text")))
+
+
+def _loners(candidates: Staged, likeness: Likeness) -> DataFrame:
+    """The candidates that share too little with all others together to match any one. Collisions only hide some."""
+    spark = candidates.rows.sparkSession
+    exchange = Exchange(_SHINGLE, bucket_count(spark, candidates.measures["bytes"] or 0, _BUCKET_BYTES))
+
+    def shingles(block: pa.RecordBatch) -> np.ndarray:
+        sets = WeightedSets.of_shingles(block["text"], likeness.shingle_words)
+        rows = owners(sets.offsets)
+        columns = sets.elements, block["node"].to_numpy()[rows], sets.weights / sets.totals()[rows]
+        return np.rec.fromarrays(columns, _SHINGLE).view(np.ndarray)
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for records in map(_once_each, gathered(map(shingles, blocks(batches)), _COMBINED_SHINGLES)):
+            routes = records["hash"] >> 32
+            records["hash"] &= 2**32 - 1
+            yield exchange.packs(records, routes)
+
+    def private_shingles(records: np.ndarray) -> dict[str, np.ndarray]:
+        records = _once_each(records)
+        return {name: records[name][records["share"] > 0] for name in ("node", "share")}
+
+    packed = candidates.rows.select("node", "text").mapInArrow(send, PACKS)
+    private = exchange.per_bucket(packed, private_shingles, "node long, share float").groupBy("node")
+    # The margin covers the rounding of the shares.
+    return private.agg(F.sum("share").alias("share")).where(F.col("share") > 1 - likeness.threshold + 1e-6)
+
+
+def _once_each(shingles: np.ndarray) -> np.ndarray:
+    """One record per hash, in the order given. Its share becomes zero if there were several."""
+    order = np.argsort(shingles["hash"])
+    again = ~is_new(shingles["hash"][order])
+    shingles["share"][order[:-1][again[1:]]] = 0
+    return np.delete(shingles, order[again])
+
+
+def _compare_with_pivots(candidates: DataFrame, loners: DataFrame, likeness: Likeness) -> DataFrame:
+    """`node, text, buckets, pivot, cluster` of the other candidates. One that matches its pivot is in its cluster."""
+    hopeful = candidates.join(loners, "node", "left_anti")
+    members = materialize(hopeful.select(F.explode("buckets").alias("bucket"), "node", "centrality"))
+    leaders = members.groupBy("bucket").agg(F.max(F.struct("centrality", "node")).alias("best"))
+    chosen = lookup(members, leaders, "bucket").groupBy("node").agg(F.max("best")["node"].alias("pivot"))
 
     pivots = candidates.select(F.col("node").alias("pivot"), F.col("text").alias("pivot_text"))
+    pairs = lookup(candidates.join(chosen, "node"), pivots, "pivot")
     similarity = text_function(partial(_similarity, likeness=likeness), "double")("text", "pivot_text")
     cluster = F.when(similarity >= likeness.threshold, F.col("pivot")).otherwise(F.col("node"))
-    return materialize(lookup(candidates, pivots, "pivot").withColumn("cluster", cluster).drop("pivot_text"))
+    return materialize(pairs.select("node", "text", "buckets", "pivot", cluster.alias("cluster")))
 
 
 def _similarity(left: pa.Array, right: pa.Array, likeness: Likeness) -> pa.Array:
@@ -125,6 +175,19 @@ def _similarity(left: pa.Array, right: pa.Array, likeness: Likeness) -> pa.Array
 
 def _remaining_links(candidates: DataFrame, likeness: Likeness) -> DataFrame:
     """`node, other`: links that connect every two clusters in which two near duplicates share a bucket."""
+    cells = _cells(candidates)
+    # Two cells need no comparing if both hold only their bucket's main cluster.
+    minor = cells.where(~F.col("is_main")).drop("is_main").toDF("bucket", "minor", "others")
+    tile = F.xxhash64(F.least("block", "minor"), F.greatest("block", "minor")).alias("tile")
+    sides = F.array(F.struct("block", "nodes"), F.struct(F.col("minor").alias("block"), F.col("others").alias("nodes")))
+    tiled = cells.join(minor, "bucket").select(tile, F.inline(sides))
+    seats = tiled.select("tile", "block", F.explode("nodes").alias("node")).distinct()
+    tiles = lookup(seats, candidates.drop("pivot"), "node").groupBy("tile")
+    return tiles.applyInArrow(lambda rows: _link_tile(rows, likeness), "node long, other long")
+
+
+def _cells(candidates: DataFrame) -> DataFrame:
+    """`bucket, block, nodes, is_main`: each block's part of each bucket, and whether it is all of the main cluster."""
     # A pivot's matches and its strays get blocks of their own, so that a few strays do not unsettle every block.
     placed = candidates.select(
         "node",
@@ -135,42 +198,25 @@ def _remaining_links(candidates: DataFrame, likeness: Likeness) -> DataFrame:
     )
     parts = placed.groupBy("family").agg(F.ceil(F.sum("bytes") / BLOCK_BYTES).alias("parts"))
     block = F.xxhash64("family", F.pmod(F.xxhash64("node"), "parts")).alias("block")
-    members = materialize(
-        lookup(placed, parts, "family").select(F.explode("buckets").alias("bucket"), "node", "cluster", block)
-    )
+    members = lookup(placed, parts, "family").select(F.explode("buckets").alias("bucket"), "node", "cluster", block)
 
-    # A cell is a block's part of a bucket. Two cells need no comparing if both hold only the bucket's main cluster.
-    sole = F.when(F.min("cluster") == F.max("cluster"), F.min("cluster"))
-    cells = members.groupBy("bucket", "block").agg(sole.alias("sole"), F.collect_list("node").alias("nodes"))
-    main = F.max_by("sole", F.struct(F.col("sole").isNotNull(), F.size("nodes"), "sole"))
-    cells = lookup(cells, cells.groupBy("bucket").agg(main.alias("main")), "bucket")
-    cells = materialize(
-        cells.select("bucket", "block", "nodes", (F.col("sole") == F.col("main")).eqNullSafe(True).alias("is_main"))
-    )
-    minor = cells.where(~F.col("is_main")).select(
-        "bucket", F.col("block").alias("minor"), F.col("nodes").alias("others")
-    )
-    tile = F.xxhash64(F.least("block", "minor"), F.greatest("block", "minor")).alias("tile")
-    sides = F.array(F.struct("block", "nodes"), F.struct(F.col("minor").alias("block"), F.col("others").alias("nodes")))
-    tiled = cells.join(minor, "bucket").select(tile, F.inline(sides)).select(
-        "tile", "block", F.explode("nodes").alias("node")
-    )
-    return (
-        lookup(tiled.distinct(), candidates.drop("pivot"), "node")
-        .groupBy("tile")
-        .applyInArrow(lambda rows: _link_tile(rows, likeness), "node long, other long")
-    )
+    sole = F.when(F.min("cluster") == F.max("cluster"), F.min("cluster")).alias("sole")
+    cells = materialize(members.groupBy("bucket", "block").agg(sole, F.collect_list("node").alias("nodes")))
+    main = F.max_by("sole", F.struct(F.col("sole").isNotNull(), F.size("nodes"), "sole")).alias("main")
+    is_main = (F.col("sole") == F.col("main")).eqNullSafe(True).alias("is_main")
+    judged = lookup(cells, cells.groupBy("bucket").agg(main), "bucket")
+    return materialize(judged.select("bucket", "block", "nodes", is_main))
 
 
 def _link_tile(tile: pa.Table, likeness: Likeness) -> pa.Table:
     """Compare the nodes of one block with those of the other, or among themselves if the tile has one block."""
-    nodes, blocks, clusters = (tile[name].to_numpy().copy() for name in ("node", "block", "cluster"))
+    nodes, sides, clusters = (tile[name].to_numpy().copy() for name in ("node", "block", "cluster"))
     similarities = Similarities(WeightedSets.of_shingles(tile["text"].combine_chunks(), likeness.shingle_words))
     lists = tile["buckets"].combine_chunks()
     holders, offsets = lists.value_parent_indices().to_numpy(), lists.offsets.to_numpy() - lists.offsets[0].as_py()
     distinct, buckets = np.unique(lists.flatten().to_numpy(), return_inverse=True)
 
-    on_left = blocks == blocks[0]
+    on_left = sides == sides[0]
     waiting, links = np.ones(len(nodes), bool) if on_left.all() else ~on_left, []
     for one in np.flatnonzero(on_left):
         waiting[one] = False

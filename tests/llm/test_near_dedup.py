@@ -67,6 +67,17 @@ def test_one_row_of_each_class_stays(spark):
     assert tuples(kept.select("doc_id")) == in_order((lowest_id(members),) for members in classes_by_brute_force(rows))
 
 
+def test_texts_that_only_share_a_passage_are_never_compared(spark, monkeypatch):
+    def refuse(*_, **__):
+        raise AssertionError("two texts were compared")
+
+    monkeypatch.setattr(near_dedup, "Similarities", refuse)
+    prose = Prose(7)
+    passage = prose.text(150)
+    rows = [(number, f"{passage} {prose.text(45)}") for number in range(200)]
+    assert tuples(near_duplicate_classes(documents(spark, rows))) == [(number, number) for number in range(200)]
+
+
 def test_job_on_the_sample(spark, small_dir):
     expected = expected_classes(tuples(read_table(small_dir, "documents").select(["doc_id", "text"])))
     assert tuples(jobs.near_duplicates(spark, small_dir)) == [(own, first, own != first) for own, first in expected]
