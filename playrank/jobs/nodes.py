@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from playrank.defaults import LIST_LENGTH, MIN_RATINGS, NODE_LIST_LENGTH, NODES
 from playrank.operators.model import Recommender
 from playrank.operators.node_lists import (
+    MERGED,
     compare_nodes,
     merge_distinct,
-    merge_lists,
     parse_replies,
+    rank_entries,
     sound_entries,
     unsound_entries,
 )
@@ -35,9 +36,9 @@ def merge_node_lists(
     Returns `request_id, user_id, rank, artist_name, score, n_ratings, node`, best score first. An artist that
     several nodes offer comes several times.
     """
-    parsed = parse_replies(Dataset(spark, data_dir).table("node_replies"))
-    Store(spark, out_dir).publish({"quarantine": unsound_entries(parsed)})
-    return merge_lists(sound_entries(parsed), length)
+    ranked = materialize(rank_entries(parse_replies(Dataset(spark, data_dir).table("node_replies")), length))
+    Store(spark, out_dir).publish({"quarantine": unsound_entries(ranked).drop("rank")})
+    return sound_entries(ranked).select(MERGED)
 
 
 def merge_node_lists_distinct(spark: SparkSession, data_dir: str, *, length: int = LIST_LENGTH) -> DataFrame:

@@ -1,6 +1,6 @@
 """Top lists that several model nodes return for the same request."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playrank.defaults import LIST_LENGTH
@@ -20,6 +20,7 @@ from playrank.plans.staging import materialize, with_computed
 
 REQUEST = ["request_id", "user_id"]
 ENTRY = ["artist_name", "score", "n_ratings"]
+MERGED = [*REQUEST, "rank", *ENTRY, "node"]
 
 
 def parse_replies(replies: DataFrame) -> DataFrame:
@@ -58,8 +59,15 @@ def unsound_entries(parsed: DataFrame) -> DataFrame:
 
 def merge_lists(entries: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
     """Each request's best entries over all nodes. An artist that several nodes offer stays several times."""
-    best = top_per_group(entries, REQUEST, [F.desc("score"), "artist_name", "node", "place"], length)
-    return best.select(*REQUEST, "rank", *ENTRY, "node")
+    best = top_per_group(entries, REQUEST, _best_first(), length)
+    return best.select(MERGED)
+
+
+def rank_entries(parsed: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
+    """The sound entries that `merge_lists` keeps, with their `rank`, and all the unsound ones, in one pass."""
+    is_sound = F.col("problem").isNull()
+    rank = F.row_number().over(Window.partitionBy(*REQUEST, is_sound).orderBy(_best_first()))
+    return parsed.withColumn("rank", rank).where(~is_sound | (F.col("rank") <= length))
 
 
 def merge_distinct(entries: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
@@ -99,3 +107,7 @@ def format_replies(lists: DataFrame) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("rank", *ENTRY)))
     body = json_list(F.transform(in_order, lambda e: json_row(json_string(e.artist_name), e.score, e.n_ratings)))
     return lists.groupBy(REQUEST).agg(body.alias("body"))
+
+
+def _best_first() -> list[Column | str]:
+    return [F.desc("score"), "artist_name", "node", "place"]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from playrank.jobs.nodes import merge_node_lists, merge_node_lists_distinct
 from playrank.jobs.player import playlist_positions
 from playrank.jobs.preparation import clean_ratings_file, hash_emails, prepare_dataset
+from playrank.operators.node_lists import parse_replies, rank_entries
 from playrank.plans.joins import lookup, salted_lookup, within_ranges
 from playrank.plans.ordering import Slices, number_rows
 from playrank.plans.staging import materialize, shared_folder
@@ -100,13 +101,14 @@ def test_a_batch_of_one_user_reads_a_small_part_of_the_state(spark, tmp_path, se
 
 
 def test_replies_and_exclusions_are_shuffled_once(spark, sample_dir, plan_of):
-    assert plan_of(merge_node_lists(spark, sample_dir)).count("hashpartitioning(") == 1
+    replies = Dataset(spark, sample_dir).table("node_replies")
+    assert plan_of(rank_entries(parse_replies(replies))).count("hashpartitioning(") == 1
     shuffles = plan_of(load_recommender(Dataset(spark, sample_dir)).top_artists()).split("hashpartitioning(")[1:]
     assert [shuffle[:8] for shuffle in shuffles] == ["query_id"] * 2
 
 
 def test_results_that_were_written_are_not_computed_again(spark, sample_dir, plan_of):
-    for job in (prepare_dataset, clean_ratings_file):
+    for job in (prepare_dataset, clean_ratings_file, merge_node_lists):
         plan = plan_of(job(spark, sample_dir))
         assert "Exchange" not in plan and plan.count("Location:") == 1 and sample_dir not in plan
 
