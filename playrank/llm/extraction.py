@@ -1,12 +1,14 @@
 """The main text of web pages, found by scoring the element tree.
 
 Every paragraph passes points for its length and its commas up to its ancestors, which get less the further away they
-are. An ancestor's points are discounted by the share of its text that lies in links. The best container is kept,
-together with those of its siblings that look like more of the same article. Pages are independent, so nothing is
-shuffled.
+are. A thread of comments earns only as much as its average post. An ancestor's points are discounted by the share of
+its text that lies in links. The best container is kept, together with those of its siblings that look like more of the
+same article. Pages are independent, so nothing is shuffled.
 """
 
+import re
 from collections import Counter, defaultdict
+from collections.abc import Iterable
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -23,6 +25,11 @@ _PARAGRAPH_CHARS = 25
 # A sibling needs this share of the best container's score, and this many points unless it is marked up alike.
 _SIBLING_SHARE, _SIBLING_POINTS = 0.2, 10
 
+# What the posts of a thread are made of, how short their opening line is, and the attribute in which they differ.
+_POST_TAGS = ("article", "div", "li")
+_SIGNATURE_CHARS = 50
+_ID_ATTRIBUTE = re.compile(r"\bid=\S*", re.IGNORECASE)
+
 # Elements that are part of running text, and pass their points on without being containers themselves.
 _PROSE = HEADINGS | frozenset(
     """address blockquote caption dd dl dt figcaption figure hgroup li ol p pre summary tbody tfoot th thead tr
@@ -62,35 +69,76 @@ def _main_text(html: str) -> str:
 
 
 def _furniture(page: PageReader) -> set[Element]:
-    """The suspect elements and everything below them.
-
-    Two things are spared: the headline within an article's own header, and a wrapper around the article, such as a form
-    or a "sidebar-layout". That holds a favoured element and nearly all of the text, or the headline and most of it.
-    """
-    chars, holds_article, holds_headline = _totals(page.elements, page.blocks)[0], set(), set()
-    for element in reversed(page.elements):
-        if element.favoured or element in holds_article:
-            holds_article.add(element.parent)
-        if element.tag == "h1" or element in holds_headline:
-            holds_headline.add(element.parent)
-
-    furniture, in_article, in_article_header = set(), set(), set()
+    """The suspect elements and all below them, except `_wrappers` and the headline within an article's own header."""
+    wrappers, furniture, in_article, in_article_header = _wrappers(page), set(), set(), set()
     for element in page.elements:
-        parent, outside = element.parent, chars[page.elements[0]] - chars[element]
-        is_header = element.tag == "header" or "header" in element.attributes.lower()
-        is_wrapper = (element in holds_article and outside < min(4 * _PARAGRAPH_CHARS, chars[element] / 20)) or (
-            element in holds_headline and not is_header and outside < chars[element] / 2
-        )
+        parent = element.parent
         is_headline = element.tag == "h1" and parent in in_article_header
-        if (parent in furniture and not is_headline) or (element.suspect and not is_wrapper):
+        if (parent in furniture and not is_headline) or (element.suspect and element not in wrappers):
             furniture.add(element)
-            if (is_header and parent in in_article) or parent in in_article_header:
+            if (_is_header(element) and parent in in_article) or parent in in_article_header:
                 in_article_header.add(element)
-        elif element.favoured or parent in in_article:
+        elif element.favoured or element.tag == "article" or parent in in_article:
             in_article.add(element)
     return furniture
 
 
+def _wrappers(page: PageReader) -> set[Element]:
+    """The elements that surround the article whatever they are called, such as a form or a "sidebar-layout".
+
+    A wrapper holds what the page declares to be its content: `main`, or the `article` with its only headline. Or else
+    it holds a favoured element and nearly all of the text, or a headline and most of it.
+    """
+    elements, chars = page.elements, _totals(page.elements, page.blocks)[0]
+    headlines = {block.element for block in page.blocks if block.element.tag == "h1" and not block.link_chars}
+    declared = {element for element in elements if element.tag == "main"}
+    if len(headlines) == 1:
+        declared |= {element for element in _above(headlines) if element.tag == "article"}
+
+    wrappers, total = declared | _above(declared), chars[elements[0]]
+    for element in _above(element for element in elements if element.favoured):
+        if total - chars[element] < min(4 * _PARAGRAPH_CHARS, chars[element] / 20):
+            wrappers.add(element)
+    for element in _above(element for element in elements if element.tag == "h1"):
+        if total - chars[element] < chars[element] / 2 and not _is_header(element):
+            wrappers.add(element)
+    return wrappers
+
+
+def _is_header(element: Element) -> bool:
+    return element.tag == "header" or "header" in element.attributes.lower()
+
+
+def _above(elements: Iterable[Element]) -> set[Element]:
+    """All ancestors of some elements."""
+    ancestors = set()
+    for element in elements:
+        while (element := element.parent) and element not in ancestors:
+            ancestors.add(element)
+    return ancestors
+
+
+def _thread_sizes(blocks: list[Block], chars: dict[Element, int]) -> dict[Element, int]:
+    """For each post in a thread of comments or teasers, the number of posts in it.
+
+    Posts are siblings that are marked up alike, and each open with a short line that is no heading, such as a name or
+    a date. Beside a headline, such boxes are the entries of the article itself.
+    """
+    openings: dict[Element, Block] = {}
+    for block in blocks:
+        element = block.element
+        while element and element not in openings:
+            openings[element] = block
+            element = element.parent
+
+    titled, threads = _above(block.element for block in blocks if block.element.tag == "h1"), defaultdict(list)
+    for box, opening in openings.items():
+        is_signed = len(opening.text) < min(_SIGNATURE_CHARS, chars[box]) and opening.element.tag not in HEADINGS
+        if is_signed and box.tag in _POST_TAGS and box.parent not in titled:
+            threads[box.parent, box.tag, _ID_ATTRIBUTE.sub("", box.attributes)].append(box)
+    return {post: len(posts) for posts in threads.values() if len(posts) > 1 for post in posts}
+
+
 def _totals(elements: list[Element], blocks: list[Block]) -> tuple[dict, dict]:
     """The number of characters below each element, and how many of them lie in links."""
     chars, link_chars = defaultdict(int), defaultdict(int)
@@ -107,15 +155,19 @@ class _ScoredTree:
     def __init__(self, elements: list[Element], blocks: list[Block]):
         self.elements = elements
         self.chars, self.link_chars = _totals(elements, blocks)
+        posts = _thread_sizes(blocks, self.chars)
+        self.threads = {post.parent for post in posts}
         container: dict[Element | None, Element | None] = {None: None}
+        weight: dict[Element | None, float] = {None: 1}
         for element in elements:
             container[element] = container[element.parent] if element.tag in _PROSE else element
+            weight[element] = weight[element.parent] / posts.get(element, 1)
         # Comments and teasers come as several boxes with the same markup.
         boxes = Counter((e.parent, e.tag, e.attributes) for e in elements if e.tag not in _PROSE and self.chars[e])
         self.box_lists = {parent for (parent, _, _), count in boxes.items() if count > 1}
         points: dict[Element, float] = defaultdict(float)
         for block in blocks:
-            earned, ancestor = _points(block.text), container[block.element]
+            earned, ancestor = _points(block.text) * weight[block.element], container[block.element]
             for share in _SHARES:
                 # The body is an ancestor of everything, so that says less about it.
                 points[ancestor] += earned * (share / 2 if ancestor.tag == "body" and share < 1 else share)
@@ -154,7 +206,7 @@ class _ScoredTree:
         return ancestor or widest
 
     def _continues(self, sibling: Element, best: Element, best_score: float) -> bool:
-        if self.link_density(sibling) > 0.25:
+        if self.link_density(sibling) > 0.25 or (sibling.tag in _PROSE and sibling in self.threads):
             return False
         if best.tag in ("article", "main"):
             # The page says itself where its article ends.

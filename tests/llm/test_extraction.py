@@ -12,6 +12,7 @@ TWO = "Nobody was hurt, the miller said, although the sacks, the cart and the he
 OTHER = "This sentence is long, has commas, plenty of them, and still does not belong to the story."
 STORY = f"<p>{ONE}</p><p>{TWO}</p>"
 COMMENTS = f"<article><p>{OTHER}</p></article>" * 30
+SIGNED = "".join(f'<div class=k4 id="c{n}"><a href="/u{n}">Reader {n}</a><p>{OTHER * 2}</p></div>' for n in range(30))
 LINKS = "".join(f'<li><a href="/{n}">Another page with a long title, number {n}</a>' for n in range(9))
 
 LAYOUTS = {
@@ -26,6 +27,12 @@ LAYOUTS = {
     "table": f"<table><tr><td><ul>{LINKS}</ul><td>{STORY}<tr><td>Imprint</table>",
     "line breaks": f"<div>{ONE.replace(', ', ',<br>')}<br> <br/>{TWO}</div>",
     "longer comments": f'<article>{STORY}</article><section id="comments">{COMMENTS}</section>',
+    "longer unnamed comments": f"<div><div class=k2>{STORY}</div><div class=k3><h3>30 voices</h3>{SIGNED}</div></div>",
+    "comments as a list": f"<div>{STORY}</div><ol>{f'<li><b>A reader</b><p>{OTHER}</p></li>' * 9}</ol>",
+    "main in a misnamed wrapper": (
+        f'<div class="content-sidebar-wrap"><main>{STORY}</main><div class="sidebar">{OTHER}</div></div>'
+        f'<div class="footer">{OTHER * 5}</div>'
+    ),
     "furniture inside": (
         f'<article><p>{ONE}<span class="ad">{OTHER}</span></p><aside>{OTHER}</aside>'
         f'<div class="cookie-notice">{OTHER}</div>'
@@ -69,6 +76,17 @@ def test_a_misleading_class_does_not_cost_the_article():
     assert extraction._main_text(page).split("\n\n") == ["Flood", ONE, TWO]
 
 
+def test_the_article_with_the_headline_stays_whatever_its_class():
+    article = f'<article class="comments-open"><header><h1>Flood</h1>by me</header>{STORY}</article>'
+    assert extraction._main_text(f'{article}<div id="comments">{COMMENTS}</div>').split("\n\n") == ["Flood", ONE, TWO]
+
+
+def test_dated_entries_under_the_headline_are_the_article():
+    entries = f"<div class=k4><time>10:15</time>{STORY}</div>" * 9
+    page = f"<div class=k1>{OTHER}</div><div class=k2><h1>Flood</h1>{entries}</div>"
+    assert extraction._main_text(page).split("\n\n") == ["Flood", *["10:15", ONE, TWO] * 9]
+
+
 def test_odd_rows(spark):
     cases = {None: "", "": "", "plain 😀": "plain 😀", f"<ul>{LINKS}</ul>": "", "<a " * 50_000: "", "<!--" * 50_000: ""}
     cases[STORY * 5000] = "\n\n".join([ONE, TWO] * 5000)
