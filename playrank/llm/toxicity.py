@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from playrank.llm.arrays import is_new, mix, owner_at, owners
 from playrank.llm.fuzzy_trie import MAX_EDITS, MAX_TERM_LENGTH, FuzzyTrie
 from playrank.llm.optimise import labelled_sample, minimise, sigmoid
-from playrank.llm.texts import Words, binary_array, blocks, struct_array, text_function, utf8_bytes
+from playrank.llm.spelling import read_words, undisguised
+from playrank.llm.texts import blocks, struct_array, text_function
 from playrank.llm.toxic_context import context_weights
 from playrank.plans.staging import stage
 
@@ -29,10 +30,6 @@ INSULTS = """
     pathetic scum scumbag shithead stupid worthless
 """.split()
 
-# Digits and symbols that stand in for letters, and those letters.
-_LOOKALIKES = bytes.maketrans(b"013457@$", b"oieastas")
-_SYMBOLS = "@$*"
-
 # The model learns from at most this many labelled ids, and keeps at most this many terms and ordinary words.
 MAX_EXAMPLES = 50_000
 MAX_TERMS = 2_000
@@ -81,7 +78,7 @@ class Lexicon:
 
         Given the texts' `labels`, each is judged by the counts of the other documents, as an unseen text would be.
         """
-        words, spellings, spelling_of = _words(texts)
+        words, spellings, spelling_of = read_words(texts)
         matched, terms, edits = self.trie.search(spellings)
         usable = (edits == 0) | ~np.array(pc.is_in(spellings.take(matched), self.ordinary_words), bool)
         matched, terms, edits = matched[usable], terms[usable], edits[usable]
@@ -142,7 +139,7 @@ def fit_toxicity_model(
     """
     marks = labels.select("doc_id", (F.col("toxic").cast("int") > 0).alias("toxic"))
     examples = labelled_sample(docs, marks, "toxic", max_examples)
-    lexicon = _learn_lexicon(examples, insults)
+    lexicon = _learn_lexicon(examples, undisguised(pa.array(insults, pa.string())).to_pylist())
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, _BLOCK_BYTES):
@@ -161,18 +158,6 @@ def fit_toxicity_model(
     return ToxicityModel(lexicon, minimise(objective, _PRIOR_WEIGHTS, iterations=100))
 
 
-def _words(texts: pa.Array) -> tuple[Words, pa.Array, np.ndarray]:
-    """The words of some texts, their distinct spellings with lookalikes read as letters, and each word's spelling."""
-    words = Words.normalised(texts, also=_SYMBOLS.encode())
-    written = words.strings().dictionary_encode()
-    # Symbols after a word, and stars before it, are decoration. A number stays one.
-    bare = pc.utf8_ltrim(pc.utf8_rtrim(written.dictionary, _SYMBOLS), "*")
-    data, offsets = utf8_bytes(bare)
-    lettered = binary_array(offsets, np.frombuffer(data.tobytes().translate(_LOOKALIKES), np.uint8)).view(pa.string())
-    read = pc.if_else(pc.ascii_is_decimal(bare), bare, lettered).dictionary_encode()
-    return words, read.dictionary, read.indices.take(written.indices).to_numpy()
-
-
 def _learn_lexicon(examples: DataFrame, insults: Sequence[str]) -> Lexicon:
     counted = examples.mapInArrow(_count_words, "word string, clean long, toxic long, contexts long").groupBy("word")
     word, clean, toxic = F.col("word"), F.col("clean"), F.col("toxic")
@@ -221,7 +206,7 @@ def _count_words(examples: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     `contexts` has a bit set for the hash of the word's neighbours where it first stands in a toxic document.
     """
     for block in blocks(examples, _BLOCK_BYTES):
-        labels, (words, spellings, spelling_of) = block["label"].to_numpy(), _words(block["text"])
+        labels, (words, spellings, spelling_of) = block["label"].to_numpy(), read_words(block["text"])
         rows, size = owners(words.offsets), len(spellings) + 1
         pairs = rows << 32 | spelling_of
         in_clean, places = np.sort(pairs[labels[rows] == 0]), np.flatnonzero(labels[rows])

@@ -69,6 +69,12 @@ def test_misspellings_are_caught_and_ordinary_words_are_not(spark, model):
     assert (disguised.n_hits, misspelled.n_misspelled, ordinary.n_hits) == (3, 4, 0)
 
 
+def test_drawn_out_letters_and_invisible_characters_hide_nothing(spark, model):
+    texts = ["you stupid idiot", "you stuuuuupid idioooot", "you stu\u00adpid id\u200biot", "sooooo close, hmmmm"]
+    plain, drawn_out, parted, harmless = judged(spark, model, texts)
+    assert plain.score == drawn_out.score == parted.score > 0.7 and harmless.n_hits == 0
+
+
 def test_quotation_is_told_from_abuse(spark, model):
     mentions = [
         'The report quoted the words "you stupid idiot" from the letter.',
