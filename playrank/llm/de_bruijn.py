@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playrank.llm.arrays import is_new, merge_spans, offsets_of, owner_at, ranges, rolling_hashes, run_offsets, sums
+from playrank.llm.exchange import restored_blocks
 from playrank.llm.repeats import Windows, count_buckets, join_runs, listed, with_lists
 from playrank.llm.texts import Words, blocks, hash_slices, id_and_text, list_array, struct_array
 from playrank.plans.joins import lookup
@@ -48,7 +49,7 @@ def remove_repeated_words(docs: DataFrame, k: int = K) -> DataFrame:
     texts = id_and_text(docs)
     spans = _repeated_paths(texts, k).select(*_WALK, "end")
     return with_lists(texts, spans, "spans").mapInArrow(
-        lambda batches: map(_cut, blocks(batches)),
+        lambda batches: map(_cut, restored_blocks(batches)),
         "doc_id long, n_words long, n_removed long, spans array<struct<start: long, end: long>>, kept string",
     )
 

@@ -3,6 +3,8 @@
 As a Spark row, a record of ten bytes costs several times its size. Here a task sends one row per bucket instead,
 holding all its records for that bucket, and each bucket is then handled as one NumPy array. With so many buckets that a
 pack would hold only a few records, they travel in two hops: first to a group of buckets, and from there to their own.
+
+Whole texts travel as ordinary rows, but compressed too: LZ4, which Spark uses by default, saves little on prose.
 """
 
 import math
@@ -16,14 +18,17 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playrank.llm.arrays import is_new, run_offsets
+from playrank.llm.arrays import is_new, portions, run_offsets
+from playrank.llm.texts import BLOCK_BYTES, blocks
 from playrank.session import shuffle_partitions
 
 PACKS = "bucket long, numbers binary, texts binary"
+FRAMES = "doc_id long, frame binary"
 
 # The most buckets that are reached in one hop.
 DIRECT_BUCKETS = 2**15
 
+_COMPRESSED_AT_ONCE = 2**22
 _RELAYED_BYTES = 2**24
 _ADDRESS = np.dtype("u4")
 
@@ -47,6 +52,23 @@ def gathered(parts: Iterable[np.ndarray], size: int) -> Iterator[np.ndarray]:
         yield np.concatenate(held)
 
 
+def compress_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn rows of `doc_id, text` into rows of `FRAMES`. Equal texts give equal frames."""
+    compress = zstandard.ZstdCompressor(level=1).compress
+    for block in blocks(batches, _COMPRESSED_AT_ONCE):
+        frames = pa.array((compress(text.as_buffer()) for text in block["text"]), pa.binary())
+        yield pa.record_batch({"doc_id": block["doc_id"], "frame": frames})
+
+
+def restored_blocks(batches: Iterable[pa.RecordBatch], limit: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+    """Add to each row the binary `text` of its `frame`, in blocks with about `limit` bytes of text."""
+    decompress = zstandard.ZstdDecompressor().decompress
+    for batch in batches:
+        frames = [frame.as_buffer() for frame in batch["frame"]]
+        for part in portions(np.fromiter(map(zstandard.frame_content_size, frames), np.int64), limit):
+            yield batch[part].append_column("text", pa.array(map(decompress, frames[part]), pa.binary()))
+
+
 @dataclass(frozen=True)
 class Exchange:
     """A shuffle of records that hold numbers and may end in an array of bytes."""

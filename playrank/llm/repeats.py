@@ -26,7 +26,7 @@ from playrank.llm.arrays import (
     rolling_hashes,
     sliding_min,
 )
-from playrank.llm.exchange import PACKS, Exchange, bucket_count, gathered
+from playrank.llm.exchange import FRAMES, PACKS, Exchange, bucket_count, compress_texts, gathered, restored_blocks
 from playrank.llm.texts import Words, binary_array, blocks, hash_slices, utf8_bytes
 
 # One bucket takes the anchors of this much text, and a task combines this many anchors before it sends them.
@@ -95,7 +95,7 @@ class Windows:
         return Runs(rows[inside], starts, np.diff(cuts)[inside], anchors, hashes)
 
     def with_candidates(self, texts: DataFrame, n_buckets: int) -> DataFrame:
-        """Add to each `doc_id, text` its `variant`, and as `candidates` its runs whose anchor occurs elsewhere too."""
+        """The texts `with_lists` of `candidates`: their runs whose anchor occurs elsewhere too."""
         exchange = Exchange(_SENT_ANCHOR, n_buckets)
 
         def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,7 +111,7 @@ class Windows:
 
         `text` is binary, with single spaces between words, and `start` counts units from the start of the document.
         """
-        for block in blocks((batch.filter(batch["candidates"].is_valid()) for batch in batches), 2**20):
+        for block in restored_blocks((batch.filter(batch["candidates"].is_valid()) for batch in batches), 2**20):
             rows, runs = listed(block["candidates"])
             words = Words.verbatim(block["text"]) if self.of_words else None
             data, offsets = (None, words.offsets) if words else utf8_bytes(block["text"])
@@ -139,15 +139,15 @@ def count_buckets(texts: DataFrame) -> int:
 
 
 def with_lists(texts: DataFrame, entries: DataFrame, name: str) -> DataFrame:
-    """Add to each text its `variant` and the list of its document's `entries`, or null if there are none.
+    """`doc_id, frame, variant` of each text, and the list of its document's `entries`, or null if there are none.
 
-    The variant numbers the different texts with one id, so it is 0 as a rule. A list is no longer than its text. All
-    such joins in one query share a single shuffle of the texts.
+    `restored_blocks` reads the frames. The variant numbers the different texts with one id, so it is 0 as a rule. A
+    list is no longer than its text. All such joins in one query share a single shuffle of the texts.
     """
     entry = F.struct(*(column for column in entries.columns if column != "doc_id"))
     lists = entries.repartition("doc_id").groupBy("doc_id").agg(F.collect_list(entry).alias(name))
-    variant = F.dense_rank().over(Window.partitionBy("doc_id").orderBy("text")) - 1
-    return texts.withColumn("variant", variant).join(lists, "doc_id", "left")
+    variant = F.dense_rank().over(Window.partitionBy("doc_id").orderBy("frame")) - 1
+    return texts.mapInArrow(compress_texts, FRAMES).withColumn("variant", variant).join(lists, "doc_id", "left")
 
 
 def listed(lists: pa.ListArray) -> tuple[np.ndarray, dict[str, np.ndarray]]:

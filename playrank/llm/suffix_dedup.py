@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playrank.llm.arrays import is_new, merge_spans, mix, offsets_of, portions, ranges, run_offsets, sums
-from playrank.llm.exchange import PACKS, Exchange, gathered
+from playrank.llm.exchange import PACKS, Exchange, gathered, restored_blocks
 from playrank.llm.repeats import Windows, count_buckets, join_runs, listed, with_lists
 from playrank.llm.suffix_sort import sort_suffixes
 from playrank.llm.texts import binary_array, blocks, hash_slices, id_and_text, list_array, struct_array, utf8_bytes
@@ -70,7 +70,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     packed = windows.with_candidates(texts, exchange.n_buckets).mapInArrow(pieces, PACKS)
     marks = exchange.per_bucket(packed, partial(_mark_bucket, windows=windows), _MARKS)
     return with_lists(texts, marks, "marks").mapInArrow(
-        lambda batches: (_cut(block, length) for block in blocks(batches, 2**20)),
+        lambda batches: (_cut(block, length) for block in restored_blocks(batches, 2**20)),
         "doc_id long, n_bytes long, n_removed long, spans array<struct<start: long, end: long>>, kept binary",
     )
 

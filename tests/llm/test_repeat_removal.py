@@ -5,6 +5,7 @@ import re
 from itertools import groupby
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -97,6 +98,14 @@ def test_no_shuffle_runs_twice(spark, small_dir, settings_for_test, capsys, oper
     assert (plan.count("- Exchange "), plan.count("FileScan")) == (n_shuffles, 2)
 
 
+def test_blocks_are_sized_by_the_texts_and_not_by_their_frames():
+    texts = ["", "é", *["la " * 20_000] * 9]
+    [batch] = exchange.compress_texts([pa.record_batch({"doc_id": range(len(texts)), "text": texts})])
+    restored = [block["text"].to_pylist() for block in exchange.restored_blocks([batch], 2**17)]
+    assert batch.nbytes < 1000 and list(map(len, restored)) == [4, 2, 2, 2, 1]
+    assert [text.decode() for block in restored for text in block] == texts
+
+
 def test_jobs_on_the_sample(spark, small_dir):
     rows = tuples(read_table(small_dir, "documents").select(["doc_id", "text"]))
     assert tuples(jobs.suffix_array_dedup(spark, small_dir)) == [
