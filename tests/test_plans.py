@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 from playrank.jobs.nodes import merge_node_lists, merge_node_lists_distinct
 from playrank.jobs.player import playlist_positions
 from playrank.jobs.preparation import clean_ratings_file, hash_emails, prepare_dataset
+from playrank.operators import graphs
+from playrank.operators.co_rating import top_co_rated
 from playrank.operators.node_lists import parse_replies, rank_entries
+from playrank.operators.ratings import by_side, usable_ratings
+from playrank.operators.tracks import resolve_tracks
+from playrank.operators.training import TrainingSet
 from playrank.plans.joins import lookup, salted_lookup, within_ranges
 from playrank.plans.ordering import Slices, number_rows
 from playrank.plans.staging import materialize, shared_folder
@@ -107,6 +112,31 @@ def test_replies_and_exclusions_are_shuffled_once(spark, sample_dir, plan_of):
     assert [shuffle[:8] for shuffle in shuffles] == ["query_id"] * 2
 
 
+def test_training_counts_and_encodes_in_one_scan_each(spark, sample_dir, large_scale_plans, plan_of):
+    ratings = usable_ratings(Dataset(spark, sample_dir).ratings())
+    _, indexed = TrainingSet.of(ratings)._encode()
+    for plan in map(plan_of, (by_side(ratings).count(), indexed)):
+        assert plan.count("ratings.parquet") == 1 and "Sample" not in plan
+
+
+def test_shared_listeners_are_counted_once_from_the_staged_lists(spark, sample_dir, plan_of):
+    plan = plan_of(top_co_rated(usable_ratings(Dataset(spark, sample_dir).ratings())))
+    assert plan.count(") FlatMapGroupsInArrow") == 1 and "ratings.parquet" not in plan
+
+
+def test_a_few_leavers_of_the_core_become_a_filter_of_one_scan(spark, plan_of):
+    pairs = materialize(spark.range(100).selectExpr("id AS user_id", "id % 7 AS artist_id", "1L AS n"))
+    leaving = spark.createDataFrame([("user", 3), ("artist", 5)], "side string, id long")
+    plan = plan_of(graphs._rows_lost(pairs, leaving, 2))
+    assert "Or(EqualTo(user_id,3),EqualTo(artist_id,5))" in plan
+    assert plan.count("Location:") == 1 and "Exchange" not in plan
+
+
+def test_artists_without_albums_are_joined_by_many_tasks(spark, sample_dir, large_scale_plans):
+    tracks = resolve_tracks(Dataset(spark, sample_dir).table("lookup_replies"))
+    assert largest_share(tracks.withColumn("task", F.spark_partition_id()).toArrow()["task"]) < 0.25
+
+
 def test_results_that_were_written_are_not_computed_again(spark, sample_dir, plan_of):
     for job in (prepare_dataset, clean_ratings_file, merge_node_lists):
         plan = plan_of(job(spark, sample_dir))
