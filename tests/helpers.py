@@ -1,6 +1,7 @@
 """Building small tables and comparing results."""
 
 import math
+import os
 from collections import Counter
 from datetime import datetime
 from pathlib import Path
@@ -33,11 +34,14 @@ def arrow_table(name: str, rows: list[tuple]) -> pa.Table:
 
 
 def add_file(folder: Path | str, name: str, rows: list[tuple] | pa.Table) -> None:
-    """Add one more Parquet file to an input table."""
+    """Add one more Parquet file to an input table. It is dated after the others, as streams take files by date."""
     table_folder = Path(folder) / f"{name}.parquet"
     table_folder.mkdir(parents=True, exist_ok=True)
     table = rows if isinstance(rows, pa.Table) else arrow_table(name, rows)
-    pq.write_table(table, table_folder / f"part-{len(list(table_folder.iterdir())):05d}.parquet")
+    path = table_folder / f"part-{len(list(table_folder.iterdir())):05d}.parquet"
+    pq.write_table(table, path)
+    arrival = max(part.stat().st_mtime for part in table_folder.iterdir()) + 0.01
+    os.utime(path, (arrival, arrival))
 
 
 def write_tables(folder: Path, **tables: list[tuple]) -> str:
