@@ -26,7 +26,7 @@ PLACEHOLDER = "<SECRET>"
 # Compressed bytes per character from which a candidate is reported. Random hexadecimal digits cannot cost under 0.5.
 MIN_NOVELTY = 0.6
 
-# The base patterns by kind, each with the group that is the span and the least length of that group.
+# The base patterns by kind, each with the group that is the secret itself and the least length of that group.
 _BASE_PATTERNS = {
     "assign": (r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     "access": (r"AKIA[A-Z0-9]{16,}", 0, 20),
@@ -90,7 +90,8 @@ def scan_documents(docs: DataFrame, identifiers: list[str] | None = None) -> Dat
 def redact_documents(docs: DataFrame, identifiers: list[str] | None = None) -> DataFrame:
     """All rows and columns, with each run of `secret_spans` in `text` replaced by `PLACEHOLDER`.
 
-    A text without secrets is unchanged, and null stays null. A column `n_chars` is set to the text's length.
+    Of an assignment only the value is replaced. A text without secrets is unchanged, and null stays null. A column
+    `n_chars` is set to the text's length.
     """
     identifiers = corpus_identifiers(docs) if identifiers is None else identifiers
     changed = text_function(partial(_redact, identifiers=identifiers), "string", _BLOCK_BYTES)("text")
@@ -101,9 +102,10 @@ def redact_documents(docs: DataFrame, identifiers: list[str] | None = None) -> D
 def secret_spans(text: Column | str, identifiers: list[str]) -> Column:
     """The `kind, start, end, novelty` of each secret in a whole text, by start and then in the order of `KINDS`.
 
-    Offsets count code points, and the end is exclusive. The span of an assignment is its value. Base spans of one kind
-    never overlap, those of different kinds may, and all are kept whatever their novelty. A "novel" span is added where
-    no base span covers the candidate. A null or empty text has no spans.
+    Offsets count code points, and the end is exclusive. A base span is a whole match, so that of an assignment runs
+    from its keyword to the end of its value; its novelty is the value's. Base spans of one kind never overlap, those of
+    different kinds may, and all are kept whatever their novelty. A "novel" span is added where no secret of a base span
+    covers the candidate. A null or empty text has no spans.
     """
     returns = "array<struct<kind: string, start: int, end: int, novelty: double>>"
     return text_function(partial(_span_lists, identifiers=identifiers), returns, _BLOCK_BYTES)(text)
@@ -142,15 +144,17 @@ class _Scanner:
                 yield row, text, spans
 
     def _spans(self, text: str) -> list[tuple]:
+        """The `kind, start, end, novelty` of each span, and where in it the secret itself starts."""
         spans, covered = [], np.zeros(len(text), bool)
         for kind, (pattern, group, least) in _BASE_PATTERNS.items():
-            for start, end in (match.span(group) for match in re.finditer(pattern, text, re.ASCII)):
+            for match in re.finditer(pattern, text, re.ASCII):
+                start, end = match.span(group)
                 if end - start >= least:
-                    spans.append((kind, start, end, self._novelty(text, start, end)))
+                    spans.append((kind, *match.span(), self._novelty(text, start, end), start))
                     covered[start:end] = True
         for start, end in sorted(_candidates(text), key=lambda span: (span[0], -span[1])):
             if not covered[start:end].all() and (novelty := self._novelty(text, start, end)) >= MIN_NOVELTY:
-                spans.append(("novel", start, end, novelty))
+                spans.append(("novel", start, end, novelty, start))
                 covered[start:end] = True
         return sorted(spans, key=lambda span: (span[1], KINDS.index(span[0])))
 
@@ -172,7 +176,7 @@ def _candidates(text: str) -> Iterator[tuple[int, int]]:
 
 
 def _span_lists(texts: pa.Array, identifiers: list[str]) -> pa.Array:
-    found = {row: spans for row, _, spans in _Scanner(identifiers).scan(texts)}
+    found = {row: [span[:4] for span in spans] for row, _, spans in _Scanner(identifiers).scan(texts)}
     span = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "novelty": pa.float64()})
     return pa.array([found.get(row, []) for row in range(len(texts))], pa.list_(span))
 
@@ -182,7 +186,7 @@ def _redact(texts: pa.Array, identifiers: list[str]) -> pa.Array:
     redacted: list[str | None] = [None] * len(texts)
     for row, text, spans in _Scanner(identifiers).scan(texts):
         kept, at = [], 0
-        for _, start, end, _ in spans:
+        for start, end in sorted((secret, end) for _, _, end, _, secret in spans):
             if start > at or not kept:
                 kept.append(text[at:start])
             at = max(at, end)
