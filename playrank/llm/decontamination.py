@@ -36,13 +36,11 @@ _LEAK = "item_id long, start long, cosine double, overlap double, answer_found b
 class LeakSettings:
     """How passages are retrieved, and what counts as a leak.
 
-    The space has `rank` dimensions and is fitted to about `max_passages` of the corpus, while every passage is counted
-    and searched. The overlaps are shares of an item's passage. Whatever the share, `min_words` must match in order, so
-    a shorter item is never reported.
+    The space has `rank` dimensions and is fitted to every passage of the corpus. The overlaps are shares of an item's
+    passage. Whatever the share, `min_words` must match in order, so a shorter item is never reported.
     """
 
     rank: int = 96
-    max_passages: int = 2**15
     min_cosine: float = 0.55
     copy_overlap: float = 0.7
     paraphrase_overlap: float = 0.45
@@ -66,7 +64,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings = L
     if not size:
         return no_rows(spark, f"doc_id long, digest binary, {_LEAK}")
 
-    space = fit_latent_space(texts, items, settings.rank, settings.max_passages)
+    space = fit_latent_space(texts, items, settings.rank)
     found, n_blocks = [], math.ceil(size / QUERY_BYTES)
     for block in range(n_blocks):
         chosen = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(n_blocks)) == block).toArrow()

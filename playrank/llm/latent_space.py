@@ -15,9 +15,9 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playrank.llm.arrays import is_new, offsets_of, ranges
-from playrank.llm.texts import Words, blocks, list_array
-from playrank.plans.staging import stage
+from playrank.llm.arrays import offsets_of, ranges
+from playrank.llm.texts import Words, blocks
+from playrank.session import task_slots
 
 # A passage is two segments of this many words, and one starts at every segment.
 SEGMENT = 16
@@ -28,8 +28,11 @@ TERMS = 2**15
 
 _OVERSAMPLING = 8
 _PASSES = 2
-_TASK_PASSAGES = 2**14
 _TERMS_PER_ROW = 2**10
+_ROWS_AT_ONCE = 2**11
+
+# Every task sends a product of fixed size, so each is given enough passages to be worth one.
+_TASK_PASSAGES = 2**20
 
 
 @dataclass(frozen=True)
@@ -61,11 +64,15 @@ class Passages:
 
     def directions(self, term_vectors: np.ndarray) -> np.ndarray:
         """Each passage's unit vector in the latent space."""
+        return _unit_rows(self.sums(term_vectors))
+
+    def sums(self, term_vectors: np.ndarray) -> np.ndarray:
+        """The sum of the vectors of each passage's words."""
         terms = terms_of(self.words).reshape(-1, SEGMENT)
         segments = np.zeros((len(terms), term_vectors.shape[1]), np.float32)
         for column in terms.T:
             segments += term_vectors.take(column, axis=0)
-        return _unit_rows((segments[:-1] + segments[1:]).take(self.starts // SEGMENT, axis=0))
+        return (segments[:-1] + segments[1:]).take(self.starts // SEGMENT, axis=0)
 
 
 def terms_of(words: np.ndarray) -> np.ndarray:
@@ -84,24 +91,22 @@ class LatentSpace:
     term_vectors: np.ndarray
 
 
-def fit_latent_space(corpus: DataFrame, queries: DataFrame, rank: int, max_passages: int) -> LatentSpace:
-    """Count the terms in every `text` of `corpus`, and decompose about `max_passages` of its passages.
+def fit_latent_space(corpus: DataFrame, queries: DataFrame, rank: int) -> LatentSpace:
+    """Count the terms in every `text` of `corpus`, and decompose all its passages.
 
     The passages of `queries` join the decomposition with as much weight as the corpus, so the space covers them.
     """
-    counts = _passage_counts(corpus)
+    counts, n_queries = _passage_counts(corpus), int(_passage_counts(queries)[0])
     idf = np.append(0, np.log((counts[0] + 1) / (counts[1:] + 1)) + 1).astype(np.float32)
-    drawn = corpus.where(F.pmod(F.xxhash64("text"), F.lit(2**40)) < 2**40 * max_passages / max(int(counts[0]), 1))
-    texts = drawn.select("text", F.lit(0).alias("side")).unionByName(queries.select("text", F.lit(1).alias("side")))
-    sample = stage(texts.mapInArrow(_term_rows, "terms array<int>, side int"), n_queries=F.count_if(F.col("side") == 1))
-    weights = 1 / np.maximum([sample.count - sample.measures["n_queries"], sample.measures["n_queries"]], 1)
-    rows = sample.rows.repartition(max(math.ceil(sample.count / _TASK_PASSAGES), 1))
+    weights = 1 / np.maximum([counts[0], n_queries], 1)
+    tasks = max(math.ceil(counts[0] / _TASK_PASSAGES), task_slots(corpus.sparkSession))
+    of_queries = queries.coalesce(n_queries // _TASK_PASSAGES + 1).select("text", F.lit(1).alias("side"))
+    rows = corpus.coalesce(tasks).select("text", F.lit(0).alias("side")).unionByName(of_queries)
 
     product = np.random.default_rng(0).standard_normal((TERMS, rank + _OVERSAMPLING), np.float32)
     for _ in range(_PASSES):
         basis = _orthonormal(product)
         product = _gram_product(rows, idf, weights.astype(np.float32), basis)
-    sample.folder.remove()
     rotation = np.linalg.eigh(basis.T @ product).eigenvectors[:, ::-1][:, :rank]
     return LatentSpace(idf, _unit_rows(basis @ rotation) * idf[:, None])
 
@@ -124,29 +129,22 @@ def _passage_counts(corpus: DataFrame) -> np.ndarray:
     return counts
 
 
-def _term_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in blocks(batches):
-        passages = Passages.of(block["text"])
-        terms = terms_of(passages.matrix()).astype(np.int32)
-        lists = list_array(np.arange(len(terms) + 1) * PASSAGE, terms.ravel())
-        yield pa.record_batch({"terms": lists, "side": block["side"].take(passages.rows)})
-
-
 def _gram_product(rows: DataFrame, idf: np.ndarray, weights: np.ndarray, basis: np.ndarray) -> np.ndarray:
-    """`A'AQ`, where the rows of `A` are the TF-IDF vectors of `rows`, at unit length and weighted by their side."""
+    """`A'AQ`, where the rows of `A` are the passages of `rows` as TF-IDF vectors of unit length, weighted by side."""
     shared = rows.sparkSession.sparkContext.broadcast(basis * idf[:, None])
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         product = np.zeros_like(shared.value)
-        for block in (batch.slice(at, 1024) for batch in batches for at in range(0, len(batch), 1024)):
-            terms = block["terms"].flatten().to_numpy().reshape(-1, PASSAGE)
-            frequencies = (terms[:, :, None] == terms[:, None]).sum(axis=2, dtype=np.float32)
-            squares = (idf[terms] ** 2 * frequencies).sum(axis=1)
-            projected = shared.value[terms].sum(axis=1) * (weights[block["side"].to_numpy()] / squares)[:, None]
-            order = np.argsort(terms, axis=None)
-            heads = np.flatnonzero(is_new(terms.ravel()[order]))
-            by_term = np.add.reduceat(projected.T.take(order // PASSAGE, axis=1), heads, axis=1)
-            product[terms.ravel()[order[heads]]] += by_term.T
+        for block in blocks(batches):
+            passages = Passages.of(block["text"])
+            terms = terms_of(passages.words).astype(np.int32)
+            squares = _squared_lengths(sliding_window_view(terms, PASSAGE)[passages.starts], idf)
+            projected = passages.sums(shared.value)
+            projected *= (weights[block["side"].to_numpy()][passages.rows] / squares)[:, None]
+            segments = np.zeros((len(terms) // SEGMENT, shared_width), np.float32)
+            segments[passages.starts // SEGMENT] = projected
+            segments[passages.starts // SEGMENT + 1] += projected
+            _add_to_terms(product, terms, segments)
         parts = [part.tobytes() for part in np.split(product, TERMS // _TERMS_PER_ROW)]
         yield pa.record_batch({"part": np.arange(len(parts)), "values": parts})
 
@@ -166,6 +164,29 @@ def _gram_product(rows: DataFrame, idf: np.ndarray, weights: np.ndarray, basis:
     return product.reshape(basis.shape) * idf[:, None]
 
 
+def _squared_lengths(terms: np.ndarray, idf: np.ndarray) -> np.ndarray:
+    """The squared length of the TF-IDF vector of each row of terms. The first `n` odd numbers add up to `n ** 2`."""
+    terms, places = np.sort(terms, axis=1), np.arange(PASSAGE, dtype=np.int8)
+    earlier = places - np.maximum.accumulate(places * (np.diff(terms, axis=1, prepend=-1) != 0), axis=1)
+    return (idf.take(terms) ** 2 * (2 * earlier + 1)).sum(axis=1)
+
+
+def _add_to_terms(product: np.ndarray, terms: np.ndarray, segments: np.ndarray) -> None:
+    """For each word, add its segment's vector to its term's row.
+
+    Terms of a similar frequency are summed together, padded with the first segment, which holds no word and is zero.
+    """
+    order, counts = np.argsort(terms.astype(np.uint16), kind="stable") // SEGMENT, np.bincount(terms)
+    present, starts = np.flatnonzero(counts[1:]) + 1, offsets_of(counts)
+    classes = np.ceil(2 * np.log2(counts[present]))
+    for alike in (present[classes == size] for size in np.unique(classes)):
+        places = np.arange(counts[alike].max())[:, None]
+        sources = order.take(starts[alike] + places, mode="clip") * (places < counts[alike])
+        at_once = max(_ROWS_AT_ONCE // len(places), 1)
+        for part in (slice(at, at + at_once) for at in range(0, len(alike), at_once)):
+            product[alike[part]] += segments.take(sources[:, part], axis=0).sum(axis=0)
+
+
 def _orthonormal(matrix: np.ndarray) -> np.ndarray:
     """An orthonormal basis of the columns' span. Directions that the columns lack stay zero."""
     matrix = matrix.astype(np.float64)

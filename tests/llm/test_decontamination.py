@@ -1,9 +1,11 @@
 import numpy as np
+import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 
 from playrank.llm import decontamination, jobs
 from playrank.llm.decontamination import common_subsequence_lengths, drop_contaminated, find_leaks, flag_documents
+from playrank.llm.latent_space import Passages, fit_latent_space, terms_of
 from tests.helpers import in_order, read_table, tuples
 from tests.llm.corpora import Prose, documents, odd_rows
 
@@ -42,6 +44,30 @@ def test_retrieval_finds_what_comparing_all_passages_finds(spark, monkeypatch):
     assert len(everything) > 190 and len(found) >= 0.97 * len(everything)
 
 
+def test_every_passage_of_a_large_corpus_shapes_the_space(spark):
+    rare = [f"topic{number % 2} word{number}" for number in range(60)]
+    corpus = documents(spark, list(enumerate(["filler " * 16_000] * 100 + rare)))
+    space = fit_latent_space(corpus, documents(spark, [(0, "question")]), rank=64)
+    lengths = np.linalg.norm(space.term_vectors, axis=1)
+    terms = terms_of(Passages.of(pa.array(rare)).words)
+    assert np.allclose(lengths[terms], space.idf[terms], rtol=1e-4)
+
+
+def test_the_space_is_that_of_an_exact_decomposition(spark):
+    prose = Prose(4)
+    texts, item = [prose.text(length) for length in (5, 20, 70, 40)] + ["one one one two", ""], prose.text(12)
+    space = fit_latent_space(documents(spark, list(enumerate(texts))), documents(spark, [(0, item)]), rank=4)
+
+    passages = terms_of(Passages.of(pa.array([*texts, item])).matrix())
+    terms = np.unique(passages[passages > 0])
+    matrix = (passages[:, :, None] == terms).sum(axis=1) * space.idf[terms]
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    matrix[:-1] /= np.sqrt(len(matrix) - 1)
+    exact = np.linalg.svd(matrix).Vh[:4].T
+    found = space.term_vectors[terms] / space.idf[terms, None] * np.linalg.norm(exact, axis=1, keepdims=True)
+    assert np.allclose(found @ found.T, exact @ exact.T, atol=1e-3)
+
+
 def test_a_paraphrase_needs_its_answer(spark):
     question = "Which river flows through the old town of Varnholm before reaching the northern salt marshes in May?"
     reworded = "Name the river that flows past the old quarter of Varnholm prior to meeting the northern salt marshes."
