@@ -28,7 +28,10 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item. Repeated rows share one fate, and without items all stay."""
+    """Drop the documents that hold a benchmark item. Repeated rows share one fate, and without items all stay.
+
+    The search space is fitted to every passage of the documents given.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
