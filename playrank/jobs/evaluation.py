@@ -118,7 +118,6 @@ def tune_model_settings(
     Returns `model_rank, regularisation, n_train, n_test, rmse, best` for each combination.
     """
     training, held_out = split_holdout(usable_ratings(Dataset(spark, data_dir).ratings()))
-    prepared = TrainingSet.of(training).for_many_fits()
 
     def attempt(rank: int, label: str) -> _Attempt:
         tried = replace(settings, rank=rank, regularisation=TUNING_REGULARISATIONS[label])
@@ -127,7 +126,8 @@ def tune_model_settings(
         return _Attempt(tried, label, model, n_test, error)
 
     choices = product(TUNING_RANKS, TUNING_REGULARISATIONS)
-    attempts = together(spark, *(partial(attempt, *choice) for choice in choices), at_most=concurrent_fits)
+    with TrainingSet.of(training).for_many_fits() as prepared:
+        attempts = together(spark, *(partial(attempt, *choice) for choice in choices), at_most=concurrent_fits)
     best = min(attempts, key=lambda a: (a.rmse or 0, a.settings.rank, -a.settings.regularisation))
     save_model(Store(spark, out_dir), best.model, prepared.artist_stats, best.settings, rmse=best.rmse)
     outcomes = {
