@@ -75,6 +75,27 @@ def test_the_model_is_the_one_that_spark_ml_fits(spark, monkeypatch, implicit):
         assert np.allclose(list(found.values()), list(expected.values()), atol=1e-5)
 
 
+def small_recommender(spark, ratings, n_users: int = 1):
+    model = FactorModel(vectors(spark, "user", n_users), materialize(vectors(spark, "artist", 200)))
+    catalog = spark.range(200).selectExpr("id AS artist_id", "sha1(string(id)) AS artist_name")
+    return Recommender(model, ratings, catalog, catalog.selectExpr("artist_id", "25L AS n_ratings"))
+
+
+def pages_after_verdicts(spark, n_rows: int, n_users: int):
+    rows = spark.range(n_rows).select(
+        F.when(F.col("id") < n_rows // 2, live_pages.ALWAYS).otherwise(F.col("id")).alias("turn"),
+        F.pmod(F.xxhash64("id"), F.lit(n_users)).alias("user_id"),
+        (F.col("id") % 211).alias("artist_id"),
+        (F.col("id") % 10).cast("double").alias("rating"),
+    )
+    openings = rows.where("turn > 0 AND turn % 20 = 0")
+    return tuples(live_pages.live_pages(small_recommender(spark, rows), openings, rows, 5, AlsSettings()))
+
+
+def test_pages_shuffle_no_equations_per_verdict(spark, shuffled_by):
+    assert shuffled_by(lambda: pages_after_verdicts(spark, 40_000, 1000)) < 40_000 * 100
+
+
 @pytest.fixture
 def many_users_dir(tmp_path):
     return write_tables(tmp_path, ratings=many_users(), artists=[(1, "a")], reactions=[reaction(1, 5, "a", True)])
