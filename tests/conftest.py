@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from playrank.operators import co_rating, graphs, least_squares, model, pages, search
+from playrank.operators import co_rating, graphs, least_squares, live_pages, model, pages, search
 from playrank.session import apply_defaults, session_builder
 from tests.odd_rows import write_odd_dataset
 
@@ -71,6 +71,7 @@ def large_scale_plans(settings_for_test, monkeypatch):
     monkeypatch.setattr(co_rating, "TASK_PAIRS", 1000)
     monkeypatch.setattr(co_rating, "BLOCK_ARTISTS", 16)
     monkeypatch.setattr(least_squares, "BROADCAST_NUMBERS", 0)
+    monkeypatch.setattr(live_pages, "BUSY_EVENTS", 10)
     monkeypatch.setattr(graphs, "LISTED_LEAVERS", 2)
     monkeypatch.setattr(model, "ANSWER_ROWS", 30)
     monkeypatch.setattr(pages, "FIRST_STRETCH", 4)

@@ -96,6 +96,13 @@ def test_pages_shuffle_no_equations_per_verdict(spark, shuffled_by):
     assert shuffled_by(lambda: pages_after_verdicts(spark, 40_000, 1000)) < 40_000 * 100
 
 
+def test_pages_are_the_same_whether_or_not_a_user_is_cut_into_slices(spark, monkeypatch):
+    whole = pages_after_verdicts(spark, 2000, 20)
+    monkeypatch.setattr(live_pages, "BUSY_EVENTS", 52)
+    assert len(whole) == 250
+    assert_close_rows(pages_after_verdicts(spark, 2000, 20), whole, 1e-9)
+
+
 @pytest.fixture
 def many_users_dir(tmp_path):
     return write_tables(tmp_path, ratings=many_users(), artists=[(1, "a")], reactions=[reaction(1, 5, "a", True)])
