@@ -98,7 +98,17 @@ def train_model(ratings: DataFrame, settings: AlsSettings = AlsSettings()) -> Fa
 
 
 def refit_model(ratings: DataFrame, artist_vectors: DataFrame, settings: AlsSettings) -> FactorModel:
-    """Go on training from saved artist vectors, in double precision. Artists without one start from zeros."""
+    """Go on training from saved artist vectors, in double precision. Artists without one start from zeros.
+
+    Both solvers give the same model here, so the one by sums takes over if a user is too large for a task.
+    """
+    n_rows, busiest = ratings.groupBy("user_id").count().agg(F.sum("count"), F.max("count")).first()
+    if settings.solver == "blocks" and n_rows and busiest <= _ADVISED_USER_ROWS:
+        blocks = UserBlocks.of(packed_ratings(ratings, n_rows, np.float64), n_rows, np.float64)
+        try:
+            return FactorModel(*blocks.from_artists(ratings, artist_vectors, settings), settings.rank)
+        finally:
+            blocks.release()
     start = ratings.select("artist_id").distinct().join(artist_vectors, "artist_id", "left")
     start = start.withColumn("features", F.coalesce("features", F.array_repeat(F.lit(0.0), settings.rank)))
     artists, users = alternate(ratings, start, settings.iterations, settings)

@@ -75,6 +75,15 @@ def test_the_model_is_the_one_that_spark_ml_fits(spark, monkeypatch, implicit):
         assert np.allclose(list(found.values()), list(expected.values()), atol=1e-5)
 
 
+def test_a_refit_broadcasts_no_users_vectors(spark, monkeypatch):
+    broadcast, sent = F.broadcast, []
+    monkeypatch.setattr(F, "broadcast", lambda rows: sent.append(rows.columns) or broadcast(rows))
+    ratings = spark.range(200).selectExpr("id div 4 AS user_id", "id % 7 AS artist_id", "double(id % 10) AS rating")
+    model = refit_model(ratings, vectors(spark, "artist", 5), AlsSettings(iterations=1))
+    assert (model.users.count(), model.artists.count()) == (50, 7)
+    assert ["user_id", "features"] not in sent
+
+
 def small_recommender(spark, ratings, n_users: int = 1):
     model = FactorModel(vectors(spark, "user", n_users), materialize(vectors(spark, "artist", 200)))
     catalog = spark.range(200).selectExpr("id AS artist_id", "sha1(string(id)) AS artist_name")
