@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playrank.functions.text import or_empty
-from playrank.plans.joins import salted_lookup
+from playrank.plans.joins import packed_lookup
 from playrank.plans.ordering import number_rows
 
 SIDES = ("user", "artist")
@@ -21,9 +21,10 @@ def build_id_dictionary(log: DataFrame, side: str, *facts: Column) -> DataFrame:
 
 
 def encode_ids(log: DataFrame, users: DataFrame, artists: DataFrame) -> DataFrame:
-    """Add the columns of both dictionaries to each row of the log."""
+    """Replace both keys in each row of the log by the other columns of their dictionaries."""
     keyed = log.withColumns({f"{side}_key": or_empty(F.col(f"{side}_key")) for side in SIDES})
-    return salted_lookup(salted_lookup(keyed, artists, "artist_key"), users, "user_key", source=keyed)
+    with_artists = packed_lookup(keyed, artists, "artist_key").drop("artist_key")
+    return packed_lookup(with_artists, users, "user_key", source=keyed).drop("user_key")
 
 
 def next_ids(log: DataFrame, known: DataFrame) -> DataFrame:

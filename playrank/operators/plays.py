@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from playrank.functions.numbers import scale_rating
 from playrank.functions.text import non_empty, or_empty
 from playrank.operators.ids import build_id_dictionary, encode_ids
-from playrank.plans.joins import salted_lookup
+from playrank.plans.joins import packed_lookup, salted_lookup
 from playrank.plans.ordering import Slices, number_rows
 from playrank.plans.staging import materialize, together
 
@@ -67,7 +67,8 @@ def play_confidences(log: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
         lambda: number_rows(played.select("user_key").distinct(), ["user_key"], "user_id"),
         lambda: number_rows(played.select("artist_key").distinct(), ["artist_key"], "artist_id"),
     )
-    ratings = encode_ids(played, users, artists).groupBy("user_id", "artist_id").agg(confidence.alias("rating"))
+    encoded = encode_ids(played.select("user_key", "artist_key", "plays"), users, artists)
+    ratings = encoded.groupBy("user_id", "artist_id").agg(confidence.alias("rating"))
     return users, artists, materialize(ratings)
 
 

@@ -112,6 +112,20 @@ def test_pages_are_the_same_whether_or_not_a_user_is_cut_into_slices(spark, monk
     assert_close_rows(pages_after_verdicts(spark, 2000, 20), whole, 1e-9)
 
 
+@pytest.fixture
+def no_broadcasts(settings_for_test):
+    settings_for_test({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+
+def test_a_packed_lookup_is_an_inner_join_that_spreads_hot_keys(spark, no_broadcasts):
+    key = "string(CASE id % 4 WHEN 0 THEN 1 WHEN 1 THEN NULL WHEN 2 THEN 1 ELSE id END) AS key"
+    facts = spark.range(0, 40_000, 1, 16).selectExpr("if(id % 3 = 0, NULL, id % 5) AS n", key)
+    table = spark.range(20_000).selectExpr("nullif(string(id), '0') AS key", "nullif(id % 9, 3) AS value")
+    joined = joins.packed_lookup(facts, table, "key").withColumn("task", F.spark_partition_id()).toArrow()
+    assert tuples(joined.drop_columns("task")) == tuples(facts.join(table, "key"))
+    assert len({row[-1] for row in tuples(joined) if row[0] == "1"}) > 1
+
+
 @pytest.fixture
 def many_users_dir(tmp_path):
     return write_tables(tmp_path, ratings=many_users(), artists=[(1, "a")], reactions=[reaction(1, 5, "a", True)])
