@@ -126,6 +126,25 @@ def test_a_packed_lookup_is_an_inner_join_that_spreads_hot_keys(spark, no_broadc
     assert len({row[-1] for row in tuples(joined) if row[0] == "1"}) > 1
 
 
+@pytest.fixture
+def bytes_per_play(spark, tmp_path, no_broadcasts, shuffled_by):
+    """A function from a job to what it shuffles per row of a log. The addresses are made up for the test."""
+    artist = "string(pmod(xxhash64(id), 100))"
+    spark.range(0, N_PLAYS, 1, 1).selectExpr(
+        "id AS seq",
+        "sha1(concat(id div 60, '@example.org')) AS user_key",
+        f"md5({artist}) AS artist_key",
+        f"sha1({artist}) AS artist_name",
+        "pmod(xxhash64(-id), 500) AS plays",
+    ).write.parquet(str(tmp_path / "play_log.parquet"))
+    folder = write_tables(tmp_path, file_lines=[(n, "emails.txt", f"{n}@example.org") for n in range(100)])
+    return lambda job: shuffled_by(lambda: job(spark, folder).toArrow()) / N_PLAYS
+
+
+def test_encoding_ids_shuffles_the_log_compressed(bytes_per_play):
+    assert bytes_per_play(preparation.encode_play_ids) < 30
+
+
 @pytest.fixture
 def many_users_dir(tmp_path):
     return write_tables(tmp_path, ratings=many_users(), artists=[(1, "a")], reactions=[reaction(1, 5, "a", True)])
