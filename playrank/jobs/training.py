@@ -26,7 +26,7 @@ from playrank.operators.ratings import (
 from playrank.operators.reactions import accepted_reactions
 from playrank.operators.settings import AlsSettings
 from playrank.operators.training import TrainingSet, fold_in_users, refit_model, train_model
-from playrank.plans.joins import lookup
+from playrank.plans.joins import lookup, packed_lookup
 from playrank.plans.staging import materialize
 from playrank.sources.dataset import Dataset, FileFormat
 from playrank.sources.models import SavedModel, save_model, stored_model, train_and_save
@@ -192,7 +192,7 @@ def play_log_to_recommendations(
         recommender = Recommender(
             stored_model(store), store.read("ratings"), named, store.read("artist_stats"), min_ratings
         )
-        lists = recommender.describe(recommender.top_artists(length)).join(store.read("user_dictionary"), "user_id")
+        lists = _lists_by_key(recommender, length, store.read("user_dictionary"))
         store.overwrite("lists", lists.select("user_key", "rank", "artist_key", "artist_name", "score", "n_ratings"))
 
     source = {"log": data.fingerprint("play_log.parquet", "plays.tsv", "plays.csv"), **asdict(file_format)}
@@ -222,7 +222,7 @@ def recommend_from_play_counts(
     model = train_model(confidences, replace(settings, implicit=True))
     # There is one row per listener and artist, so an artist's row count is its number of listeners.
     recommender = Recommender(model, confidences, artists, min_ratings=min_listeners)
-    lists = recommender.describe(recommender.top_artists(length)).join(users, "user_id")
+    lists = _lists_by_key(recommender, length, users)
     return lists.select("user_key", "rank", "artist_key", "score", F.col("n_ratings").alias("n_listeners"))
 
 
@@ -300,6 +300,12 @@ def recommend_for_newcomers(
     return recommender.describe(recommender.top_artists(length, excluded=met)).select("user_id", "rank", *PREDICTION)
 
 
+def _lists_by_key(recommender: Recommender, length: int, users: DataFrame) -> DataFrame:
+    """Every user's described list with their `user_key`. The artists' texts are added last, so they need not travel."""
+    keys = users.select("user_id", "user_key")
+    return recommender.describe(packed_lookup(recommender.top_artists(length), keys, "user_id", source=keys))
+
+
 def _feedback_of_newcomers(data: Dataset, saved: SavedModel) -> DataFrame:
     feedback = accepted_reactions(data.table("reactions"), data.artists())
     return feedback.join(saved.rows("user"), "user_id", "left_anti").select(RATING)

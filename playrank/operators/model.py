@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from playrank.defaults import LIST_LENGTH, MIN_RATINGS, RANK
 from playrank.functions.vectors import dot, is_vector
 from playrank.operators.ratings import PAIR, artist_stats, is_supported, sole_raters
-from playrank.operators.search import Ranking, best_matches
+from playrank.operators.search import SHARD_SIZE, Ranking, best_matches
 from playrank.plans.joins import lookup, salted_lookup
 from playrank.plans.staging import materialize, together
 from playrank.session import shuffle_partitions
@@ -132,7 +132,10 @@ class Recommender:
 
     def describe(self, lists: DataFrame) -> DataFrame:
         """Add the catalog's columns and `n_ratings` to rows that name eligible artists."""
-        return lookup(lists, self.eligible.drop("features"), "artist_id", "left")
+        descriptions = self.eligible.drop("features")
+        # Left to itself, Spark would shuffle the lists before it learns that the descriptions are few.
+        few = descriptions.count() <= SHARD_SIZE
+        return lookup(lists, F.broadcast(descriptions) if few else descriptions, "artist_id", "left")
 
     def _search(self, tastes: DataFrame, length: int | Column, excluded: DataFrame) -> DataFrame:
         matches = best_matches(

@@ -126,6 +126,13 @@ def test_a_packed_lookup_is_an_inner_join_that_spreads_hot_keys(spark, no_broadc
     assert len({row[-1] for row in tuples(joined) if row[0] == "1"}) > 1
 
 
+def test_lists_get_their_keys_and_names_without_shuffling_them(spark, no_broadcasts, shuffled_by):
+    ratings = spark.range(3000).selectExpr("id AS user_id", "id % 200 AS artist_id", "1D AS rating")
+    users = ratings.selectExpr("user_id", "sha1(string(user_id)) AS user_key")
+    recommender = small_recommender(spark, ratings, 3000)
+    assert shuffled_by(lambda: training._lists_by_key(recommender, 21, users).toArrow()) < 3000 * 21 * 25
+
+
 @pytest.fixture
 def bytes_per_play(spark, tmp_path, no_broadcasts, shuffled_by):
     """A function from a job to what it shuffles per row of a log. The addresses are made up for the test."""
