@@ -152,6 +152,10 @@ def test_encoding_ids_shuffles_the_log_compressed(bytes_per_play):
     assert bytes_per_play(preparation.encode_play_ids) < 30
 
 
+def test_preparing_ratings_shuffles_the_log_compressed(bytes_per_play):
+    assert bytes_per_play(preparation.prepare_dataset) < 30
+
+
 @pytest.fixture
 def many_users_dir(tmp_path):
     return write_tables(tmp_path, ratings=many_users(), artists=[(1, "a")], reactions=[reaction(1, 5, "a", True)])
