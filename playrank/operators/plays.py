@@ -128,7 +128,7 @@ def listening_histories(user_keys: DataFrame, log: DataFrame) -> DataFrame:
     """Summarise the plays of each `user_key` in a table of distinct keys; a key without plays stays."""
     user_keys = materialize(user_keys)
     histories = materialize(
-        salted_lookup(log, user_keys, "user_key", "left_semi")
+        packed_lookup(log.select("user_key", "artist_key", "plays"), user_keys.select("user_key"), "user_key")
         .groupBy("user_key")
         .agg(
             F.count("*").alias("n_rows"),
@@ -136,9 +136,10 @@ def listening_histories(user_keys: DataFrame, log: DataFrame) -> DataFrame:
             F.max("plays").alias("max_plays"),
         )
     )
-    peaks = histories.select("user_key", F.col("max_plays").alias("plays"))
+    peaks = histories.select("user_key", "max_plays")
     favourites = (
-        salted_lookup(log, peaks, ["user_key", "plays"], "left_semi")
+        packed_lookup(log.select("user_key", "plays", "artist_name", "seq"), peaks, "user_key")
+        .where(F.col("plays") == F.col("max_plays"))
         .groupBy("user_key")
         .agg(F.min_by("artist_name", "seq").alias("top_artist_name"))
     )
