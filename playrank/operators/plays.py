@@ -96,7 +96,7 @@ def listening_runs(log: DataFrame) -> DataFrame:
 def scale_by_run_head(log: DataFrame) -> DataFrame:
     """Add `baseline` and `rating` to each row, taking the head of the user's last run as the baseline."""
     baselines = materialize(listening_runs(log).select("user_key", F.col("head_plays").alias("baseline")))
-    scaled = salted_lookup(log.withColumn("user_key", or_empty(F.col("user_key"))), baselines, "user_key")
+    scaled = packed_lookup(log.withColumn("user_key", or_empty(F.col("user_key"))), baselines, "user_key")
     return scaled.withColumn("rating", scale_rating(F.col("plays"), F.col("baseline")))
 
 

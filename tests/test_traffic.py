@@ -160,6 +160,10 @@ def test_linking_emails_shuffles_the_log_compressed(bytes_per_play):
     assert bytes_per_play(listening.link_emails_to_plays) < 20
 
 
+def test_scaling_by_run_head_shuffles_the_log_compressed(bytes_per_play):
+    assert bytes_per_play(preparation.scale_plays_by_run_head) < 30
+
+
 @pytest.fixture
 def many_users_dir(tmp_path):
     return write_tables(tmp_path, ratings=many_users(), artists=[(1, "a")], reactions=[reaction(1, 5, "a", True)])
