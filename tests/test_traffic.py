@@ -167,3 +167,8 @@ def test_scaling_by_run_head_shuffles_the_log_compressed(bytes_per_play):
 @pytest.fixture
 def many_users_dir(tmp_path):
     return write_tables(tmp_path, ratings=many_users(), artists=[(1, "a")], reactions=[reaction(1, 5, "a", True)])
+
+
+def test_the_retraining_stream_does_not_shuffle_the_users_vectors(spark, many_users_dir, shuffled_by):
+    moved = shuffled_by(lambda: streams.stream_retrain(spark, many_users_dir, settings=EIGHT_PASSES).count())
+    assert moved < VECTOR_TRAFFIC / 2
