@@ -172,3 +172,10 @@ def many_users_dir(tmp_path):
 def test_the_retraining_stream_does_not_shuffle_the_users_vectors(spark, many_users_dir, shuffled_by):
     moved = shuffled_by(lambda: streams.stream_retrain(spark, many_users_dir, settings=EIGHT_PASSES).count())
     assert moved < VECTOR_TRAFFIC / 2
+
+
+def test_nodes_do_not_shuffle_the_users_vectors(spark, many_users_dir, shuffled_by):
+    def run():
+        return nodes.recommend_across_nodes(spark, many_users_dir, nodes=2, settings=EIGHT_PASSES).count()
+
+    assert shuffled_by(run) < VECTOR_TRAFFIC / 2
