@@ -1,8 +1,9 @@
 """Passages of text as TF-IDF vectors, and the latent semantic space that a randomised SVD finds for them.
 
 The decomposition follows Halko, Martinsson and Tropp (2011). Tasks multiply their rows of the passage matrix `A` into
-`A'AQ` for a thin matrix `Q`, Spark adds up the products, and only that thin sum is orthogonalised in one place. Words
-are hashed to a fixed number of terms, so nothing that is collected or broadcast grows with the corpus.
+`A'AR` for a thin random `R`, Spark adds up the products, and only that thin sum is orthogonalised in one place, to `Q`.
+A second pass adds up the small square `(AQ)'AQ`, whose eigenvectors turn `Q` to the singular vectors. Words are hashed
+to a fixed number of terms, so nothing that is collected or broadcast grows with the corpus.
 """
 
 import math
@@ -27,10 +28,15 @@ PASSAGE = 2 * SEGMENT
 TERMS = 2**15
 
 _OVERSAMPLING = 8
-_PASSES = 2
 _TERMS_PER_ROW = 2**10
 _ROWS_AT_ONCE = 2**11
 
+# The vectors of this many segments' words fit the processor's cache.
+_SEGMENTS_AT_ONCE = 2**6
+
+# A term's row of the product is updated once per block of text, so those blocks are large.
+_PRODUCT_BLOCK_BYTES = 2**20
+
 # Every task sends a product of fixed size, so each is given enough passages to be worth one.
 _TASK_PASSAGES = 2**20
 
@@ -69,9 +75,9 @@ class Passages:
     def sums(self, term_vectors: np.ndarray) -> np.ndarray:
         """The sum of the vectors of each passage's words."""
         terms = terms_of(self.words).reshape(-1, SEGMENT)
-        segments = np.zeros((len(terms), term_vectors.shape[1]), np.float32)
-        for column in terms.T:
-            segments += term_vectors.take(column, axis=0)
+        segments = np.empty((len(terms), term_vectors.shape[1]), np.float32)
+        for part in (slice(at, at + _SEGMENTS_AT_ONCE) for at in range(0, len(terms), _SEGMENTS_AT_ONCE)):
+            term_vectors.take(terms[part].T, axis=0).sum(axis=0, out=segments[part])
         return (segments[:-1] + segments[1:]).take(self.starts // SEGMENT, axis=0)
 
 
@@ -98,16 +104,14 @@ def fit_latent_space(corpus: DataFrame, queries: DataFrame, rank: int) -> Latent
     """
     counts, n_queries = _passage_counts(corpus), int(_passage_counts(queries)[0])
     idf = np.append(0, np.log((counts[0] + 1) / (counts[1:] + 1)) + 1).astype(np.float32)
-    weights = 1 / np.maximum([counts[0], n_queries], 1)
+    weights = (1 / np.maximum([counts[0], n_queries], 1)).astype(np.float32)
     tasks = max(math.ceil(counts[0] / _TASK_PASSAGES), task_slots(corpus.sparkSession))
     of_queries = queries.coalesce(n_queries // _TASK_PASSAGES + 1).select("text", F.lit(1).alias("side"))
     rows = corpus.coalesce(tasks).select("text", F.lit(0).alias("side")).unionByName(of_queries)
 
-    product = np.random.default_rng(0).standard_normal((TERMS, rank + _OVERSAMPLING), np.float32)
-    for _ in range(_PASSES):
-        basis = _orthonormal(product)
-        product = _gram_product(rows, idf, weights.astype(np.float32), basis)
-    rotation = np.linalg.eigh(basis.T @ product).eigenvectors[:, ::-1][:, :rank]
+    start = _orthonormal(np.random.default_rng(0).standard_normal((TERMS, rank + _OVERSAMPLING), np.float32))
+    basis = _orthonormal(_gram_product(rows, idf, weights, start))
+    rotation = np.linalg.eigh(_projected_gram(rows, idf, weights, basis)).eigenvectors[:, ::-1][:, :rank]
     return LatentSpace(idf, _unit_rows(basis @ rotation) * idf[:, None])
 
 
@@ -135,12 +139,10 @@ def _gram_product(rows: DataFrame, idf: np.ndarray, weights: np.ndarray, basis:
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         product = np.zeros_like(shared.value)
-        for block in blocks(batches):
-            passages = Passages.of(block["text"])
-            terms = terms_of(passages.words).astype(np.int32)
-            squares = _squared_lengths(sliding_window_view(terms, PASSAGE)[passages.starts], idf)
+        for block in blocks(batches, _PRODUCT_BLOCK_BYTES):
+            passages, terms, factors = _weighted_passages(block, idf, weights)
             projected = passages.sums(shared.value)
-            projected *= (weights[block["side"].to_numpy()][passages.rows] / squares)[:, None]
+            projected *= factors
             segments = np.zeros((len(terms) // SEGMENT, shared_width), np.float32)
             segments[passages.starts // SEGMENT] = projected
             segments[passages.starts // SEGMENT + 1] += projected
@@ -164,6 +166,36 @@ def _gram_product(rows: DataFrame, idf: np.ndarray, weights: np.ndarray, basis:
     return product.reshape(basis.shape) * idf[:, None]
 
 
+def _projected_gram(rows: DataFrame, idf: np.ndarray, weights: np.ndarray, basis: np.ndarray) -> np.ndarray:
+    """`basis.T @ _gram_product(...)`, from the projected passages alone: nothing is added back to their terms."""
+    shared, width = rows.sparkSession.sparkContext.broadcast(basis * idf[:, None]), basis.shape[1]
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gram = np.zeros((width, width))
+        for block in blocks(batches):
+            passages, _, factors = _weighted_passages(block, idf, weights)
+            projected = passages.sums(shared.value)
+            projected *= np.sqrt(factors)
+            gram += projected.T @ projected
+        yield pa.record_batch({"cell": np.arange(gram.size), "value": gram.ravel()})
+
+    totals = rows.mapInArrow(multiply, "cell long, value double").groupBy("cell").agg(F.sum("value")).toArrow()
+    shared.destroy()
+    gram = np.zeros(width * width, np.float32)
+    gram[totals[0].to_numpy()] = totals[1].to_numpy()
+    return gram.reshape(width, width)
+
+
+def _weighted_passages(
+    block: pa.RecordBatch, idf: np.ndarray, weights: np.ndarray
+) -> tuple[Passages, np.ndarray, np.ndarray]:
+    """A block's passages, the terms of its words, and a column of each passage's weight over its squared length."""
+    passages = Passages.of(block["text"])
+    terms = terms_of(passages.words).astype(np.int32)
+    squares = _squared_lengths(sliding_window_view(terms, PASSAGE)[passages.starts], idf)
+    return passages, terms, (weights[block["side"].to_numpy()][passages.rows] / squares)[:, None]
+
+
 def _squared_lengths(terms: np.ndarray, idf: np.ndarray) -> np.ndarray:
     """The squared length of the TF-IDF vector of each row of terms. The first `n` odd numbers add up to `n ** 2`."""
     terms, places = np.sort(terms, axis=1), np.arange(PASSAGE, dtype=np.int8)

@@ -3,7 +3,7 @@ import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 
-from playrank.llm import decontamination, jobs
+from playrank.llm import decontamination, jobs, latent_space
 from playrank.llm.decontamination import common_subsequence_lengths, drop_contaminated, find_leaks, flag_documents
 from playrank.llm.latent_space import Passages, fit_latent_space, terms_of
 from tests.helpers import in_order, read_table, tuples
@@ -68,6 +68,17 @@ def test_the_space_is_that_of_an_exact_decomposition(spark):
     assert np.allclose(found @ found.T, exact @ exact.T, atol=1e-3)
 
 
+def test_only_one_pass_adds_passages_back_to_their_terms(spark, monkeypatch):
+    gram_product, calls = latent_space._gram_product, []
+    monkeypatch.setattr(latent_space, "_gram_product", lambda *given: calls.append(given) or gram_product(*given))
+    prose = Prose(5)
+    corpus = documents(spark, [(number, prose.text(40 * number)) for number in range(20)])
+    fit_latent_space(corpus, documents(spark, [(0, prose.text(12))]), rank=4)
+    assert len(calls) == 1
+    expected = calls[0][-1].T @ gram_product(*calls[0])
+    assert np.allclose(latent_space._projected_gram(*calls[0]), expected, rtol=0, atol=1e-5 * expected.max())
+
+
 def test_a_paraphrase_needs_its_answer(spark):
     question = "Which river flows through the old town of Varnholm before reaching the northern salt marshes in May?"
     reworded = "Name the river that flows past the old quarter of Varnholm prior to meeting the northern salt marshes."
