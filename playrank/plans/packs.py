@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -33,13 +33,13 @@ def join_in_packs(facts: DataFrame, table: DataFrame, key: str, salt: str, n_key
     schema = StructType([facts.schema[key], *others]).toNullable()
 
     def packs(rows: DataFrame, of_facts: bool) -> DataFrame:
-        bucketed = rows.withColumn("_bucket", F.pmod(F.xxhash64(key, F.col(salt).cast("long")), F.lit(n_buckets)))
-        return bucketed.drop(salt).mapInArrow(_pack, _PACKS).withColumn("of_facts", F.lit(of_facts))
+        bucket = F.pmod(F.xxhash64(key, F.col(salt).cast("long")), F.lit(n_buckets))
+        return pack_rows(rows, rows.drop(salt).columns, bucket).withColumn("of_facts", F.lit(of_facts))
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         arrived, held = (row for batch in batches for row in zip(*batch.columns)), None
         for (bucket, of_facts), rows in groupby(arrived, lambda row: (row[0].as_py(), row[2].as_py())):
-            parts = (pq.ParquetFile(pa.BufferReader(row[1].as_buffer())).read(use_threads=False) for row in rows)
+            parts = (read_pack(row[1].as_buffer()) for row in rows)
             if not of_facts:
                 held, entries = bucket, pa.concat_tables(parts).combine_chunks()
             elif held == bucket:
@@ -53,14 +53,27 @@ def join_in_packs(facts: DataFrame, table: DataFrame, key: str, salt: str, n_key
     return dealt.sortWithinPartitions("bucket", "of_facts").mapInArrow(join, schema)
 
 
+def pack_rows(rows: DataFrame, columns: Iterable[Column | str], bucket: Column) -> DataFrame:
+    """`bucket, pack`: the `columns` of each task's rows as Parquet tables, each of which holds rows of one bucket."""
+    return rows.select(*columns, bucket.alias("_bucket")).mapInArrow(_pack, _PACKS)
+
+
+def read_pack(pack: bytes | pa.Buffer) -> pa.Table:
+    """The rows in one pack."""
+    return pq.ParquetFile(pa.BufferReader(pack)).read(use_threads=False)
+
+
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in _gathered(map(pa.table, batches)):
         buckets, counts = np.unique(rows["_bucket"].to_numpy(), return_counts=True)
         rows = rows.combine_chunks().sort_by("_bucket").drop_columns("_bucket")
         texts = [field.name for field in rows.schema if not pa.types.is_primitive(field.type)]
+        # Stored byte by byte, the high bytes of ids and counts compress to almost nothing.
+        integers = [field.name for field in rows.schema if pa.types.is_integer(field.type)]
+        encodings = {"use_dictionary": texts, "use_byte_stream_split": integers}
         for bucket, end, count in zip(buckets, counts.cumsum(), counts):
             pack = pa.BufferOutputStream()
-            pq.write_table(rows[end - count : end], pack, compression="zstd", use_dictionary=texts)
+            pq.write_table(rows[end - count : end], pack, compression="zstd", write_statistics=False, **encodings)
             yield pa.record_batch({"bucket": np.array([bucket], np.int32), "pack": [pack.getvalue().to_pybytes()]})
 
 

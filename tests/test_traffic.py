@@ -179,3 +179,9 @@ def test_nodes_do_not_shuffle_the_users_vectors(spark, many_users_dir, shuffled_
         return nodes.recommend_across_nodes(spark, many_users_dir, nodes=2, settings=EIGHT_PASSES).count()
 
     assert shuffled_by(run) < VECTOR_TRAFFIC / 2
+
+
+def test_packs_hold_only_the_changing_bytes_of_numbers(spark, no_broadcasts, shuffled_by):
+    facts = spark.range(0, 200_000, 1, 1).selectExpr("id AS seq", "'a' AS key")
+    table = spark.range(1).selectExpr("'a' AS key")
+    assert shuffled_by(lambda: joins.packed_lookup(facts, table, "key").count()) < 200_000 / 2
