@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playrank.functions.text import or_empty
-from playrank.plans.joins import packed_lookup
+from playrank.plans.joins import is_small, packed_lookup
 from playrank.plans.ordering import number_rows
 
 SIDES = ("user", "artist")
@@ -21,10 +21,16 @@ def build_id_dictionary(log: DataFrame, side: str, *facts: Column) -> DataFrame:
 
 
 def encode_ids(log: DataFrame, users: DataFrame, artists: DataFrame) -> DataFrame:
-    """Replace both keys in each row of the log by the other columns of their dictionaries."""
+    """Replace both keys in each row of the log by the other columns of their dictionaries.
+
+    Artists that can be broadcast come first, which keeps their keys out of any shuffle. Otherwise they come last, which
+    does the same for the names that their dictionary adds.
+    """
     keyed = log.withColumns({f"{side}_key": or_empty(F.col(f"{side}_key")) for side in SIDES})
-    with_artists = packed_lookup(keyed, artists, "artist_key").drop("artist_key")
-    return packed_lookup(with_artists, users, "user_key", source=keyed).drop("user_key")
+    encoded, steps = keyed, [(users, "user_key"), (artists, "artist_key")]
+    for dictionary, key in reversed(steps) if is_small(artists) else steps:
+        encoded = packed_lookup(encoded, dictionary, key, source=keyed).drop(key)
+    return encoded
 
 
 def next_ids(log: DataFrame, known: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from playrank.jobs import listening, nodes, preparation, streams, training
 from playrank.operators import live_pages, user_blocks
+from playrank.operators.ids import encode_ids
 from playrank.operators.model import FactorModel, Recommender
 from playrank.operators.settings import AlsSettings
 from playrank.operators.training import refit_model, train_model
@@ -185,3 +186,11 @@ def test_packs_hold_only_the_changing_bytes_of_numbers(spark, no_broadcasts, shu
     facts = spark.range(0, 200_000, 1, 1).selectExpr("id AS seq", "'a' AS key")
     table = spark.range(1).selectExpr("'a' AS key")
     assert shuffled_by(lambda: joins.packed_lookup(facts, table, "key").count()) < 200_000 / 2
+
+
+def test_encoding_ids_does_not_shuffle_the_names_that_it_adds(spark, no_broadcasts, shuffled_by):
+    log = spark.range(0, N_PLAYS, 1, 1).selectExpr("string(id div 60) AS user_key", "string(id % 1999) AS artist_key")
+    users = spark.range(1000).selectExpr("string(id) AS user_key", "id AS user_id")
+    name = F.concat(*(F.sha2(F.expr(f"concat(id, '-', {part})"), 512) for part in range(8)))
+    artists = spark.range(1999).select(F.col("id").cast("string").alias("artist_key"), name.alias("artist_name"))
+    assert shuffled_by(lambda: encode_ids(log, users, artists).count()) < 2 * 1999 * 1024
