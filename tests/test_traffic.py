@@ -194,3 +194,17 @@ def test_encoding_ids_does_not_shuffle_the_names_that_it_adds(spark, no_broadcas
     name = F.concat(*(F.sha2(F.expr(f"concat(id, '-', {part})"), 512) for part in range(8)))
     artists = spark.range(1999).select(F.col("id").cast("string").alias("artist_key"), name.alias("artist_name"))
     assert shuffled_by(lambda: encode_ids(log, users, artists).count()) < 2 * 1999 * 1024
+
+
+def test_ratings_reach_their_blocks_in_one_compressed_shuffle(spark, shuffled_by):
+    n_rows = 200_000
+    ratings = spark.range(0, n_rows, 1, 2).selectExpr(
+        "id div 40 AS user_id", "pmod(xxhash64(id), 5000) AS artist_id", "pmod(xxhash64(-id), 1000) / 100 AS rating"
+    )
+
+    def deal():
+        blocks = user_blocks.UserBlocks.of(user_blocks.packed_ratings(ratings, n_rows, np.float32), n_rows, np.float32)
+        blocks.chunks.count()
+        blocks.release()
+
+    assert shuffled_by(deal) < n_rows * 6
