@@ -14,7 +14,10 @@ from playrank.operators.model import FactorModel, Recommender
 from playrank.operators.settings import AlsSettings
 from playrank.operators.training import refit_model, train_model
 from playrank.plans import joins
-from playrank.plans.staging import materialize
+from playrank.plans.staging import materialize, stage
+from playrank.sources.dataset import Dataset
+from playrank.sources.store import Store
+from playrank.streaming import player
 from tests.helpers import assert_close_rows, reaction, sound_vectors, tuples, write_tables
 
 N_USERS = 10_000
@@ -208,3 +211,17 @@ def test_ratings_reach_their_blocks_in_one_compressed_shuffle(spark, shuffled_by
         blocks.release()
 
     assert shuffled_by(deal) < n_rows * 6
+
+
+def test_logged_requests_are_placed_without_removing_copies_again(spark, many_users_dir, monkeypatch, capsys):
+    def explain_and_stage(rows, **measures):
+        rows.explain("formatted")
+        return stage(rows, **measures)
+
+    monkeypatch.setattr(player, "stage", explain_and_stage)
+    data = Dataset(spark, many_users_dir)
+    positions, _ = player.Player(Store(spark), data.ratings(), data.artists()).take_in(
+        data.table("reactions").union(data.table("reactions"))
+    )
+    shuffles = [line for line in capsys.readouterr().out.splitlines() if "hashpartitioning" in line]
+    assert positions.count == 1 and shuffles and not any("seq#" in line for line in shuffles)
