@@ -225,3 +225,19 @@ def test_logged_requests_are_placed_without_removing_copies_again(spark, many_us
     )
     shuffles = [line for line in capsys.readouterr().out.splitlines() if "hashpartitioning" in line]
     assert positions.count == 1 and shuffles and not any("seq#" in line for line in shuffles)
+
+
+def test_serving_shuffles_no_names_or_tracks(spark, tmp_path, no_broadcasts, shuffled_by):
+    letters = np.random.default_rng(0)
+    artists = [(artist, letters.bytes(2000).hex()) for artist in range(100)]
+    ratings = [(user, artist, float(user * artist % 10)) for user in range(5) for artist in range(100)]
+    reactions = [reaction(seq, 10 + seq, "short", True) for seq in range(300)]
+    folder = write_tables(
+        tmp_path, ratings=ratings, artists=[*artists, (100, "short")], reactions=reactions, lookup_replies=[]
+    )
+
+    def serve():
+        served = streams.live_listening_loop(spark, folder, min_ratings=5, settings=AlsSettings(iterations=1))
+        assert served.where(F.length("artist_name") == 4000).count() == 300
+
+    assert shuffled_by(serve) < 100 * 4000 * 2
